@@ -1,0 +1,43 @@
+"""Price reports: how each product's price moved, and which recorded prices look wrong."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartwheel.functions.events import present
+from cartwheel.functions.times import slot_number
+from cartwheel.operators.ordered import running_by_value, with_next, with_previous
+from cartwheel.operators.skew import lookup
+from cartwheel.star import Star
+
+
+def price_history(star: Star) -> DataFrame:
+    """Return each product's prices as gapless intervals of validity. At one instant the highest price counts."""
+    product, order, hour = ["product_id"], ["valid_from"], slot_number("valid_from")
+    instants = (
+        star.timed_facts(present("product_id") & (F.col("price") > 0))
+        .groupBy("product_id", F.col("event_time").alias("valid_from"))
+        .agg(F.max("price").alias("price"))
+    )
+    changes = with_previous(instants, product, order, hour, "price", "previous_price")
+    changes = changes.where("NOT price <=> previous_price")
+    intervals = with_next(changes, product, order, hour, "valid_from", "valid_to")
+    return intervals.select("product_id", "valid_from", "valid_to", "price", "previous_price")
+
+
+def outliers(star: Star, factor: float = 4.0) -> DataFrame:
+    """Find prices that are not positive, or more than `factor` times off their product's exact lower median."""
+    price, facts, median = F.col("price"), F.col("facts"), F.col("median_price")
+    prices = star.facts.where(present("product_id", "price")).groupBy("product_id", "price")
+    prices = prices.agg(F.count("*").alias("facts"))
+    placed = running_by_value(
+        prices.where(price > 0), ["product_id"], ["price"], sums={"up_to": facts}, totals={"positive": facts}
+    )
+    medians = placed.where("up_to * 2 >= positive").groupBy("product_id").agg(F.min("price").alias("median_price"))
+    reason = F.when(price <= 0, "not_positive").when(price > median * factor, "high").when(price < median / factor, "low")
+    return (
+        lookup(prices, medians, ["product_id"], "left", skew_of=star.facts)
+        .select("product_id", "price", "median_price", reason.alias("reason"), "facts")
+        .where(present("reason"))
+    )
