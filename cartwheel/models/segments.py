@@ -39,10 +39,12 @@ def segment_users(star: Star, segments: int = 5, seed: int = 1) -> DataFrame:
 
 
 def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[Centre]:
-    if points.isEmpty():
-        return [[0.0] * len(_AXES)]
+    different = points.select(*_AXES).distinct().take(segments + 1)
+    if len(different) <= segments:
+        return different or [[0.0] * len(_AXES)]
     vectors = points.select(as_vector([F.col(axis) for axis in _AXES]).alias("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3).fit(vectors)
+    # Spark's k-means fails if seeding finds too few different points, and each seeding step is only sure to add one.
+    model = KMeans(k=segments, initSteps=segments, maxIter=100, tol=2e-3, seed=seed).fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
 
     # K-means can leave a segment empty. The point farthest from its centre then founds a new one.

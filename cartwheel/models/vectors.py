@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,8 @@ def product_vectors(events: DataFrame, size: int = 16, iterations: int = 6, seed
     counted = events.where(present("product_id")).groupBy("product_id").agg(F.count("*").alias("events"))
     # The factorisation needs 32-bit ids.
     products = materialize(running_by_value(counted, [], ["product_id"], sums={"id": F.lit(1)}))
+    if products.isEmpty():
+        return products.selectExpr("product_id", "events", "cast(array() AS array<double>) AS vector")
 
     moves = materialize(product_moves(events))
     numbered = lookup(moves, products.drop("events"), ["product_id"])
@@ -49,11 +51,17 @@ def product_vectors(events: DataFrame, size: int = 16, iterations: int = 6, seed
         checkpointInterval=5,
         seed=seed,
     )
-    if products.isEmpty():
-        return products.selectExpr("product_id", "events", "cast(array() AS array<double>) AS vector")
-    factors = factorise.fit(contexts.select("id", "context", F.log1p("users").alias("weight"))).userFactors
+    model = factorise.fit(contexts.select("id", "context", F.log1p("users").alias("weight")))
+    return materialize(products.join(_unit_vectors(model), "id").select("product_id", "events", "vector"))
 
-    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda squares, value: squares + value * value))
-    unit = F.transform("features", lambda value: F.coalesce(F.try_divide(value, "length"), F.lit(0.0)))
-    vectors = products.join(factors, "id").withColumn("length", length)
-    return materialize(vectors.select("product_id", "events", unit.alias("vector")))
+
+def _unit_vectors(model: ALSModel) -> DataFrame:
+    """Add each product's two factors, as a row and as a context, and scale the sum to length 1.
+
+    The table of moves is symmetric, so both describe the same product and their sum is less noisy than either.
+    """
+    both = model.userFactors.join(model.itemFactors.withColumnRenamed("features", "as_context"), "id")
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda squares, value: squares + value * value))
+    unit = F.transform("vector", lambda value: F.coalesce(F.try_divide(value, "length"), F.lit(0.0)))
+    summed = both.withColumn("vector", F.zip_with("features", "as_context", lambda left, right: left + right))
+    return summed.withColumn("length", length).select("id", unit.alias("vector"))

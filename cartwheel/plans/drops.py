@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +20,29 @@ def split_drops(landed: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         yield drop_no, landed.where(F.col("drop_no") == drop_no)
 
 
+def _finished_note(job: str) -> str:
+    return f"drops finished by {job}"
+
+
+def finished_drops(change: Change, job: str) -> dict[str, str]:
+    """Map each drop that `job` has finished to the time of its load."""
+    return change.notes.get(_finished_note(job), {})
+
+
 def apply_drops(warehouse: Warehouse, landed: DataFrame, job: str, step: Step) -> None:
     """Run `step` on each drop that `job` has not finished. A drop's writes and its mark are published together."""
-    note = f"drops finished by {job}"
     for drop_no, events in split_drops(landed):
         with warehouse.change(job, drop_no) as change:
-            finished = change.notes.get(note, [])
-            if drop_no not in finished:
+            finished = finished_drops(change, job)
+            if str(drop_no) not in finished:
                 step(change, events)
-                change.notes[note] = [*finished, drop_no]
+                change.notes[_finished_note(job)] = finished | {str(drop_no): change.loaded_at.isoformat()}
+
+
+def forget_drops(change: Change, job: str, after: datetime) -> None:
+    """Mark the drops that `job` loaded after an instant as unfinished, so that they can be applied again."""
+    finished = finished_drops(change, job)
+    change.notes[_finished_note(job)] = {drop: at for drop, at in finished.items() if datetime.fromisoformat(at) <= after}
 
 
 def loaded_drops(warehouse: Warehouse, name: str = "drop_no") -> DataFrame:

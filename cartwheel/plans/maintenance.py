@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from cartwheel.functions.times import epoch_micros, time_literal
 from cartwheel.operators.combine import side_by_side
 from cartwheel.operators.skew import lookup
+from cartwheel.plans.drops import forget_drops
+from cartwheel.plans.star_load import REFRESH
 from cartwheel.schemas import (
     CALENDAR_COLUMNS,
     EVENT_COLUMNS,
@@ -43,13 +45,15 @@ def clone_as_of(warehouse: Warehouse, instant: datetime, tables: Sequence[str] =
 def restore(warehouse: Warehouse, instant: datetime, tables: Sequence[str] = STAR_TABLES) -> None:
     """Take tables back to `instant`: clone them, then swap all clones in and drop them in one commit.
 
-    Ids that later loads handed out are not used again.
+    Once the facts are restored, the drops that were undone can be loaded again. Their ids are not used again.
     """
     clone_as_of(warehouse, instant, tables)
     with warehouse.change("restore") as change:
         for table in tables:
             change.point_to(table, clone_name(table))
             change.drop(clone_name(table))
+        if FACT_TABLE in tables:
+            forget_drops(change, REFRESH, after=instant)
 
 
 def repair_keys(warehouse: Warehouse) -> DataFrame:

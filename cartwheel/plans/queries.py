@@ -29,7 +29,16 @@ from cartwheel.schemas import (
 )
 from cartwheel.sources.csv_files import read_events, write_events
 from cartwheel.sources.scratch import scratch_folder
-from cartwheel.sources.tables import LANDED_EVENTS, landed_events, read_table, stored_star, table_path, working_copy
+from cartwheel.sources.tables import (
+    LANDED_EVENTS,
+    has_table,
+    landed_events,
+    read_table,
+    stored_name,
+    stored_star,
+    table_path,
+    working_copy,
+)
 from cartwheel.sources.warehouse import Change, Warehouse
 from cartwheel.star import LOOK_BACK, Star
 
@@ -91,9 +100,15 @@ def build_dim_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _built_dimension(spark, sf_dir, CATEGORY)
 
 
+def _with_dimensions(spark: SparkSession, sf_dir: str, *dimensions: Dimension) -> Warehouse:
+    """Return a working copy of some dimensions. Any stored facts come along, so that new ids stay clear of theirs."""
+    facts = [FACT_TABLE] if has_table(spark, sf_dir, stored_name(FACT_TABLE)) else []
+    return working_copy(spark, sf_dir, [*(dimension.table for dimension in dimensions), *facts])
+
+
 def merge_dim_event(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored event dimension after one merge of all landed events; `is_new` marks the inserted rows."""
-    warehouse = working_copy(spark, sf_dir, [EVENT.table])
+    warehouse = _with_dimensions(spark, sf_dir, EVENT)
     with warehouse.change("merge dimensions") as change:
         star_load.merge_dimension(change, EVENT, landed_events(spark, sf_dir))
     is_new = F.col("loaded_at") == time_literal(change.loaded_at)
@@ -101,7 +116,7 @@ def merge_dim_event(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _merged_by_drop(spark: SparkSession, sf_dir: str, *dimensions: Dimension) -> list[DataFrame]:
-    warehouse = working_copy(spark, sf_dir, [dimension.table for dimension in dimensions])
+    warehouse = _with_dimensions(spark, sf_dir, *dimensions)
     merge = partial(star_load.merge_dimensions, dimensions=dimensions)
     apply_drops(warehouse, landed_events(spark, sf_dir), "merge dimensions", merge)
     tables = (warehouse.table(dimension.table) for dimension in dimensions)
@@ -171,7 +186,7 @@ def refresh_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
         star_load.merge_facts(change, events, members)
 
     with suppress(_DrillStop):
-        apply_drops(warehouse, warehouse.table(LANDING), "refresh", refresh_until_stopped)
+        apply_drops(warehouse, warehouse.table(LANDING), star_load.REFRESH, refresh_until_stopped)
 
     restarted = Warehouse(spark, warehouse.root)
     star_load.refresh_drop_by_drop(restarted)

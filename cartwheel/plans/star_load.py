@@ -19,7 +19,7 @@ from cartwheel.functions.times import calendar_fields, time_literal
 from cartwheel.operators.combine import side_by_side, union_all
 from cartwheel.operators.merge import fresh_id, new_keys, not_matched, within_range_of
 from cartwheel.operators.skew import join_on, lookup
-from cartwheel.plans.drops import apply_drops
+from cartwheel.plans.drops import apply_drops, finished_drops
 from cartwheel.plans.landing import LANDING
 from cartwheel.schemas import (
     BRAND,
@@ -34,6 +34,9 @@ from cartwheel.schemas import (
 )
 from cartwheel.sources.warehouse import Change, Warehouse
 
+# The job under which the warehouse records loads into the star.
+REFRESH = "refresh"
+
 # Texts are swapped for their ids first, so that each shuffle moves narrower rows than the one before.
 _LOOKUP_ORDER = (BRAND, USER, EVENT)
 
@@ -149,7 +152,7 @@ def bootstrap_from_landing(warehouse: Warehouse) -> None:
 
 def refresh_from_landing(warehouse: Warehouse, null_safe: bool = False, drop_no: int | None = None) -> None:
     """Refresh the star from all landed rows and clear them in the same commit. Rows that land meanwhile stay."""
-    with warehouse.change("refresh", drop_no) as change:
+    with warehouse.change(REFRESH, drop_no) as change:
         if change.parts(LANDING):
             refresh(change, change.consume(LANDING), null_safe)
 
@@ -157,17 +160,16 @@ def refresh_from_landing(warehouse: Warehouse, null_safe: bool = False, drop_no:
 def refresh_drop_by_drop(warehouse: Warehouse) -> None:
     """Refresh once for each unfinished drop of a landing table that has `drop_no`, then clear those rows."""
     with warehouse.change("clear landing") as clearing:
-        apply_drops(warehouse, clearing.consume(LANDING), "refresh", refresh)
+        apply_drops(warehouse, clearing.consume(LANDING), REFRESH, refresh)
 
 
 def rebuild(warehouse: Warehouse, landed: DataFrame) -> None:
     """Replay a delivery history: bootstrap from its first drop, then refresh with each later one."""
 
     def load(change: Change, events: DataFrame) -> None:
-        step = refresh if change.notes.get("rebuild started") else bootstrap
+        step = refresh if finished_drops(change, REFRESH) else bootstrap
         step(change, events)
-        change.notes["rebuild started"] = True
 
     with warehouse.change("create star") as change:
         create_star(change)
-    apply_drops(warehouse, landed, "rebuild", load)
+    apply_drops(warehouse, landed, REFRESH, load)

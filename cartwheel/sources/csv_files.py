@@ -20,10 +20,11 @@ from cartwheel.sources.scratch import materialize
 
 _CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 
-# Inner quotes are doubled; backslashes and outer blanks are ordinary text.
+# Inner quotes are doubled; backslashes, NUL and outer blanks are ordinary text.
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

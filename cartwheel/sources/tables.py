@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.schemas import LANDED_SCHEMA, STAR_SCHEMAS, STAR_TABLES
+from cartwheel.sources.files import Files
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.star import Star
 
@@ -32,6 +33,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Files(spark).exists(table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 

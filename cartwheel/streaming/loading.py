@@ -44,7 +44,7 @@ def refresh_star(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def apply(batch: DataFrame, number: int) -> None:
         for drop_no, events in split_drops(batch):
-            with warehouse.change("refresh", drop_no) as change:
+            with warehouse.change(star_load.REFRESH, drop_no) as change:
                 if [number, drop_no] > change.notes.get(note, []):
                     star_load.refresh(change, change.stage(events))
                     change.notes[note] = [number, drop_no]
