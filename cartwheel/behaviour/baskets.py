@@ -66,11 +66,13 @@ def frequent_sets(lines: DataFrame, min_orders: int = 3, min_support: Fraction =
         .selectExpr("cast(array() AS array<bigint>) AS product_ids", "options", "1L AS order_count")
     )
     found = [pairs.selectExpr("array(item_a, item_b) AS product_ids", "shared AS order_count")]
-    growing = _extend(materialize(_extend(materialize(baskets), partners)), partners)
+    singles = materialize(_extend(materialize(baskets), partners))
+    growing = _extend(singles, partners)
     while not (grown := materialize(_extend(growing, partners))).isEmpty():
         counted = grown.groupBy("product_ids").agg(F.sum("order_count").alias("order_count"))
-        found.append(counted.where(F.col("order_count") >= threshold))
-        growing = lookup(grown.where("size(options) > 0"), found[-1].select("product_ids"), ["product_ids"], "left_semi")
+        frequent = counted.where(F.col("order_count") >= threshold)
+        found.append(frequent)
+        growing = lookup(grown.where("size(options) > 0"), frequent.select("product_ids"), ["product_ids"], "left_semi")
 
     return union_all(found).select(
         "product_ids",

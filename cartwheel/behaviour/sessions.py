@@ -17,10 +17,14 @@ from cartwheel.operators.combine import union_all
 from cartwheel.operators.ordered import running, with_next
 from cartwheel.operators.skew import lookup
 from cartwheel.schemas import CART, EVENT_COLUMNS, PURCHASE, REMOVAL, SESSION_KEY, VIEW
+from cartwheel.sources.scratch import materialize
 
 _JOURNEY = (*SESSION_KEY, "product_id")
 _USER_PRODUCT = ("user_id", "product_id")
 
+# The marks on an attribution time line. At equal times a look-back opens before a view counts, and closes after.
+_OPENING, _VIEWING, _CLOSING = range(3)
+
 
 def session_events(events: DataFrame) -> DataFrame:
     """Keep the events that can be placed in a session: those with a user, a token and a time."""
@@ -33,7 +37,8 @@ def session_steps(events: DataFrame, column: str, *carried: str) -> DataFrame:
     Equal times go by the smaller value. `carried` names further columns that are constant within a session.
     """
     steps = session_events(events).where(present(column)).select(*SESSION_KEY, "event_time", column, *carried)
-    return with_next(steps.distinct(), SESSION_KEY, ["event_time", column], slot_number("event_time"), column, "following")
+    hour = slot_number("event_time")
+    return with_next(steps.distinct(), SESSION_KEY, ["event_time", column], hour, column, "following")
 
 
 def _time_of(event_type: str) -> Column:
@@ -117,11 +122,16 @@ def abandoned(events: DataFrame) -> DataFrame:
             F.min(F.when(~same_day, F.col("event_time"))).alias("first_next_day"),
         )
     )
+    carts = events.where(is_type(CART)).withColumn("day", date_of("event_time"))
     return (
-        lookup(left_in_cart, bought, [*_USER_PRODUCT, "day"], "left", skew_of=events.withColumn("day", date_of("event_time")))
+        lookup(left_in_cart, bought, [*_USER_PRODUCT, "day"], "left", skew_of=carts)
         .where("(last_that_day >= carted_at OR first_next_day <= carted_at + INTERVAL 24 HOURS) IS NOT TRUE")
         .groupBy(*SESSION_KEY)
-        .agg(F.count("*").alias("products"), total("price").alias("cart_value"), F.max("carted_at").alias("last_cart_at"))
+        .agg(
+            F.count("*").alias("products"),
+            total("price").alias("cart_value"),
+            F.max("carted_at").alias("last_cart_at"),
+        )
     )
 
 
@@ -131,36 +141,40 @@ def attribute_purchases(events: DataFrame, look_back: timedelta = timedelta(hour
     Purchases are not joined to views. Both go on one time line per user and product, where a running count and a
     running latest view are read off at each purchase and at the opening of its look-back.
     """
-    events = events.where(present(*_USER_PRODUCT, "event_time"))
-    purchases = events.where(is_type(PURCHASE)).selectExpr(*_USER_PRODUCT, "event_time AS purchased_at").distinct()
     opens_at = F.col("purchased_at") - span_literal(look_back)
-
-    # At equal times a look-back opens before a view counts, and closes after.
-    opening, viewing, closing = range(3)
-    views = (
-        lookup(events.where(is_type(VIEW)), purchases.select(*_USER_PRODUCT).distinct(), _USER_PRODUCT, "left_semi")
-        .groupBy(*_USER_PRODUCT, F.col("event_time").alias("at"))
-        .agg(F.min("user_session").alias("user_session"), F.lit(viewing).alias("mark"))
-    )
-    ends = (
-        F.struct(at.alias("at"), F.lit(mark).alias("mark"))
-        for at, mark in ((opens_at, opening), (F.col("purchased_at"), closing))
-    )
-    is_view, is_closing = F.col("mark") == viewing, F.col("mark") == closing
-    time_line = running(
-        union_all([views, purchases.select("*", F.inline(F.array(*ends)))]),
+    is_view, is_closing = F.col("mark") == _VIEWING, F.col("mark") == _CLOSING
+    view = F.struct(F.col("at").alias("viewed_at"), F.col("user_session").alias("view_session"))
+    counted = running(
+        _time_line(events, opens_at),
         _USER_PRODUCT,
         ["at", "mark"],
         slot_number("at"),
         sums={"views": is_view.cast("int")},
-        maxima={"view": F.when(is_view, F.struct("at", "user_session"))},
+        maxima={"view": F.when(is_view, view)},
     )
     return (
-        time_line.where(~is_view)
+        counted.where(~is_view)
         .groupBy(*_USER_PRODUCT, "purchased_at")
         .agg(
-            F.max(F.when(F.col("view.at") >= opens_at, F.col("view"))).alias("view"),
+            F.max(F.when(F.col("view.viewed_at") >= opens_at, F.col("view"))).alias("view"),
             F.sum(F.when(is_closing, F.col("views")).otherwise(-F.col("views"))).alias("views"),
         )
-        .selectExpr(*_USER_PRODUCT, "purchased_at", "view.at AS viewed_at", "view.user_session AS view_session", "views")
+        .select(*_USER_PRODUCT, "purchased_at", "view.*", "views")
+    )
+
+
+def _time_line(events: DataFrame, opens_at: Column) -> DataFrame:
+    """Return a `mark` `at` both ends of each purchase's look-back and at each time that its user viewed its product."""
+    events = events.where(present(*_USER_PRODUCT, "event_time"))
+    purchases = events.where(is_type(PURCHASE)).selectExpr(*_USER_PRODUCT, "event_time AS purchased_at")
+    purchases = materialize(purchases.distinct())
+    views = (
+        lookup(events.where(is_type(VIEW)), purchases.select(*_USER_PRODUCT).distinct(), _USER_PRODUCT, "left_semi")
+        .groupBy(*_USER_PRODUCT, F.col("event_time").alias("at"))
+        .agg(F.min("user_session").alias("user_session"), F.lit(_VIEWING).alias("mark"))
+    )
+    ends = (
+        F.struct(at.alias("at"), F.lit(mark).alias("mark"))
+        for at, mark in ((opens_at, _OPENING), (F.col("purchased_at"), _CLOSING))
     )
+    return materialize(union_all([views, purchases.select("*", F.inline(F.array(*ends)))]))

@@ -65,8 +65,8 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 def number_visits(events: DataFrame) -> DataFrame:
     """Add to every row the number and the start of its user's visit; null without a user or a time."""
     so_far = Window.partitionBy("user_id").orderBy("visit_start")
-    visit_start = F.max(F.when(F.col("opens_visit"), F.col("visit_start"))).over(so_far)
-    slots = _with_visit_no(activity_spans(events)).select("user_id", "slot", "visit_no", visit_start.alias("visit_start"))
+    visit_start = F.max(F.when(F.col("opens_visit"), F.col("visit_start"))).over(so_far).alias("visit_start")
+    slots = _with_visit_no(activity_spans(events)).select("user_id", "slot", "visit_no", visit_start)
     return lookup(events.select("*", _slot()), slots, ["user_id", "slot"], "left").drop("slot")
 
 
@@ -96,8 +96,9 @@ def peak_rates(events: DataFrame) -> DataFrame:
         )
         return up_to_end - up_to_start + F.col("count")
 
+    spans = {"in_minute": events_within(timedelta(minutes=1)), "in_hour": events_within(timedelta(hours=1))}
     return (
-        instants.withColumns({"in_minute": events_within(timedelta(minutes=1)), "in_hour": events_within(timedelta(hours=1))})
+        instants.withColumns(spans)
         .where(F.col("start_hour") == hour)
         .groupBy("user_id")
         .agg(

@@ -1,4 +1,7 @@
-"""All queries by name. A query is a function of a session and a folder of input tables that returns a DataFrame."""
+"""Queries and reports by name.
+
+A query is a function of a session and a folder of input tables. A report is a function of a star, wherever it lies.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +11,29 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.reports import customers, products, sales
+from cartwheel.star import Star
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = ("plans", "quality", "reports", "behaviour", "streaming", "graphs", "sketches", "models")
 
+REPORTS: dict[str, Callable[[Star], DataFrame]] = {
+    "revenue": sales.calendar_rollup,
+    "brand-shares": sales.brand_shares,
+    "best-sellers": sales.best_sellers,
+    "weekly-rhythm": sales.weekday_hour_grid,
+    "conversion": sales.conversion,
+    "abc-classes": sales.abc_classes,
+    "rfm": customers.rfm_scores,
+    "retention": customers.cohort_retention,
+    "active-users": customers.active_users,
+    "repeat-purchases": customers.repeat_intervals,
+    "price-history": products.price_history,
+    "category-history": products.category_history,
+    "price-outliers": products.price_outliers,
+}
+
 
 def all_queries() -> dict[str, Query]:
     """Return the public functions of every package's `queries` module."""

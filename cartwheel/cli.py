@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwheel.catalog import all_queries
-from cartwheel.plans import delivery, landing, maintenance, star_load
+from cartwheel.catalog import REPORTS, all_queries
+from cartwheel.functions.times import utc_now
+from cartwheel.plans import delivery, landing, maintenance, repairs, star_load
 from cartwheel.plans.cleaning import Folders, clean_delivery
-from cartwheel.quality import star_checks
+from cartwheel.quality import file_checks, star_checks
 from cartwheel.schemas import STAR_TABLES
 from cartwheel.session import build_session
-from cartwheel.sources.warehouse import Warehouse
+from cartwheel.sources.csv_files import numbered_lines, scan_csv_files
+from cartwheel.sources.warehouse import ConcurrentChange, Warehouse
 from cartwheel.star import LOOK_BACK, Star
 from cartwheel.streaming.batches import run_available
 from cartwheel.streaming.loading import auto_ingest
@@ -24,29 +28,26 @@ from cartwheel.streaming.loading import auto_ingest
 Options = argparse.Namespace
 
 _SHOWN_ROWS = 20
+_REPAIRS = {"keys": repairs.repair_keys, "orphans": repairs.adopt_orphans, "reinserted": repairs.remove_reinserted}
+_PLACES = {
+    "--files": "folder that holds raw_data/, cleaned/ and archive/",
+    "--warehouse": "root folder of the warehouse",
+    "--tables": "folder of input tables",
+}
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
-
-
-def _warehouse(options: Options) -> Warehouse:
-    return Warehouse(_session(), options.warehouse)
-
-
-def _show(title: str, rows: DataFrame) -> None:
-    print(title)
-    rows.show(_SHOWN_ROWS, truncate=40)
-
-
-def _utc_time(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+def intake(options: Options) -> None:
+    """Check the waiting raw files for drifted headers, second uploads and unreadable values. Changes nothing."""
+    text = scan_csv_files(_session(), Folders.below(options.files).raw)
+    with numbered_lines(text, options.files) as lines:
+        files = file_checks.intake_report(lines.withColumn("drop_no", F.lit(1)))
+        _show("Drifted or repeated files", files.where("header_status <> 'ok' OR copy_of IS NOT NULL"))
+        _show("Unreadable values", file_checks.lost_values(lines).orderBy("lost_values", ascending=False))
 
 
 def clean(options: Options) -> None:
     """Clean the waiting raw files into a new run folder."""
-    print(clean_delivery(_session(), Folders.below(options.files), datetime.now(UTC)))
+    print(clean_delivery(_session(), Folders.below(options.files), utc_now()))
 
 
 def load(options: Options) -> None:
@@ -62,7 +63,8 @@ def setup(options: Options) -> None:
 def deliver(options: Options) -> None:
     """Wait for raw files, clean and land them, and refresh the star."""
     patience = delivery.Patience(options.poll_seconds, options.timeout_seconds)
-    print(delivery.run_delivery(_warehouse(options), Folders.below(options.files), patience=patience))
+    folders = Folders.below(options.files)
+    print(delivery.run_delivery(_warehouse(options), folders, patience=patience, null_safe=options.null_safe))
 
 
 def ingest(options: Options) -> None:
@@ -80,8 +82,8 @@ def refresh(options: Options) -> None:
 
 
 def audit(options: Options) -> None:
-    """Show the latest loads, duplicate keys and orphaned facts of the star."""
-    star = Star(_warehouse(options).table)
+    """Show the table sizes after the latest loads, and the star's duplicate keys and orphaned facts."""
+    star = Star.of(_warehouse(options))
     _show("Latest loads", star_checks.growth_history(star).orderBy("commit_no", "table_name", ascending=[False, True]))
     _show("Duplicate keys", star_checks.duplicate_keys(star).orderBy("copies", ascending=False))
     _show("Ids that their dimension lacks", star_checks.orphan_keys(star).orderBy("facts", ascending=False))
@@ -89,13 +91,12 @@ def audit(options: Options) -> None:
 
 def restore(options: Options) -> None:
     """Take star tables back to an earlier instant."""
-    instant = options.to or datetime.now(UTC).replace(tzinfo=None) - LOOK_BACK
-    maintenance.restore(_warehouse(options), instant, options.tables)
+    maintenance.restore(_warehouse(options), options.to or utc_now() - LOOK_BACK, options.only)
 
 
 def repair(options: Options) -> None:
-    """Collapse dimension rows that share a natural key and repoint the facts."""
-    print(maintenance.repair_keys(_warehouse(options)).where("repointed").count(), "facts repointed")
+    """Collapse duplicate keys, add placeholders for orphaned ids, or remove reinserted facts."""
+    _REPAIRS[options.fault](_warehouse(options))
 
 
 def compact(options: Options) -> None:
@@ -106,68 +107,112 @@ def compact(options: Options) -> None:
 def export(options: Options) -> None:
     """Publish the star as one wide table and print its folder."""
     warehouse = _warehouse(options)
-    maintenance.export_flat(warehouse, Star(warehouse.table))
+    maintenance.export_flat(warehouse, Star.of(warehouse))
     print(*warehouse.latest().folders_of(maintenance.FLAT_STAR))
 
 
+def unused(options: Options) -> None:
+    """List the data folders that no table uses any more. Nothing is deleted."""
+    for folder in _warehouse(options).unused_folders():
+        print(folder)
+
+
+def sql(options: Options) -> None:
+    """Run a Spark SQL query on the warehouse's tables."""
+    _warehouse(options).create_views()
+    _hand_over("Result", _session().sql(options.statement), options.output)
+
+
+def report(options: Options) -> None:
+    """Run a report on the warehouse's star."""
+    _hand_over(options.name, REPORTS[options.name](Star.of(_warehouse(options))), options.output)
+
+
 def queries(options: Options) -> None:
     """List the queries."""
     for name, function in all_queries().items():
-        print(f"{name}: {inspect.getdoc(function)}")
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
 def query(options: Options) -> None:
     """Run a query on a folder of input tables."""
-    result = all_queries()[options.name](_session(), options.tables)
-    if options.output:
-        result.write.parquet(options.output)
+    _hand_over(options.name, all_queries()[options.name](_session(), options.tables), options.output)
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _warehouse(options: Options) -> Warehouse:
+    return Warehouse(_session(), options.warehouse)
+
+
+def _show(title: str, rows: DataFrame) -> None:
+    print(title)
+    rows.show(_SHOWN_ROWS, truncate=40)
+
+
+def _hand_over(title: str, result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
-        _show(options.name, result)
+        _show(title, result)
+
+
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartwheel", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    places = {
-        "--files": "folder that holds raw_data/, cleaned/ and archive/",
-        "--warehouse": "root folder of the warehouse",
-    }
 
-    def add(run: Callable[[Options], None], *needs: str) -> argparse.ArgumentParser:
+    def add(run: Callable[[Options], None], *places: str, has_result: bool = False) -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for place in needs:
-            command.add_argument(place, required=True, help=places[place])
+        for place in places:
+            command.add_argument(place, required=True, help=_PLACES[place])
+        if has_result:
+            command.add_argument("--output", help="new folder for the result as Parquet; default: show the first rows")
         return command
 
+    add(intake, "--files")
     add(clean, "--files")
-    add(load, *places)
-    add(setup, *places)
-    command = add(deliver, *places)
-    command.add_argument("--poll-seconds", type=float, default=delivery.Patience.poll_seconds)
-    command.add_argument("--timeout-seconds", type=float, default=delivery.Patience.timeout_seconds)
-    add(ingest, *places).add_argument("--every-seconds", type=int, help="keep running; by default stop when done")
-    add(refresh, "--warehouse").add_argument("--null-safe", action="store_true", help="keep rows with missing keys")
+    add(load, "--files", "--warehouse")
+    add(setup, "--files", "--warehouse")
+    delivering = add(deliver, "--files", "--warehouse")
+    delivering.add_argument("--poll-seconds", type=float, default=delivery.Patience.poll_seconds)
+    delivering.add_argument("--timeout-seconds", type=float, default=delivery.Patience.timeout_seconds)
+    ingesting = add(ingest, "--files", "--warehouse")
+    ingesting.add_argument("--every-seconds", type=int, help="keep running; default: stop when done")
+    for merging in (delivering, add(refresh, "--warehouse")):
+        merging.add_argument("--null-safe", action="store_true", help="keep rows with missing keys")
+
     add(audit, "--warehouse")
-    command = add(restore, "--warehouse")
-    command.add_argument("--to", type=_utc_time, help="ISO time, UTC unless it has an offset; default: two hours ago")
-    command.add_argument("--tables", nargs="+", choices=STAR_TABLES, default=STAR_TABLES)
-    add(repair, "--warehouse")
+    restoring = add(restore, "--warehouse")
+    restoring.add_argument("--to", type=_utc_time, help="ISO time, UTC unless it has an offset; default: two hours ago")
+    restoring.add_argument("--only", nargs="+", choices=STAR_TABLES, default=STAR_TABLES, help="default: all six")
+    add(repair, "--warehouse").add_argument("fault", choices=_REPAIRS)
     add(compact, "--warehouse").add_argument("--keep-days", type=int, default=maintenance.KEPT_HISTORY.days)
     add(export, "--warehouse")
+    add(unused, "--warehouse")
+
+    add(sql, "--warehouse", has_result=True).add_argument("statement")
+    add(report, "--warehouse", has_result=True).add_argument("name", choices=REPORTS)
     add(queries)
-    command = add(query)
-    command.add_argument("name", choices=all_queries(), metavar="name")
-    command.add_argument("--tables", required=True, help="folder of input tables")
-    command.add_argument("--output", help="new folder for the result as Parquet; by default the first rows are shown")
+    add(query, "--tables", has_result=True).add_argument("name", choices=all_queries(), metavar="name")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status: 1 if it ended for an expected reason without doing its work."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cartwheel").setLevel(logging.INFO)
     try:
         options.run(options)
-    except delivery.NoDelivery as error:
+    except (delivery.NoDelivery, delivery.AlreadySetUp, ConcurrentChange) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

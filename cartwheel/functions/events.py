@@ -22,6 +22,7 @@ def is_type(*event_types: str) -> Column:
 
 
 def filled_brand() -> Column:
+    """Return the brand, or 'other' where it is null."""
     return F.coalesce("brand", F.lit(UNKNOWN_BRAND))
 
 

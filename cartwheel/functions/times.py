@@ -6,7 +6,7 @@ times that fall into a daylight-saving gap. Nothing here does.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 
 
+def utc_now() -> datetime:
+    """Return the current time the way the tables hold times: in UTC and without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def time_literal(moment: datetime) -> Column:
     """Return `moment` as a literal without a zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -26,6 +31,7 @@ def span_literal(span: timedelta) -> Column:
 
 
 def date_of(column: str) -> Column:
+    """Return the date of a time."""
     return F.col(column).cast("date")
 
 
@@ -35,10 +41,12 @@ def week_start(column: str) -> Column:
 
 
 def month_start(column: str) -> Column:
+    """Return the first date of the month."""
     return F.trunc(date_of(column), "month")
 
 
 def hour_start(column: str) -> Column:
+    """Return the first instant of the clock hour."""
     return date_of(column).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(column))
 
 
@@ -61,6 +69,7 @@ def slot_number(column: str, minutes: int = 60) -> Column:
 
 
 def epoch_micros(column: str) -> Column:
+    """Return the microseconds since the epoch."""
     seconds = (F.col(column) - time_literal(EPOCH)).cast("decimal(18,6)")
     return (seconds * 1_000_000).cast("bigint")
 

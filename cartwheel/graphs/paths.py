@@ -31,7 +31,8 @@ def pagerank(events: DataFrame, damping: float = 0.85, steps: int = 20) -> DataF
     along_edges = lookup(moves.where("target IS NOT NULL"), products, ["source"]).select(
         "source", "target", (damping * F.col("count") / F.col("leaving")).alias("weight")
     )
-    into_base = products.select("source", (F.when(F.isnull("leaving"), 1.0).otherwise(1 - damping) * share).alias("weight"))
+    spread_evenly = F.when(F.isnull("leaving"), 1.0).otherwise(1 - damping)
+    into_base = products.select("source", (spread_evenly * share).alias("weight"))
     flows = union_all([along_edges, into_base])
     # Every product holds the base, so it flows out along all their edges together.
     from_base = flows.groupBy("target").agg(F.sum("weight").alias("weight"))

@@ -23,7 +23,6 @@ _SIGNALS = {
     "spending": "spend",
     "faulty_events": "faulty_events",
 }
-_VALUES = [f"log1p({measure})" for measure in _SIGNALS.values()]
 
 # Sessions farther out than this, in standard deviations, are left out when the model is fitted a second time.
 _ORDINARY_DISTANCE = 5.0
@@ -57,7 +56,8 @@ def score_anomalies(events: DataFrame) -> DataFrame:
     The model is fitted twice, the second time without the outliers of the first, so that they cannot hide by
     stretching it. Spark aggregates the moments, and only their small matrix is inverted locally.
     """
-    sessions = materialize(session_measures(events))
+    signals = {name: F.log1p(F.expr(measure)) for name, measure in _SIGNALS.items()}
+    sessions = materialize(session_measures(events).withColumns(signals))
     distance, _ = _fit(sessions)
     distance, strongest = _fit(sessions.where(distance <= _ORDINARY_DISTANCE))
     scored = sessions.withColumns({"score": distance, "strongest_signal": strongest})
@@ -68,22 +68,26 @@ def score_anomalies(events: DataFrame) -> DataFrame:
 
 def _fit(sessions: DataFrame) -> tuple[Column, Column]:
     """Return expressions for the distance from these sessions' centre and for the signal that deviates most."""
-    size = len(_VALUES)
-    rows, columns = np.triu_indices(size)
-    terms = [*_VALUES, *(f"{_VALUES[row]} * {_VALUES[column]}" for row, column in zip(rows, columns, strict=True))]
-    moments = np.array(sessions.selectExpr(*(f"coalesce(avg({term}), 0)" for term in terms)).first(), dtype=float)
-    mean, products = moments[:size], np.zeros((size, size))
-    products[rows, columns] = products[columns, rows] = moments[size:]
-    covariance = products - np.outer(mean, mean) + _LEAST_VARIANCE * np.eye(size)
-
-    offsets = [f"({value} - {centre:.17e})" for value, centre in zip(_VALUES, mean, strict=True)]
-    whitened = (
-        " + ".join(f"{weight:.17e} * {offset}" for weight, offset in zip(weights, offsets, strict=True) if weight)
-        for weights in np.tril(np.linalg.inv(np.linalg.cholesky(covariance)))
-    )
+    mean, covariance = _moments(sessions)
+    offsets = [F.col(name) - centre for name, centre in zip(_SIGNALS, mean.tolist(), strict=True)]
+
+    # Along these axes the signals are uncorrelated and have variance 1.
+    whitening = np.tril(np.linalg.inv(np.linalg.cholesky(covariance))).tolist()
+    axes = (sum(offset * weight for offset, weight in zip(offsets, row, strict=True) if weight) for row in whitening)
+
     deviations = (
-        f"struct(abs({offset}) / {spread:.17e} AS size, '{name}' AS name)"
-        for name, offset, spread in zip(_SIGNALS, offsets, np.sqrt(np.diag(covariance)), strict=True)
+        F.struct((F.abs(offset) / spread).alias("size"), F.lit(name).alias("name"))
+        for name, offset, spread in zip(_SIGNALS, offsets, np.sqrt(np.diag(covariance)).tolist(), strict=True)
     )
-    distance = F.sqrt(F.expr(" + ".join(f"pow({axis}, 2)" for axis in whitened)))
-    return distance, F.expr(f"greatest({', '.join(deviations)}).name")
+    return F.sqrt(sum(axis**2 for axis in axes)), F.greatest(*deviations)["name"]
+
+
+def _moments(sessions: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Return the signals' means and their covariance matrix, from one aggregation."""
+    names, size = list(_SIGNALS), len(_SIGNALS)
+    rows, columns = np.triu_indices(size)
+    terms = [*names, *(f"{names[row]} * {names[column]}" for row, column in zip(rows, columns, strict=True))]
+    averages = np.array(sessions.selectExpr(*(f"coalesce(avg({term}), 0)" for term in terms)).first(), dtype=float)
+    mean, products = averages[:size], np.zeros((size, size))
+    products[rows, columns] = products[columns, rows] = averages[size:]
+    return mean, products - np.outer(mean, mean) + _LEAST_VARIANCE * np.eye(size)

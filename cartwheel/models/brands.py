@@ -43,7 +43,8 @@ def impute_brands(events: DataFrame, held_out_every: int = 5) -> DataFrame:
     """
     products = materialize(describe_products(events).withColumn("log_price", F.log("price")))
     is_training = present("brand") & (F.pmod("product_id", F.lit(held_out_every)) != 0)
-    training, asked = products.where(is_training), products.where(~is_training).withColumnRenamed("brand", "known_brand")
+    training = products.where(is_training)
+    asked = products.where(~is_training).withColumnRenamed("brand", "known_brand")
 
     ranges = training.groupBy("category_id", "brand").agg(
         F.count("*").alias("products"),

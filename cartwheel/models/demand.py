@@ -34,13 +34,14 @@ def forecast(star: Star, horizon_days: int = 14, half_life_days: float = 28) ->
 
     shares = _daily_shares(past, cutoff, decay)
     dates = [cutoff + timedelta(days=ahead) for ahead in range(1, horizon_days + 1)]
-    outlook = F.array(*(F.struct(F.lit(day).alias("day"), F.lit(shares[day.weekday()]).alias("share")) for day in dates))
+    outlook = (F.struct(F.lit(day).alias("day"), F.lit(shares[day.weekday()]).alias("share")) for day in dates)
     return (
         past.groupBy("category_id")
         .agg(F.sum("weighted").alias("weighted"))
-        .select("*", F.inline(outlook))
+        .select("*", F.inline(F.array(*outlook)))
         .join(daily, ["category_id", "day"], "left")
-        .selectExpr("category_id", "day AS forecast_date", "coalesce(count, 0) AS actual", "weighted * share AS forecast")
+        .fillna({"count": 0})
+        .selectExpr("category_id", "day AS forecast_date", "count AS actual", "weighted * share AS forecast")
     )
 
 

@@ -20,6 +20,7 @@ def cutoff_date(rows: DataFrame, column: str, held_out_days: int) -> date:
 
 
 def as_vector(features: Sequence[Column]) -> Column:
+    """Return the features as the vector that Spark's models take."""
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
 
 
@@ -37,11 +38,16 @@ def with_probability(
 ) -> DataFrame:
     """Add `score`: the probability of the boolean `outcome`, by logistic regression on the training rows.
 
-    A history too short to hold both outcomes teaches nothing, and `rule_of_thumb` is used instead.
+    Features are small counts, so most training rows are alike. Each distinct example is kept once with its weight,
+    which gives the same model and spares every iteration a pass over all rows. A history too short to hold both
+    outcomes teaches nothing, and `rule_of_thumb` is used instead.
     """
-    if training.select(outcome).distinct().count() < 2:
+    named = {f"feature_{number}": feature.cast("double") for number, feature in enumerate(features)}
+    label = F.col(outcome).cast("double").alias("label")
+    examples = materialize(training.withColumns(named).groupBy(*named, label).count())
+    if examples.select("label").distinct().count() < 2:
         return scored.withColumn("score", rule_of_thumb)
-    examples = training.select(as_vector(features).alias("features"), F.col(outcome).cast("double").alias("label"))
-    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
+    regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=30, tol=1e-4)
+    model = regression.fit(examples.withColumn("features", as_vector([F.col(name) for name in named])))
     predicted = model.transform(scored.withColumn("features", as_vector(features)))
     return predicted.select(*scored.columns, vector_to_array(F.col("probability"))[1].alias("score"))

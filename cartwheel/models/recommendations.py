@@ -26,26 +26,32 @@ _POPULARITY_WEIGHT = 1.0
 
 def product_moves(events: DataFrame) -> DataFrame:
     """Count the distinct `users` who go straight from a product to another, its `neighbour`, or the other way."""
-    moves = session_steps(events, "product_id").where("following <> product_id")
-    counted = moves.groupBy(F.least("product_id", "following").alias("a"), F.greatest("product_id", "following").alias("b"))
+    ends = ("product_id", "following")
     both_ways = "inline(array(struct(a, b), struct(b AS a, a AS b))) AS (product_id, neighbour)"
-    return counted.agg(F.count_distinct("user_id").alias("users")).selectExpr(both_ways, "users")
+    return (
+        session_steps(events, "product_id")
+        .where("following <> product_id")
+        .groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .agg(F.count_distinct("user_id").alias("users"))
+        .selectExpr(both_ways, "users")
+    )
 
 
-def recommend(events: DataFrame, places: int = 10, neighbours: int = 20, held_out_days: int = 14) -> DataFrame:
+def recommend(events: DataFrame, places: int = 10, min_closeness: float = 0.01, held_out_days: int = 14) -> DataFrame:
     """Recommend to each user products that they have not met, learning from all but the last `held_out_days`.
 
-    This is a nearest-neighbour model: every product that a user has seen votes for its closest `neighbours`. Users are
-    never scored against the whole assortment. Each also gets as many of the most popular products as they have seen,
-    plus `places`, which always leaves enough new ones if there are any.
+    Every product that a user has seen votes for all its close neighbours: those that draw at least `min_closeness` of
+    its moves. Users are never scored against the whole assortment. Each also gets as many of the most popular products
+    as they have seen, plus `places`, which always leaves enough new ones if there are any.
     """
     events = events.where(is_type(*_INTEREST) & present("user_id", "product_id", "event_time"))
     training = events.where(date_of("event_time") <= F.lit(cutoff_date(events, "event_time", held_out_days)))
     interest = F.coalesce(*(F.when(is_type(kind), weight) for kind, weight in _INTEREST.items()))
     seen = materialize(training.groupBy("user_id", "product_id").agg(F.max(interest).alias("interest")))
 
+    # Voting multiplies rows, so it gets all shuffle partitions however small its input is.
     spread = seen.repartition(shuffle_partitions(events.sparkSession), "user_id", "product_id")
-    votes = lookup(spread, _closest(training, neighbours), ["product_id"], skew_of=seen).selectExpr(
+    votes = lookup(spread, _close_neighbours(training, min_closeness), ["product_id"], skew_of=seen).selectExpr(
         "user_id", "neighbour AS product_id", "interest * closeness AS score"
     )
     scored = (
@@ -60,12 +66,12 @@ def recommend(events: DataFrame, places: int = 10, neighbours: int = 20, held_ou
     return best.select("user_id", "place", "product_id", "score")
 
 
-def _closest(training: DataFrame, neighbours: int) -> DataFrame:
+def _close_neighbours(training: DataFrame, min_closeness: float) -> DataFrame:
     moves = materialize(product_moves(training))
     totals = moves.groupBy("product_id").agg(F.sum("users").alias("all_moves"))
-    closest = top_per_group(moves, ["product_id"], [F.desc("users"), "neighbour"], neighbours).join(totals, "product_id")
     closeness = F.col("users") / (F.col("all_moves") + _SHRINKAGE)
-    return materialize(closest.select("product_id", "neighbour", closeness.alias("closeness")))
+    close = lookup(moves, totals, ["product_id"]).where(closeness >= min_closeness)
+    return materialize(close.select("product_id", "neighbour", closeness.alias("closeness")))
 
 
 def _popular_for(seen: DataFrame, places: int) -> DataFrame:

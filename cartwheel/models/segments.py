@@ -61,8 +61,8 @@ def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[Centre]:
 def _nearest(centres: Sequence[Centre]) -> Column:
     """Return the squared `distance` to the nearest centre and that centre's number, `segment`."""
 
-    def option(segment: int, centre: Centre) -> str:
-        distance = " + ".join(f"pow({axis} - double('{at!r}'), 2)" for axis, at in zip(_AXES, centre, strict=True))
-        return f"struct({distance} AS distance, {segment} AS segment)"
+    def option(segment: int, centre: Centre) -> Column:
+        distance = sum((F.col(axis) - at) ** 2 for axis, at in zip(_AXES, centre, strict=True))
+        return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
 
-    return F.array_min(F.array(*(F.expr(option(segment, centre)) for segment, centre in enumerate(centres))))
+    return F.array_min(F.array(*(option(segment, centre) for segment, centre in enumerate(centres))))

@@ -32,7 +32,8 @@ def product_vectors(events: DataFrame, size: int = 16, iterations: int = 6, seed
 
     moves = materialize(product_moves(events))
     numbered = lookup(moves, products.drop("events"), ["product_id"])
-    numbered = lookup(numbered, products.selectExpr("product_id AS neighbour", "id AS context"), ["neighbour"], skew_of=moves)
+    neighbours = products.selectExpr("product_id AS neighbour", "id AS context")
+    numbered = lookup(numbered, neighbours, ["neighbour"], skew_of=moves)
     # Each product is its own context too. That draws direct neighbours together and gives every product a vector.
     contexts = union_all([numbered, products.selectExpr("id", "id AS context", "1L AS users")])
 

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.sizing import is_small, shuffle_partitions
+from cartwheel.operators.sizing import partitions_for
 from cartwheel.operators.skew import hot_keys, in_every_lane, lane_count, lookup
 from cartwheel.sources.scratch import materialize
 
@@ -29,8 +29,8 @@ def propagate(edges: DataFrame, start: DataFrame, steps: int) -> DataFrame:
     hot = hot_keys(links, ["source"])
     lanes = lane_count(["source"], hot)
     keys = ["source", "lane"] if hot else ["source"]
-    partitions = 1 if is_small(links) else shuffle_partitions(edges.sparkSession)
-    links = links.withColumn("lane", F.pmod(F.hash("target"), lanes)).repartition(partitions, *keys).persist()
+    links = links.withColumn("lane", F.pmod(F.hash("target"), lanes))
+    links = links.repartition(partitions_for(links), *keys).persist()
     try:
         values = start.select(_as_key("node", "source"), "value")
         for step in range(1, steps + 1):
@@ -59,8 +59,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if merges and edges.isEmpty():
             break
-        winner = F.least(*(F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("id")) for end in "ab"))
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("winner"))
+        ranked = (F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("id")) for end in ("a", "b"))
+        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("winner"))
         merges.append(materialize(ends.groupBy("node").agg(F.min("winner")["id"].alias("component"))))
         edges = _relabel(_relabel(edges, "a", merges[-1], edges), "b", merges[-1], edges)
 
@@ -72,5 +72,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, skew_of: DataFrame) -> DataFrame:
-    labelled = lookup(rows, labels.selectExpr(f"node AS {column}", "component AS label"), [column], "left", skew_of=skew_of)
+    renamed = labels.selectExpr(f"node AS {column}", "component AS label")
+    labelled = lookup(rows, renamed, [column], "left", skew_of=skew_of)
     return labelled.withColumn(column, F.coalesce("label", column)).drop("label")

@@ -1,49 +1,85 @@
-"""The pieces of an insert-only merge: find the unmatched rows, read little of the target, hand out ids."""
+"""The pieces of an insert-only merge: find the unmatched rows, touch little of the target, hand out ids.
+
+A target holds years and a source one delivery. `within_range_of` keeps most of the target from being read, and
+`possible_matches` keeps most of the rest from being shuffled. Neither changes the result.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.times import span_literal
-from cartwheel.operators.sizing import is_small
+from cartwheel.operators.bloom import BloomFilter
+from cartwheel.operators.sizing import estimated_bytes, is_small, shuffle_partitions
 from cartwheel.operators.skew import join_on, lookup
 
+# The broadcast filter of a source's keys has at most this many rows of two longs. It lets 3 percent of the other keys
+# through when it holds 30 million, and a quarter when it holds 90 million.
+_FILTER_WORDS = 2**22
+_FILTER_BITS_PER_KEY = 3
+
+# `monotonically_increasing_id` counts the rows of a task in its lowest 33 bits.
+_ROW_IN_TASK_MASK = 2**33 - 1
+
 
 def not_matched(source: DataFrame, target: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
     """Return the source rows, repeats included, that no target row equals in all `keys`.
 
     As in SQL's MERGE, a key that holds a null matches nothing, unless `null_safe` is set.
     """
-    return lookup(source, target.select(*keys).distinct(), keys, "left_anti", null_safe=null_safe)
+    stored = possible_matches(target, source, keys).select(*keys).distinct()
+    return lookup(source, stored, keys, "left_anti", null_safe=null_safe)
 
 
 def new_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
     """Return each distinct key of the source that matches no target row. Both sides combine before the shuffle."""
-    return join_on(source.select(*keys).distinct(), target.select(*keys).distinct(), keys, "left_anti", null_safe)
+    stored = possible_matches(target, source, keys).select(*keys).distinct()
+    return join_on(source.select(*keys).distinct(), stored, keys, "left_anti", null_safe)
 
 
 def within_range_of(target: DataFrame, source: DataFrame, column: str, margin: timedelta | None = None) -> DataFrame:
     """Leave out target rows whose `column` lies outside the source's range, where nothing can match them.
 
-    The bounds are literals, so Parquet statistics skip the target's older loads. Rows with a null stay.
+    The bounds are literals, so Parquet statistics skip the target's older loads. Rows with a null stay if the source
+    has one, which makes Spark read every load that holds any.
     """
     if is_small(target):
         return target
-    bounds = source.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    low, high = (F.lit(bound).cast(target.schema[column].dataType) for bound in bounds)
+    bounds = source.agg(F.min(column).cast("string"), F.max(column).cast("string"), F.bool_or(F.isnull(column)))
+    *ends, has_null = bounds.first()
+    low, high = (F.lit(end).cast(target.schema[column].dataType) for end in ends)
     if margin:
         low, high = low - span_literal(margin), high + span_literal(margin)
-    return target.where(F.col(column).between(low, high) | F.isnull(column))
+    in_range = F.col(column).between(low, high)
+    return target.where(in_range | F.isnull(column) if has_null else in_range)
+
+
+def possible_matches(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out most target rows whose `keys` no source row has, while they are scanned. Every match stays.
+
+    A Bloom filter of the source's keys is broadcast. Its size has a fixed bound, so a very large source only makes it
+    less selective. It is not built for a target that is no larger than the source.
+    """
+    stored_keys = target.select(*keys)
+    if is_small(stored_keys) or estimated_bytes(stored_keys) <= estimated_bytes(source.select(*keys)):
+        return target
+    shape = BloomFilter(keys, _FILTER_WORDS, _FILTER_BITS_PER_KEY)
+    return shape.test(target, F.broadcast(shape.build(source)), "may_match").where("may_match").drop("may_match")
 
 
-def fresh_id(above: int) -> Column:
-    """Return ids greater than `above` that are unique within one write. They have gaps and need no shuffle.
+def fill_ids(rows: DataFrame, column: str, above: int) -> DataFrame:
+    """Give each row whose `column` is null a unique id greater than `above`, without a shuffle or a count.
 
-    A task that is run again may number its rows differently, so use the ids only as read back from that write.
+    With n tasks, each takes every n-th id. That leaves gaps only as large as the tasks are uneven, so 64 bits last for
+    any number of loads. A task that is run again may number its rows differently: use the ids only as read back from
+    the one write of this result.
     """
-    numbered = F.try_add(F.monotonically_increasing_id() + 1, F.lit(above).cast("bigint"))
-    return F.coalesce(numbered, F.raise_error(F.lit(f"no 64-bit ids are left above {above}")))
+    tasks = shuffle_partitions(rows.sparkSession)
+    position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) * tasks + F.spark_partition_id() + 1
+    exhausted = F.raise_error(F.lit(f"no 64-bit ids are left above {above}"))
+    fresh = F.try_add(position, F.lit(above).cast("bigint"))
+    return rows.coalesce(tasks).withColumn(column, F.coalesce(column, fresh, exhausted))

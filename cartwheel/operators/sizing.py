@@ -15,7 +15,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
+    """Tell whether Spark's estimate is within `spark.cartwheel.smallInputBytes`."""
+    return estimated_bytes(rows) <= _small_input_bytes(rows.sparkSession)
 
 
 def is_broadcast(table: DataFrame) -> bool:
@@ -25,4 +26,16 @@ def is_broadcast(table: DataFrame) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Return the number of partitions that a shuffle starts out with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """Return the shuffle partitions, or fewer if tasks would get less than an eighth of a small input each."""
+    spark = rows.sparkSession
+    return min(shuffle_partitions(spark), 1 + 8 * estimated_bytes(rows) // max(_small_input_bytes(spark), 1))
+
+
+def _small_input_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +25,15 @@ from cartwheel.sources.csv_files import (
     scan_csv_files,
     write_events,
 )
-from cartwheel.sources.files import Files
+from cartwheel.sources.files import Files, OwnFolder
 from cartwheel.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 RUN_NAME = "run_%Y-%m-%d_%H-%M-%S"
 PREVIEW_ROWS = 10
 
-# Written last into a run folder: it marks the run as complete and names the raw files that went into it.
+# Lies in a run folder for as long as raw files that went into the run are still in the raw folder, and names them.
 _SOURCES_FILE = "_sources.json"
 _PARALLEL_MOVES = 16
 
@@ -44,68 +48,85 @@ class Folders:
 
     @classmethod
     def below(cls, root: str) -> Folders:
+        """Return the usual layout: raw_data, cleaned and archive side by side."""
         return cls(f"{root}/raw_data", f"{root}/cleaned", f"{root}/archive")
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Turn the numbered lines of raw files into events, one per data line.
+def bind_by_header(lines: DataFrame) -> DataFrame:
+    """Return each data line's file_path and line_no with the text of every event column.
 
-    Columns bind by the names in each file's own header. A field that is missing, empty or unreadable is null, and a
-    null brand becomes 'other'. No line is rejected here.
+    Columns bind by the names in each file's own header. A column that the header or a short line lacks is null.
     """
-    positions = {f"{name}_at": F.array_position("header", name) - 1 for name in EVENT_COLUMNS}
+    positions = {f"{name}_at": F.array_position("header", name).cast("int") - 1 for name in EVENT_COLUMNS}
     layouts = header_lines(lines).select("file_path", split_fields("line").alias("header")).withColumns(positions)
     records = lookup(data_lines(lines), materialize(layouts.drop("header")), ["file_path"], "left")
-    values = (
-        read_value(F.get("fields", F.col(f"{name}_at").cast("int")), kind).alias(name)
-        for name, kind in EVENT_FIELDS.items()
-    )
-    return records.withColumn("fields", split_fields("line")).select(*values).withColumn("brand", filled_brand())
+    texts = (F.get("fields", F.col(f"{name}_at")).alias(name) for name in EVENT_COLUMNS)
+    return records.withColumn("fields", split_fields("line")).select("file_path", "line_no", *texts)
+
+
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """Turn the numbered lines of raw files into events of the declared types, one per data line.
+
+    A field that is missing, empty or unreadable is null, and a null brand becomes 'other'. The category code and any
+    unknown columns are dropped. No line is rejected here.
+    """
+    values = (read_value(F.col(name), kind).alias(name) for name, kind in EVENT_FIELDS.items())
+    return bind_by_header(lines).select(*values).withColumn("brand", filled_brand())
 
 
 def write_run(text: DataFrame, folders: Folders, run_at: datetime) -> str:
-    """Clean scanned raw text into the run folder for `run_at` and return the run's name.
+    """Clean scanned raw text into the run folder for `run_at`, show a preview and return the run's name.
 
-    The run takes the place of an earlier one of that name, which is set aside in the archive.
+    The run is written under a hidden name and then renamed, so no loader ever sees a part of it. It takes the place of
+    an earlier run of that name, which is set aside in the archive.
     """
     spark = text.sparkSession
     files = Files(spark)
     run = run_at.strftime(RUN_NAME)
-    folder = f"{folders.cleaned}/{run}"
     attempt = f"{run}-{uuid4().hex[:8]}"
-    if files.exists(folder):
-        files.move(folder, f"{folders.archive}/replaced/{attempt}")
-
-    with numbered_lines(text, folders.raw) as lines:
-        write_events(clean_lines(lines), folder)
-    sources = {"attempt": attempt, "files": sorted(files.relative(text.inputFiles(), folders.raw))}
-    files.publish_text(f"{folder}/{_SOURCES_FILE}", json.dumps(sources))
-
-    cleaned = read_events(spark, folder)
-    cleaned.printSchema()
-    cleaned.show(PREVIEW_ROWS)
+    sources = sorted(files.relative(text.inputFiles(), folders.raw))
+
+    hidden = OwnFolder(files, folders.cleaned, "_writing")
+    draft, folder = f"{hidden.path}/{run}", f"{folders.cleaned}/{run}"
+    try:
+        with numbered_lines(text, folders.raw) as lines:
+            write_events(clean_lines(lines), draft)
+        cleaned = read_events(spark, draft)
+        cleaned.printSchema()
+        cleaned.show(PREVIEW_ROWS)
+
+        files.publish_text(f"{draft}/{_SOURCES_FILE}", json.dumps({"attempt": attempt, "files": sources}))
+        if files.exists(folder):
+            files.move(folder, f"{folders.archive}/replaced/{attempt}")
+        files.move(draft, folder)
+    finally:
+        hidden.remove()
+    log.info("cleaned %d raw files into %s", len(sources), folder)
     return run
 
 
-def is_complete(files: Files, folders: Folders, run: str) -> bool:
-    return files.exists(f"{folders.cleaned}/{run}/{_SOURCES_FILE}")
-
-
-def archive_sources(files: Files, folders: Folders, run: str) -> None:
-    """Move the raw files that a complete run read, and no others, to the archive. Safe to repeat."""
-    sources = json.loads(files.read_text(f"{folders.cleaned}/{run}/{_SOURCES_FILE}"))
+def archive_sources(files: Files, folders: Folders) -> None:
+    """Move the raw files that written runs have read, and no others, to the archive. Safe to repeat."""
 
-    def archive(path: str) -> None:
-        target = f"{folders.archive}/{sources['attempt']}/{path}"
-        if not files.exists(target):
-            files.move(f"{folders.raw}/{path}", target)
+    def archive(target: str, path: str) -> None:
+        if not files.exists(f"{target}/{path}"):
+            files.move(f"{folders.raw}/{path}", f"{target}/{path}")
 
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(archive, sources["files"]))
+    for listing in files.paths(f"{folders.cleaned}/*/{_SOURCES_FILE}"):
+        sources = json.loads(files.read_text(listing))
+        folder = f"{folders.archive}/{sources['attempt']}"
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(partial(archive, folder), sources["files"]))
+        files.move(listing, f"{folder}/{_SOURCES_FILE}")
 
 
 def clean_delivery(spark: SparkSession, folders: Folders, run_at: datetime) -> str:
-    """Clean the raw CSV files that are waiting, take them out of the raw folder and return the run's name."""
+    """Clean the raw CSV files that are waiting, take them out of the raw folder and return the run's name.
+
+    Files that a stopped run has cleaned already are archived first, so they are not cleaned twice.
+    """
+    files = Files(spark)
+    archive_sources(files, folders)
     run = write_run(scan_csv_files(spark, folders.raw), folders, run_at)
-    archive_sources(Files(spark), folders, run)
+    archive_sources(files, folders)
     return run

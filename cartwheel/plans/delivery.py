@@ -6,13 +6,15 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from cartwheel.functions.times import utc_now
 from cartwheel.plans import cleaning, landing, star_load
 from cartwheel.plans.cleaning import RUN_NAME, Folders
+from cartwheel.schemas import FACT_TABLE
 from cartwheel.sources.csv_files import scan_csv_files
 from cartwheel.sources.warehouse import Warehouse
 
@@ -25,6 +27,10 @@ class NoDelivery(TimeoutError):
     """No raw CSV file arrived in time."""
 
 
+class AlreadySetUp(RuntimeError):
+    """First-time setup was started on a warehouse that holds facts."""
+
+
 @dataclass(frozen=True)
 class Patience:
     """How long a run waits for files and how often it retries a failed step."""
@@ -45,14 +51,24 @@ class Patience:
 
 
 def set_up(warehouse: Warehouse, cleaned: str) -> None:
-    """Load all cleaned runs, backfill missing brands and build the star."""
-    landing.bulk_load(warehouse, cleaned)
+    """Land all cleaned runs as one load, backfill missing brands and build the star.
+
+    A setup that stopped can be run again. One that finished cannot, because its star would be replaced by one built
+    from the few rows that landed since.
+    """
+    if warehouse.latest().parts_of(FACT_TABLE):
+        raise AlreadySetUp(f"{warehouse.root} has a star already")
+    landing.load_runs(warehouse, cleaned, landing.unloaded_runs(warehouse, cleaned))
     landing.backfill_brands(warehouse)
     star_load.bootstrap_from_landing(warehouse)
 
 
 def run_delivery(
-    warehouse: Warehouse, folders: Folders, drop_no: int | None = None, patience: Patience | None = None
+    warehouse: Warehouse,
+    folders: Folders,
+    drop_no: int | None = None,
+    patience: Patience | None = None,
+    null_safe: bool = False,
 ) -> str:
     """Wait for raw files, clean and land them, refresh the star, and return the name of the run.
 
@@ -60,23 +76,22 @@ def run_delivery(
     run left half done is finished first, as a load of its own. `drop_no` labels the load in the warehouse's history.
     """
     patience = patience or Patience()
-    patience.attempt(star_load.refresh_from_landing, warehouse)
-    for left_over in landing.unloaded_runs(warehouse, folders.cleaned):
-        if cleaning.is_complete(warehouse.files, folders, left_over):
-            _finish_run(warehouse, folders, left_over, None, patience)
+
+    def load_cleaned_runs(label: int | None) -> None:
+        patience.attempt(cleaning.archive_sources, warehouse.files, folders)
+        for waiting in landing.unloaded_runs(warehouse, folders.cleaned):
+            patience.attempt(landing.load_runs, warehouse, folders.cleaned, [waiting])
+            patience.attempt(star_load.refresh_from_landing, warehouse, null_safe, label)
+
+    patience.attempt(star_load.refresh_from_landing, warehouse, null_safe)
+    load_cleaned_runs(label=None)
 
     text = _await_files(warehouse, folders.raw, patience)
     run = patience.attempt(cleaning.write_run, text, folders, _unused_run_time(warehouse))
-    _finish_run(warehouse, folders, run, drop_no, patience)
+    load_cleaned_runs(label=drop_no)
     return run
 
 
-def _finish_run(warehouse: Warehouse, folders: Folders, run: str, drop_no: int | None, patience: Patience) -> None:
-    patience.attempt(cleaning.archive_sources, warehouse.files, folders, run)
-    patience.attempt(landing.load_run, warehouse, folders.cleaned, run)
-    patience.attempt(star_load.refresh_from_landing, warehouse, drop_no=drop_no)
-
-
 def _await_files(warehouse: Warehouse, raw: str, patience: Patience) -> DataFrame:
     def look_for_files() -> DataFrame | None:
         if not warehouse.files.exists(raw):
@@ -96,7 +111,7 @@ def _await_files(warehouse: Warehouse, raw: str, patience: Patience) -> DataFram
 def _unused_run_time(warehouse: Warehouse) -> datetime:
     """Return the current time, or the next second after it that no loaded run is named for."""
     taken = set(landing.loaded_runs(warehouse))
-    run_at = datetime.now(UTC)
+    run_at = utc_now()
     while run_at.strftime(RUN_NAME) in taken:
         run_at += timedelta(seconds=1)
     return run_at

@@ -41,8 +41,8 @@ def apply_drops(warehouse: Warehouse, landed: DataFrame, job: str, step: Step) -
 
 def forget_drops(change: Change, job: str, after: datetime) -> None:
     """Mark the drops that `job` loaded after an instant as unfinished, so that they can be applied again."""
-    finished = finished_drops(change, job)
-    change.notes[_finished_note(job)] = {drop: at for drop, at in finished.items() if datetime.fromisoformat(at) <= after}
+    finished = finished_drops(change, job).items()
+    change.notes[_finished_note(job)] = {drop: at for drop, at in finished if datetime.fromisoformat(at) <= after}
 
 
 def loaded_drops(warehouse: Warehouse, name: str = "drop_no") -> DataFrame:

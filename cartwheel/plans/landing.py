@@ -1,33 +1,42 @@
-"""Load cleaned CSV files into the typed landing table and quarantine the lines that do not fit it."""
+"""Load cleaned CSV files into the typed landing table and quarantine the lines that do not fit it.
+
+Every loaded file is recorded, so bulk loads and the ingest stream can serve one folder without landing a file twice.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.csv_fields import read_value, split_fields, without_null_texts
 from cartwheel.functions.events import filled_brand
+from cartwheel.functions.times import time_literal
 from cartwheel.plans.cleaning import PREVIEW_ROWS
 from cartwheel.schemas import EVENT_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA, TEXT_WIDTHS
-from cartwheel.sources.csv_files import data_lines, numbered_lines, scan_csv_files
+from cartwheel.sources.csv_files import IS_DATA, IS_HEADER, data_lines, numbered_lines, scan_csv_files
 from cartwheel.sources.warehouse import Change, Warehouse
 
 LANDING = "landing"
 LANDING_SCHEMA = f"file_path string, {EVENT_SCHEMA}"
 
 REJECTED_LINES = "rejected_lines"
-REJECTED_SCHEMA = "file_path string, line_no bigint, reason string, bad_column string, line string"
+_REJECTED_SCHEMA = "file_path string, line_no bigint, reason string, bad_column string, line string"
+
+LOADED_FILES = "loaded_files"
+_LOADED_SCHEMA = "file_path string, header string, loaded_at timestamp_ntz"
 
 _LOADED_RUNS = "loaded runs"
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Read the numbered lines of cleaned files by position and judge each against the landing schema.
+    """Read numbered lines of cleaned files by position and judge each against the landing schema.
 
     Adds the typed event columns, `reason` (field_count, unreadable, too_long, or null for a good line) and
     `bad_column`, the leftmost column that fails.
     """
-    fields = data_lines(lines).withColumn("fields", split_fields("line"))
+    fields = lines.withColumn("fields", split_fields("line"))
     texts = {f"{name}_text": without_null_texts(F.get("fields", at)) for at, name in enumerate(EVENT_COLUMNS)}
     values = {name: read_value(F.col(f"{name}_text"), kind) for name, kind in EVENT_FIELDS.items()}
 
@@ -55,54 +64,66 @@ def apply_null_rule(events: DataFrame) -> DataFrame:
 
 
 def create_landing(change: Change) -> None:
+    """Create the landing table, its quarantine and the record of loaded files, unless they exist."""
     change.create(LANDING, LANDING_SCHEMA)
-    change.create(REJECTED_LINES, REJECTED_SCHEMA)
+    change.create(REJECTED_LINES, _REJECTED_SCHEMA)
+    change.create(LOADED_FILES, _LOADED_SCHEMA)
 
 
 def land_text(change: Change, text: DataFrame, root: str) -> None:
-    """Append the good lines of scanned text to the landing table and the others to quarantine, in one write."""
+    """Land the scanned files that were not loaded before.
+
+    Each line is parsed once. One write sends good lines to the landing table, bad ones to quarantine, and each file's
+    header to the record of loaded files.
+    """
     create_landing(change)
-    accepted = F.isnull("reason")
-    with numbered_lines(text, root) as lines:
-        judged = check_lines(lines).withColumn("line", F.when(~accepted, F.col("line")))
-        change.route(judged, accepted, into=LANDING, otherwise=REJECTED_LINES)
+    is_header, is_rejected = F.expr(IS_HEADER), F.isnotnull("reason")
+    kept = {
+        "header": F.when(is_header, F.col("line")),
+        "line": F.when(is_rejected, F.col("line")),
+        "loaded_at": time_literal(change.loaded_at),
+    }
+    with numbered_lines(text, root, skipped_files=change.table(LOADED_FILES)) as lines:
+        judged = check_lines(lines.where(is_header | F.expr(IS_DATA))).withColumns(kept)
+        change.route(judged, {LANDING: ~is_header & ~is_rejected, LOADED_FILES: is_header}, otherwise=REJECTED_LINES)
+
+
+def loaded_runs(warehouse: Warehouse) -> list[str]:
+    """Return the names of the run folders that bulk loads have finished."""
+    return warehouse.latest().notes.get(_LOADED_RUNS, [])
 
 
 def unloaded_runs(warehouse: Warehouse, cleaned: str) -> list[str]:
-    """Return the names of the run folders that have not been loaded, oldest first."""
+    """Return the names of the other run folders below `cleaned`, oldest first."""
     loaded = set(loaded_runs(warehouse))
     return [run for run in warehouse.files.names(f"{cleaned}/[!_.]*") if run not in loaded]
 
 
-def loaded_runs(warehouse: Warehouse) -> list[str]:
-    return warehouse.latest().notes.get(_LOADED_RUNS, [])
-
-
-def load_run(warehouse: Warehouse, cleaned: str, run: str) -> None:
-    """Load one run folder below `cleaned`, unless it has been loaded before."""
+def load_runs(warehouse: Warehouse, cleaned: str, runs: Sequence[str]) -> None:
+    """Create the landing table if need be and load the named run folders below `cleaned` as one load."""
     with warehouse.change("land") as change:
-        loaded = change.notes.get(_LOADED_RUNS, [])
-        if run not in loaded:
-            land_text(change, scan_csv_files(warehouse.spark, f"{cleaned}/{run}"), cleaned)
-            change.notes[_LOADED_RUNS] = [*loaded, run]
+        create_landing(change)
+        if runs:
+            land_text(change, scan_csv_files(warehouse.spark, *(f"{cleaned}/{run}" for run in runs)), cleaned)
+            change.notes[_LOADED_RUNS] = sorted({*change.notes.get(_LOADED_RUNS, []), *runs})
 
 
 def bulk_load(warehouse: Warehouse, cleaned: str) -> None:
-    """Create the landing table if need be, load every new run folder and show a preview."""
+    """Load each new run folder as a load of its own, and show a preview of the landing table."""
     with warehouse.change("create landing") as change:
         create_landing(change)
     for run in unloaded_runs(warehouse, cleaned):
-        load_run(warehouse, cleaned, run)
+        load_runs(warehouse, cleaned, [run])
     warehouse.table(LANDING).show(PREVIEW_ROWS)
 
 
 def quarantine_bad_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Validate lines without loading any: append the failing ones to quarantine and return them."""
+    """Validate numbered lines without loading any: append the failing ones to quarantine and return them."""
     columns = ("file_path", "line_no", "reason", "bad_column", "line")
     # A filter would be pushed below the parsing and repeat it for every check; a generator is not.
     failing = F.inline(F.when(F.isnotnull("reason"), F.array(F.struct(*columns))))
     with warehouse.change("validate") as change:
-        return change.append(REJECTED_LINES, check_lines(lines).select(failing))
+        return change.append(REJECTED_LINES, check_lines(data_lines(lines)).select(failing))
 
 
 def backfill_brands(warehouse: Warehouse) -> None:

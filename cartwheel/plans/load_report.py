@@ -21,12 +21,12 @@ def _loaded_facts(warehouse: Warehouse) -> DataFrame:
 
 def inserted_facts(warehouse: Warehouse) -> DataFrame:
     """Return the facts loaded since the table was attached or last rewritten, with the values behind their ids."""
-    return Star(warehouse.table).flatten(_loaded_facts(warehouse)).select(*_COLUMNS)
+    return Star.of(warehouse).flatten(_loaded_facts(warehouse)).select(*_COLUMNS)
 
 
 def inserted_facts_by_drop(warehouse: Warehouse) -> DataFrame:
     """Return `inserted_facts` with the drop that inserted each."""
-    facts = Star(warehouse.table).flatten(_loaded_facts(warehouse))
+    facts = Star.of(warehouse).flatten(_loaded_facts(warehouse))
     return with_drop_no(facts, warehouse).select("drop_no", *_COLUMNS)
 
 

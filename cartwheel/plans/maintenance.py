@@ -1,4 +1,4 @@
-"""Look after a stored star: restore an earlier state, repair duplicate keys, compact old loads, publish a flat copy."""
+"""Look after a stored star: restore an earlier state, compact old loads, publish a flat copy."""
 
 from __future__ import annotations
 
@@ -10,20 +10,11 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.times import epoch_micros, time_literal
 from cartwheel.operators.combine import side_by_side
-from cartwheel.operators.skew import lookup
 from cartwheel.plans.drops import forget_drops
 from cartwheel.plans.star_load import REFRESH
-from cartwheel.schemas import (
-    CALENDAR_COLUMNS,
-    EVENT_COLUMNS,
-    FACT_COLUMNS,
-    FACT_TABLE,
-    GENERATED_DIMENSIONS,
-    STAR_TABLES,
-    Dimension,
-)
-from cartwheel.sources.warehouse import MIXED, Change, Warehouse, load_part
-from cartwheel.star import Star
+from cartwheel.schemas import CALENDAR_COLUMNS, EVENT_COLUMNS, FACT_TABLE, STAR_TABLES
+from cartwheel.sources.warehouse import MIXED, Change, Warehouse, loads_up_to
+from cartwheel.star import Star, loaded_by
 
 FLAT_STAR = "flat_star"
 
@@ -32,14 +23,25 @@ KEPT_HISTORY = timedelta(days=28)
 
 
 def clone_name(table: str) -> str:
+    """Return the name under which `clone_as_of` offers a table's earlier state."""
     return f"{table}_clone"
 
 
 def clone_as_of(warehouse: Warehouse, instant: datetime, tables: Sequence[str] = STAR_TABLES) -> None:
-    """Write a clone of each table as it was at `instant`. The live tables stay as they are."""
+    """Write a clone of each table as it was at `instant`. The live tables stay as they are.
+
+    A clone shares the folders of whole earlier loads, so undoing a load copies nothing. Only data in which several
+    loads are mixed, such as an attached table, is filtered and written again.
+    """
     with warehouse.change("clone") as change:
-        earlier = Star(change.table).as_of(instant)
-        side_by_side(warehouse.spark, lambda table: change.replace(clone_name(table), earlier.table(table)), tables)
+
+        def clone(table: str) -> None:
+            parts = change.parts(table)
+            change.point_to(clone_name(table), table, loads_up_to(parts, instant))
+            if MIXED in parts:
+                change.append(clone_name(table), change.table(table, [MIXED]).where(loaded_by(instant)), MIXED)
+
+        side_by_side(warehouse.spark, clone, tables)
 
 
 def restore(warehouse: Warehouse, instant: datetime, tables: Sequence[str] = STAR_TABLES) -> None:
@@ -56,39 +58,6 @@ def restore(warehouse: Warehouse, instant: datetime, tables: Sequence[str] = STA
             forget_drops(change, REFRESH, after=instant)
 
 
-def repair_keys(warehouse: Warehouse) -> DataFrame:
-    """Keep the smallest id of each natural key and point the facts to it, all in one commit.
-
-    Returns the new fact table with `repointed`, which tells whether one of a fact's ids changed.
-    """
-    with warehouse.change("repair keys") as change:
-        stored = change.table(FACT_TABLE)
-        redirects = side_by_side(warehouse.spark, lambda one: _collapse(change, one), GENERATED_DIMENSIONS)
-        facts = stored.withColumn("repointed", F.lit(False))
-        for dimension, redirect in zip(GENERATED_DIMENSIONS, redirects, strict=True):
-            id_column = dimension.id_column
-            moved = {
-                id_column: F.coalesce("survivor", id_column),
-                "repointed": F.col("repointed") | F.isnotnull("survivor"),
-            }
-            facts = lookup(facts, redirect, [id_column], "left", skew_of=stored).withColumns(moved).drop("survivor")
-        return change.replace(FACT_TABLE, facts.select(*FACT_COLUMNS, "loaded_at", "repointed"))
-
-
-def _collapse(change: Change, dimension: Dimension) -> DataFrame:
-    """Rewrite a dimension with one row per natural key; return each removed id with its survivor."""
-    members, id_column = change.table(dimension.table), dimension.id_column
-    repeated = (
-        members.groupBy(*dimension.key)
-        .agg(F.min(id_column).alias("survivor"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    copies = lookup(members, repeated, dimension.key, null_safe=True)
-    redirect = change.stage(copies.where(F.col(id_column) != F.col("survivor")).select(id_column, "survivor"))
-    change.replace(dimension.table, members.join(redirect, id_column, "left_anti"))
-    return redirect
-
-
 def store_by_load(change: Change, table: str, rows: DataFrame, replacing: Sequence[str] = ()) -> None:
     """Write rows of a star table as one part per load, the layout that refreshes leave."""
     change.replace_parts(table, replacing, rows, by=epoch_micros("loaded_at"))
@@ -102,10 +71,9 @@ def compact(warehouse: Warehouse, table: str = FACT_TABLE, keep: timedelta = KEP
     with warehouse.change(f"compact {table}") as change:
         star = Star(change.table)
         horizon = star.last_loaded_at([table]) - keep
-        old = F.col("loaded_at") <= time_literal(horizon)
-        first, last = star.table(table).where(old).agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        first, last = star.table(table).where(loaded_by(horizon)).agg(F.min("loaded_at"), F.max("loaded_at")).first()
         if first != last:
-            parts = [part for part in change.parts(table) if part == MIXED or int(part) <= int(load_part(horizon))]
+            parts = [MIXED, *loads_up_to(change.parts(table), horizon)]
             folded = change.table(table, parts).withColumn("loaded_at", F.greatest("loaded_at", time_literal(last)))
             store_by_load(change, table, folded, replacing=parts)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.times import time_literal
 from cartwheel.operators.combine import union_all
-from cartwheel.plans import landing, maintenance, star_load, summaries
+from cartwheel.plans import landing, maintenance, repairs, star_load, summaries
 from cartwheel.plans.drops import apply_drops, with_drop_no
 from cartwheel.plans.landing import LANDING
 from cartwheel.plans.load_report import growth_by_drop, inserted_facts, inserted_facts_by_drop
@@ -72,7 +72,7 @@ def landing_csv_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _built_dimension(spark: SparkSession, sf_dir: str, dimension: Dimension) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     star_load.build_dimension(warehouse, dimension, landed_events(spark, sf_dir))
-    return Star(warehouse.table).members(dimension)
+    return Star.of(warehouse).members(dimension)
 
 
 def build_dim_event(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -197,7 +197,7 @@ def restore_dim_product(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product dimension restored to two hours before its last load, with the copies of each id numbered."""
     tables = [PRODUCT.table]
     warehouse = working_copy(spark, sf_dir, tables)
-    maintenance.restore(warehouse, Star(warehouse.table).last_loaded_at(tables) - LOOK_BACK, tables)
+    maintenance.restore(warehouse, Star.of(warehouse).last_loaded_at(tables) - LOOK_BACK, tables)
     return star_checks.numbered_copies(warehouse.table(PRODUCT.table), PRODUCT.key)
 
 
@@ -206,12 +206,24 @@ def rollback_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = working_copy(spark, sf_dir)
     before = stored_star(spark, sf_dir)
     maintenance.restore(warehouse, before.last_loaded_at() - LOOK_BACK)
-    return star_checks.restore_report(before, Star(warehouse.table))
+    return star_checks.restore_report(before, Star.of(warehouse))
 
 
 def repair_duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact table after dimension rows with the same natural key were collapsed into one."""
-    return maintenance.repair_keys(working_copy(spark, sf_dir))
+    return repairs.repair_keys(working_copy(spark, sf_dir))
+
+
+def adopt_orphan_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The placeholder rows that the dimensions gain so that every id in the facts finds one."""
+    return repairs.adopt_orphans(working_copy(spark, sf_dir))
+
+
+def remove_reinserted_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact table without the copies that later loads inserted again."""
+    warehouse = working_copy(spark, sf_dir, [FACT_TABLE])
+    repairs.remove_reinserted(warehouse)
+    return warehouse.table(FACT_TABLE)
 
 
 def compact_fact_history(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.events import filled_brand, present
 from cartwheel.functions.times import calendar_fields, time_literal
 from cartwheel.operators.combine import side_by_side, union_all
-from cartwheel.operators.merge import fresh_id, new_keys, not_matched, within_range_of
+from cartwheel.operators.merge import fill_ids, new_keys, not_matched, possible_matches, within_range_of
 from cartwheel.operators.skew import join_on, lookup
 from cartwheel.plans.drops import apply_drops, finished_drops
 from cartwheel.plans.landing import LANDING
@@ -32,7 +32,7 @@ from cartwheel.schemas import (
     USER,
     Dimension,
 )
-from cartwheel.sources.warehouse import Change, Warehouse
+from cartwheel.sources.warehouse import STAGING, Change, Warehouse
 
 # The job under which the warehouse records loads into the star.
 REFRESH = "refresh"
@@ -42,6 +42,7 @@ _LOOKUP_ORDER = (BRAND, USER, EVENT)
 
 
 def create_star(change: Change, tables: Sequence[str] = STAR_TABLES) -> None:
+    """Create empty star tables, unless they exist."""
     for table in tables:
         change.create(table, STAR_SCHEMAS[table])
 
@@ -53,26 +54,36 @@ def merge_dimension(change: Change, dimension: Dimension, events: DataFrame, nul
     `is_new`. Facts are resolved against those, so a load reads the whole dimension only once. For the others it
     returns the inserted rows.
     """
-    create_star(change, [dimension.table])
-    stored = change.table(dimension.table)
+    table, id_column = dimension.table, dimension.id_column
+    create_star(change, [table])
     added_columns = {"loaded_at": time_literal(change.loaded_at)}
     if not dimension.has_generated_id:
-        added = new_keys(events, stored, dimension.key, null_safe)
-        return change.append(dimension.table, added.withColumns(added_columns))
+        added = new_keys(events, change.table(table), dimension.key, null_safe)
+        return change.append(table, added.withColumns(added_columns))
+    if dimension is EVENT:
+        added_columns |= calendar_fields("event_time")
+
+    highest = _highest_id(change, dimension)
+    stored = _stored_ids(change, dimension, events, null_safe)
+    members = join_on(events.select(*dimension.key).distinct(), stored, dimension.key, "left", null_safe)
+    members = fill_ids(members.withColumns({"is_new": F.isnull(id_column), **added_columns}), id_column, highest)
+    written = change.route(members, {table: F.col("is_new")})
+    change.notes[_highest_note(dimension)] = written[table].agg(F.max(id_column)).first()[0] or highest
+    return union_all(written.values()).select(id_column, *dimension.key, "is_new")
 
+
+def _stored_ids(change: Change, dimension: Dimension, events: DataFrame, null_safe: bool) -> DataFrame:
+    """Return the stored keys that `events` might hold, with all their ids; if `null_safe`, with the smallest."""
     key, id_column = dimension.key, dimension.id_column
+    stored = change.table(dimension.table).select(*key, id_column)
     if dimension is EVENT:
         stored = within_range_of(stored, events, "event_time")
-        added_columns |= calendar_fields("event_time")
-    stored = stored.groupBy(*key).agg(F.min(id_column).alias(id_column)) if null_safe else stored.select(*key, id_column)
+    stored = possible_matches(stored, events, key)
+    return stored.groupBy(*key).agg(F.min(id_column).alias(id_column)) if null_safe else stored
 
-    highest = _highest_id(change, dimension)
-    members = join_on(events.select(*key).distinct(), stored, key, "left", null_safe).withColumns(
-        {"is_new": F.isnull(id_column), id_column: F.coalesce(id_column, fresh_id(highest)), **added_columns}
-    )
-    added, known = change.route(members, F.col("is_new"), into=dimension.table)
-    change.notes[f"highest {id_column}"] = added.agg(F.max(id_column)).first()[0] or highest
-    return added.unionByName(known).select(id_column, *key, "is_new")
+
+def _highest_note(dimension: Dimension) -> str:
+    return f"highest {dimension.id_column}"
 
 
 def _highest_id(change: Change, dimension: Dimension) -> int:
@@ -81,7 +92,7 @@ def _highest_id(change: Change, dimension: Dimension) -> int:
     Only the first load scans for it; later ones find it in the warehouse's notes.
     """
     id_column = dimension.id_column
-    noted = change.notes.get(f"highest {id_column}")
+    noted = change.notes.get(_highest_note(dimension))
     filled = [table for table in (dimension.table, FACT_TABLE) if change.parts(table)]
     if noted is not None or not filled:
         return noted or 0
@@ -117,7 +128,7 @@ def merge_facts(
     has_new_id = reduce(operator.or_, (F.col(f"new_{dimension.name}") for dimension in _LOOKUP_ORDER))
     facts = facts.select(*FACT_COLUMNS, time_literal(change.loaded_at).alias("loaded_at"), has_new_id.alias("is_new"))
 
-    _, doubtful = change.route(facts, F.col("is_new"), into=FACT_TABLE)
+    doubtful = change.route(facts, {FACT_TABLE: F.col("is_new")})[STAGING]
     if doubtful.inputFiles():
         nearby = within_range_of(stored, doubtful, EVENT.id_column)
         change.append(FACT_TABLE, not_matched(doubtful, nearby, FACT_COLUMNS, null_safe).drop("is_new"))

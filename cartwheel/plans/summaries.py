@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.events import is_type, present, total
-from cartwheel.functions.times import date_of, month_start, time_literal
-from cartwheel.operators.merge import within_range_of
+from cartwheel.functions.times import date_of, month_start
+from cartwheel.operators.merge import possible_matches, within_range_of
 from cartwheel.operators.skew import lookup
 from cartwheel.plans.drops import apply_drops
 from cartwheel.schemas import EVENT, PURCHASE, UNKNOWN_BRAND
 from cartwheel.sources.warehouse import Change, Warehouse
-from cartwheel.star import Star
+from cartwheel.star import Star, loaded_by
 
 PRODUCT_CURRENT = "product_current"
 _PRODUCT_SCHEMA = (
@@ -88,14 +88,14 @@ def update_brand_totals(warehouse: Warehouse, star: Star, through: datetime) ->
         change.create(BRAND_TOTALS, _TOTALS_SCHEMA)
         applied = _applied_through(change.notes)
         if through > applied:
-            facts = star.as_of(through).facts.where(F.col("loaded_at") > time_literal(applied))
+            facts = star.as_of(through).facts.where(~loaded_by(applied))
             upsert(change, BRAND_TOTALS, _daily_totals(star, facts), month_start("event_date"), _add_totals)
             change.notes[_TOTALS_THROUGH] = through.isoformat()
 
 
 def catch_up_brand_totals(warehouse: Warehouse, star: Star) -> None:
     """Apply, in order, each load of the fact table that the daily brand totals do not hold yet."""
-    pending = star.facts.where(F.col("loaded_at") > time_literal(_applied_through(warehouse.latest().notes)))
+    pending = star.facts.where(~loaded_by(_applied_through(warehouse.latest().notes)))
     for loaded_at in sorted(row[0] for row in pending.select("loaded_at").distinct().collect()):
         update_brand_totals(warehouse, star, loaded_at)
 
@@ -107,7 +107,7 @@ def _applied_through(notes: dict) -> datetime:
 def _daily_totals(star: Star, facts: DataFrame) -> DataFrame:
     events = within_range_of(star.members(EVENT).where(present("event_time")), facts, EVENT.id_column)
     return (
-        lookup(facts, events, [EVENT.id_column])
+        lookup(facts, possible_matches(events, facts, [EVENT.id_column]), [EVENT.id_column])
         .groupBy(date_of("event_time").alias("event_date"), "brand_id")
         .agg(
             F.count("*").alias("facts"),

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from cartwheel.functions.csv_fields import read_value, split_fields
 from cartwheel.operators.ordered import running
 from cartwheel.operators.skew import lookup
-from cartwheel.schemas import RAW_COLUMNS
-from cartwheel.sources.csv_files import data_lines, header_lines
+from cartwheel.plans.cleaning import bind_by_header
+from cartwheel.schemas import EVENT_FIELDS, RAW_COLUMNS
+from cartwheel.sources.csv_files import IS_DATA, data_lines, header_lines
 from cartwheel.sources.scratch import materialize
 
 _IS_PICKED = "startswith(file_path, 'raw_data/') AND endswith(file_path, '.csv')"
 _LINES_PER_BLOCK = 8192
 
-# The types that a column can be given, narrowest first, with the type that its values have to be readable as.
-_INFERRED_TYPES = {"int": "int", "bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz"}
+# The types that a column can be given, narrowest first. Each of the three number types holds those before it.
+_INFERRED_TYPES = ("int", "bigint", "double", "timestamp", "string")
+_INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(len(_INFERRED_TYPES))
 
 
 def intake_report(lines: DataFrame) -> DataFrame:
@@ -55,9 +57,8 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     Each line is hashed with its place among the data lines and the hashes are combined with xor, so no task has to
     see a whole file. Only hashes are shuffled, never the text.
     """
-    is_data = F.expr("line_no > 1 AND line <> ''")
     halves = {"low": F.xxhash64("line"), "high": F.xxhash64(F.lit("high"), "line")}
-    hashed = lines.withColumns({"is_data": is_data, **halves}).drop("line")
+    hashed = lines.withColumns({"is_data": F.expr(IS_DATA), **halves}).drop("line")
     block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
     placed = running(hashed, ["file_path"], ["line_no"], block, sums={"place": F.col("is_data").cast("int")})
     fingerprint = (F.bit_xor(F.when(F.col("is_data"), F.xxhash64(half, "place"))).alias(half) for half in halves)
@@ -69,20 +70,24 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
 
 
 def inferred_schemas(lines: DataFrame) -> DataFrame:
-    """Infer the narrowest type that fits every value of each column in each file that cleaning will pick."""
+    """Infer the narrowest type that fits every value of each column in each file that cleaning will pick.
+
+    Each value is given its own narrowest type, so the least and the greatest of those decide for the column.
+    """
     picked = lines.where(_IS_PICKED)
 
     def fields(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("file_path", F.posexplode(split_fields("line")).alias("position", name))
 
-    fits = (F.every(read_value(F.col("text"), kind).isNotNull()).alias(name) for name, kind in _INFERRED_TYPES.items())
+    narrowest, widest = F.min("type"), F.max("type")
+    common_type = F.when((widest <= _DOUBLE) | (narrowest == widest), widest)
     values = (
         fields(data_lines(picked), "text")
         .where("text <> ''")
+        .withColumn("type", _narrowest_type(F.col("text")))
         .groupBy("file_path", "position")
-        .agg(F.count("*").alias("value_count"), *fits)
+        .agg(F.count("*").alias("value_count"), common_type.alias("type"))
     )
-    narrowest = F.coalesce(*(F.when(F.col(name), name) for name in _INFERRED_TYPES), F.lit("string"))
     return (
         fields(header_lines(picked), "column_name")
         .join(values, ["file_path", "position"], "left")
@@ -91,6 +96,42 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
             (F.col("position") + 1).alias("field_no"),
             "column_name",
             F.coalesce("value_count", F.lit(0)).alias("value_count"),
-            narrowest.alias("inferred_type"),
+            F.get(F.lit(list(_INFERRED_TYPES)), F.coalesce("type", F.lit(_STRING))).alias("inferred_type"),
+        )
+    )
+
+
+def _narrowest_type(text: Column) -> Column:
+    # Shifted right by 31 bits, a whole number is 0 or -1 exactly when it fits into 32 bits.
+    needs_64_bits = ~F.shiftright(read_value(text, "bigint"), 31).isin(0, -1)
+    return F.coalesce(
+        F.get(F.lit([_INT, _BIGINT]), needs_64_bits.cast("int")),
+        F.when(read_value(text, "double").isNotNull(), _DOUBLE),
+        F.when(read_value(text, "timestamp_ntz").isNotNull(), _TIMESTAMP),
+        F.lit(_STRING),
+    )
+
+
+def lost_values(lines: DataFrame) -> DataFrame:
+    """Count, per picked file and column, the times, ids and prices that cleaning cannot read and turns into null.
+
+    Cleaning rejects no line, so nothing else shows such a loss. The first one is given with its line and text.
+    """
+
+    def loss(name: str, kind: str) -> Column:
+        text = F.col(name)
+        is_lost = (text != "") & read_value(text, kind).isNull()
+        return F.when(is_lost, F.struct(F.lit(name).alias("column_name"), text.alias("text")))
+
+    losses = F.array(*(loss(name, kind) for name, kind in EVENT_FIELDS.items() if kind != "string"))
+    return (
+        bind_by_header(lines.where(_IS_PICKED))
+        .select("file_path", "line_no", F.inline(losses))
+        .where(F.isnotnull("text"))
+        .groupBy("file_path", "column_name")
+        .agg(
+            F.count("*").alias("lost_values"),
+            F.min("line_no").alias("first_line_no"),
+            F.min_by("text", "line_no").alias("first_text"),
         )
     )

@@ -61,6 +61,7 @@ def quarantine_rows_without_fact(warehouse: Warehouse, landed: DataFrame) -> Dat
 
 def overlap_and_lateness(landed: DataFrame) -> DataFrame:
     """Count per drop its rows, its distinct events, those delivered before, and those older than earlier drops' end."""
+    # The window sees one row per drop, and an event's set holds at most one number per drop.
     earlier_drops = Window.orderBy("drop_no").rowsBetween(Window.unboundedPreceding, -1)
     drops = materialize(
         landed.groupBy("drop_no").agg(
@@ -90,7 +91,7 @@ def reconcile(landed: DataFrame, star: Star) -> DataFrame:
     """Compare landed rows and stored facts as bags of events; count per day the matched rows and both remainders."""
     sides = union_all(
         rows.select(*EVENT_COLUMNS, F.lit(is_landed).alias("is_landed"))
-        for rows, is_landed in ((landed, True), (star.flatten(star.facts), False))
+        for rows, is_landed in ((landed, True), (star.events(), False))
     )
     matched = F.least("landed", "stored")
     return (

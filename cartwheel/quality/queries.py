@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.quality import file_checks, landing_checks, star_checks
+from cartwheel.quality import drift, file_checks, landing_checks, star_checks
 from cartwheel.schemas import FACT_TABLE, PRODUCT
 from cartwheel.sources.tables import landed_events, read_table, stored_star
 from cartwheel.sources.warehouse import Warehouse
@@ -21,6 +21,11 @@ def raw_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
     return file_checks.inferred_schemas(read_table(spark, sf_dir, "raw_lines"))
 
 
+def raw_value_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per raw file and column, the times, ids and prices that cleaning cannot read and turns into null."""
+    return file_checks.lost_values(read_table(spark, sf_dir, "raw_lines"))
+
+
 def landing_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten latest rows of the landing table."""
     return landing_checks.latest_rows(landed_events(spark, sf_dir), 10)
@@ -41,6 +46,21 @@ def drop_overlap_and_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landing_checks.overlap_and_lateness(landed_events(spark, sf_dir))
 
 
+def drop_distribution_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each drop's mix of types, brands, categories, prices and hours is from the drop before."""
+    return drift.distribution_drift(landed_events(spark, sf_dir))
+
+
+def longest_event_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten longest stretches without an event of each type, which point to outages and missing files."""
+    return drift.longest_silences(landed_events(spark, sf_dir))
+
+
+def brand_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The landed brands that differ from a more frequent one only in case, outer blanks or Unicode form."""
+    return drift.spelling_variants(landed_events(spark, sf_dir))
+
+
 def reconcile_landing_with_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day, the rows that are both landed and stored, only landed, or only stored."""
     return landing_checks.reconcile(landed_events(spark, sf_dir), stored_star(spark, sf_dir))
@@ -66,6 +86,11 @@ def fact_orphan_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     return star_checks.orphan_keys(stored_star(spark, sf_dir))
 
 
+def unused_dimension_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per dimension and load, how many rows no fact points to."""
+    return star_checks.unused_members(stored_star(spark, sf_dir))
+
+
 def fact_repeated_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each fact that is stored more than once, with the cause."""
     return star_checks.repeated_facts(stored_star(spark, sf_dir))
@@ -83,6 +108,11 @@ def daily_totals_then_and_now(spark: SparkSession, sf_dir: str) -> DataFrame:
     return star_checks.totals_then_and_now(star, star.last_loaded_at([FACT_TABLE]) - LOOK_BACK)
 
 
+def load_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each load, how long its facts waited between happening and reaching the star."""
+    return star_checks.freshness(stored_star(spark, sf_dir))
+
+
 def star_growth_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size of every star table at each commit."""
     return star_checks.growth_history(stored_star(spark, sf_dir))

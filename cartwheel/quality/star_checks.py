@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.events import present, total
-from cartwheel.functions.times import date_of, time_literal
+from cartwheel.functions.times import date_of, whole_seconds
 from cartwheel.operators.combine import union_all
 from cartwheel.operators.ordered import count_out
 from cartwheel.operators.skew import lookup
 from cartwheel.schemas import DIMENSIONS, EVENT, FACT_COLUMNS, GRAIN, STAR_TABLES, Dimension
 from cartwheel.sources.tables import LANDED_EVENTS, stored_name
-from cartwheel.star import Star
+from cartwheel.star import Star, loaded_by
 
 
 def row_counts(landed: DataFrame, star: Star) -> DataFrame:
@@ -75,6 +75,26 @@ def orphan_keys(star: Star) -> DataFrame:
     return union_all(map(orphans, DIMENSIONS))
 
 
+def unused_members(star: Star) -> DataFrame:
+    """Count, per dimension and load, the rows that no fact points to.
+
+    A refresh adds the keys of every landed row but gives no fact to a row with a null key, so a load with many unused
+    rows is one that lost many events.
+    """
+
+    def usage(dimension: Dimension) -> DataFrame:
+        id_column = dimension.id_column
+        used = star.facts.select(id_column).distinct().withColumn("is_used", F.lit(True))
+        members = star.table(dimension.table).select(id_column, "loaded_at")
+        return lookup(members, used, [id_column], "left").withColumn("dimension", F.lit(dimension.name)).drop(id_column)
+
+    return (
+        union_all(map(usage, DIMENSIONS))
+        .groupBy("dimension", "loaded_at")
+        .agg(F.count("*").alias("row_count"), F.count_if(F.isnull("is_used")).alias("unused_rows"))
+    )
+
+
 def repeated_facts(star: Star) -> DataFrame:
     """List repeated facts with their cause: repeats within a load, a null that never matches, or a faulty merge."""
     cause = (
@@ -92,7 +112,7 @@ def repeated_facts(star: Star) -> DataFrame:
 
 def totals_then_and_now(star: Star, instant: datetime) -> DataFrame:
     """Count and sum the facts per day and event type, both as of `instant` and now, in one pass."""
-    in_time = F.col("loaded_at") <= time_literal(instant)
+    in_time = loaded_by(instant)
     events = star.table(EVENT.table).where(present("event_time")).withColumn("event_in_time", in_time).drop("loaded_at")
     then = in_time & F.col("event_in_time")
     return (
@@ -107,6 +127,31 @@ def totals_then_and_now(star: Star, instant: datetime) -> DataFrame:
     )
 
 
+def freshness(star: Star) -> DataFrame:
+    """Tell for each load how long its facts waited between happening and being loaded, in whole hours.
+
+    The percentiles are exact. They are read off a count per hour of waiting, which is all that a window sees.
+    """
+    hours = (
+        star.timed_facts()
+        .groupBy("loaded_at", (whole_seconds("event_time", "loaded_at") / 3600).cast("bigint").alias("hours"))
+        .agg(F.count("*").alias("facts"), F.min("event_time").alias("oldest"), F.max("event_time").alias("newest"))
+    )
+    load = Window.partitionBy("loaded_at")
+    placed = hours.withColumns({"up_to": F.sum("facts").over(load.orderBy("hours")), "all": F.sum("facts").over(load)})
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("up_to") * 100 >= F.col("all") * percent, F.col("hours")))
+
+    return placed.groupBy("loaded_at").agg(
+        F.sum("facts").alias("facts"),
+        F.min("oldest").alias("oldest_event"),
+        F.max("newest").alias("newest_event"),
+        percentile(50).alias("median_wait_hours"),
+        percentile(99).alias("p99_wait_hours"),
+    )
+
+
 def growth_history(star: Star) -> DataFrame:
     """List every commit with the rows it added to each table and that table's size then, to pick a restore point."""
     loads = union_all(
@@ -132,8 +177,8 @@ def restore_report(before: Star, after: Star) -> DataFrame:
     """Compare the size of each table before and after a restore, and count the rows beyond its grain that remain."""
 
     def figures(table: str) -> DataFrame:
-        keys = after.table(table).groupBy(*GRAIN[table]).agg(F.count("*").alias("copies"), F.max("loaded_at").alias("at"))
-        left = keys.agg(
+        keys = after.table(table).groupBy(*GRAIN[table])
+        left = keys.agg(F.count("*").alias("copies"), F.max("loaded_at").alias("at")).agg(
             F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_after"),
             F.max("at").alias("last_loaded_at"),
             F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("surplus_rows"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.reports import customers, prices, sales
+from cartwheel.reports import customers, products, sales
 from cartwheel.sources.tables import stored_star
 
 
@@ -60,9 +60,14 @@ def repeat_purchase_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's prices as intervals of validity."""
-    return prices.price_history(stored_star(spark, sf_dir))
+    return products.price_history(stored_star(spark, sf_dir))
+
+
+def product_category_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each product's categories as intervals of validity."""
+    return products.category_history(stored_star(spark, sf_dir))
 
 
 def price_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recorded prices that are not positive or lie far from their product's median."""
-    return prices.outliers(stored_star(spark, sf_dir))
+    return products.price_outliers(stored_star(spark, sf_dir))

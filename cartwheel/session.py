@@ -20,10 +20,30 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load runs the same few hundred generated classes for every drop.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # With isolation, every start of a stream gets its own class loader and compiles all of them again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine most time goes into starting jobs and files, not into rows.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-Xms2g -XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m "
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Without Hadoop's native library, every checksum file and every checkpoint rename starts a process.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(app_name: str = "cartwheel", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on whatever master `spark-submit` names; `settings` override the defaults."""
@@ -32,10 +52,4 @@ def build_session(app_name: str = "cartwheel", settings: Mapping[str, str] | Non
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session that runs on this machine."""
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.driver.memory": "8g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    return build_session(settings={**local, **(settings or {})})
+    return build_session(settings={"spark.master": f"local[{cores}]", **LOCAL_SETTINGS, **(settings or {})})

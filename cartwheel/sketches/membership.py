@@ -1,17 +1,16 @@
-"""A Bloom filter kept as a table of 64-bit words, so that no machine has to hold all of it.
+"""Screen keys against a written Bloom filter of a table, so that only possible matches need an exact comparison.
 
-All bits of a key lie in one word (Putze, Sanders and Singler, 2007). Building is then one aggregation and testing one
-join, both on an evenly spread word number.
+The filter grows with the table and is joined, not broadcast, so no machine has to hold all of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cartwheel.functions.events import present
+from cartwheel.operators.bloom import BloomFilter
 from cartwheel.sources.warehouse import Warehouse
 
 # Four keys of five bits to a word give about 0.5 percent false positives.
@@ -20,30 +19,20 @@ _BITS_PER_KEY = 5
 
 
 def write_filter(warehouse: Warehouse, name: str, members: DataFrame, key: Sequence[str]) -> None:
-    """Write the table `name` as a filter of the complete keys in `members`."""
+    """Write the table `name` as a filter of the complete keys in `members`, at 16 bits per key."""
     words = members.count() // _KEYS_PER_WORD + 1
-    filled = members.where(present(*key)).groupBy(_word(key, words)).agg(F.bit_or(_bits(key)).alias("bits"))
     with warehouse.change("write filter") as change:
-        change.replace(name, filled)
-        change.notes[f"words in {name}"] = words
+        change.replace(name, BloomFilter(key, words, _BITS_PER_KEY).build(members.where(present(*key))))
+        change.notes[_size_note(name)] = words
 
 
 def screen(warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Return each distinct complete key of `rows` with `maybe_stored`. Where it is false, the key is surely new."""
-    words = warehouse.latest().notes[f"words in {name}"]
-    keys = rows.where(present(*key)).select(*key).distinct().select("*", _word(key, words), _bits(key).alias("wanted"))
-    return keys.join(warehouse.table(name), "word", "left").selectExpr(*key, "(bits & wanted) <=> wanted AS maybe_stored")
+    commit = warehouse.latest()
+    shape = BloomFilter(key, commit.notes[_size_note(name)], _BITS_PER_KEY)
+    keys = rows.where(present(*key)).select(*key).distinct()
+    return shape.test(keys, warehouse.table_at(commit, name), "maybe_stored")
 
 
-def _word(key: Sequence[str], words: int) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(words)).alias("word")
-
-
-def _bits(key: Sequence[str]) -> Column:
-    """Return a word with the key's bits set. Each takes its position from six bits of a second hash."""
-    positions = F.xxhash64(F.lit("bits"), *key)
-    word = F.lit(0).cast("bigint")
-    for bit in range(_BITS_PER_KEY):
-        position = F.shiftrightunsigned(positions, 6 * bit).bitwiseAND(63).cast("int")
-        word = word.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
-    return word
+def _size_note(name: str) -> str:
+    return f"words in {name}"

@@ -16,9 +16,14 @@ from cartwheel.functions.csv_fields import read_value
 from cartwheel.operators.skew import lookup
 from cartwheel.schemas import EVENT_COLUMNS, EVENT_FIELDS
 from cartwheel.sources.files import Files
-from cartwheel.sources.scratch import materialize
+from cartwheel.sources.scratch import materialized
+
+# Line 1 is a file's header, whatever it says. The later lines hold records, unless they are empty.
+IS_HEADER = "line_no = 1"
+IS_DATA = "line_no > 1 AND line <> ''"
 
 _CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+_SPLIT = ("uri", "split_start")
 
 # Inner quotes are doubled; backslashes, NUL and outer blanks are ordinary text.
 _DIALECT = {
@@ -32,9 +37,9 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def scan_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the text of the CSV files that are below `folder` now; later arrivals are not part of it."""
-    return _with_origin(spark.read.options(**_CSV_FILES).text(folder))
+def scan_csv_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """Return the text of the CSV files that are below the folders now; later arrivals are not part of it."""
+    return _with_origin(spark.read.options(**_CSV_FILES).text(list(folders)))
 
 
 def watch_csv_files(spark: SparkSession, folder: str, bytes_per_batch: int) -> DataFrame:
@@ -53,40 +58,48 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def numbered_lines(text: DataFrame, root: str) -> Iterator[DataFrame]:
+def numbered_lines(text: DataFrame, root: str, skipped_files: DataFrame | None = None) -> Iterator[DataFrame]:
     """Give scanned text the columns file_path (below `root`), line_no and line for the length of a block.
 
     Files stay split over tasks. A first pass counts the lines of each split, and those counts are joined back as
-    offsets. Both passes have to see the same splits, which persisting the scan guarantees.
+    offsets. Both passes have to see the same splits, which persisting the scan guarantees; what a lost executor held
+    is read again from the same split. Files whose file_path is in `skipped_files` are left out.
     """
-    split = ["uri", "split_start"]
     scanned = text.withColumn("position", F.monotonically_increasing_id()).persist()
     try:
-        earlier_splits = Window.partitionBy("uri").orderBy("split_start")
-        lines_before = F.sum("lines").over(earlier_splits) - F.col("lines")
-        path = F.url_decode(F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-        root_length = len(Files(text.sparkSession).absolute(root).rstrip("/"))
-        splits = (
-            scanned.groupBy(*split)
-            .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
-            .select(
-                *split,
-                F.substr(path, F.lit(root_length + 2)).alias("file_path"),
-                (lines_before - F.col("first_position") + 1).alias("offset"),
-            )
-        )
-        yield lookup(scanned, materialize(splits), split).selectExpr("file_path", "position + offset AS line_no", "line")
+        splits = _split_offsets(scanned, root)
+        if skipped_files is not None:
+            splits = splits.join(skipped_files, "file_path", "left_anti")
+        with materialized(splits) as offsets:
+            yield lookup(scanned, offsets, _SPLIT).selectExpr("file_path", "position + offset AS line_no", "line")
     finally:
         scanned.unpersist()
 
 
+def _split_offsets(scanned: DataFrame, root: str) -> DataFrame:
+    """Return each split's file_path and the `offset` that turns the positions of its lines into line numbers."""
+    lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start")) - F.col("lines")
+    path = F.url_decode(F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    root_length = len(Files(scanned.sparkSession).absolute(root).rstrip("/"))
+    return (
+        scanned.groupBy(*_SPLIT)
+        .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
+        .select(
+            *_SPLIT,
+            F.substr(path, F.lit(root_length + 2)).alias("file_path"),
+            (lines_before - F.col("first_position") + 1).alias("offset"),
+        )
+    )
+
+
 def header_lines(lines: DataFrame) -> DataFrame:
-    return lines.where("line_no = 1")
+    """Return the first line of each file."""
+    return lines.where(IS_HEADER)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Return the lines that hold records: all after the first that are not empty."""
-    return lines.where("line_no > 1 AND line <> ''")
+    """Return the lines that hold records."""
+    return lines.where(IS_DATA)
 
 
 def write_events(events: DataFrame, folder: str) -> None:

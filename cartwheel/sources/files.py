@@ -21,6 +21,7 @@ class Files:
         return location.getFileSystem(self._configuration), location
 
     def exists(self, path: str) -> bool:
+        """Tell whether there is a file or folder at the path."""
         system, location = self._locate(path)
         return system.exists(location)
 
@@ -29,6 +30,11 @@ class Files:
         system, location = self._locate(pattern)
         return [status.getPath().getName() for status in system.globStatus(location) or ()]
 
+    def paths(self, pattern: str) -> list[str]:
+        """Return the sorted paths that match a glob pattern."""
+        system, location = self._locate(pattern)
+        return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
     def last_name(self, pattern: str) -> str | None:
         """Return the greatest name that matches a glob pattern, without fetching the others."""
         system, location = self._locate(pattern)
@@ -46,6 +52,7 @@ class Files:
         return [posixpath.relpath(unquote(urlsplit(uri).path), top) for uri in uris]
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         system, location = self._locate(path)
         system.mkdirs(location)
 
@@ -59,6 +66,7 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:
+        """Return the content of a small UTF-8 file."""
         system, location = self._locate(path)
         stream = system.open(location)
         try:
@@ -91,6 +99,7 @@ class OwnFolder:
         system.delete(location, True)
 
     def remove_at_exit(self) -> None:
+        """Create the folder and have it removed when the application ends."""
         system, location = self._files._locate(self.path)
         system.mkdirs(location)
         system.deleteOnExit(location)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,13 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in this application's scratch space, which is removed when the application ends."""
-    root = checkpoint_root(spark)
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _application_folders:
-        folder = OwnFolder(Files(spark), root, "cartwheel")
-        folder.remove_at_exit()
-        _application_folders[key] = folder.path
-    return f"{_application_folders[key]}/{purpose}-{uuid4().hex}"
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,7 +39,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives lost executors. Unlike a checkpoint, the table has a known size, so Spark
     broadcasts it only while it is small, and later steps read only the columns that they use.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table is removed after the block, so a stream that runs for months leaves none."""
+    folder = _new_folder(rows.sparkSession, "table")
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    files, root = Files(spark), checkpoint_root(spark)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _application_folders:
+        folder = OwnFolder(files, root, "cartwheel")
+        folder.remove_at_exit()
+        _application_folders[key] = folder.path
+    return OwnFolder(files, _application_folders[key], purpose)

@@ -1,6 +1,7 @@
 """Named Parquet tables whose changes become visible together or not at all.
 
-Spark writes each batch of rows to a new folder. A job then publishes one small JSON file that lists the folders of
+A refresh writes six tables and clears a seventh, and plain Parquet has no transaction to hold that together. So Spark
+writes each batch of rows to a new folder, and the job then publishes one small JSON file that lists the folders of
 every table. A job that stops before that has changed nothing, which is what makes every load safe to run again.
 Published data is never changed or deleted, so a reader keeps a consistent view for as long as it runs.
 """
@@ -8,23 +9,30 @@ Published data is never changed or deleted, so a reader keeps a consistent view
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Sequence
+import logging
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.times import EPOCH, MICROSECOND
+from cartwheel.functions.times import EPOCH, MICROSECOND, utc_now
+from cartwheel.operators.combine import no_rows
 from cartwheel.sources.files import Files, OwnFolder
 from cartwheel.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 # The part of a folder whose rows were not sorted into parts.
 MIXED = ""
 
+# Where rows go that belong to no table. They can be read until the change that wrote them ends.
+STAGING = "staging"
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed what this one relied on. Nothing was published; run the job again."""
@@ -47,20 +55,16 @@ class Commit:
     notes: dict[str, Any] = field(default_factory=dict)
 
     def folders_of(self, table: str, parts: Collection[str] | None = None) -> list[str]:
+        """Return the folders of a table, or of the named parts of it."""
         return [folder for folder, part in self.folders.get(table, {}).items() if parts is None or part in parts]
 
     def parts_of(self, table: str) -> list[str]:
+        """Return the labels of a table's parts; none for a table that is new or was cleared."""
         return list(dict.fromkeys(self.folders.get(table, {}).values()))
 
 
-def _read(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], schema).where(F.lit(False))
-    return spark.read.schema(schema).parquet(*folders)
-
-
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder, on a file system that renames atomically."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -72,46 +76,66 @@ class Warehouse:
         """Return an empty warehouse that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def _commit_path(self, version: int) -> str:
-        return f"{self.root}/commits/{version:012d}.json"
-
     def commit(self, version: int) -> Commit:
+        """Return a published state. Version 0 is the empty warehouse."""
         return Commit(**json.loads(self.files.read_text(self._commit_path(version)))) if version else Commit()
 
     def latest(self) -> Commit:
-        name = self.files.last_name(f"{self.root}/commits/*.json")
+        """Return the state that was published last."""
+        name = self.files.last_name(f"{self.root}/commits/[0-9]*.json")
         return self.commit(int(name.removesuffix(".json")) if name else 0)
 
     def table(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """Return a table, or the named parts of it, as last published."""
-        commit = self.latest()
+        return self.table_at(self.latest(), name, parts)
+
+    def table_at(self, commit: Commit, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """Return a table as of one commit. Tables that are read from the same commit fit together."""
         if name not in commit.schemas:
             raise KeyError(f"no table {name} in {self.root}")
         return _read(self.spark, commit.schemas[name], commit.folders_of(name, parts))
 
+    def create_views(self) -> None:
+        """Offer every table, as last published, to `spark.sql` as a temporary view of the same name."""
+        commit = self.latest()
+        for name in commit.schemas:
+            self.table_at(commit, name).createOrReplaceTempView(name)
+
     def history(self) -> DataFrame:
         """Return one row per commit: version, loaded_at, job and the batch that the job applied."""
         self.files.make_folder(f"{self.root}/commits")
         reader = self.spark.read.schema("version bigint, loaded_at string, job string, batch bigint")
         return reader.json(f"{self.root}/commits").withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
 
+    def unused_folders(self) -> list[str]:
+        """Return the data folders that no table uses now. They may be deleted while no job or reader is running."""
+        data = f"{self.root}/data/"
+        used = {folder.removeprefix(data).split("/")[0] for table in self.latest().folders.values() for folder in table}
+        return [f"{data}{name}" for name in self.files.names(f"{data}*") if name not in used]
+
     @contextmanager
     def change(self, job: str, batch: int | None = None) -> Iterator[Change]:
         """Collect writes and publish them when the block ends without an error. No writes, no commit."""
         change = Change(self, job, batch)
         try:
             yield change
-            commit = change.applied_to(self.latest())
+            commit = None if change.is_empty else change.applied_to(self.latest())
         except BaseException:
             change.discard()
             raise
+        change.remove_staging()
+        if commit:
+            self._publish(commit)
+
+    def _publish(self, commit: Commit) -> None:
         try:
-            if not change.is_empty:
-                self.files.publish_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
+            self.files.publish_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
         except FileExistsError as error:
             raise ConcurrentChange(f"another job published version {commit.version}") from error
-        finally:
-            change.remove_staging()
+        log.info("%s: published version %d (%s)", self.root, commit.version, commit.job)
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/commits/{version:012d}.json"
 
 
 class Change:
@@ -126,8 +150,7 @@ class Change:
         self._relied_on: set[str] = set()
         self._written: list[OwnFolder] = []
         self._staging: list[tuple[OwnFolder, str]] = []
-        now = datetime.now(UTC).replace(tzinfo=None)
-        self.loaded_at = max(now, datetime.fromisoformat(self._base.loaded_at) + MICROSECOND)
+        self.loaded_at = max(utc_now(), datetime.fromisoformat(self._base.loaded_at) + MICROSECOND)
         self.notes = self._state.notes
 
     @property
@@ -137,9 +160,10 @@ class Change:
     def table(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """Return a table with this change's writes. The change fails if another job alters the table meanwhile."""
         self._relied_on.add(name)
-        return _read(self.spark, self._state.schemas[name], self._state.folders_of(name, parts))
+        return self._warehouse.table_at(self._state, name, parts)
 
     def parts(self, name: str) -> list[str]:
+        """Return the labels of a table's parts, with this change's writes."""
         return self._state.parts_of(name)
 
     def create(self, name: str, schema: str) -> None:
@@ -152,35 +176,32 @@ class Change:
         self.create(name, schema)
         self._state.folders[name][folder] = MIXED
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append rows as the part of this load and return them as written."""
+    def append(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
+        """Append rows, by default as the part of this load, and return them as written."""
         self.create(name, _schema_of(rows))
         folder = self._write(name, rows)
-        self._state.folders[name][folder.path] = load_part(self.loaded_at)
+        self._state.folders[name][folder.path] = load_part(self.loaded_at) if part is None else part
         return _read(self.spark, self._state.schemas[name], [folder.path])
 
-    def route(
-        self, rows: DataFrame, condition: Column, into: str, otherwise: str | None = None
-    ) -> tuple[DataFrame, DataFrame]:
-        """Compute rows once and append each to one of two existing tables; return both sides as written.
+    def route(self, rows: DataFrame, into: Mapping[str, Column], otherwise: str = STAGING) -> dict[str, DataFrame]:
+        """Compute rows once and append each to the first existing table in `into` whose condition it meets.
 
-        Without `otherwise`, the rows that fail the condition are staging data: readable until the change ends.
+        Returns, with all their columns, the rows that each table and `otherwise` received.
         """
-        folder = self._write(into, rows.withColumn("part", condition.eqNullSafe(True)), ["part"])
-        found = self._warehouse.files.names(f"{folder.path}/part=*")
-        sides = []
-        for child, table in (("part=true", into), ("part=false", otherwise)):
-            paths = [f"{folder.path}/{child}"] if child in found else []
-            if table:
-                self._state.folders[table].update(dict.fromkeys(paths, load_part(self.loaded_at)))
+        destination = F.coalesce(*(F.when(condition, table) for table, condition in into.items()), F.lit(otherwise))
+        folder = self._write(next(iter(into)), rows.withColumn("part", destination), ["part"])
+        filled = self._parts_in(folder)
+        received = {table: [filled[table]] if table in filled else [] for table in (*into, otherwise)}
+        for table, paths in received.items():
+            if table == STAGING:
+                self._staging.append((folder, f"part={STAGING}" if filled.keys() - {STAGING} else ""))
             else:
-                self._staging.append((folder, child))
-            sides.append(_read(self.spark, _schema_of(rows), paths))
-        return sides[0], sides[1]
+                self._state.folders[table].update(dict.fromkeys(paths, load_part(self.loaded_at)))
+        return {table: _read(self.spark, _schema_of(rows), paths) for table, paths in received.items()}
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows once into staging data, which is readable until the change ends."""
-        folder = self._write("staging", rows)
+        folder = self._write(STAGING, rows)
         self._staging.append((folder, ""))
         return _read(self.spark, _schema_of(rows), [folder.path])
 
@@ -193,27 +214,32 @@ class Change:
         return _read(self.spark, _schema_of(rows), [folder.path])
 
     def replace_parts(self, name: str, parts: Collection[str], rows: DataFrame, by: Column) -> None:
-        """Replace the named parts by `rows`, sorted into parts by a non-null date or number. Others stay untouched."""
+        """Replace the named parts by `rows`, sorted into parts by a non-null date or number. Others stay untouched.
+
+        Rebalancing gives a small part one file and splits a large one over as many tasks as it needs.
+        """
         self.create(name, _schema_of(rows))
         folder = self._write(name, rows.withColumn("part", by).hint("rebalance", "part"), ["part"])
         for replaced in self._state.folders_of(name, parts):
             del self._state.folders[name][replaced]
-        for child in self._warehouse.files.names(f"{folder.path}/part=*"):
-            self._state.folders[name][f"{folder.path}/{child}"] = child.removeprefix("part=")
+        for part, path in self._parts_in(folder).items():
+            self._state.folders[name][path] = part
 
     def consume(self, name: str) -> DataFrame:
         """Return a table's rows and take them out of it. Rows that other jobs append meanwhile stay."""
-        rows = _read(self.spark, self._state.schemas[name], self._state.folders_of(name))
+        rows = self._warehouse.table_at(self._state, name)
         self._state.folders[name] = {}
         return rows
 
-    def point_to(self, name: str, other: str) -> None:
-        """Give a table the content of another one without copying rows."""
+    def point_to(self, name: str, other: str, parts: Collection[str] | None = None) -> None:
+        """Give a table the content of another one, or of the named parts of it, without copying rows."""
         self._relied_on.update((name, other))
-        self._state.schemas[name] = self._state.schemas[other]
-        self._state.folders[name] = dict(self._state.folders[other])
+        state = self._state
+        state.schemas[name] = state.schemas[other]
+        state.folders[name] = {folder: state.folders[other][folder] for folder in state.folders_of(other, parts)}
 
     def drop(self, name: str) -> None:
+        """Take a table out of the warehouse, if it is there."""
         self._relied_on.add(name)
         self._state.schemas.pop(name, None)
         self._state.folders.pop(name, None)
@@ -224,35 +250,44 @@ class Change:
         rows.write.partitionBy(*partition_by).parquet(folder.path)
         return folder
 
+    def _parts_in(self, folder: OwnFolder) -> dict[str, str]:
+        children = self._warehouse.files.names(f"{folder.path}/part=*")
+        return {child.removeprefix("part="): f"{folder.path}/{child}" for child in children}
+
     def applied_to(self, latest: Commit) -> Commit:
         """Return the commit that follows `latest` and keeps what other jobs published since this one began."""
         base, mine = self._base, self._state
         noted = {key: value for key, value in mine.notes.items() if value != base.notes.get(key)}
-        clashes = [name for name in self._relied_on if latest.folders.get(name) != base.folders.get(name)]
-        clashes += [
-            name
-            for name, before in base.folders.items()
-            if before.keys() - mine.folders.get(name, {}).keys() - latest.folders.get(name, {}).keys()
-        ]
-        clashes += [key for key in noted if latest.notes.get(key) != base.notes.get(key)]
+        clashes = self._clashing_tables(latest) | {key for key in noted if latest.notes.get(key) != base.notes.get(key)}
         if clashes:
-            raise ConcurrentChange(f"another job changed {', '.join(sorted(set(clashes)))}")
-
-        dropped = base.schemas.keys() - (mine.schemas.keys() & latest.schemas.keys())
-        schemas = {name: schema for name, schema in (latest.schemas | mine.schemas).items() if name not in dropped}
-        folders = {}
-        for name in schemas:
-            before, ours, theirs = (commit.folders.get(name, {}) for commit in (base, mine, latest))
-            removed = before.keys() - (ours.keys() & theirs.keys())
-            folders[name] = {folder: part for folder, part in (theirs | ours).items() if folder not in removed}
+            raise ConcurrentChange(f"another job changed {', '.join(sorted(clashes))}")
+
+        schemas = _with_both_edits(base.schemas, mine.schemas, latest.schemas)
+        folders = {
+            name: _with_both_edits(*(commit.folders.get(name, {}) for commit in (base, mine, latest)))
+            for name in schemas
+        }
         stamp = self.loaded_at.isoformat()
         return Commit(latest.version + 1, stamp, self.job, self.batch, schemas, folders, latest.notes | noted)
 
+    def _clashing_tables(self, latest: Commit) -> set[str]:
+        """Return the tables that changed after this job read them, or from which both jobs took the same rows."""
+        base = self._base
+        changed = {name for name in self._relied_on if latest.folders_of(name) != base.folders_of(name)}
+        taken_twice = {
+            name
+            for name in base.folders
+            if set(base.folders_of(name)).difference(self._state.folders_of(name), latest.folders_of(name))
+        }
+        return changed | taken_twice
+
     def remove_staging(self) -> None:
+        """Remove the staging data that this change wrote."""
         for folder, child in self._staging:
             folder.remove(child)
 
     def discard(self) -> None:
+        """Remove everything that this change wrote."""
         for folder in self._written:
             folder.remove()
 
@@ -262,5 +297,20 @@ def load_part(loaded_at: datetime) -> str:
     return str((loaded_at - EPOCH) // MICROSECOND)
 
 
+def loads_up_to(parts: Collection[str], instant: datetime) -> list[str]:
+    """Return those of a star table's parts that each hold one load from `instant` or earlier."""
+    return [part for part in parts if part != MIXED and int(part) <= int(load_part(instant))]
+
+
+def _read(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+
+
+def _with_both_edits(before: dict[str, str], ours: dict[str, str], theirs: dict[str, str]) -> dict[str, str]:
+    """Return the entries that either side added, and those from `before` that neither removed."""
+    removed = before.keys() - (ours.keys() & theirs.keys())
+    return {key: value for key, value in (theirs | ours).items() if key not in removed}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +13,42 @@ from cartwheel.functions.events import is_type, present
 from cartwheel.functions.times import EPOCH, time_literal
 from cartwheel.operators.combine import union_all
 from cartwheel.operators.skew import lookup
-from cartwheel.schemas import BRAND, EVENT, FACT_TABLE, GENERATED_DIMENSIONS, PURCHASE, STAR_TABLES, USER, Dimension
+from cartwheel.schemas import (
+    BRAND,
+    EVENT,
+    EVENT_COLUMNS,
+    FACT_TABLE,
+    GENERATED_DIMENSIONS,
+    PURCHASE,
+    STAR_TABLES,
+    USER,
+    Dimension,
+)
+from cartwheel.sources.warehouse import Warehouse
 
 # How far a restore or a comparison looks back unless told otherwise.
 LOOK_BACK = timedelta(minutes=120)
 
 
+def loaded_by(instant: datetime) -> Column:
+    """True for the rows of a star table that were loaded at or before `instant`."""
+    return F.col("loaded_at") <= time_literal(instant)
+
+
 class Star:
-    """The star, wherever it is stored. `read` returns one of its tables by name, as `Warehouse.table` does."""
+    """The star, wherever it is stored. `read` returns one of its tables by name."""
 
     def __init__(self, read: Callable[[str], DataFrame]) -> None:
         self.table = cache(read)
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> Star:
+        """Return a warehouse's star as last published. Loads that end while it is read do not show."""
+        return cls(partial(warehouse.table_at, warehouse.latest()))
+
     @property
     def facts(self) -> DataFrame:
+        """The fact table with its load times."""
         return self.table(FACT_TABLE)
 
     def members(self, dimension: Dimension) -> DataFrame:
@@ -35,7 +57,7 @@ class Star:
 
     def as_of(self, instant: datetime) -> Star:
         """Return the star with only the rows that were loaded at or before `instant`."""
-        return Star(lambda name: self.table(name).where(F.col("loaded_at") <= time_literal(instant)))
+        return Star(lambda name: self.table(name).where(loaded_by(instant)))
 
     def last_loaded_at(self, tables: Iterable[str] = STAR_TABLES) -> datetime:
         """Return the time of the latest load into any of the tables, or the epoch if all are empty."""
@@ -69,3 +91,7 @@ class Star:
         for dimension in GENERATED_DIMENSIONS:
             rows = lookup(rows, self.members(dimension), [dimension.id_column], how, skew_of=facts)
         return rows
+
+    def events(self) -> DataFrame:
+        """Return the facts as events again, for the analyses that take those. Orphaned facts are left out."""
+        return self.flatten(self.facts).select(*EVENT_COLUMNS)

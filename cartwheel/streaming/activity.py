@@ -1,13 +1,17 @@
-"""Live activity tables. Spark's state store holds the totals, and each batch rewrites the months that changed."""
+"""Live activity tables. Each batch rewrites only the months in which something changed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartwheel.functions.events import is_type, present, total
 from cartwheel.functions.times import hour_start, month_start
+from cartwheel.operators.combine import union_all
+from cartwheel.operators.merge import possible_matches, within_range_of
 from cartwheel.operators.ordered import top_per_group
 from cartwheel.operators.skew import join_on
 from cartwheel.plans.summaries import upsert
@@ -20,10 +24,19 @@ _HOURLY_SCHEMA = "hour_start timestamp_ntz, event_type string, events bigint, am
 
 TRENDING_PRODUCTS = "trending_products"
 _TRENDING_SCHEMA = "window_start timestamp_ntz, place int, product_id bigint, views bigint"
+_SLOT_VIEWS = "slot_views"
+_SLOT_SCHEMA = "slot_start timestamp_ntz, product_id bigint, views bigint"
+
+# A trending window lasts a day, and a new one starts with every slot.
+_WINDOW_HOURS = 24
+_SLOT_HOURS = 6
 
 
 def hourly_activity(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the count and amount of each event type per clock hour. Late rows correct their own hour."""
+    """Keep the count and amount of each event type per clock hour. Late rows correct their own hour.
+
+    Spark's state store holds the totals, a few rows per hour, and hands each batch those that changed.
+    """
     totals = (
         landed.where(present("event_time"))
         .groupBy(hour_start("event_time").alias("hour_start"), "event_type")
@@ -42,21 +55,42 @@ def hourly_activity(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 def trending_products(landed: DataFrame, warehouse: Warehouse, places: int = 10) -> DataStreamWriter:
     """Keep the most viewed products of each 24-hour window; a window starts every six hours.
 
+    No window ever closes, so a state store would have to hold every product of every window for ever. The views per
+    slot and product are appended to a table instead, and a batch reads only the stretch that its own slots reach.
     Counts only grow, so a window's new leaders are among its old leaders and the products that just changed.
     """
-    counts = (
-        landed.where(is_type(VIEW) & present("event_time", "product_id"))
-        .select(F.window("event_time", "24 hours", "6 hours")["start"].alias("window_start"), "product_id")
-        .groupBy("window_start", "product_id")
-        .agg(F.count("*").alias("views"))
-    )
 
-    def rank_again(leaders: DataFrame, changed: DataFrame) -> DataFrame:
-        contenders = leaders.drop("place").unionByName(changed)
-        latest = contenders.groupBy("window_start", "product_id").agg(F.max("views").alias("views"))
-        return top_per_group(latest, ["window_start"], [F.desc("views"), "product_id"], places)
+    def leaders(counts: DataFrame) -> DataFrame:
+        return top_per_group(counts, ["window_start"], [F.desc("views"), "product_id"], places)
 
-    def update(change: Change, changed: DataFrame) -> None:
+    def rank_again(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        contenders = stored.unionByName(changed).groupBy("window_start", "product_id")
+        return leaders(contenders.agg(F.max("views").alias("views")))
+
+    def update(change: Change, views: DataFrame) -> None:
+        changed = leaders(_recount_windows(change, views))
         upsert(change, TRENDING_PRODUCTS, changed, month_start("window_start"), rank_again)
 
-    return apply_batches(counts, warehouse, TRENDING_PRODUCTS, _TRENDING_SCHEMA, update)
+    views = landed.where(is_type(VIEW) & present("event_time", "product_id")).select("event_time", "product_id")
+    return apply_batches(views, warehouse, TRENDING_PRODUCTS, _TRENDING_SCHEMA, update)
+
+
+def _recount_windows(change: Change, views: DataFrame) -> DataFrame:
+    """Record new views and return the full count of each window and product that they fall into."""
+    change.create(_SLOT_VIEWS, _SLOT_SCHEMA)
+    earlier = change.table(_SLOT_VIEWS)
+    slots = views.groupBy(_window_start("event_time", _SLOT_HOURS).alias("slot_start"), "product_id")
+    added = change.append(_SLOT_VIEWS, slots.agg(F.count("*").alias("views")))
+
+    nearby = within_range_of(earlier, added, "slot_start", margin=timedelta(hours=_WINDOW_HOURS - _SLOT_HOURS))
+    return (
+        union_all([possible_matches(nearby, added, ["product_id"]), added.withColumn("is_new", F.lit(True))])
+        .groupBy(_window_start("slot_start", _WINDOW_HOURS).alias("window_start"), "product_id")
+        .agg(F.sum("views").alias("views"), F.bool_or("is_new").alias("has_changed"))
+        .where("has_changed")
+        .drop("has_changed")
+    )
+
+
+def _window_start(column: str, hours: int) -> Column:
+    return F.window(column, f"{hours} hours", f"{_SLOT_HOURS} hours")["start"]

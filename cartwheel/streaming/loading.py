@@ -8,13 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartwheel.functions.events import is_type
 from cartwheel.operators.combine import side_by_side
-from cartwheel.operators.merge import within_range_of
+from cartwheel.operators.merge import possible_matches, within_range_of
 from cartwheel.operators.skew import join_on, lookup
 from cartwheel.plans import landing, star_load
 from cartwheel.plans.drops import split_drops
 from cartwheel.schemas import EVENT_COLUMNS, EVENT_SCHEMA, PRODUCT, PURCHASE
 from cartwheel.sources.csv_files import watch_csv_files
-from cartwheel.sources.scratch import materialize
+from cartwheel.sources.scratch import materialize, materialized
 from cartwheel.sources.warehouse import Change, Warehouse
 from cartwheel.star import Star
 from cartwheel.streaming.batches import apply_batches, named_writer
@@ -43,11 +43,13 @@ def refresh_star(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     note = "last streamed batch and drop"
 
     def apply(batch: DataFrame, number: int) -> None:
-        for drop_no, events in split_drops(batch):
-            with warehouse.change(star_load.REFRESH, drop_no) as change:
-                if [number, drop_no] > change.notes.get(note, []):
-                    star_load.refresh(change, change.stage(events))
-                    change.notes[note] = [number, drop_no]
+        # Spark cannot prune the columns or rows of a micro-batch, and a refresh reads its events several times.
+        with materialized(batch) as arrived:
+            for drop_no, events in split_drops(arrived):
+                with warehouse.change(star_load.REFRESH, drop_no) as change:
+                    if [number, drop_no] > change.notes.get(note, []):
+                        star_load.refresh(change, events)
+                        change.notes[note] = [number, drop_no]
 
     with warehouse.change("create star") as change:
         star_load.create_star(change)
@@ -63,7 +65,8 @@ def deduplicate(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def append_new(change: Change, batch: DataFrame) -> None:
         events = change.stage(batch.distinct())
-        seen = within_range_of(change.table(UNIQUE_EVENTS), events, "event_time")
+        nearby = within_range_of(change.table(UNIQUE_EVENTS), events, "event_time")
+        seen = possible_matches(nearby, events, EVENT_COLUMNS)
         change.append(UNIQUE_EVENTS, join_on(events, seen, EVENT_COLUMNS, "left_anti", null_safe=True))
 
     return apply_batches(landed.select(*EVENT_COLUMNS), warehouse, UNIQUE_EVENTS, EVENT_SCHEMA, append_new)
@@ -84,7 +87,7 @@ def enrich_purchases(landed: DataFrame, warehouse: Warehouse, star: Star) -> Dat
     def append_enriched(change: Change, batch: DataFrame) -> None:
         enriched = batch
         for key, table in zip(reduced, tables, strict=True):
-            enriched = lookup(enriched, table, [key], "left", skew_of=batch)
+            enriched = lookup(enriched, possible_matches(table, batch, [key]), [key], "left", skew_of=batch)
         change.append(ENRICHED_PURCHASES, enriched.fillna(False))
 
     purchases = landed.where(is_type(PURCHASE)).select("event_time", "product_id", "brand", "price", "user_id")

@@ -12,7 +12,7 @@ from cartwheel.behaviour.visits import LONGEST_PAUSE, activity_spans, merge_span
 from cartwheel.functions.events import is_type, present
 from cartwheel.functions.times import slot_number, span_literal, week_start, whole_seconds
 from cartwheel.operators.combine import union_all
-from cartwheel.operators.merge import within_range_of
+from cartwheel.operators.merge import possible_matches, within_range_of
 from cartwheel.operators.skew import lookup
 from cartwheel.schemas import CART, PURCHASE, REMOVAL
 from cartwheel.sources.warehouse import Change, Warehouse
@@ -70,7 +70,8 @@ def open_carts(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def update(change: Change, batch: DataFrame) -> None:
         changed, week = change.stage(batch), week_start("carted_at")
         opened = changed.where("NOT is_out").drop("is_out")
-        outdated = change.table(OPEN_CARTS).join(changed, _USER_PRODUCT, "left_semi")
+        stored = possible_matches(change.table(OPEN_CARTS), changed, _USER_PRODUCT)
+        outdated = stored.join(changed, _USER_PRODUCT, "left_semi")
         weeks = [row[0] for row in union_all([opened, outdated]).select(week.cast("string")).distinct().collect()]
         kept = change.table(OPEN_CARTS, weeks).join(changed, _USER_PRODUCT, "left_anti")
         change.replace_parts(OPEN_CARTS, weeks, kept.unionByName(opened), by=week)
@@ -89,7 +90,8 @@ def cart_purchases(landed: DataFrame, warehouse: Warehouse, minutes: int = 60) -
     def append_pairs(change: Change, batch: DataFrame) -> None:
         change.create(_CART_STEPS, _STEP_SCHEMA)
         arrived = change.stage(batch.distinct())
-        seen = within_range_of(change.table(_CART_STEPS), arrived, "event_time", margin=within)
+        nearby = within_range_of(change.table(_CART_STEPS), arrived, "event_time", margin=within)
+        seen = possible_matches(nearby, arrived, _USER_PRODUCT)
         new = change.append(_CART_STEPS, arrived.join(seen, arrived.columns, "left_anti"))
         pairs = [_pairs(new, union_all([seen, new]), minutes), _pairs(seen, new, minutes)]
         change.append(CART_PURCHASES, union_all(pairs))

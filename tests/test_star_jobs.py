@@ -86,7 +86,7 @@ def test_drops_that_a_rollback_undid_can_be_loaded_again(spark, warehouse):
 def test_repair_leaves_one_row_per_key_and_a_second_one_changes_nothing(spark, odd_dir):
     warehouse = working_copy(spark, odd_dir)
     assert not maintenance.repair_keys(warehouse).where("repointed").isEmpty()
-    assert set(ids(star_checks.duplicate_keys(Star(warehouse.table)), "dimension")) == {"product", "category"}
+    assert set(ids(star_checks.duplicate_keys(Star.of(warehouse)), "dimension")) == {"product", "category"}
     repaired = sizes(warehouse)
     assert maintenance.repair_keys(warehouse).where("repointed").isEmpty()
     assert sizes(warehouse) == repaired
@@ -103,7 +103,7 @@ def test_compaction_keeps_recent_versions_and_their_files(spark, warehouse, odd_
     after = warehouse.latest().folders_of(FACT_TABLE)
     assert (len(before), after[:-1]) == (7, before[3:])
     for instant in (horizon, horizon + timedelta(minutes=1), datetime.max):
-        old, new = (star.as_of(instant).facts.drop("loaded_at") for star in (stored, Star(warehouse.table)))
+        old, new = (star.as_of(instant).facts.drop("loaded_at") for star in (stored, Star.of(warehouse)))
         assert bag(old) == bag(new)
 
 
