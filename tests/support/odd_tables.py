@@ -33,7 +33,7 @@ _CATEGORIES = [1906277106438231985, 1906277106438231986, 3]
 _BRANDS = ["other", "other", "acme", "ACME", "acme ", "", "Null", 'a,"b"', "c\\", "é", "é", "￮", "🌿" * 20]
 _PRICES = [9.99, 9.99, 9.99, 10.0, 12.5, 39.96, 39.97, 2.49, 0.01, 0.0, -0.0, -3.5, 1e7]
 _USERS = [(user, token) for user in (1, 2, 3, 2**53 + 1, -4) for token in (f"s{user}", f"S{user}", "")]
-_LOADS = [datetime(2024, 4, 1) - timedelta(minutes=minutes) for minutes in (90_000, 50_000, 40_320, 40_319, 120, 119, 0)]
+_LOADS = [datetime(2024, 4, 1) - timedelta(minutes=ago) for ago in (90_000, 50_000, 40_320, 40_319, 120, 119, 0)]
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
@@ -99,7 +99,8 @@ def _stored_star(chance: random.Random, events: list[tuple]) -> dict[str, list[t
         return ids, [(member_id, *key) for member_id, key in members[:-1] if chance.random() > 0.03]
 
     def calendar(time: datetime | None) -> tuple:
-        return (time.year, time.month, time.day, time.isoweekday() % 7) if time and chance.random() > 0.03 else (None,) * 4
+        is_filled = time and chance.random() > 0.03
+        return (time.year, time.month, time.day, time.isoweekday() % 7) if is_filled else (None,) * 4
 
     event_ids, event_rows = dimension([(kind, time) for time, kind, *_ in events])
     brand_ids, brand_rows = dimension([event[4:5] for event in events])
@@ -190,9 +191,10 @@ def _raw_lines(chance: random.Random, events: list[tuple]) -> list[tuple]:
 
 def _staged_lines(chance: random.Random, events: list[tuple]) -> list[tuple]:
     swapped = (*EVENT_COLUMNS[:4], "price", "brand", *EVENT_COLUMNS[6:])
+    quoted = _file(EVENT_COLUMNS, chance.sample(events, 30), quote_all=True, dirty=True)
     files = {
         "run_2024-04-11_01-00-00/a.csv": _file(EVENT_COLUMNS, events, dirty=True),
-        "run_2024-04-11_01-00-00/b c+d.csv": _file(EVENT_COLUMNS, chance.sample(events, 30), quote_all=True, dirty=True),
+        "run_2024-04-11_01-00-00/b c+d.csv": quoted,
         "run_2024-04-12_01-00-00/swapped.csv": _file(swapped, chance.sample(events, 10)),
         "run_2024-04-12_01-00-00/blank first.csv": ["", *_file(EVENT_COLUMNS, chance.sample(events, 5))[1:]],
         "run_2024-04-13_01-00-00/header only.csv": _file(EVENT_COLUMNS, []),

@@ -5,7 +5,8 @@ import io
 from datetime import datetime
 
 import pytest
-from hypothesis import given, settings as example_settings
+from hypothesis import given
+from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -69,7 +70,8 @@ def test_only_the_documented_forms_are_readable(spark, kind, readings):
 
 
 def test_lines_keep_their_numbers_when_files_are_split_over_tasks(spark, tmp_path):
-    files = {"big one+1%.csv": ["" if number % 7 == 0 else f"row {number}" for number in range(3000)], "ü/b.csv": ["", " "]}
+    many_lines = ["" if number % 7 == 0 else f"row {number}" for number in range(3000)]
+    files = {"big one+1%.csv": many_lines, "ü/b.csv": ["", " "]}
     root = tmp_path / "in box"
     (root / "ü").mkdir(parents=True)
     for name, lines in files.items():
@@ -80,4 +82,4 @@ def test_lines_keep_their_numbers_when_files_are_split_over_tasks(spark, tmp_pat
         assert text.select("split_start").distinct().count() > 10
         with numbered_lines(text, str(root)) as numbered:
             found = sorted(map(tuple, numbered.collect()))
-    assert found == sorted((name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1))
+    assert found == sorted((name, *numbered) for name, lines in files.items() for numbered in enumerate(lines, 1))

@@ -61,12 +61,13 @@ def test_cleaning_writes_a_stamped_run_and_takes_only_the_files_it_read(spark, w
     text = scan_csv_files(spark, folders.raw)
     put_raw(folders, "late.csv", 3)
     run = cleaning.write_run(text, folders, NOON)
-    cleaning.archive_sources(warehouse.files, folders, run)
+    cleaning.archive_sources(warehouse.files, folders)
 
     assert run == "run_2024-05-01_12-00-00"
     (written,) = Path(folders.cleaned, run).glob("*.csv")
-    assert written.read_text().splitlines() == [",".join(EVENT_COLUMNS), "2024-05-01 10:00:00.000000,view,1,3,other,,7,s"]
-    assert (listing(folders.raw), listing(folders.archive)) == (["b.csv.tmp", "late.csv"], ["a.csv"])
+    header, line = written.read_text().splitlines()
+    assert (header, line) == (",".join(EVENT_COLUMNS), "2024-05-01 10:00:00.000000,view,1,3,other,,7,s")
+    assert (listing(folders.raw), listing(folders.archive)) == (["b.csv.tmp", "late.csv"], ["_sources.json", "a.csv"])
     assert "event_time: timestamp_ntz" in capsys.readouterr().out
 
 

@@ -267,7 +267,8 @@ MOVES = """WITH moves AS (
 
 def test_the_nearest_vector_shares_the_category_more_often_than_the_next_click(spark, large_dir):
     connection = run(spark, large_dir, queries.product_session_vectors)
-    sql = "SELECT vector, mode(category_id)::VARCHAR AS category FROM result JOIN landed_events USING (product_id) GROUP BY 1"
+    sql = """SELECT vector, mode(category_id)::VARCHAR AS category
+        FROM result JOIN landed_events USING (product_id) GROUP BY 1"""
     products = connection.execute(sql).df()
     points, categories = np.stack(products.vector), products.category.to_numpy()
     nearest = (points @ points.T - 2 * np.eye(len(products))).argmax(axis=1)
@@ -284,7 +285,8 @@ def test_vectors_tell_held_out_moves_from_shuffled_ones(spark, large_dir):
         ) JOIN result a ON a.product_id = low JOIN result b ON b.product_id = high"""
     moves = connect(large_dir, result=learned.toArrow()).execute(sql).df()
     here, there = np.stack(moves.here), np.stack(moves.there)
-    closeness = np.concatenate([(here * other).sum(axis=1) for other in (there, np.random.default_rng(1).permutation(there))])
+    shuffled = np.random.default_rng(1).permutation(there)
+    closeness = np.concatenate([(here * other).sum(axis=1) for other in (there, shuffled)])
     assert area_under_curve(pd.Series(closeness), pd.Series(np.arange(len(closeness)) < len(moves))) > 0.7
 
 
@@ -301,9 +303,10 @@ def test_every_session_gets_an_anomaly_score(spark, data_dir):
 def test_planted_misuse_stands_out_from_ordinary_sessions(spark):
     # Three made-up sessions: a scraper, a card tester and a broken tracker.
     start = datetime(2024, 3, 1)
+    misuse = (("scraper", "view", 5.0, 900), ("tester", "purchase", 1.0, 60), ("broken", "?", 0.0, 40))
     planted = [
         (start + timedelta(seconds=step), kind, step, 1, "acme", price, -1, token, 1)
-        for token, kind, price, steps in (("scraper", "view", 5.0, 900), ("tester", "purchase", 1.0, 60), ("broken", "?", 0.0, 40))
+        for token, kind, price, steps in misuse
         for step in range(steps)
     ]
     events = landed_events(spark, sample_dir("sf0.01")).union(spark.createDataFrame(planted, LANDED_SCHEMA))
@@ -318,7 +321,8 @@ def test_planted_misuse_stands_out_from_ordinary_sessions(spark):
 def test_communities_cover_the_graph_and_stay_within_its_components(spark, data_dir):
     connection = run(spark, data_dir, product_communities)
     assert_fixed_columns(connection, f"{CO_PURCHASES} SELECT product_id, count(*) AS strength FROM edges GROUP BY 1")
-    assert_always(connection, "community_id = (SELECT min(product_id) FROM result r WHERE r.community_id = result.community_id)")
+    smallest_member = "SELECT min(product_id) FROM result r WHERE r.community_id = result.community_id"
+    assert_always(connection, f"community_id = ({smallest_member})")
     reachable = f"""{CO_PURCHASES.replace("WITH", "WITH RECURSIVE")}, reach AS (
         SELECT community_id, community_id AS product_id FROM result
         UNION SELECT community_id, neighbour FROM reach JOIN edges USING (product_id)
@@ -329,8 +333,8 @@ def test_communities_cover_the_graph_and_stay_within_its_components(spark, data_
 def modularity(connection) -> float:
     return value(
         connection,
-        f"""{CO_PURCHASES} SELECT avg((a.community_id = b.community_id)::INT)
-            - (SELECT sum(volume ** 2) / sum(volume) ** 2 FROM (SELECT sum(strength) AS volume FROM result GROUP BY community_id))
+        f"""{CO_PURCHASES}, volumes AS (SELECT sum(strength) AS volume FROM result GROUP BY community_id)
+        SELECT avg((a.community_id = b.community_id)::INT) - (SELECT sum(volume ** 2) / sum(volume) ** 2 FROM volumes)
         FROM edges JOIN result a USING (product_id) JOIN result b ON b.product_id = neighbour""",
     )
 

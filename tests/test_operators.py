@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators.graph import connected_components
-from cartwheel.operators.merge import fresh_id, not_matched, within_range_of
+from cartwheel.operators.merge import fill_ids, not_matched, within_range_of
 from cartwheel.operators.ordered import count_out, running, running_by_value, with_next, with_previous
 from cartwheel.operators.overlap import overlapping_pairs
 from cartwheel.operators.skew import join_on, lookup
@@ -42,7 +42,8 @@ def largest_share(rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, as_if_large, skewed, how, null_safe):
     table = spark.sql("VALUES (0L, 'a'), (0L, 'b'), (5L, 'c'), (NULL, 'd') AS labels (key, label)")
-    assert bag(lookup(skewed, table, ["key"], how, null_safe=null_safe)) == bag(join_on(skewed, table, ["key"], how, null_safe))
+    plain = join_on(skewed, table, ["key"], how, null_safe)
+    assert bag(lookup(skewed, table, ["key"], how, null_safe=null_safe)) == bag(plain)
 
 
 def test_lookup_spreads_even_identical_rows(spark, as_if_large, skewed):
@@ -58,7 +59,8 @@ def test_running_figures_equal_those_of_one_window(skewed):
     rare = F.when(amount > 90, amount)
     plain = {"sum": F.sum(amount).over(so_far), "max": F.max(rare).over(so_far)}
     plain["all"] = F.sum(amount).over(Window.partitionBy("key"))
-    blocked = running(rows, ["key"], ["id"], F.expr("id div 700"), sums={"sum": amount}, maxima={"max": rare}, totals={"all": amount})
+    figures = {"sums": {"sum": amount}, "maxima": {"max": rare}, "totals": {"all": amount}}
+    blocked = running(rows, ["key"], ["id"], F.expr("id div 700"), **figures)
     assert bag(blocked) == bag(rows.withColumns(plain))
 
 
@@ -88,21 +90,24 @@ def test_unmatched_repeats_stay_and_nulls_match_only_on_request(spark, null_safe
     assert bag(not_matched(source, target, ["key"], null_safe)) == left_over
 
 
-def test_a_merge_target_is_narrowed_in_the_scan(spark, as_if_large, capsys):
+@pytest.mark.parametrize("nulls", [[], [(None,)]], ids=["without nulls", "with nulls"])
+def test_a_merge_target_is_narrowed_in_the_scan(spark, as_if_large, capsys, nulls):
     days = [(datetime(2024, 1, day),) for day in range(1, 10)]
     target = materialize(spark.createDataFrame([*days, (None,)], "time timestamp_ntz"))
-    narrowed = within_range_of(target, spark.createDataFrame(days[3:5], target.schema), "time", timedelta(days=1))
-    assert bag(narrowed) == Counter([*days[2:6], (None,)])
+    source = spark.createDataFrame([*days[3:5], *nulls], target.schema)
+    narrowed = within_range_of(target, source, "time", timedelta(days=1))
+    assert bag(narrowed) == Counter([*days[2:6], *nulls])
     narrowed.explain("formatted")
     assert "GreaterThanOrEqual(time,2024-01-03" in capsys.readouterr().out
 
 
 def test_fresh_ids_are_unique_and_never_wrap_around(spark, skewed):
-    handed_out = ids(skewed.select(fresh_id(2**40).alias("id")))
+    without_ids = skewed.withColumn("id", F.lit(None).cast("bigint"))
+    handed_out = ids(fill_ids(without_ids, "id", above=2**40))
     assert len(set(handed_out)) == 12_000
     assert handed_out[0] > 2**40
     with pytest.raises(PySparkException, match="no 64-bit ids are left"):
-        spark.range(0, 3, numPartitions=1).select(fresh_id(2**63 - 2)).collect()
+        fill_ids(without_ids, "id", above=2**63 - 2).collect()
 
 
 @pytest.mark.parametrize("small_group", [1, 6, 100])

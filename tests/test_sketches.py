@@ -61,7 +61,8 @@ def test_heavy_keys_are_all_found_and_light_ones_left_out(spark, data_dir):
 def test_filter_misses_no_stored_key_and_passes_few_others(spark, data_dir):
     sql = """SELECT maybe_stored, (user_id, user_session) IN (SELECT (user_id, user_session) FROM stored_dim_user)
         FROM result FULL JOIN (
-            SELECT DISTINCT user_id, user_session FROM landed_events WHERE user_id IS NOT NULL AND user_session IS NOT NULL
+            SELECT DISTINCT user_id, user_session FROM landed_events
+            WHERE user_id IS NOT NULL AND user_session IS NOT NULL
         ) USING (user_id, user_session)"""
     rows = rows_with_truth(spark, data_dir, queries.approx_known_session_filter, sql)
     assert all(maybe is True for maybe, stored in rows if stored)

@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from cartwheel.plans import landing, maintenance, star_load, summaries
+from cartwheel.plans import landing, maintenance, repairs, star_load, summaries
 from cartwheel.plans.drops import apply_drops
 from cartwheel.quality import star_checks
-from cartwheel.schemas import EVENT_SCHEMA, FACT_TABLE, STAR_TABLES
+from cartwheel.schemas import EVENT_SCHEMA, FACT_TABLE, LANDED_SCHEMA, STAR_TABLES
 from cartwheel.sources.files import Files
 from cartwheel.sources.tables import landed_events, stored_star, working_copy
 from cartwheel.star import LOOK_BACK, Star
@@ -75,7 +75,7 @@ def test_restore_drops_its_clones_and_never_reuses_an_id(warehouse):
 
 
 def test_drops_that_a_rollback_undid_can_be_loaded_again(spark, warehouse):
-    landed = spark.createDataFrame([(*VIEWED[:7], f"token {drop}", drop) for drop in (1, 2)], f"{EVENT_SCHEMA}, drop_no int")
+    landed = spark.createDataFrame([(*VIEWED[:7], f"token {drop}", drop) for drop in (1, 2)], LANDED_SCHEMA)
     apply_drops(warehouse, landed, "refresh", star_load.refresh)
     maintenance.restore(warehouse, datetime.fromisoformat(warehouse.commit(1).loaded_at))
     apply_drops(warehouse, landed, "refresh", star_load.refresh)
@@ -85,10 +85,10 @@ def test_drops_that_a_rollback_undid_can_be_loaded_again(spark, warehouse):
 
 def test_repair_leaves_one_row_per_key_and_a_second_one_changes_nothing(spark, odd_dir):
     warehouse = working_copy(spark, odd_dir)
-    assert not maintenance.repair_keys(warehouse).where("repointed").isEmpty()
+    assert not repairs.repair_keys(warehouse).where("repointed").isEmpty()
     assert set(ids(star_checks.duplicate_keys(Star.of(warehouse)), "dimension")) == {"product", "category"}
     repaired = sizes(warehouse)
-    assert maintenance.repair_keys(warehouse).where("repointed").isEmpty()
+    assert repairs.repair_keys(warehouse).where("repointed").isEmpty()
     assert sizes(warehouse) == repaired
 
 

@@ -49,7 +49,7 @@ def test_a_reader_keeps_its_rows_when_the_table_is_replaced(spark, warehouse):
 def test_staging_is_gone_after_the_change(spark, warehouse):
     with warehouse.change("route") as change:
         change.create("numbers", "id bigint")
-        kept, staged = change.route(change.stage(spark.range(4)), F.nullif("id", F.lit(3)) > 1, into="numbers")
+        kept, staged = change.route(change.stage(spark.range(4)), {"numbers": F.nullif("id", F.lit(3)) > 1}).values()
         assert (ids(kept), ids(staged)) == ([2], [0, 1, 3])
     assert {path.name for path in data_files(warehouse)} == {Path(uri).name for uri in kept.inputFiles()}
 
