@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.times import span_literal
 from cartwheel.operators.bloom import BloomFilter
-from cartwheel.operators.sizing import estimated_bytes, is_small, shuffle_partitions
+from cartwheel.operators.sizing import estimated_bytes, is_broadcast, is_small, shuffle_partitions
 from cartwheel.operators.skew import join_on, lookup
 
 # The broadcast filter of a source's keys has at most this many rows of two longs. It lets 3 percent of the other keys
@@ -31,14 +31,18 @@ def not_matched(source: DataFrame, target: DataFrame, keys: Sequence[str], null_
 
     As in SQL's MERGE, a key that holds a null matches nothing, unless `null_safe` is set.
     """
-    stored = possible_matches(target, source, keys).select(*keys).distinct()
-    return lookup(source, stored, keys, "left_anti", null_safe=null_safe)
+    return lookup(source, _stored_keys(target, source, keys), keys, "left_anti", null_safe=null_safe)
 
 
 def new_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
     """Return each distinct key of the source that matches no target row. Both sides combine before the shuffle."""
-    stored = possible_matches(target, source, keys).select(*keys).distinct()
-    return join_on(source.select(*keys).distinct(), stored, keys, "left_anti", null_safe)
+    return join_on(source.select(*keys).distinct(), _stored_keys(target, source, keys), keys, "left_anti", null_safe)
+
+
+def _stored_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return the target's keys that the source might hold. Where they will be shuffled, copies are combined first."""
+    stored = possible_matches(target, source, keys).select(*keys)
+    return stored if is_broadcast(stored) else stored.distinct()
 
 
 def within_range_of(target: DataFrame, source: DataFrame, column: str, margin: timedelta | None = None) -> DataFrame:
@@ -83,3 +87,9 @@ def fill_ids(rows: DataFrame, column: str, above: int) -> DataFrame:
     exhausted = F.raise_error(F.lit(f"no 64-bit ids are left above {above}"))
     fresh = F.try_add(position, F.lit(above).cast("bigint"))
     return rows.coalesce(tasks).withColumn(column, F.coalesce(column, fresh, exhausted))
+
+
+def highest_id(rows: DataFrame, column: str, at_least: int = 0) -> int:
+    """Return the greatest id in `column`, or `at_least` if none is greater. Each task reports only its own greatest."""
+    top = rows.select(column).where(F.col(column) > at_least).orderBy(F.desc(column)).first()
+    return top[0] if top else at_least

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.events import filled_brand, present
 from cartwheel.functions.times import calendar_fields, time_literal
 from cartwheel.operators.combine import side_by_side, union_all
-from cartwheel.operators.merge import fill_ids, new_keys, not_matched, possible_matches, within_range_of
+from cartwheel.operators.merge import fill_ids, highest_id, new_keys, not_matched, possible_matches, within_range_of
 from cartwheel.operators.skew import join_on, lookup
 from cartwheel.plans.drops import apply_drops, finished_drops
 from cartwheel.plans.landing import LANDING
@@ -63,12 +63,12 @@ def merge_dimension(change: Change, dimension: Dimension, events: DataFrame, nul
     if dimension is EVENT:
         added_columns |= calendar_fields("event_time")
 
-    highest = _highest_id(change, dimension)
+    highest = _highest_in_use(change, dimension)
     stored = _stored_ids(change, dimension, events, null_safe)
     members = join_on(events.select(*dimension.key).distinct(), stored, dimension.key, "left", null_safe)
     members = fill_ids(members.withColumns({"is_new": F.isnull(id_column), **added_columns}), id_column, highest)
     written = change.route(members, {table: F.col("is_new")})
-    change.notes[_highest_note(dimension)] = written[table].agg(F.max(id_column)).first()[0] or highest
+    change.notes[_highest_note(dimension)] = highest_id(written[table], id_column, at_least=highest)
     return union_all(written.values()).select(id_column, *dimension.key, "is_new")
 
 
@@ -76,6 +76,8 @@ def _stored_ids(change: Change, dimension: Dimension, events: DataFrame, null_sa
     """Return the stored keys that `events` might hold, with all their ids; if `null_safe`, with the smallest."""
     key, id_column = dimension.key, dimension.id_column
     stored = change.table(dimension.table).select(*key, id_column)
+    if not null_safe:
+        events = events.where(present(*key))
     if dimension is EVENT:
         stored = within_range_of(stored, events, "event_time")
     stored = possible_matches(stored, events, key)
@@ -86,7 +88,7 @@ def _highest_note(dimension: Dimension) -> str:
     return f"highest {dimension.id_column}"
 
 
-def _highest_id(change: Change, dimension: Dimension) -> int:
+def _highest_in_use(change: Change, dimension: Dimension) -> int:
     """Return the highest id in use. Facts count too, since they may point to rows that the dimension lost.
 
     Only the first load scans for it; later ones find it in the warehouse's notes.
@@ -96,8 +98,7 @@ def _highest_id(change: Change, dimension: Dimension) -> int:
     filled = [table for table in (dimension.table, FACT_TABLE) if change.parts(table)]
     if noted is not None or not filled:
         return noted or 0
-    used = union_all(change.table(table).select(id_column) for table in filled)
-    return max(used.agg(F.max(id_column)).first()[0] or 0, 0)
+    return highest_id(union_all(change.table(table).select(id_column) for table in filled), id_column)
 
 
 def merge_dimensions(

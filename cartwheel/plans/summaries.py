@@ -55,12 +55,11 @@ def update_products(change: Change, events: DataFrame) -> None:
         "brand": F.col("brand") != UNKNOWN_BRAND,
         "price": F.col("price") > 0,
     }
-    sightings = events.where(present("product_id", "event_time")).select(
-        "product_id",
-        F.col("event_time").alias("first_seen"),
-        F.col("event_time").alias("last_seen"),
-        *(F.when(condition, F.col(name)).alias(name) for name, condition in usable.items()),
-        *(F.when(condition, F.col("event_time")).alias(f"{name}_seen") for name, condition in usable.items()),
+    sightings = (
+        events.where(present("product_id", "event_time"))
+        .groupBy("product_id", *(F.when(condition, F.col(name)).alias(name) for name, condition in usable.items()))
+        .agg(F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
+        .withColumns({f"{name}_seen": F.when(present(name), F.col("last_seen")) for name in usable})
     )
     latest = (
         sightings.unionByName(change.table(PRODUCT_CURRENT))

@@ -13,6 +13,10 @@ SETTINGS = {
     # Let adaptive execution see and split the milder skew that is left after hot keys were salted.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hashing instead of sorting wherever every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One write often feeds two or three tables. Keeping a file open for each spares a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # No row is ever too late here, so streaming state does not expire and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

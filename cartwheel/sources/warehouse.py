@@ -70,6 +70,7 @@ class Warehouse:
         self.spark = spark
         self.files = Files(spark)
         self.root = (root if ":" in root else self.files.absolute(root)).rstrip("/")
+        self._version_seen = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -81,9 +82,14 @@ class Warehouse:
         return Commit(**json.loads(self.files.read_text(self._commit_path(version)))) if version else Commit()
 
     def latest(self) -> Commit:
-        """Return the state that was published last."""
-        name = self.files.last_name(f"{self.root}/commits/[0-9]*.json")
-        return self.commit(int(name.removesuffix(".json")) if name else 0)
+        """Return the state that was published last. Only the first call lists the history; later ones look ahead."""
+        version = self._version_seen
+        if not version and (name := self.files.last_name(f"{self.root}/commits/[0-9]*.json")):
+            version = int(name.removesuffix(".json"))
+        while self.files.exists(self._commit_path(version + 1)):
+            version += 1
+        self._version_seen = version
+        return self.commit(version)
 
     def table(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """Return a table, or the named parts of it, as last published."""
