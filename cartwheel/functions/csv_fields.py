@@ -32,6 +32,11 @@ def split_fields(column: str) -> Column:
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
+def field_position(header: str, name: str) -> Column:
+    """Return where, from 0, the fields of a header hold exactly `name`; -1 if they do not."""
+    return F.array_position(header, name).cast("int") - 1
+
+
 def read_value(text: Column, kind: str) -> Column:
     """Return `text` as a value of the SQL type `kind`; null if it is empty or unreadable."""
     if kind == "string":

@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.csv_fields import read_value, split_fields
+from cartwheel.functions.csv_fields import field_position, read_value, split_fields
 from cartwheel.functions.events import filled_brand
 from cartwheel.operators.skew import lookup
 from cartwheel.schemas import EVENT_COLUMNS, EVENT_FIELDS
@@ -57,7 +57,7 @@ def bind_by_header(lines: DataFrame) -> DataFrame:
 
     Columns bind by the names in each file's own header. A column that the header or a short line lacks is null.
     """
-    positions = {f"{name}_at": F.array_position("header", name).cast("int") - 1 for name in EVENT_COLUMNS}
+    positions = {f"{name}_at": field_position("header", name) for name in EVENT_COLUMNS}
     layouts = header_lines(lines).select("file_path", split_fields("line").alias("header")).withColumns(positions)
     records = lookup(data_lines(lines), materialize(layouts.drop("header")), ["file_path"], "left")
     texts = (F.get("fields", F.col(f"{name}_at")).alias(name) for name in EVENT_COLUMNS)
@@ -109,7 +109,7 @@ def archive_sources(files: Files, folders: Folders) -> None:
     """Move the raw files that written runs have read, and no others, to the archive. Safe to repeat."""
 
     def archive(target: str, path: str) -> None:
-        if not files.exists(f"{target}/{path}"):
+        if files.exists(f"{folders.raw}/{path}") and not files.exists(f"{target}/{path}"):
             files.move(f"{folders.raw}/{path}", f"{target}/{path}")
 
     for listing in files.paths(f"{folders.cleaned}/*/{_SOURCES_FILE}"):

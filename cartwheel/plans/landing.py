@@ -5,39 +5,45 @@ Every loaded file is recorded, so bulk loads and the ingest stream can serve one
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.csv_fields import read_value, split_fields, without_null_texts
+from cartwheel.functions.csv_fields import field_position, read_value, split_fields, without_null_texts
 from cartwheel.functions.events import filled_brand
 from cartwheel.functions.times import time_literal
+from cartwheel.operators.skew import lookup
 from cartwheel.plans.cleaning import PREVIEW_ROWS
 from cartwheel.schemas import EVENT_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA, TEXT_WIDTHS
 from cartwheel.sources.csv_files import IS_DATA, IS_HEADER, data_lines, numbered_lines, scan_csv_files
-from cartwheel.sources.warehouse import Change, Warehouse
+from cartwheel.sources.warehouse import STAGING, Change, Warehouse
 
 LANDING = "landing"
 LANDING_SCHEMA = f"file_path string, {EVENT_SCHEMA}"
 
 REJECTED_LINES = "rejected_lines"
 _REJECTED_SCHEMA = "file_path string, line_no bigint, reason string, bad_column string, line string"
+REJECTED_EVENTS = "rejected_events"
 
 LOADED_FILES = "loaded_files"
 _LOADED_SCHEMA = "file_path string, header string, loaded_at timestamp_ntz"
 
 _LOADED_RUNS = "loaded runs"
+_LANDING_ORDER = range(len(EVENT_COLUMNS))
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Read numbered lines of cleaned files by position and judge each against the landing schema.
+def check_lines(lines: DataFrame, positions: Sequence[Column | int] = _LANDING_ORDER) -> DataFrame:
+    """Read numbered lines of cleaned files and judge each against the landing schema.
 
-    Adds the typed event columns, `reason` (field_count, unreadable, too_long, or null for a good line) and
-    `bad_column`, the leftmost column that fails.
+    `positions` tells which field, from 0, holds each event column. Adds the typed event columns, `reason`
+    (field_count, unreadable, too_long, or null for a good line) and `bad_column`, the first column that fails.
     """
     fields = lines.withColumn("fields", split_fields("line"))
-    texts = {f"{name}_text": without_null_texts(F.get("fields", at)) for at, name in enumerate(EVENT_COLUMNS)}
+    placed = zip(EVENT_COLUMNS, positions, strict=True)
+    texts = {f"{name}_text": without_null_texts(F.get("fields", at)) for name, at in placed}
     values = {name: read_value(F.col(f"{name}_text"), kind) for name, kind in EVENT_FIELDS.items()}
 
     complete = F.size("fields") == len(EVENT_COLUMNS)
@@ -71,7 +77,14 @@ def create_landing(change: Change) -> None:
 
 
 def land_text(change: Change, text: DataFrame, root: str) -> None:
-    """Land the scanned files that were not loaded before.
+    """Land those of the scanned files below `root` that were not loaded before."""
+    create_landing(change)
+    with numbered_lines(text, root, skipped_files=change.table(LOADED_FILES)) as lines:
+        land_lines(change, lines)
+
+
+def land_lines(change: Change, lines: DataFrame) -> None:
+    """Land the numbered lines of cleaned files.
 
     Each line is parsed once. One write sends good lines to the landing table, bad ones to quarantine, and each file's
     header to the record of loaded files.
@@ -83,9 +96,38 @@ def land_text(change: Change, text: DataFrame, root: str) -> None:
         "line": F.when(is_rejected, F.col("line")),
         "loaded_at": time_literal(change.loaded_at),
     }
-    with numbered_lines(text, root, skipped_files=change.table(LOADED_FILES)) as lines:
-        judged = check_lines(lines.where(is_header | F.expr(IS_DATA))).withColumns(kept)
-        change.route(judged, {LANDING: ~is_header & ~is_rejected, LOADED_FILES: is_header}, otherwise=REJECTED_LINES)
+    judged = check_lines(lines.where(is_header | F.expr(IS_DATA))).withColumns(kept)
+    change.route(judged, {LANDING: ~is_header & ~is_rejected, LOADED_FILES: is_header}, otherwise=REJECTED_LINES)
+
+
+def admit_events(change: Change, events: DataFrame) -> DataFrame:
+    """Apply the landing rules to events that are typed already, and return those that pass as staging data.
+
+    Events with an over-long text go to a quarantine table of their own.
+    """
+    change.create(REJECTED_EVENTS, EVENT_SCHEMA)
+    too_long = reduce(operator.or_, map(_fails, TEXT_WIDTHS))
+    return change.route(apply_null_rule(events), {REJECTED_EVENTS: too_long})[STAGING]
+
+
+def recover_lines(warehouse: Warehouse) -> DataFrame:
+    """Land the quarantined lines that fit once they are read in the order of their file's header, and return them.
+
+    Loads bind by position, so a file with two columns swapped ends up in quarantine almost whole. A header counts if
+    it names exactly the event columns, in any order and case. Lines that still fail stay, with the reason found now.
+    """
+    with warehouse.change("recover lines") as change:
+        create_landing(change)
+        layouts = (
+            change.table(LOADED_FILES)
+            .withColumn("header", F.lower("header"))
+            .select("file_path", split_fields("header").alias("names"))
+            .where(F.array_sort("names") == F.lit(sorted(EVENT_COLUMNS)))
+        )
+        lines = lookup(change.consume(REJECTED_LINES), layouts, ["file_path"], "left")
+        positions = [F.coalesce(field_position("names", name), F.lit(at)) for at, name in enumerate(EVENT_COLUMNS)]
+        written = change.route(check_lines(lines, positions), {LANDING: F.isnull("reason")}, otherwise=REJECTED_LINES)
+    return written[LANDING].select("file_path", "line_no", *EVENT_COLUMNS)
 
 
 def loaded_runs(warehouse: Warehouse) -> list[str]:

@@ -55,6 +55,14 @@ def staged_line_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landing.quarantine_bad_lines(Warehouse.scratch(spark), read_table(spark, sf_dir, "staged_lines"))
 
 
+def recover_rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines that landing rejects only because their file has its columns in another order, as landed after all."""
+    warehouse = Warehouse.scratch(spark)
+    with warehouse.change("land") as change:
+        landing.land_lines(change, read_table(spark, sf_dir, "staged_lines"))
+    return landing.recover_lines(warehouse)
+
+
 def backfill_landing_brand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The landing table after its null brands were set to 'other'."""
     warehouse = _with_landing(spark, sf_dir, star_tables=())

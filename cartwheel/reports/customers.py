@@ -20,7 +20,7 @@ _SCORES = 5
 _ACTIVE_SPANS = (1, 7, 28)
 
 
-def _per_user(star: Star, facts: DataFrame, *columns: Column | str) -> DataFrame:
+def per_user(star: Star, facts: DataFrame, *columns: Column | str) -> DataFrame:
     """Return the distinct values of `columns` for each known user."""
     sessions = facts.select("user_sk", *columns).distinct()
     return sessions.join(star.user_ids(), "user_sk").drop("user_sk").distinct()
@@ -65,7 +65,7 @@ def rfm_scores(star: Star) -> DataFrame:
 
 def cohort_retention(star: Star) -> DataFrame:
     """Group users by the week of their first event and report how many are active in each later week."""
-    weeks = _per_user(star, star.timed_facts(), week_start("event_time").alias("week"))
+    weeks = per_user(star, star.timed_facts(), week_start("event_time").alias("week"))
     weeks_later = (F.date_diff("week", "cohort_week") / 7).cast("int")
     return (
         weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
@@ -82,7 +82,7 @@ def active_users(star: Star) -> DataFrame:
     An active day counts its user from that day until the span ends or their next active day takes over. Adding up
     those starts and ends gives every count without a distinct count per window.
     """
-    days = _per_user(star, star.timed_facts(), date_of("event_time").alias("day"))
+    days = per_user(star, star.timed_facts(), date_of("event_time").alias("day"))
     days = days.withColumn("next_day", F.lead("day").over(Window.partitionBy("user_id").orderBy("day")))
 
     def mark(date: Column, ends_span: int) -> Column:
@@ -116,7 +116,7 @@ def active_users(star: Star) -> DataFrame:
 def repeat_intervals(star: Star) -> DataFrame:
     """Report per category its buyers, how many buy again, and the exact median number of days between purchases."""
     purchases = star.purchases(present("category_id"))
-    days = _per_user(star, purchases, "category_id", date_of("event_time").alias("day"))
+    days = per_user(star, purchases, "category_id", date_of("event_time").alias("day"))
     in_order = Window.partitionBy("user_id", "category_id").orderBy("day")
     lengths = (
         days.withColumns({"gap": F.date_diff("day", F.lag("day").over(in_order)), "nth": F.row_number().over(in_order)})

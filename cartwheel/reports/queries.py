@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.reports import customers, products, sales
+from cartwheel.reports import customers, lifecycle, pricing, products, sales
 from cartwheel.sources.tables import stored_star
 
 
@@ -58,6 +58,21 @@ def repeat_purchase_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return customers.repeat_intervals(stored_star(spark, sf_dir))
 
 
+def user_growth_accounting(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each week's active users split into new, retained and returning ones, with those lost since the week before."""
+    return lifecycle.growth_accounting(stored_star(spark, sf_dir))
+
+
+def time_to_first_purchase(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of visitors who have bought within so many days of their first event, allowing for recent ones."""
+    return lifecycle.first_purchase_curve(stored_star(spark, sf_dir))
+
+
+def brand_switching(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which brand buyers choose next in the same category, to see who keeps customers and who takes them."""
+    return lifecycle.brand_switches(stored_star(spark, sf_dir))
+
+
 def product_price_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's prices as intervals of validity."""
     return products.price_history(stored_star(spark, sf_dir))
@@ -71,3 +86,13 @@ def product_category_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recorded prices that are not positive or lie far from their product's median."""
     return products.price_outliers(stored_star(spark, sf_dir))
+
+
+def revenue_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each category's monthly change in revenue, split into volume, price, gained products and lost products."""
+    return pricing.revenue_bridge(stored_star(spark, sf_dir))
+
+
+def markdown_uplift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per category, how much more often views turn into purchases while a product is marked down."""
+    return pricing.markdown_uplift(stored_star(spark, sf_dir))

@@ -42,9 +42,15 @@ def scan_csv_files(spark: SparkSession, *folders: str) -> DataFrame:
     return _with_origin(spark.read.options(**_CSV_FILES).text(list(folders)))
 
 
-def watch_csv_files(spark: SparkSession, folder: str, bytes_per_batch: int) -> DataFrame:
-    """Return the text of the CSV files that arrive below `folder` as a stream."""
-    return _with_origin(spark.readStream.options(**_CSV_FILES, **arrival_options(bytes_per_batch)).text(folder))
+def watch_csv_files(spark: SparkSession, folder: str, bytes_per_batch: int, archive: str | None = None) -> DataFrame:
+    """Return the text of the CSV files that arrive below `folder` as a stream.
+
+    With `archive`, Spark moves the files of a finished batch there when the next batch starts.
+    """
+    reader = spark.readStream.options(**_CSV_FILES, **arrival_options(bytes_per_batch))
+    if archive:
+        reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
+    return _with_origin(reader.text(folder))
 
 
 def arrival_options(bytes_per_batch: int | None) -> dict[str, str]:

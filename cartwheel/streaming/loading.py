@@ -1,4 +1,4 @@
-"""Streams that load: cleaned files into landing, drops into the star, and new or enriched events into their tables."""
+"""Streams that load: files into landing, files or drops into the star, and new or enriched events into their tables."""
 
 from __future__ import annotations
 
@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartwheel.functions.events import is_type
-from cartwheel.operators.combine import side_by_side
+from cartwheel.operators.combine import side_by_side, union_all
 from cartwheel.operators.merge import possible_matches, within_range_of
-from cartwheel.operators.skew import join_on, lookup
+from cartwheel.operators.skew import lookup
 from cartwheel.plans import landing, star_load
+from cartwheel.plans.cleaning import Folders, clean_lines
 from cartwheel.plans.drops import split_drops
-from cartwheel.schemas import EVENT_COLUMNS, EVENT_SCHEMA, PRODUCT, PURCHASE
-from cartwheel.sources.csv_files import watch_csv_files
+from cartwheel.schemas import EVENT_COLUMNS, EVENT_SCHEMA, FACT_TABLE, PRODUCT, PURCHASE, STAR_SCHEMAS
+from cartwheel.sources.csv_files import numbered_lines, watch_csv_files
 from cartwheel.sources.scratch import materialize, materialized
 from cartwheel.sources.warehouse import Change, Warehouse
 from cartwheel.star import Star
@@ -27,8 +28,11 @@ _ENRICHED_SCHEMA = (
     "brand_id bigint, known_user boolean, known_product boolean"
 )
 
+# A backlog of files is worked off in batches of at most this size.
+_BYTES_PER_BATCH = 2**40
 
-def auto_ingest(cleaned: str, warehouse: Warehouse, bytes_per_batch: int = 2**40) -> DataStreamWriter:
+
+def auto_ingest(cleaned: str, warehouse: Warehouse, bytes_per_batch: int = _BYTES_PER_BATCH) -> DataStreamWriter:
     """Land each CSV file that arrives in a run folder below `cleaned` exactly once, and quarantine its bad lines."""
 
     def land(change: Change, text: DataFrame) -> None:
@@ -38,6 +42,26 @@ def auto_ingest(cleaned: str, warehouse: Warehouse, bytes_per_batch: int = 2**40
     return apply_batches(text, warehouse, landing.LANDING, landing.LANDING_SCHEMA, land)
 
 
+def load_raw_files(
+    folders: Folders, warehouse: Warehouse, null_safe: bool = False, bytes_per_batch: int = _BYTES_PER_BATCH
+) -> DataStreamWriter:
+    """Take raw CSV files straight into the star as they arrive. Each micro-batch is one load and one commit.
+
+    The star gains the same rows as from `run_delivery`, but sooner, because no cleaned CSV is written and parsed
+    again on the way. Use one of the two on a raw folder, not both.
+    """
+
+    def load(change: Change, text: DataFrame) -> None:
+        with numbered_lines(text, folders.raw) as lines:
+            events = landing.admit_events(change, clean_lines(lines))
+        star_load.refresh(change, events, null_safe)
+
+    with warehouse.change("create star") as change:
+        star_load.create_star(change)
+    text = watch_csv_files(warehouse.spark, folders.raw, bytes_per_batch, folders.archive)
+    return apply_batches(text, warehouse, FACT_TABLE, STAR_SCHEMAS[FACT_TABLE], load)
+
+
 def refresh_star(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Refresh the star once for each drop that arrives, in drop order, even if several come in one micro-batch."""
     note = "last streamed batch and drop"
@@ -60,14 +84,15 @@ def deduplicate(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append the first copy of each event, however late the others come.
 
     The output table is the memory of what was seen. A state store would hold a second copy of every event for ever,
-    and would get all copies of a repeated event in one task.
+    and would get all copies of a repeated event in one task. Here one aggregation, which combines before its shuffle,
+    removes both the copies within a batch and the events seen before.
     """
 
     def append_new(change: Change, batch: DataFrame) -> None:
-        events = change.stage(batch.distinct())
-        nearby = within_range_of(change.table(UNIQUE_EVENTS), events, "event_time")
-        seen = possible_matches(nearby, events, EVENT_COLUMNS)
-        change.append(UNIQUE_EVENTS, join_on(events, seen, EVENT_COLUMNS, "left_anti", null_safe=True))
+        nearby = within_range_of(change.table(UNIQUE_EVENTS), batch, "event_time")
+        seen = possible_matches(nearby, batch, EVENT_COLUMNS).withColumn("is_stored", F.lit(True))
+        events = union_all([batch, seen]).groupBy(*EVENT_COLUMNS).agg(F.count("is_stored").alias("stored_copies"))
+        change.append(UNIQUE_EVENTS, events.where("stored_copies = 0").drop("stored_copies"))
 
     return apply_batches(landed.select(*EVENT_COLUMNS), warehouse, UNIQUE_EVENTS, EVENT_SCHEMA, append_new)
 
