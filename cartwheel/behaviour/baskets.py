@@ -13,8 +13,9 @@ from cartwheel.functions.events import is_type, present
 from cartwheel.operators.combine import union_all
 from cartwheel.operators.overlap import overlapping_pairs
 from cartwheel.operators.skew import lookup
-from cartwheel.schemas import PURCHASE, SESSION_KEY
+from cartwheel.schemas import PURCHASE, SESSION_KEY, USER
 from cartwheel.sources.scratch import materialize
+from cartwheel.star import Star
 
 
 def order_lines(events: DataFrame, buyer: Sequence[str] = SESSION_KEY) -> DataFrame:
@@ -27,6 +28,11 @@ def order_lines(events: DataFrame, buyer: Sequence[str] = SESSION_KEY) -> DataFr
     return materialize(purchases.select(F.struct(*order).alias("group"), F.col("product_id").alias("item")).distinct())
 
 
+def stored_order_lines(star: Star) -> DataFrame:
+    """Return `order_lines` for the purchases in a star, where a row of the user dimension is the buyer."""
+    return order_lines(star.purchases(), buyer=[USER.id_column])
+
+
 def _pairs_in(lines: DataFrame, min_orders: int) -> DataFrame:
     return overlapping_pairs(lines, need=lambda _: F.lit(min_orders), min_groups=min_orders)
 

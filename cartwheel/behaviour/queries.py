@@ -45,7 +45,7 @@ def bought_together_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def frequent_baskets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product sets of any size that the star's orders often hold, as candidates for bundles."""
-    return baskets.frequent_sets(baskets.order_lines(stored_star(spark, sf_dir).purchases(), buyer=["user_sk"]))
+    return baskets.frequent_sets(baskets.stored_order_lines(stored_star(spark, sf_dir)))
 
 
 def similar_products(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,37 +1,111 @@
-"""Queries and reports by name.
+"""Everything that can be run by name.
 
 A query is a function of a session and a folder of input tables. A report is a function of a star, wherever it lies.
+A stream job keeps tables of a warehouse current from arriving drops.
 """
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.reports import customers, products, sales
+from cartwheel.behaviour import audiences, baskets, sessions, visits
+from cartwheel.graphs import communities, identities, paths
+from cartwheel.models import anomalies, brands, demand, propensity, recommendations, segments, vectors
+from cartwheel.quality import drift, star_checks
+from cartwheel.reports import customers, lifecycle, pricing, products, sales
+from cartwheel.schemas import USER
+from cartwheel.sketches import estimates
+from cartwheel.sources.scratch import materialize
 from cartwheel.star import Star
+from cartwheel.streaming import activity, loading, shoppers
+from cartwheel.streaming.batches import StreamJob
 
 Query = Callable[[SparkSession, str], DataFrame]
+Report = Callable[[Star], DataFrame]
 
 PACKAGES = ("plans", "quality", "reports", "behaviour", "streaming", "graphs", "sketches", "models")
 
-REPORTS: dict[str, Callable[[Star], DataFrame]] = {
+
+def _on_events(analysis: Callable[[DataFrame], DataFrame]) -> Report:
+    """Turn an analysis of events into a report. Most read their events several times, so the star is joined once."""
+    return lambda star: analysis(materialize(star.events()))
+
+
+def _on_orders(analysis: Callable[[DataFrame], DataFrame]) -> Report:
+    return lambda star: analysis(baskets.stored_order_lines(star))
+
+
+REPORTS: dict[str, Report] = {
+    # Health of the star
+    "growth": star_checks.growth_history,
+    "freshness": star_checks.freshness,
+    "duplicate-keys": star_checks.duplicate_keys,
+    "orphan-keys": star_checks.orphan_keys,
+    "unused-members": star_checks.unused_members,
+    "repeated-facts": star_checks.repeated_facts,
+    "silences": _on_events(drift.longest_silences),
+    "brand-spellings": _on_events(drift.spelling_variants),
+    # Sales and prices
     "revenue": sales.calendar_rollup,
+    "revenue-bridge": pricing.revenue_bridge,
     "brand-shares": sales.brand_shares,
     "best-sellers": sales.best_sellers,
     "weekly-rhythm": sales.weekday_hour_grid,
     "conversion": sales.conversion,
     "abc-classes": sales.abc_classes,
+    "price-history": products.price_history,
+    "category-history": products.category_history,
+    "price-outliers": products.price_outliers,
+    "price-quantiles": lambda star: estimates.price_quantiles(star.facts),
+    "markdowns": pricing.markdown_uplift,
+    "elasticity": demand.elasticities,
+    # Customers
     "rfm": customers.rfm_scores,
     "retention": customers.cohort_retention,
     "active-users": customers.active_users,
     "repeat-purchases": customers.repeat_intervals,
-    "price-history": products.price_history,
-    "category-history": products.category_history,
-    "price-outliers": products.price_outliers,
+    "user-growth": lifecycle.growth_accounting,
+    "first-purchases": lifecycle.first_purchase_curve,
+    "brand-switches": lifecycle.brand_switches,
+    "identities": lambda star: identities.linked_users(star.members(USER)),
+    # Behaviour
+    "sessions": _on_events(sessions.summaries),
+    "funnel": _on_events(sessions.funnel),
+    "abandoned-carts": _on_events(sessions.abandoned),
+    "attribution": _on_events(sessions.attribute_purchases),
+    "visits": _on_events(visits.number_visits),
+    "peak-rates": _on_events(visits.peak_rates),
+    "similar-products": _on_events(audiences.similar_products),
+    "pagerank": _on_events(paths.pagerank),
+    "purchase-chance": _on_events(paths.purchase_chance),
+    "bought-together": _on_orders(baskets.pair_rules),
+    "bundles": _on_orders(baskets.frequent_sets),
+    "communities": _on_orders(communities.find_communities),
+    # Models. Those that look ahead learn from all facts here, where their queries hold the last weeks back.
+    "forecast": lambda star: demand.forecast(star, held_out_days=0).drop("actual"),
+    "lapse-risk": lambda star: propensity.score_lapse(star, held_out_days=0).drop("lapsed"),
+    "recommendations": _on_events(partial(recommendations.recommend, held_out_days=0)),
+    "propensity": _on_events(propensity.score_sessions),
+    "segments": segments.segment_users,
+    "missing-brands": _on_events(brands.impute_brands),
+    "anomalies": _on_events(anomalies.score_anomalies),
+    "product-vectors": _on_events(vectors.product_vectors),
+}
+
+STREAM_JOBS: dict[str, StreamJob] = {
+    "star": loading.refresh_star,
+    "unique-events": loading.deduplicate,
+    "enriched-purchases": lambda landed, warehouse: loading.enrich_purchases(landed, warehouse, Star.of(warehouse)),
+    "hourly-activity": activity.hourly_activity,
+    "trending-products": activity.trending_products,
+    "visits": shoppers.user_visits,
+    "open-carts": shoppers.open_carts,
+    "cart-purchases": shoppers.cart_purchases,
 }
 
 

@@ -11,19 +11,22 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from cartwheel.catalog import REPORTS, all_queries
+from cartwheel.catalog import REPORTS, STREAM_JOBS, all_queries
 from cartwheel.functions.times import utc_now
 from cartwheel.plans import delivery, landing, maintenance, repairs, star_load
 from cartwheel.plans.cleaning import Folders, clean_delivery
-from cartwheel.quality import file_checks, star_checks
+from cartwheel.quality import file_checks, landing_checks, star_checks
 from cartwheel.schemas import STAR_TABLES
 from cartwheel.session import build_session
+from cartwheel.sketches.estimates import heavy_keys
 from cartwheel.sources.csv_files import numbered_lines, scan_csv_files
-from cartwheel.sources.warehouse import ConcurrentChange, Warehouse
+from cartwheel.sources.scratch import materialize
+from cartwheel.sources.warehouse import ConcurrentChange, NoSuchTable, Warehouse
 from cartwheel.star import LOOK_BACK, Star
-from cartwheel.streaming.batches import run_available
-from cartwheel.streaming.loading import auto_ingest
+from cartwheel.streaming.batches import run_available, watch_drops
+from cartwheel.streaming.loading import auto_ingest, load_raw_files
 
 Options = argparse.Namespace
 
@@ -33,9 +36,14 @@ _PLACES = {
     "--files": "folder that holds raw_data/, cleaned/ and archive/",
     "--warehouse": "root folder of the warehouse",
     "--tables": "folder of input tables",
+    "--inbox": "folder in which drops of landed events arrive as Parquet",
 }
 
 
+class FaultyStar(RuntimeError):
+    """A strict audit found faults."""
+
+
 def intake(options: Options) -> None:
     """Check the waiting raw files for drifted headers, second uploads and unreadable values. Changes nothing."""
     text = scan_csv_files(_session(), Folders.below(options.files).raw)
@@ -69,11 +77,30 @@ def deliver(options: Options) -> None:
 
 def ingest(options: Options) -> None:
     """Land cleaned files as they arrive."""
-    writer = auto_ingest(Folders.below(options.files).cleaned, _warehouse(options))
-    if options.every_seconds:
-        writer.trigger(processingTime=f"{options.every_seconds} seconds").start().awaitTermination()
-    else:
-        run_available(writer)
+    _run_stream(auto_ingest(Folders.below(options.files).cleaned, _warehouse(options)), options)
+
+
+def follow(options: Options) -> None:
+    """Take raw files straight into the star as they arrive."""
+    _run_stream(load_raw_files(Folders.below(options.files), _warehouse(options), options.null_safe), options)
+
+
+def stream(options: Options) -> None:
+    """Keep the star or a live table current from arriving drops."""
+    _run_stream(STREAM_JOBS[options.name](watch_drops(_session(), options.inbox), _warehouse(options)), options)
+
+
+def profile(options: Options) -> None:
+    """Describe the landed rows, their hot keys and what a plain refresh would lose of them. Changes nothing."""
+    landed = _warehouse(options).table(landing.LANDING)
+    _show("Columns", landing_checks.column_profile(landed.withColumn("drop_no", F.lit(1))).drop("drop_no"))
+    _show("Hot keys", heavy_keys(landed).orderBy("estimated_rows", ascending=False))
+    _show("Rows that give no fact", landing_checks.rows_without_fact(landed).groupBy("missing_keys").count())
+
+
+def recover(options: Options) -> None:
+    """Land the quarantined lines of files that only had their columns in another order."""
+    print(f"{landing.recover_lines(_warehouse(options)).count()} lines recovered")
 
 
 def refresh(options: Options) -> None:
@@ -85,8 +112,17 @@ def audit(options: Options) -> None:
     """Show the table sizes after the latest loads, and the star's duplicate keys and orphaned facts."""
     star = Star.of(_warehouse(options))
     _show("Latest loads", star_checks.growth_history(star).orderBy("commit_no", "table_name", ascending=[False, True]))
-    _show("Duplicate keys", star_checks.duplicate_keys(star).orderBy("copies", ascending=False))
-    _show("Ids that their dimension lacks", star_checks.orphan_keys(star).orderBy("facts", ascending=False))
+    duplicates, orphans = materialize(star_checks.duplicate_keys(star)), materialize(star_checks.orphan_keys(star))
+    _show("Duplicate keys", duplicates.orderBy("has_null", F.desc("copies")))
+    _show("Ids that their dimension lacks", orphans.orderBy("facts", ascending=False))
+    # Every plain refresh stores keys with a null again. They never join, so they do no harm.
+    if options.strict and not (duplicates.where("NOT has_null").isEmpty() and orphans.isEmpty()):
+        raise FaultyStar("the star has duplicate keys or orphaned facts")
+
+
+def history(options: Options) -> None:
+    """Show the latest commits and the job behind each, to choose an instant to restore."""
+    _show("Commits", _warehouse(options).history().orderBy("version", ascending=False))
 
 
 def restore(options: Options) -> None:
@@ -100,8 +136,8 @@ def repair(options: Options) -> None:
 
 
 def compact(options: Options) -> None:
-    """Fold old loads of the fact table into one."""
-    maintenance.compact(_warehouse(options), keep=timedelta(days=options.keep_days))
+    """Fold the old loads of star tables into one, so that their folders stay few."""
+    maintenance.compact(_warehouse(options), options.only, keep=timedelta(days=options.keep_days))
 
 
 def export(options: Options) -> None:
@@ -147,6 +183,13 @@ def _warehouse(options: Options) -> Warehouse:
     return Warehouse(_session(), options.warehouse)
 
 
+def _run_stream(writer: DataStreamWriter, options: Options) -> None:
+    if options.every_seconds:
+        writer.trigger(processingTime=f"{options.every_seconds} seconds").start().awaitTermination()
+    else:
+        run_available(writer)
+
+
 def _show(title: str, rows: DataFrame) -> None:
     print(title)
     rows.show(_SHOWN_ROWS, truncate=40)
@@ -184,17 +227,24 @@ def _parser() -> argparse.ArgumentParser:
     delivering = add(deliver, "--files", "--warehouse")
     delivering.add_argument("--poll-seconds", type=float, default=delivery.Patience.poll_seconds)
     delivering.add_argument("--timeout-seconds", type=float, default=delivery.Patience.timeout_seconds)
-    ingesting = add(ingest, "--files", "--warehouse")
-    ingesting.add_argument("--every-seconds", type=int, help="keep running; default: stop when done")
-    for merging in (delivering, add(refresh, "--warehouse")):
+    following, streaming = add(follow, "--files", "--warehouse"), add(stream, "--inbox", "--warehouse")
+    streaming.add_argument("name", choices=STREAM_JOBS)
+    for watching in (following, streaming, add(ingest, "--files", "--warehouse")):
+        watching.add_argument("--every-seconds", type=int, help="keep running; default: stop when done")
+    for merging in (delivering, following, add(refresh, "--warehouse")):
         merging.add_argument("--null-safe", action="store_true", help="keep rows with missing keys")
 
-    add(audit, "--warehouse")
+    add(profile, "--warehouse")
+    add(recover, "--warehouse")
+    add(audit, "--warehouse").add_argument("--strict", action="store_true", help="fail if there are faults")
+    add(history, "--warehouse")
     restoring = add(restore, "--warehouse")
     restoring.add_argument("--to", type=_utc_time, help="ISO time, UTC unless it has an offset; default: two hours ago")
-    restoring.add_argument("--only", nargs="+", choices=STAR_TABLES, default=STAR_TABLES, help="default: all six")
+    compacting = add(compact, "--warehouse")
+    compacting.add_argument("--keep-days", type=int, default=maintenance.KEPT_HISTORY.days)
+    for rewriting in (restoring, compacting):
+        rewriting.add_argument("--only", nargs="+", choices=STAR_TABLES, default=STAR_TABLES, help="default: all six")
     add(repair, "--warehouse").add_argument("fault", choices=_REPAIRS)
-    add(compact, "--warehouse").add_argument("--keep-days", type=int, default=maintenance.KEPT_HISTORY.days)
     add(export, "--warehouse")
     add(unused, "--warehouse")
 
@@ -212,7 +262,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("cartwheel").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (delivery.NoDelivery, delivery.AlreadySetUp, ConcurrentChange) as error:
+    except (delivery.NoDelivery, delivery.AlreadySetUp, ConcurrentChange, NoSuchTable, FaultyStar) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

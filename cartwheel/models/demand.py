@@ -19,15 +19,15 @@ _FLAT_WEEK_PURCHASES = 50
 _NEGLIGIBLE_SLOPE = 1e-9
 
 
-def forecast(star: Star, horizon_days: int = 14, half_life_days: float = 28) -> DataFrame:
-    """Forecast each category's daily purchases for the last `horizon_days` from the days before, beside the actuals.
+def forecast(star: Star, horizon_days: int = 14, held_out_days: int = 14, half_life_days: float = 28) -> DataFrame:
+    """Forecast each category's daily purchases, beside the actuals, learning from all but the last `held_out_days`.
 
     A forecast is the category's daily mean, with recent days weighing more, times the whole shop's factor for that
     weekday. Most categories sell too little to show a weekly pattern of their own.
     """
     purchases = star.purchases(present("category_id"))
     daily = materialize(purchases.groupBy("category_id", date_of("event_time").alias("day")).count())
-    cutoff = cutoff_date(daily, "day", horizon_days)
+    cutoff = cutoff_date(daily, "day", held_out_days)
     decay = 0.5 ** (1 / half_life_days)
     age = F.date_diff(F.lit(cutoff), "day")
     past = daily.where(age >= 0).withColumn("weighted", F.col("count") * F.pow(F.lit(decay), age))

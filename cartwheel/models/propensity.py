@@ -48,8 +48,8 @@ def score_sessions(events: DataFrame, opening: timedelta = timedelta(minutes=2),
     return scored.select(*SESSION_KEY, "purchased", "score")
 
 
-def score_lapse(star: Star, horizon_days: int = 28) -> DataFrame:
-    """Predict which users, as known `horizon_days` before the data ends, will not be active again.
+def score_lapse(star: Star, horizon_days: int = 28, held_out_days: int = 28) -> DataFrame:
+    """Predict which users, as known `held_out_days` before the data ends, will stay away for `horizon_days`.
 
     The model learns from the same question asked one horizon earlier, whose answers are known at the cutoff.
     """
@@ -61,7 +61,7 @@ def score_lapse(star: Star, horizon_days: int = 28) -> DataFrame:
         .groupBy("user_id", "day")
         .agg((F.sum("purchases") > 0).alias("bought"))
     )
-    cutoff = cutoff_date(activity, "day", horizon_days)
+    cutoff = cutoff_date(activity, "day", held_out_days)
     training = materialize(_users_at(activity, cutoff - timedelta(days=horizon_days), horizon_days))
     features = [F.log1p(name) for name in ("idle_days", "known_days", "active_days", "recent_days", "buying_days")]
     scored = with_probability(

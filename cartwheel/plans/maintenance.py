@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from cartwheel.star import Star, loaded_by
 
 FLAT_STAR = "flat_star"
 
-# Loads within this span of the latest one keep their own load time when the fact table is compacted.
+# Loads within this span of the latest one keep their own load time when a table is compacted.
 KEPT_HISTORY = timedelta(days=28)
 
 
@@ -63,19 +64,25 @@ def store_by_load(change: Change, table: str, rows: DataFrame, replacing: Sequen
     change.replace_parts(table, replacing, rows, by=epoch_micros("loaded_at"))
 
 
-def compact(warehouse: Warehouse, table: str = FACT_TABLE, keep: timedelta = KEPT_HISTORY) -> None:
-    """Fold the loads that lie `keep` or more before the latest one into a single load.
+def compact(warehouse: Warehouse, tables: Sequence[str] = (FACT_TABLE,), keep: timedelta = KEPT_HISTORY) -> None:
+    """Fold the loads that lie `keep` or more before the latest one into a single load per table.
 
-    Reading the table as of any later instant gives the same rows as before, and later loads are not rewritten.
+    Reading a table as of any later instant gives the same rows as before, and later loads are not rewritten.
     """
-    with warehouse.change(f"compact {table}") as change:
-        star = Star(change.table)
-        horizon = star.last_loaded_at([table]) - keep
-        first, last = star.table(table).where(loaded_by(horizon)).agg(F.min("loaded_at"), F.max("loaded_at")).first()
-        if first != last:
-            parts = [MIXED, *loads_up_to(change.parts(table), horizon)]
-            folded = change.table(table, parts).withColumn("loaded_at", F.greatest("loaded_at", time_literal(last)))
-            store_by_load(change, table, folded, replacing=parts)
+    with warehouse.change("compact") as change:
+        horizon = Star(change.table).last_loaded_at(tables) - keep
+        side_by_side(warehouse.spark, partial(_fold_loads, change, horizon), tables)
+
+
+def _fold_loads(change: Change, horizon: datetime, table: str) -> None:
+    old_loads = loads_up_to(change.parts(table), horizon)
+    parts = [MIXED, *old_loads]
+    rows = change.table(table, parts)
+    first, last = rows.where(loaded_by(horizon)).agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    # A load that added no row still left a folder.
+    if first != last or len(old_loads) > 1:
+        folded = rows.withColumn("loaded_at", F.greatest("loaded_at", time_literal(last or horizon)))
+        store_by_load(change, table, folded, replacing=parts)
 
 
 def export_flat(warehouse: Warehouse, star: Star) -> DataFrame:

@@ -30,22 +30,27 @@ INPUT_SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Return where an input table lies. It may be one file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Tell whether the folder holds an input table."""
     return Files(spark).exists(table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Return an input table. Its schema is declared, so no job runs to infer it."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the typed events that wait for a load, each with the number of its drop."""
     return read_table(spark, data_dir, LANDED_EVENTS)
 
 
 def stored_star(spark: SparkSession, data_dir: str) -> Star:
+    """Return the star that earlier loads left, for reading only."""
     return Star(lambda table: read_table(spark, data_dir, stored_name(table)))
 
 

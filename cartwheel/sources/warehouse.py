@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -38,6 +38,10 @@ class ConcurrentChange(RuntimeError):
     """Another job changed what this one relied on. Nothing was published; run the job again."""
 
 
+class NoSuchTable(LookupError):
+    """A job asked for a table that no earlier job has created."""
+
+
 @dataclass
 class Commit:
     """One published state of the warehouse.
@@ -98,7 +102,7 @@ class Warehouse:
     def table_at(self, commit: Commit, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """Return a table as of one commit. Tables that are read from the same commit fit together."""
         if name not in commit.schemas:
-            raise KeyError(f"no table {name} in {self.root}")
+            raise NoSuchTable(f"no table {name} in {self.root}")
         return _read(self.spark, commit.schemas[name], commit.folders_of(name, parts))
 
     def create_views(self) -> None:
@@ -125,20 +129,25 @@ class Warehouse:
         change = Change(self, job, batch)
         try:
             yield change
-            commit = None if change.is_empty else change.applied_to(self.latest())
         except BaseException:
             change.discard()
             raise
         change.remove_staging()
-        if commit:
-            self._publish(commit)
-
-    def _publish(self, commit: Commit) -> None:
-        try:
-            self.files.publish_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
-        except FileExistsError as error:
-            raise ConcurrentChange(f"another job published version {commit.version}") from error
-        log.info("%s: published version %d (%s)", self.root, commit.version, commit.job)
+        if not change.is_empty:
+            self._publish(change)
+
+    def _publish(self, change: Change) -> None:
+        """Publish a change as the next version. If another job takes that version first, build on that one."""
+        while True:
+            try:
+                commit = change.applied_to(self.latest())
+            except ConcurrentChange:
+                change.discard()
+                raise
+            with suppress(FileExistsError):
+                self.files.publish_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
+                log.info("%s: published version %d (%s)", self.root, commit.version, commit.job)
+                return
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"
@@ -161,6 +170,7 @@ class Change:
 
     @property
     def is_empty(self) -> bool:
+        """Whether there is nothing to publish."""
         return self._state == self._base
 
     def table(self, name: str, parts: Collection[str] | None = None) -> DataFrame:

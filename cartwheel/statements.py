@@ -12,6 +12,7 @@ def _statement_file(query: Callable) -> Traversable:
 
 
 def has_statement(query: Callable) -> bool:
+    """Tell whether SQL states the query's result. Estimates and learned values have no statement."""
     return _statement_file(query).is_file()
 
 

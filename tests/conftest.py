@@ -1,3 +1,3 @@
-from tests.support.fixtures import as_if_large, data_dir, empty_dir, odd_dir, spark, warehouse
+from tests.support.fixtures import as_if_large, data_dir, empty_dir, folders, odd_dir, spark, warehouse
 
-__all__ = ["as_if_large", "data_dir", "empty_dir", "odd_dir", "spark", "warehouse"]
+__all__ = ["as_if_large", "data_dir", "empty_dir", "folders", "odd_dir", "spark", "warehouse"]

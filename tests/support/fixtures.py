@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.sizing import SMALL_INPUT_SETTING
+from cartwheel.plans.cleaning import Folders
 from cartwheel.session import local_session
 from cartwheel.sources.warehouse import Warehouse
 from tests.support.odd_tables import odd_tables, write_tables
@@ -27,6 +29,10 @@ def ids(rows: DataFrame, column: str = "id") -> list:
     return sorted(row[0] for row in rows.select(column).collect())
 
 
+def bag(rows: DataFrame) -> Counter:
+    return Counter(map(tuple, rows.collect()))
+
+
 def forget_last_batch(warehouse: Warehouse, job: str) -> None:
     """Leave a test's stream as if it had stopped after writing its last batch, but before Spark noted that."""
     commits = Path(warehouse.files.absolute(warehouse.root), "streams", job, "commits")
@@ -36,23 +42,28 @@ def forget_last_batch(warehouse: Warehouse, job: str) -> None:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
+def settings(spark: SparkSession, values: Mapping[str, str | None]) -> Iterator[None]:
+    """Change settings for the length of a block. None unsets one."""
+
+    def apply(chosen: Mapping[str, str | None]) -> None:
+        for key, value in chosen.items():
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
 
+    before = {key: spark.conf.get(key, None) for key in values}
+    apply(values)
+    try:
+        yield
+    finally:
+        apply(before)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session(settings={"spark.sql.session.timeZone": "America/New_York"})
+    """A session that retries a failed task once, in a zone with daylight saving, on which no result may depend."""
+    session = local_session(settings={"spark.master": "local[*,2]", "spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -68,6 +79,11 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def folders(tmp_path) -> Folders:
+    return Folders.below(str(tmp_path))
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())

@@ -5,39 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from cartwheel.cli import main
 from cartwheel.plans import cleaning, delivery, landing, star_load
-from cartwheel.plans.cleaning import Folders
-from cartwheel.schemas import EVENT_COLUMNS, FACT_TABLE, RAW_COLUMNS
+from cartwheel.schemas import EVENT_COLUMNS, FACT_TABLE
 from cartwheel.sources.csv_files import read_events, scan_csv_files
 from cartwheel.streaming.batches import run_available
-from cartwheel.streaming.loading import auto_ingest
-from tests.support.fixtures import forget_last_batch, ids
+from cartwheel.streaming.loading import auto_ingest, load_raw_files
+from tests.support.files import put, put_cleaned, put_raw
+from tests.support.fixtures import bag, forget_last_batch, ids
 
 NOON = datetime(2024, 5, 1, 12)
 IMPATIENT = delivery.Patience(timeout_seconds=0)
 
 
-@pytest.fixture
-def folders(tmp_path) -> Folders:
-    return Folders.below(str(tmp_path))
-
-
-def put(folder, name, *lines):
-    path = Path(folder, name)
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(f"{line}\n" for line in lines))
-
-
-def put_raw(folders, name, *products):
-    """The price is missing, so these rows never match a stored fact and loading one twice would show."""
-    put(folders.raw, name, ",".join(RAW_COLUMNS), *(f"2024-05-01 10:00:00 UTC,view,{p},3,a.b,,,7,s" for p in products))
-
-
-def put_cleaned(folders, name, *products):
-    put(folders.cleaned, name, "header", *(f"2024-05-01 10:00:00,view,{p},3,null,1.5,7,s" for p in products))
-
-
 def listing(folder):
     return sorted(path.name for path in Path(folder).rglob("[!.]*") if path.is_file())
 
@@ -146,17 +125,33 @@ def test_the_next_run_finishes_what_a_failed_one_left(warehouse, folders, monkey
     assert listing(folders.raw) == []
 
 
-def test_the_commands_set_up_load_and_undo(warehouse, folders, tmp_path, capsys):
-    files, place = ["--files", str(tmp_path)], ["--warehouse", warehouse.root]
-    put_raw(folders, "a.csv", 1)
-    assert main(["clean", *files]) == main(["setup", *files, *place]) == 0
-    before_delivery = warehouse.latest().loaded_at
+def test_a_file_that_both_a_bulk_load_and_the_stream_see_lands_once(warehouse, folders):
+    put_cleaned(folders, "run_1/a.csv", 1)
+    landing.bulk_load(warehouse, folders.cleaned)
+    put_cleaned(folders, "run_2/a.csv", 2)
+    run_available(auto_ingest(folders.cleaned, warehouse))
+    landing.bulk_load(warehouse, folders.cleaned)
+    assert ids(warehouse.table(landing.LANDING), "product_id") == [1, 2]
+
 
+def test_the_raw_file_stream_loads_each_file_once_even_if_spark_repeats_a_batch(warehouse, folders):
+    put_raw(folders, "a.csv", 1)
+    put(folders.raw, "long brand.csv", "product_id,brand", f"9,{'x' * 21}")
+    run_available(load_raw_files(folders, warehouse))
+    forget_last_batch(warehouse, FACT_TABLE)
     put_raw(folders, "b.csv", 2)
-    assert main(["deliver", *files, *place]) == 0
-    assert main(["deliver", *files, *place, "--timeout-seconds", "0"]) == 1
+    run_available(load_raw_files(folders, warehouse))
     assert ids(warehouse.table(FACT_TABLE), "product_id") == [1, 2]
+    assert ids(warehouse.table(landing.REJECTED_EVENTS), "product_id") == [9]
+
+
+def test_recovery_lands_swapped_lines_once_and_keeps_the_broken_ones(warehouse, folders):
+    swapped = "EVENT_TIME,event_type,product_id,category_id,price,brand,user_id,user_session"
+    put(folders.cleaned, "run_1/swapped.csv", swapped, ",view,1,3,1.5,acme,7,s", ",view,2,3,1.5,acme,nobody,s")
+    put_cleaned(folders, "run_1/plain.csv", 3, "oops")
+    landing.bulk_load(warehouse, folders.cleaned)
 
-    assert main(["restore", *place, "--to", before_delivery]) == main(["audit", *place]) == 0
-    assert ids(warehouse.table(FACT_TABLE), "product_id") == ids(warehouse.table("dim_product"), "product_id") == [1]
-    assert "Duplicate keys" in capsys.readouterr().out
+    assert bag(landing.recover_lines(warehouse).select("line_no", "brand", "price")) == {(2, "acme", 1.5): 1}
+    assert landing.recover_lines(warehouse).isEmpty()
+    assert ids(warehouse.table(landing.LANDING), "product_id") == [1, 3]
+    assert ids(warehouse.table(landing.REJECTED_LINES), "bad_column") == ["product_id", "user_id"]

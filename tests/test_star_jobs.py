@@ -1,6 +1,5 @@
 """What the jobs that write the star promise beyond their result: safe repeats, safe stops and untouched history."""
 
-from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,16 +12,12 @@ from cartwheel.schemas import EVENT_SCHEMA, FACT_TABLE, LANDED_SCHEMA, STAR_TABL
 from cartwheel.sources.files import Files
 from cartwheel.sources.tables import landed_events, stored_star, working_copy
 from cartwheel.star import LOOK_BACK, Star
-from tests.support.fixtures import ids
+from tests.support.fixtures import bag, ids
 
 SUNDAY = datetime(2024, 1, 7, 10)
 VIEWED = (SUNDAY, "view", 1, 1487580009286598681, "acme", 2.5, 7, "token")
 
 
-def bag(rows):
-    return Counter(map(tuple, rows.collect()))
-
-
 def sizes(warehouse):
     return [warehouse.table(table).count() for table in STAR_TABLES]
 
@@ -92,6 +87,32 @@ def test_repair_leaves_one_row_per_key_and_a_second_one_changes_nothing(spark, o
     assert sizes(warehouse) == repaired
 
 
+def test_after_adopting_orphans_every_fact_finds_its_dimension_rows(spark, odd_dir):
+    warehouse = working_copy(spark, odd_dir)
+    assert not repairs.adopt_orphans(warehouse).isEmpty()
+    star = Star.of(warehouse)
+    assert star.events().count() == star.facts.count()
+    assert repairs.adopt_orphans(warehouse).isEmpty()
+
+
+def test_after_removing_reinserted_facts_only_repeats_within_a_load_are_left(spark, odd_dir):
+    warehouse = working_copy(spark, odd_dir)
+    repairs.remove_reinserted(warehouse)
+    assert set(ids(star_checks.repeated_facts(Star.of(warehouse)), "cause")) == {"within_load"}
+    repaired = warehouse.latest()
+    repairs.remove_reinserted(warehouse)
+    assert warehouse.latest() == repaired
+
+
+def test_compacting_the_whole_star_leaves_one_folder_per_table(warehouse):
+    for token in ("first", "second"):
+        load(warehouse, star_load.refresh, (*VIEWED[:7], token))
+    events = bag(Star.of(warehouse).events())
+    maintenance.compact(warehouse, STAR_TABLES, keep=timedelta(0))
+    assert [len(warehouse.latest().folders_of(table)) for table in STAR_TABLES] == [1] * 6
+    assert bag(Star.of(warehouse).events()) == events
+
+
 def test_compaction_keeps_recent_versions_and_their_files(spark, warehouse, odd_dir):
     stored = stored_star(spark, odd_dir)
     horizon = stored.last_loaded_at([FACT_TABLE]) - maintenance.KEPT_HISTORY

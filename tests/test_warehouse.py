@@ -100,6 +100,19 @@ def test_the_second_of_two_clashing_jobs_fails(warehouse, work):
     assert warehouse.latest().job == "quick"
 
 
+def test_a_job_that_loses_the_race_for_a_version_takes_the_next(spark, warehouse, monkeypatch):
+    publish = warehouse.files.publish_text
+
+    def overtaken(path, text):
+        monkeypatch.undo()
+        append(Warehouse(spark, warehouse.root), "numbers", 0, 1)
+        publish(path, text)
+
+    monkeypatch.setattr(warehouse.files, "publish_text", overtaken)
+    append(warehouse, "numbers", 1, 2)
+    assert (warehouse.latest().version, ids(warehouse.table("numbers"))) == (2, [0, 1])
+
+
 def test_history_lists_only_changes_that_did_something(spark, warehouse):
     with warehouse.change("load", batch=4) as change:
         change.append("numbers", spark.range(1))
