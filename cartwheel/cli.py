@@ -19,7 +19,7 @@ from cartwheel.plans import delivery, landing, maintenance, repairs, star_load
 from cartwheel.plans.cleaning import Folders, clean_delivery
 from cartwheel.quality import file_checks, landing_checks, star_checks
 from cartwheel.schemas import STAR_TABLES
-from cartwheel.session import build_session
+from cartwheel.session import build_session, local_session
 from cartwheel.sketches.estimates import heavy_keys
 from cartwheel.sources.csv_files import numbered_lines, scan_csv_files
 from cartwheel.sources.scratch import materialize
@@ -209,6 +209,7 @@ def _utc_time(text: str) -> datetime:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartwheel", description=__doc__)
+    parser.add_argument("--local", action="store_true", help="run on this machine, with settings for small data")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Callable[[Options], None], *places: str, has_result: bool = False) -> argparse.ArgumentParser:
@@ -260,6 +261,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartwheel").setLevel(logging.INFO)
+    if options.local:
+        local_session()
     try:
         options.run(options)
     except (delivery.NoDelivery, delivery.AlreadySetUp, ConcurrentChange, NoSuchTable, FaultyStar) as error:

@@ -1,4 +1,4 @@
-"""How unusual each session is, to bring scraping, fraud and tracking faults to the top of a review list."""
+"""How unusual each session is, to bring scraping, fraud and tracking faults to an analyst's attention."""
 
 from __future__ import annotations
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -31,5 +32,5 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequ
     All of them have ended when this returns or raises.
     """
     with ThreadPoolExecutor(len(items)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [outcome.result() for outcome in started]

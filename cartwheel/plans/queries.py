@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.times import time_literal
-from cartwheel.operators.combine import union_all
+from cartwheel.operators.combine import side_by_side, union_all
 from cartwheel.plans import landing, maintenance, repairs, star_load, summaries
 from cartwheel.plans.drops import apply_drops, with_drop_no
 from cartwheel.plans.landing import LANDING
@@ -124,8 +124,10 @@ def merge_dim_event(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _merged_by_drop(spark: SparkSession, sf_dir: str, *dimensions: Dimension) -> list[DataFrame]:
+    def merge(change: Change, events: DataFrame) -> None:
+        side_by_side(spark, partial(star_load.merge_dimension, change, events=events), dimensions)
+
     warehouse = _with_dimensions(spark, sf_dir, *dimensions)
-    merge = partial(star_load.merge_dimensions, dimensions=dimensions)
     apply_drops(warehouse, landed_events(spark, sf_dir), "merge dimensions", merge)
     tables = (warehouse.table(dimension.table) for dimension in dimensions)
     return [with_drop_no(table, warehouse, "added_in_drop").drop("loaded_at") for table in tables]

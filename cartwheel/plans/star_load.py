@@ -47,66 +47,84 @@ def create_star(change: Change, tables: Sequence[str] = STAR_TABLES) -> None:
         change.create(table, STAR_SCHEMAS[table])
 
 
-def merge_dimension(change: Change, dimension: Dimension, events: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Insert each distinct natural key of `events` that the dimension lacks.
-
-    For a dimension with generated ids, returns the members that these events use, stored or new: id, key and
-    `is_new`. Facts are resolved against those, so a load reads the whole dimension only once. For the others it
-    returns the inserted rows.
+def merge_dimension(change: Change, dimension: Dimension, events: DataFrame, null_safe: bool = False) -> None:
+    """Insert each distinct natural key of `events` that the dimension lacks."""
+    create_star(change, [dimension.table])
+    added = new_keys(events, _stored_near(change, dimension, events, null_safe), dimension.key, null_safe)
+    if dimension.has_generated_id:
+        without_ids = added.withColumn(dimension.id_column, F.lit(None).cast("bigint"))
+        numbered = _with_ids(change, dimension, without_ids)
+        _note_ids(change, dimension, change.append(dimension.table, _completed(change, dimension, numbered)))
+    else:
+        change.append(dimension.table, _completed(change, dimension, added))
+
+
+def merge_and_resolve(change: Change, dimension: Dimension, events: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Like `merge_dimension`, for a dimension with generated ids; also return the members that these events use.
+
+    The members, stored or new, have their id, their key and `is_new`. Facts are resolved against them, so a load reads
+    the whole dimension only once. A key stored twice gives both ids, or with `null_safe` the smaller.
     """
-    table, id_column = dimension.table, dimension.id_column
+    table, key, id_column = dimension.table, dimension.key, dimension.id_column
     create_star(change, [table])
-    added_columns = {"loaded_at": time_literal(change.loaded_at)}
-    if not dimension.has_generated_id:
-        added = new_keys(events, change.table(table), dimension.key, null_safe)
-        return change.append(table, added.withColumns(added_columns))
-    if dimension is EVENT:
-        added_columns |= calendar_fields("event_time")
-
-    highest = _highest_in_use(change, dimension)
-    stored = _stored_ids(change, dimension, events, null_safe)
-    members = join_on(events.select(*dimension.key).distinct(), stored, dimension.key, "left", null_safe)
-    members = fill_ids(members.withColumns({"is_new": F.isnull(id_column), **added_columns}), id_column, highest)
-    written = change.route(members, {table: F.col("is_new")})
-    change.notes[_highest_note(dimension)] = highest_id(written[table], id_column, at_least=highest)
-    return union_all(written.values()).select(id_column, *dimension.key, "is_new")
-
-
-def _stored_ids(change: Change, dimension: Dimension, events: DataFrame, null_safe: bool) -> DataFrame:
-    """Return the stored keys that `events` might hold, with all their ids; if `null_safe`, with the smallest."""
-    key, id_column = dimension.key, dimension.id_column
-    stored = change.table(dimension.table).select(*key, id_column)
-    if not null_safe:
-        events = events.where(present(*key))
-    if dimension is EVENT:
-        stored = within_range_of(stored, events, "event_time")
-    stored = possible_matches(stored, events, key)
-    return stored.groupBy(*key).agg(F.min(id_column).alias(id_column)) if null_safe else stored
+    stored = possible_matches(_stored_near(change, dimension, events, null_safe).select(*key, id_column), events, key)
+    if null_safe:
+        stored = stored.groupBy(*key).agg(F.min(id_column).alias(id_column))
+
+    members = join_on(events.select(*key).distinct(), stored, key, "left", null_safe)
+    numbered = _with_ids(change, dimension, members.withColumn("is_new", F.isnull(id_column)))
+    written = change.route(_completed(change, dimension, numbered), {table: F.col("is_new")})
+    _note_ids(change, dimension, written[table])
+    return union_all(written.values()).select(id_column, *key, "is_new")
+
+
+def _stored_near(change: Change, dimension: Dimension, events: DataFrame, null_safe: bool) -> DataFrame:
+    """Return the stored dimension; of the event dimension only the stretch of time in which `events` can match."""
+    stored = change.table(dimension.table)
+    if dimension is not EVENT:
+        return stored
+    return within_range_of(stored, events if null_safe else events.where(present(*EVENT.key)), "event_time")
+
+
+def _completed(change: Change, dimension: Dimension, members: DataFrame) -> DataFrame:
+    calendar = calendar_fields("event_time") if dimension is EVENT else {}
+    return members.withColumns({**calendar, "loaded_at": time_literal(change.loaded_at)})
+
+
+def _with_ids(change: Change, dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Give the members without an id one above all in use.
+
+    Facts count too, since they may point to rows that the dimension lost. Only the first load scans for the highest
+    id; later ones find it in the warehouse's notes.
+    """
+    id_column, note = dimension.id_column, _highest_note(dimension)
+    if note not in change.notes:
+        used = [change.table(table).select(id_column) for table in (dimension.table, FACT_TABLE) if change.parts(table)]
+        change.notes[note] = highest_id(union_all(used), id_column) if used else 0
+    return fill_ids(members, id_column, above=change.notes[note])
+
+
+def _note_ids(change: Change, dimension: Dimension, inserted: DataFrame) -> None:
+    note = _highest_note(dimension)
+    change.notes[note] = highest_id(inserted, dimension.id_column, at_least=change.notes[note])
 
 
 def _highest_note(dimension: Dimension) -> str:
     return f"highest {dimension.id_column}"
 
 
-def _highest_in_use(change: Change, dimension: Dimension) -> int:
-    """Return the highest id in use. Facts count too, since they may point to rows that the dimension lost.
+def merge_dimensions(change: Change, events: DataFrame, null_safe: bool = False) -> dict[Dimension, DataFrame]:
+    """Merge events into all five dimensions at once and return the members of those with generated ids."""
+    members = {}
 
-    Only the first load scans for it; later ones find it in the warehouse's notes.
-    """
-    id_column = dimension.id_column
-    noted = change.notes.get(_highest_note(dimension))
-    filled = [table for table in (dimension.table, FACT_TABLE) if change.parts(table)]
-    if noted is not None or not filled:
-        return noted or 0
-    return highest_id(union_all(change.table(table).select(id_column) for table in filled), id_column)
-
-
-def merge_dimensions(
-    change: Change, events: DataFrame, null_safe: bool = False, dimensions: Sequence[Dimension] = DIMENSIONS
-) -> dict[Dimension, DataFrame]:
-    """Merge events into several dimensions at once and return what `merge_dimension` returns for each."""
-    members = side_by_side(change.spark, lambda one: merge_dimension(change, one, events, null_safe), dimensions)
-    return dict(zip(dimensions, members, strict=True))
+    def merge(dimension: Dimension) -> None:
+        if dimension.has_generated_id:
+            members[dimension] = merge_and_resolve(change, dimension, events, null_safe)
+        else:
+            merge_dimension(change, dimension, events, null_safe)
+
+    side_by_side(change.spark, merge, DIMENSIONS)
+    return members
 
 
 def merge_facts(

@@ -6,13 +6,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These only take effect when the application starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Keep exact sizes for skewed shuffle blocks, so that adaptive execution can see them among many partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A load runs the same few hundred generated classes for every drop.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # With isolation, every start of a stream gets its own class loader and compiles all of them again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression costs more than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to the cluster's configuration and to `spark-submit --conf`.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Let adaptive execution see and split the milder skew that is left after hot keys were salted.
+    # Split the milder skew that is left after hot keys were salted.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Join by hashing instead of sorting wherever every partition of one side turns out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One write often feeds two or three tables. Keeping a file open for each spares a sort.
@@ -22,12 +33,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A load runs the same few hundred generated classes for every drop.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    # With isolation, every start of a stream gets its own class loader and compiles all of them again.
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every expression costs more than building the expression.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # On one machine most time goes into starting jobs and files, not into rows.
@@ -50,8 +55,12 @@ LOCAL_SETTINGS = {
 
 
 def build_session(app_name: str = "cartwheel", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session on whatever master `spark-submit` names; `settings` override the defaults."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """Return a session on whatever master `spark-submit` names; `settings` override all others."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:

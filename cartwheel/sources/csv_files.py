@@ -12,11 +12,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.csv_fields import read_value
 from cartwheel.operators.skew import lookup
 from cartwheel.schemas import EVENT_COLUMNS, EVENT_FIELDS
 from cartwheel.sources.files import Files
-from cartwheel.sources.scratch import materialized
+from cartwheel.sources.scratch import materialize, scratch_scope
 
 # Line 1 is a file's header, whatever it says. The later lines hold records, unless they are empty.
 IS_HEADER = "line_no = 1"
@@ -76,7 +75,8 @@ def numbered_lines(text: DataFrame, root: str, skipped_files: DataFrame | None =
         splits = _split_offsets(scanned, root)
         if skipped_files is not None:
             splits = splits.join(skipped_files, "file_path", "left_anti")
-        with materialized(splits) as offsets:
+        with scratch_scope(text.sparkSession):
+            offsets = materialize(splits)
             yield lookup(scanned, offsets, _SPLIT).selectExpr("file_path", "position + offset AS line_no", "line")
     finally:
         scanned.unpersist()
@@ -118,4 +118,4 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what `write_events` wrote. Empty text comes back as null and every other value as it was."""
     texts = ", ".join(f"{name} string" for name in EVENT_COLUMNS)
     rows = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").schema(texts).csv(folder)
-    return rows.select(*(read_value(F.col(name), kind).alias(name) for name, kind in EVENT_FIELDS.items()))
+    return rows.select(*(F.nullif(name, F.lit("")).cast(kind).alias(name) for name, kind in EVENT_FIELDS.items()))

@@ -5,12 +5,14 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.sources.files import Files, OwnFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,7 +31,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in this application's scratch space, which is removed when the application ends."""
+    """Return an unused path that is removed when the enclosing `scratch_scope` ends, or else with the application."""
     return _new_folder(spark, purpose).path
 
 
@@ -39,29 +41,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives lost executors. Unlike a checkpoint, the table has a known size, so Spark
     broadcasts it only while it is small, and later steps read only the columns that they use.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the table is removed after the block, so a stream that runs for months leaves none."""
-    folder = _new_folder(rows.sparkSession, "table")
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data that a block writes when it ends, so an application that runs for months keeps none.
+
+    Results may be read from scratch tables, so write or collect them inside the block.
+    """
+    folder = _new_folder(spark, "scope")
+    outer_scope = _scope_folder.set(folder.path)
     try:
-        yield _written(rows, folder.path)
+        yield
     finally:
+        _scope_folder.reset(outer_scope)
         folder.remove()
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(Files(spark), _scope_folder.get() or _application_folder(spark), purpose)
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    files, root = Files(spark), checkpoint_root(spark)
+def _application_folder(spark: SparkSession) -> str:
+    root = checkpoint_root(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:
-        folder = OwnFolder(files, root, "cartwheel")
+        folder = OwnFolder(Files(spark), root, "cartwheel")
         folder.remove_at_exit()
         _application_folders[key] = folder.path
-    return OwnFolder(files, _application_folders[key], purpose)
+    return _application_folders[key]

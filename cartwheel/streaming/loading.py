@@ -15,7 +15,7 @@ from cartwheel.plans.cleaning import Folders, clean_lines
 from cartwheel.plans.drops import split_drops
 from cartwheel.schemas import EVENT_COLUMNS, EVENT_SCHEMA, FACT_TABLE, PRODUCT, PURCHASE, STAR_SCHEMAS
 from cartwheel.sources.csv_files import numbered_lines, watch_csv_files
-from cartwheel.sources.scratch import materialize, materialized
+from cartwheel.sources.scratch import materialize, scratch_scope
 from cartwheel.sources.warehouse import Change, Warehouse
 from cartwheel.star import Star
 from cartwheel.streaming.batches import apply_batches, named_writer
@@ -68,8 +68,8 @@ def refresh_star(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def apply(batch: DataFrame, number: int) -> None:
         # Spark cannot prune the columns or rows of a micro-batch, and a refresh reads its events several times.
-        with materialized(batch) as arrived:
-            for drop_no, events in split_drops(arrived):
+        with scratch_scope(warehouse.spark):
+            for drop_no, events in split_drops(materialize(batch)):
                 with warehouse.change(star_load.REFRESH, drop_no) as change:
                     if [number, drop_no] > change.notes.get(note, []):
                         star_load.refresh(change, events)

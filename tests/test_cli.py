@@ -1,5 +1,7 @@
 """The commands run their jobs on real folders and tell a scheduler by their exit status whether they did."""
 
+from pathlib import Path
+
 import pytest
 
 from cartwheel.catalog import all_queries
@@ -106,3 +108,8 @@ def test_every_query_is_listed_with_what_it_returns(capsys):
     assert main(["queries"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == all_queries().keys()
+
+
+def test_every_query_is_documented():
+    documented = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in documented] == []

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.sources.scratch import checkpoint_root, materialize
+from cartwheel.operators.combine import side_by_side
+from cartwheel.sources.scratch import checkpoint_root, materialize, scratch_scope
 from cartwheel.sources.warehouse import ConcurrentChange, Warehouse
 from tests.support.fixtures import ids
 
@@ -125,3 +126,11 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     table = materialize(spark.range(3))
     assert ids(table) == [0, 1, 2]
     assert all(checkpoint_root(spark).removeprefix("file:") in uri for uri in table.inputFiles())
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark, warehouse):
+    tables = [materialize(spark.range(1))]
+    with scratch_scope(spark):
+        tables += [materialize(spark.range(1)), *side_by_side(spark, materialize, [spark.range(1)])]
+    tables.append(materialize(spark.range(1)))
+    assert [warehouse.files.exists(table.inputFiles()[0]) for table in tables] == [True, False, False, True]
