@@ -1,4 +1,6 @@
-"""Every query that SQL can state returns what its statement does."""
+"""Every query that SQL can state returns what its statement does, and the ids that it generates are sound."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,6 +9,7 @@ from cartwheel.plans import queries as plans
 from cartwheel.statements import has_statement
 from cartwheel.streaming import queries as streaming
 from tests.support.comparing import assert_matches_but_for_new_ids, assert_matches_statement
+from tests.support.fixtures import AS_IF_LARGE, sample_dir
 
 GENERATING_IDS = [
     plans.build_dim_event,
@@ -21,14 +24,30 @@ GENERATING_IDS = [
     plans.rebuild_star_by_drop,
     streaming.stream_refresh_star,
 ]
-EXACT = [query for query in all_queries().values() if has_statement(query) and query not in GENERATING_IDS]
+STATED = [query for query in all_queries().values() if has_statement(query)]
+
+COMPARISONS_AT_ONCE = 5
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, empty_dir):
+    """Start the selected comparisons, a few at a time. Each is a chain of small jobs that leaves most cores idle."""
+    as_if_large = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(key, value)
+    inputs = {"sample": (spark, sample_dir("sf0.01")), "odd": (as_if_large, odd_dir), "empty": (spark, empty_dir)}
 
+    def compare(query, tables):
+        assert_matches = assert_matches_but_for_new_ids if query in GENERATING_IDS else assert_matches_statement
+        assert_matches(*inputs[tables], query)
 
-@pytest.mark.parametrize("query", EXACT)
-def test_result_equals_statement(spark, data_dir, query):
-    assert_matches_statement(spark, data_dir, query)
+    pool = ThreadPoolExecutor(COMPARISONS_AT_ONCE)
+    selected = [test for test in request.session.items if test.module is request.module]
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", GENERATING_IDS)
-def test_result_equals_statement_and_new_ids_are_sound(spark, data_dir, query):
-    assert_matches_but_for_new_ids(spark, data_dir, query)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("query", STATED)
+def test_result_equals_statement(request, comparisons, query, tables):
+    comparisons[request.node].result()
