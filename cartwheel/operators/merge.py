@@ -6,13 +6,16 @@ A target holds years and a source one delivery. `within_range_of` keeps most of
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
-from cartwheel.functions.times import span_literal
+from cartwheel.functions.times import month_start, span_literal
 from cartwheel.operators.bloom import BloomFilter
 from cartwheel.operators.sizing import estimated_bytes, is_broadcast, is_small, shuffle_partitions
 from cartwheel.operators.skew import join_on, lookup
@@ -22,6 +25,10 @@ from cartwheel.operators.skew import join_on, lookup
 _FILTER_WORDS = 2**22
 _FILTER_BITS_PER_KEY = 3
 
+# A stretch of ids spans about a billion. A source with more stretches or months than this gets one range over all.
+_STRETCH_BITS = 30
+_MOST_RANGES = 32
+
 # `monotonically_increasing_id` counts the rows of a task in its lowest 33 bits.
 _ROW_IN_TASK_MASK = 2**33 - 1
 
@@ -46,20 +53,35 @@ def _stored_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
 
 
 def within_range_of(target: DataFrame, source: DataFrame, column: str, margin: timedelta | None = None) -> DataFrame:
-    """Leave out target rows whose `column` lies outside the source's range, where nothing can match them.
+    """Leave out target rows whose time or id in `column` lies outside the source's ranges, where nothing can match.
 
-    The bounds are literals, so Parquet statistics skip the target's older loads. Rows with a null stay if the source
-    has one, which makes Spark read every load that holds any.
+    The bounds are literals, so Parquet statistics skip the target's older loads. Each month or stretch of ids has its
+    own range, so that one event from a wrong clock does not bring back all years since. Rows with a null stay if the
+    source has one.
     """
     if is_small(target):
         return target
-    bounds = source.agg(F.min(column).cast("string"), F.max(column).cast("string"), F.bool_or(F.isnull(column)))
-    *ends, has_null = bounds.first()
-    low, high = (F.lit(end).cast(target.schema[column].dataType) for end in ends)
-    if margin:
-        low, high = low - span_literal(margin), high + span_literal(margin)
-    in_range = F.col(column).between(low, high)
-    return target.where(in_range | F.isnull(column) if has_null else in_range)
+    kind = target.schema[column].dataType
+    stretch = month_start(column) if kind == TimestampNTZType() else F.shiftright(column, _STRETCH_BITS)
+    ranges = _ranges(source, column, stretch)
+    if len(ranges) > _MOST_RANGES:
+        ranges = _ranges(source, column, F.isnull(column))
+
+    def inside(first: str | None, last: str | None) -> Column:
+        if first is None:
+            return F.isnull(column)
+        low, high = F.lit(first).cast(kind), F.lit(last).cast(kind)
+        if margin:
+            low, high = low - span_literal(margin), high + span_literal(margin)
+        return F.col(column).between(low, high)
+
+    return target.where(reduce(operator.or_, (inside(*ends) for ends in ranges), F.lit(False)))
+
+
+def _ranges(source: DataFrame, column: str, stretch: Column) -> list[Row]:
+    """Return the least and greatest value of each stretch as text; one more than `_MOST_RANGES` means too many."""
+    ends = source.groupBy(stretch.alias("stretch")).agg(F.min(column).cast("string"), F.max(column).cast("string"))
+    return ends.drop("stretch").take(_MOST_RANGES + 1)
 
 
 def possible_matches(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

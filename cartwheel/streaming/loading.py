@@ -92,7 +92,9 @@ def deduplicate(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         nearby = within_range_of(change.table(UNIQUE_EVENTS), batch, "event_time")
         seen = possible_matches(nearby, batch, EVENT_COLUMNS).withColumn("is_stored", F.lit(True))
         events = union_all([batch, seen]).groupBy(*EVENT_COLUMNS).agg(F.count("is_stored").alias("stored_copies"))
-        change.append(UNIQUE_EVENTS, events.where("stored_copies = 0").drop("stored_copies"))
+        # Sorted files keep the events without a time together, so later batches can skip the rest.
+        first_copies = events.where("stored_copies = 0").drop("stored_copies").sortWithinPartitions("event_time")
+        change.append(UNIQUE_EVENTS, first_copies)
 
     return apply_batches(landed.select(*EVENT_COLUMNS), warehouse, UNIQUE_EVENTS, EVENT_SCHEMA, append_new)
 

@@ -101,6 +101,21 @@ def test_a_merge_target_is_narrowed_in_the_scan(spark, as_if_large, capsys, null
     assert "GreaterThanOrEqual(time,2024-01-03" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("kind", "stray", "between", "recent"),
+    [("timestamp_ntz", datetime(1970, 1, 1), datetime(2023, 6, 1), datetime(2024, 1, 5)), ("bigint", -7, 2**35, 2**40)],
+)
+def test_one_stray_value_does_not_bring_back_the_whole_target(spark, as_if_large, kind, stray, between, recent):
+    target = spark.createDataFrame([(stray,), (between,), (recent,)], f"value {kind}")
+    source = spark.createDataFrame([(stray,), (recent,)], target.schema)
+    assert ids(within_range_of(target, source, "value"), "value") == [stray, recent]
+
+
+def test_narrowing_by_scattered_values_loses_none_of_them(spark, as_if_large):
+    scattered = spark.range(500).selectExpr("IF(id = 0, NULL, xxhash64(id)) AS value")
+    assert bag(within_range_of(scattered, scattered, "value")) == bag(scattered)
+
+
 def test_fresh_ids_are_unique_and_never_wrap_around(spark, skewed):
     without_ids = skewed.withColumn("id", F.lit(None).cast("bigint"))
     handed_out = ids(fill_ids(without_ids, "id", above=2**40))
