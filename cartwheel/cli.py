@@ -31,7 +31,12 @@ from cartwheel.streaming.loading import auto_ingest, load_raw_files
 Options = argparse.Namespace
 
 _SHOWN_ROWS = 20
-_REPAIRS = {"keys": repairs.repair_keys, "orphans": repairs.adopt_orphans, "reinserted": repairs.remove_reinserted}
+_REPAIRS = {
+    "keys": repairs.repair_keys,
+    "ids": repairs.collapse_ids,
+    "orphans": repairs.adopt_orphans,
+    "reinserted": repairs.remove_reinserted,
+}
 _PLACES = {
     "--files": "folder that holds raw_data/, cleaned/ and archive/",
     "--warehouse": "root folder of the warehouse",
@@ -44,6 +49,17 @@ class FaultyStar(RuntimeError):
     """A strict audit found faults."""
 
 
+# These end a command with one line and status 1 instead of a traceback.
+_EXPECTED_ERRORS = (
+    ConcurrentChange,
+    FaultyStar,
+    NoSuchTable,
+    delivery.AlreadySetUp,
+    delivery.NoDelivery,
+    maintenance.HistoryFolded,
+)
+
+
 def intake(options: Options) -> None:
     """Check the waiting raw files for drifted headers, second uploads and unreadable values. Changes nothing."""
     text = scan_csv_files(_session(), Folders.below(options.files).raw)
@@ -131,7 +147,7 @@ def restore(options: Options) -> None:
 
 
 def repair(options: Options) -> None:
-    """Collapse duplicate keys, add placeholders for orphaned ids, or remove reinserted facts."""
+    """Collapse duplicate keys or ids, add placeholders for orphaned ids, or remove reinserted facts."""
     _REPAIRS[options.fault](_warehouse(options))
 
 
@@ -265,7 +281,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         local_session()
     try:
         options.run(options)
-    except (delivery.NoDelivery, delivery.AlreadySetUp, ConcurrentChange, NoSuchTable, FaultyStar) as error:
+    except _EXPECTED_ERRORS as error:
         print(error, file=sys.stderr)
         return 1
     return 0

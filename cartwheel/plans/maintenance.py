@@ -23,6 +23,14 @@ FLAT_STAR = "flat_star"
 KEPT_HISTORY = timedelta(days=28)
 
 
+class HistoryFolded(ValueError):
+    """A table was asked for as of an instant that lies among the loads which compaction has folded into one."""
+
+
+def _folded_note(table: str) -> str:
+    return f"{table} folded up to"
+
+
 def clone_name(table: str) -> str:
     """Return the name under which `clone_as_of` offers a table's earlier state."""
     return f"{table}_clone"
@@ -37,6 +45,9 @@ def clone_as_of(warehouse: Warehouse, instant: datetime, tables: Sequence[str] =
     with warehouse.change("clone") as change:
 
         def clone(table: str) -> None:
+            folded = change.notes.get(_folded_note(table))
+            if folded and instant < datetime.fromisoformat(folded):
+                raise HistoryFolded(f"{table} is compacted and cannot be taken back to before {folded}")
             parts = change.parts(table)
             change.point_to(clone_name(table), table, loads_up_to(parts, instant))
             if MIXED in parts:
@@ -79,6 +90,8 @@ def _fold_loads(change: Change, horizon: datetime, table: str) -> None:
     parts = [MIXED, *old_loads]
     rows = change.table(table, parts)
     first, last = rows.where(loaded_by(horizon)).agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if first != last:
+        change.notes[_folded_note(table)] = last.isoformat()
     # A load that added no row still left a folder.
     if first != last or len(old_loads) > 1:
         folded = rows.withColumn("loaded_at", F.greatest("loaded_at", time_literal(last or horizon)))

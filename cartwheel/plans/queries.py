@@ -22,6 +22,7 @@ from cartwheel.schemas import (
     EVENT,
     FACT_TABLE,
     LANDED_SCHEMA,
+    NATURAL_DIMENSIONS,
     PRODUCT,
     STAR_TABLES,
     USER,
@@ -143,15 +144,19 @@ def merge_dim_brand(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _merged_by_drop(spark, sf_dir, BRAND)[0]
 
 
-def merge_product_category_dims(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored product and category dimensions after merging each drop in turn, stacked."""
-    dimensions = (PRODUCT, CATEGORY)
+def _stacked(tables: Sequence[DataFrame], column: str) -> DataFrame:
+    """Stack rows of the product and the category dimension as `dimension`, `member_id` and one more column."""
     return union_all(
-        rows.selectExpr(f"'{dimension.name}' AS dimension", f"{dimension.id_column} AS member_id", "added_in_drop")
-        for dimension, rows in zip(dimensions, _merged_by_drop(spark, sf_dir, *dimensions), strict=True)
+        rows.selectExpr(f"'{dimension.name}' AS dimension", f"{dimension.id_column} AS member_id", column)
+        for dimension, rows in zip(NATURAL_DIMENSIONS, tables, strict=True)
     )
 
 
+def merge_product_category_dims(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored product and category dimensions after merging each drop in turn, stacked."""
+    return _stacked(_merged_by_drop(spark, sf_dir, *NATURAL_DIMENSIONS), "added_in_drop")
+
+
 def bootstrap_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The facts of a star built from all landed events, with the values behind their ids."""
     warehouse = _with_landing(spark, sf_dir, star_tables=())
@@ -224,6 +229,14 @@ def repair_duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repairs.repair_keys(working_copy(spark, sf_dir))
 
 
+def collapse_repeated_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The product and category dimensions after the copies of each id were collapsed into the first, stacked."""
+    tables = [dimension.table for dimension in NATURAL_DIMENSIONS]
+    warehouse = working_copy(spark, sf_dir, tables)
+    repairs.collapse_ids(warehouse)
+    return _stacked([warehouse.table(table) for table in tables], "loaded_at")
+
+
 def adopt_orphan_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The placeholder rows that the dimensions gain so that every id in the facts finds one."""
     return repairs.adopt_orphans(working_copy(spark, sf_dir))

@@ -15,7 +15,7 @@ from cartwheel.functions.times import time_literal
 from cartwheel.operators.combine import side_by_side, union_all
 from cartwheel.operators.merge import new_keys
 from cartwheel.operators.skew import lookup
-from cartwheel.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, GENERATED_DIMENSIONS, Dimension
+from cartwheel.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, GENERATED_DIMENSIONS, NATURAL_DIMENSIONS, Dimension
 from cartwheel.sources.warehouse import Change, Warehouse
 
 
@@ -52,6 +52,17 @@ def _collapse(change: Change, dimension: Dimension) -> DataFrame:
     return redirect
 
 
+def collapse_ids(warehouse: Warehouse) -> None:
+    """Keep each product and category id once, as first loaded. Unlike a restore, this keeps the ids that came since."""
+    with warehouse.change("collapse ids") as change:
+
+        def collapse(dimension: Dimension) -> None:
+            members = change.table(dimension.table).groupBy(dimension.id_column)
+            change.replace(dimension.table, members.agg(F.min("loaded_at").alias("loaded_at")))
+
+        side_by_side(warehouse.spark, collapse, NATURAL_DIMENSIONS)
+
+
 def adopt_orphans(warehouse: Warehouse) -> DataFrame:
     """Give each id that facts use but its dimension lacks a placeholder row, so that inner joins lose no fact.
 

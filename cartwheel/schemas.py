@@ -70,6 +70,7 @@ BRAND = Dimension("brand", ("brand",), "brand_id")
 USER = Dimension("user", SESSION_KEY, "user_sk")
 DIMENSIONS = (EVENT, PRODUCT, CATEGORY, BRAND, USER)
 GENERATED_DIMENSIONS = tuple(dimension for dimension in DIMENSIONS if dimension.has_generated_id)
+NATURAL_DIMENSIONS = tuple(dimension for dimension in DIMENSIONS if not dimension.has_generated_id)
 
 FACT_TABLE = "fact_price"
 FACT_COLUMNS = ("event_id", "product_id", "category_id", "brand_id", "user_sk", "price")

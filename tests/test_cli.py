@@ -66,8 +66,12 @@ def test_profile_warns_of_rows_that_only_a_null_safe_refresh_keeps(warehouse, fo
     assert ids(warehouse.table(FACT_TABLE), "product_id") == [1]
 
 
-def test_a_strict_audit_fails_on_a_faulty_star(spark, odd_dir):
-    assert main(["audit", *at(working_copy(spark, odd_dir)), "--strict"]) == 1
+def test_a_strict_audit_fails_on_a_faulty_star_until_it_is_repaired(spark, odd_dir):
+    faulty = at(working_copy(spark, odd_dir))
+    assert main(["audit", *faulty, "--strict"]) == 1
+    for fault in ("keys", "ids", "orphans"):
+        assert main(["repair", fault, *faulty]) == 0
+    assert main(["audit", *faulty, "--strict"]) == 0
 
 
 def test_a_missing_table_is_reported_in_one_line(warehouse, capsys):

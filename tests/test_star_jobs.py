@@ -113,6 +113,19 @@ def test_compacting_the_whole_star_leaves_one_folder_per_table(warehouse):
     assert bag(Star.of(warehouse).events()) == events
 
 
+def test_a_restore_into_folded_history_is_refused(spark, odd_dir):
+    warehouse = working_copy(spark, odd_dir)
+    horizon = Star.of(warehouse).last_loaded_at() - maintenance.KEPT_HISTORY
+    maintenance.compact(warehouse)
+    compacted = warehouse.latest()
+    with pytest.raises(maintenance.HistoryFolded):
+        maintenance.restore(warehouse, horizon - timedelta(seconds=1))
+    assert warehouse.latest() == compacted
+
+    maintenance.restore(warehouse, horizon)
+    assert warehouse.table(FACT_TABLE).count() == stored_star(spark, odd_dir).as_of(horizon).facts.count()
+
+
 def test_compaction_keeps_recent_versions_and_their_files(spark, warehouse, odd_dir):
     stored = stored_star(spark, odd_dir)
     horizon = stored.last_loaded_at([FACT_TABLE]) - maintenance.KEPT_HISTORY
