@@ -14,61 +14,82 @@ from cartwheel.operators.overlap import SMALL_GROUP, with_group_size
 from cartwheel.operators.skew import lookup
 from cartwheel.sources.scratch import materialize
 
-# The share of products that may move in one step. If all did, neighbours would swap places for ever.
+# The share of items that may move in one step. If all did, neighbours would swap places for ever.
 _MOVING_SHARE = 0.7
 
 
-def find_communities(lines: DataFrame, steps: int = 10, small_order: int = SMALL_GROUP) -> DataFrame:
+def find_communities(lines: DataFrame, levels: int = 2, steps: int = 5, small_order: int = SMALL_GROUP) -> DataFrame:
     """Return each product that shares an order, its strength, and the smallest product of its community.
 
-    `lines` are orders (`group`) and their distinct products (`item`). Only small orders become edges. The exact pull
-    of a large order comes from counting its products per community, so it costs no more than its size.
+    `lines` are orders (`group`) and their distinct products (`item`). Every further level treats the communities
+    found so far as the items, and so joins them into larger ones.
     """
     lines = materialize(with_group_size(lines).where("group_size > 1"))
+    products = _settle(lines.withColumn("weight", F.lit(1)), steps, small_order)
+    for _ in range(1, levels):
+        coarse_lines = (
+            lookup(lines, products, ["item"])
+            .groupBy("group", "group_size", F.col("community").alias("item"))
+            .agg(F.count("*").alias("weight"))
+        )
+        settled = _settle(materialize(coarse_lines), steps, small_order)
+        joined = lookup(products, settled.selectExpr("item AS community", "community AS larger"), ["community"])
+        products = materialize(joined.selectExpr("item", "strength", "larger AS community"))
+
+    names = products.groupBy("community").agg(F.min("item").alias("community_id"))
+    return lookup(products, names, ["community"]).selectExpr("item AS product_id", "strength", "community_id")
+
+
+def _settle(lines: DataFrame, steps: int, small_order: int) -> DataFrame:
+    """Let items move for some steps and return each with its strength and community.
+
+    An item stands for `weight` products of an order. Only small orders become edges. The exact pull of a large order
+    comes from counting its products per community, so it costs no more than its size.
+    """
     is_large = F.col("group_size") > small_order
-    small, large = (lines.where(size).select("group", "item") for size in (~is_large, is_large))
+    small, large = (lines.where(size).select("group", "item", "weight") for size in (~is_large, is_large))
     has_large = not large.isEmpty()
     edges = materialize(
-        small.join(small.withColumnRenamed("item", "neighbour"), "group")
+        small.join(small.toDF("group", "neighbour", "neighbour_weight"), "group")
         .where("item <> neighbour")
         .groupBy("item", "neighbour")
-        .agg(F.count("*").alias("pull"))
+        .agg(F.expr("sum(weight * neighbour_weight) AS pull"))
     )
-    products = lines.groupBy("item").agg(F.expr("sum(group_size - 1) AS strength"), F.col("item").alias("community"))
-    all_strength = products.agg(F.sum("strength")).first()[0] or 1
+    strength = F.expr("sum(weight * (group_size - 1)) AS strength")
+    items = lines.groupBy("item").agg(strength, F.col("item").alias("community"))
+    all_strength = items.agg(F.sum("strength")).first()[0] or 1
 
     for step in range(steps):
-        homes = products.selectExpr("item AS neighbour", "community AS candidate")
-        staying = products.selectExpr("item", "community AS candidate", "0L AS pull")
+        homes = items.selectExpr("item AS neighbour", "community AS candidate")
+        staying = items.selectExpr("item", "community AS candidate", "0L AS pull")
         pulls = _summed([lookup(edges, homes, ["neighbour"]), staying])
         if has_large:
-            pulls = _with_large_orders(pulls, large, products)
-        products = materialize(_move(products, pulls, edges, all_strength, step))
-
-    names = products.groupBy("community").agg(F.min("item").alias("community_id"))
-    return lookup(products, names, ["community"]).selectExpr("item AS product_id", "strength", "community_id")
+            pulls = _with_large_orders(pulls, large, items)
+        items = materialize(_move(items, pulls, edges, all_strength, step))
+    return items
 
 
 def _summed(pulls: list[DataFrame]) -> DataFrame:
     return union_all(pulls).groupBy("item", "candidate").agg(F.sum("pull").alias("pull"))
 
 
-def _with_large_orders(pulls: DataFrame, large: DataFrame, products: DataFrame) -> DataFrame:
+def _with_large_orders(pulls: DataFrame, large: DataFrame, items: DataFrame) -> DataFrame:
     """Let each large order propose its biggest community, and add the orders' pull to every candidate."""
-    seated = materialize(lookup(large, products.drop("strength"), ["item"]))
-    tally = seated.groupBy("group", F.col("community").alias("candidate")).agg(F.count("*").alias("seats"))
+    seated = materialize(lookup(large, items.drop("strength"), ["item"]))
+    tally = seated.groupBy("group", F.col("community").alias("candidate")).agg(F.sum("weight").alias("seats"))
     biggest = tally.groupBy("group").agg(F.max_by("candidate", F.struct("seats", "candidate")).alias("candidate"))
     proposed = lookup(seated, biggest, ["group"]).selectExpr("item", "candidate", "0L AS pull")
     pulls = materialize(_summed([pulls, proposed]))
     asked = lookup(seated, pulls.drop("pull"), ["item"])
     others = lookup(asked, tally, ["group", "candidate"])
-    return _summed([pulls, others.selectExpr("item", "candidate", "seats - int(candidate = community) AS pull")])
+    pull = "weight * (seats - IF(candidate = community, weight, 0)) AS pull"
+    return _summed([pulls, others.selectExpr("item", "candidate", pull)])
 
 
-def _move(products: DataFrame, pulls: DataFrame, edges: DataFrame, all_strength: int, step: int) -> DataFrame:
-    members = products.withColumnRenamed("community", "candidate")
+def _move(items: DataFrame, pulls: DataFrame, edges: DataFrame, all_strength: int, step: int) -> DataFrame:
+    members = items.withColumnRenamed("community", "candidate")
     volumes = members.groupBy("candidate").agg(F.sum("strength").alias("volume"))
-    options = lookup(lookup(pulls, volumes, ["candidate"], skew_of=members), products, ["item"], skew_of=edges)
+    options = lookup(lookup(pulls, volumes, ["candidate"], skew_of=members), items, ["item"], skew_of=edges)
 
     stays = F.col("candidate") == F.col("community")
     others_volume = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)

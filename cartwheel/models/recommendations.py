@@ -20,6 +20,8 @@ from cartwheel.sources.scratch import materialize
 _INTEREST = {VIEW: 1.0, CART: 1.5, PURCHASE: 2.0}
 # Moves added to each product's total, so that a rarely seen product has little say.
 _SHRINKAGE = 10
+# A first move counts half between products that would share this many moves by popularity alone.
+_HALF_TRUSTED = 0.01
 # Popularity counts as much as this many seen products.
 _POPULARITY_WEIGHT = 1.0
 
@@ -67,10 +69,20 @@ def recommend(events: DataFrame, places: int = 10, min_closeness: float = 0.01,
 
 
 def _close_neighbours(training: DataFrame, min_closeness: float) -> DataFrame:
+    """Return each product's neighbours with the share of its moves that they draw.
+
+    There are so many rare products that a single move to one of them says little. A pair's first move therefore counts
+    the less, the fewer moves its two products would share by popularity alone.
+    """
     moves = materialize(product_moves(training))
-    totals = moves.groupBy("product_id").agg(F.sum("users").alias("all_moves"))
-    closeness = F.col("users") / (F.col("all_moves") + _SHRINKAGE)
-    close = lookup(moves, totals, ["product_id"]).where(closeness >= min_closeness)
+    totals = materialize(moves.groupBy("product_id").agg(F.sum("users").alias("all_moves")))
+    popularity = F.col("all_moves") / totals.agg(F.sum("all_moves")).scalar()
+    neighbours = totals.select(F.col("product_id").alias("neighbour"), popularity.alias("popularity"))
+    pairs = lookup(lookup(moves, totals, ["product_id"]), neighbours, ["neighbour"], skew_of=moves)
+
+    discount = _HALF_TRUSTED / (F.col("all_moves") * F.col("popularity") + _HALF_TRUSTED)
+    closeness = (F.col("users") - discount) / (F.col("all_moves") + _SHRINKAGE)
+    close = pairs.where(closeness >= min_closeness)
     return materialize(close.select("product_id", "neighbour", closeness.alias("closeness")))
 
 
