@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators.combine import union_all
+from cartwheel.operators.merge import possible_matches
 from cartwheel.plans.drops import loaded_drops, with_drop_no
 from cartwheel.schemas import EVENT_COLUMNS, FACT_TABLE, GENERATED_DIMENSIONS, STAR_TABLES
 from cartwheel.sources.warehouse import MIXED, Warehouse
@@ -15,19 +16,24 @@ _COLUMNS = (*(dimension.id_column for dimension in GENERATED_DIMENSIONS), *EVENT
 
 
 def _loaded_facts(warehouse: Warehouse) -> DataFrame:
-    loads = [part for part in warehouse.latest().parts_of(FACT_TABLE) if part != MIXED]
-    return warehouse.table(FACT_TABLE, loads)
+    """Join the loaded facts to their dimension rows. A few loads use few of those, so the others are not shuffled."""
+    commit = warehouse.latest()
+    facts = warehouse.table_at(commit, FACT_TABLE, [part for part in commit.parts_of(FACT_TABLE) if part != MIXED])
+    used = {
+        dimension.table: possible_matches(warehouse.table_at(commit, dimension.table), facts, [dimension.id_column])
+        for dimension in GENERATED_DIMENSIONS
+    }
+    return Star(used.get).flatten(facts)
 
 
 def inserted_facts(warehouse: Warehouse) -> DataFrame:
     """Return the facts loaded since the table was attached or last rewritten, with the values behind their ids."""
-    return Star.of(warehouse).flatten(_loaded_facts(warehouse)).select(*_COLUMNS)
+    return _loaded_facts(warehouse).select(*_COLUMNS)
 
 
 def inserted_facts_by_drop(warehouse: Warehouse) -> DataFrame:
     """Return `inserted_facts` with the drop that inserted each."""
-    facts = Star.of(warehouse).flatten(_loaded_facts(warehouse))
-    return with_drop_no(facts, warehouse).select("drop_no", *_COLUMNS)
+    return with_drop_no(_loaded_facts(warehouse), warehouse).select("drop_no", *_COLUMNS)
 
 
 def growth_by_drop(warehouse: Warehouse) -> DataFrame:
