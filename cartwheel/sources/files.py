@@ -46,6 +46,11 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toUri().getPath()
 
+    def uri(self, path: str) -> str:
+        """Return the path as a URL-encoded address with scheme and host, which means the same on every machine."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def relative(self, uris: list[str], folder: str) -> list[str]:
         """Turn URL-encoded file addresses, as Spark reports them, into paths below `folder`."""
         top = self.absolute(folder)
@@ -75,12 +80,16 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        """Create a UTF-8 file like `publish`."""
+        self.publish(path, text.encode())
+
+    def publish(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises FileExistsError if it is there already."""
         draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid4().hex}")
         system, location = self._locate(draft)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)

@@ -62,10 +62,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    return OwnFolder(Files(spark), _scope_folder.get() or _application_folder(spark), purpose)
+    return OwnFolder(Files(spark), _scope_folder.get() or application_folder(spark), purpose)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """Return the scratch folder that lasts as long as the application."""
     root = checkpoint_root(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:
