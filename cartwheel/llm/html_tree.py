@@ -69,6 +69,7 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    depth: int = 0
 
 
 class Tree:
@@ -104,12 +105,12 @@ class Tree:
             self._start_table_part(element)
         # All that belongs in the head is invisible by itself, and anything else there starts the body.
         elif tag not in ("head", "colgroup"):
-            self._end_implied_by(tag)
-            if len(self._open) > _MOST_DEPTH:
+            while self._open[-1].depth >= _MOST_DEPTH:
                 self._open.pop()
+            self._end_implied_by(tag)
             self._insert(element)
             if tag not in _VOID:
-                self._open.append(element)
+                self._push(element)
                 if closes_itself and self._find(_FOREIGN, BLOCKS):
                     self._open.pop()
 
@@ -137,8 +138,13 @@ class Tree:
         self._open_at(depth + 1, element)
 
     def _open_at(self, depth: int, element: Element) -> None:
-        self._open[depth - 1].children.append(element)
-        self._open[min(depth, _MOST_DEPTH) :] = [element]
+        del self._open[depth:]
+        self._open[-1].children.append(element)
+        self._push(element)
+
+    def _push(self, element: Element) -> None:
+        element.depth = self._open[-1].depth + 1
+        self._open.append(element)
 
     def _end(self, tag: str) -> None:
         if tag == "br":
