@@ -1,7 +1,7 @@
 """A quality classifier that asks which kind of text compresses a document better.
 
 Zstandard dictionaries are trained on good and on bad labelled texts. A document is compressed with both, and the
-difference of the two sizes, divided by their sum, is calibrated into the probability that it is good.
+difference of the two sizes, divided by its length, is calibrated into the probability that it is good.
 
 The labelled texts are dealt into folds, and each pair of dictionaries leaves one fold out. Calibration thus sees only
 texts that the dictionaries have not, as scoring will, and the pairs together judge more steadily than one.
@@ -29,7 +29,7 @@ _BLOCK_BYTES = 1024
 _DICTIONARY_BYTES = 110 * 1024
 _LEVEL = 3
 _FOLDS = 3
-# The compressed bytes at which a text's difference counts half. A very short text stays near the share of good ones.
+# The length at which a text's difference counts half. Neither dictionary can do much for a very short text.
 _HALF_EVIDENCE_BYTES = 200
 _PENALTY = 0.001
 
@@ -125,12 +125,12 @@ def _train_pair(good: list[bytes], bad: list[bytes]) -> DictionaryPair:
 
 
 def _evidence(pairs: Sequence[DictionaryPair], texts: pa.Array) -> np.ndarray:
-    """Return per text and pair the normalised size difference, weighted by the amount of text, and that weight."""
-    all_blocks = map(_blocks, as_list(texts.cast(pa.large_binary())))
-    sizes = np.array([[pair.sizes(blocks) for pair in pairs] for blocks in all_blocks]).reshape(-1, len(pairs), 2)
-    good, bad = sizes[..., 0], sizes[..., 1]
-    difference, weight = (bad - good) / np.maximum(good + bad, 1), (good + bad) / (good + bad + _HALF_EVIDENCE_BYTES)
-    return np.stack([difference * weight, weight], axis=-1)
+    """Return per text and pair the size difference per byte, weighted by the amount of text, and that weight."""
+    encoded = as_list(texts.cast(pa.large_binary()))
+    sizes = np.array([[pair.sizes(blocks) for pair in pairs] for blocks in map(_blocks, encoded)])
+    saved_by_good = np.diff(sizes.reshape(-1, len(pairs), 2))
+    lengths = np.broadcast_to(np.reshape(list(map(len, encoded)), (-1, 1, 1)), saved_by_good.shape)
+    return np.concatenate([saved_by_good, lengths], axis=-1) / (lengths + _HALF_EVIDENCE_BYTES)
 
 
 def _blocks(text: bytes) -> list[bytes]:
