@@ -17,6 +17,9 @@ from cartwheel.llm.learning import probability
 # Before any data, a voter is expected to fire this often on a clean and on a toxic text, with the weight of two texts.
 _EXPECTED_RATES = np.array([0.01, 0.3])
 _PRIOR_TEXTS = 2.0
+# A tree fits real voters only roughly, and masses of unlabelled texts would pull the classes towards whatever else
+# makes voters agree (Nigam and others, 2000). Together they weigh half of the labelled ones, or at least this many.
+_LEAST_UNLABELLED_WEIGHT = 1000
 _MOST_STEPS = 500
 _SETTLED = 1e-6
 INDEPENDENT = -1
@@ -49,6 +52,8 @@ def fit_label_model(votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndar
     Per pattern, `unlabelled` counts the texts of unknown class, and the two rows of `labelled` those known to be clean
     and toxic, which may all be zero.
     """
+    if labelled.any() and unlabelled.any():
+        unlabelled = unlabelled * min(1, max(labelled.sum() / 2, _LEAST_UNLABELLED_WEIGHT) / unlabelled.sum())
     toxic = 1 - 0.5 ** votes.sum(axis=1)
     for _ in range(_MOST_STEPS):
         model = _most_likely_model(votes, labelled + unlabelled * np.stack([1 - toxic, toxic]))

@@ -16,11 +16,11 @@ _SETTLED = 1e-6
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """Return up to `per_label` whole, distinct texts for each label 0 and 1: `text_hash`, `text` and `label`.
+    """Return up to `per_label` whole texts for each label 0 and 1: `doc_id`, `text`, `label` and `text_hash`.
 
     `labels` has doc_id and label. Hashes of the ids choose the sample, so it does not depend on partitioning. Null
-    labels, contradicting labels and empty texts are not used. Only the chosen ids are broadcast, and only their texts
-    are shuffled.
+    labels, contradicting labels and empty texts are not used. Copies and most near copies count once, or a model would
+    learn the rare words of a much copied text. Only the chosen ids are broadcast, and only their texts are shuffled.
     """
     known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", F.col("label").cast("int"))
     totals = dict(known.groupBy("label").count().collect())
@@ -33,8 +33,15 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
 
     texts = documents.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     one_per_id = texts.where("text <> ''").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    keyed = one_per_id.select(F.xxhash64("text").alias("text_hash"), "text", "label")
-    return materialize(keyed.dropDuplicates(["text_hash", "label"]))
+    one_per_family = one_per_id.groupBy(_least_shingle_hash(), "label").agg(F.expr("min(struct(doc_id, text)) AS one"))
+    return materialize(one_per_family.select("one.*", "label", F.xxhash64("one.text").alias("text_hash")))
+
+
+def _least_shingle_hash() -> Column:
+    """Two texts agree in this as often as they share runs of five words."""
+    words = F.split("text", " ")
+    shingles = F.arrays_zip(*(F.slice(words, first, F.size(words)) for first in range(1, 6)))
+    return F.array_min(F.transform(shingles, lambda shingle: F.xxhash64(shingle)))
 
 
 def probability(logits: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -29,10 +30,8 @@ from cartwheel.sources.scratch import materialize
 
 # There are at most 2 to this power patterns of votes, and their counts are collected.
 _MOST_VOTERS = 20
-# A term is telling if its log likelihood ratio has a chance of under 1 in 10,000, and it is so many times more usual
-# in toxic texts.
-_LEAST_SIGNIFICANCE = 15.1
-_LEAST_LIFT = 4.0
+# A telling term is this many times more usual in toxic texts than in clean ones.
+_LEAST_LIFT = 8.0
 # A feature is a term's count per this many words, at most 1. As many words are added to each text's length, so one word
 # does not make a short text dense.
 _DENSITY_WORDS = 100
@@ -68,7 +67,7 @@ def train_toxicity_classifier(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = ENGLISH_VOTERS,
     texts_per_label: int = 5000,
-    max_terms: int = 1000,
+    max_terms: int = 500,
 ) -> ToxicityClassifier:
     """Learn from `documents` (doc_id, text) and, if there are any, `labels` (doc_id, label), where 1 is toxic.
 
@@ -86,14 +85,17 @@ def train_toxicity_classifier(
 
     voted = with_text_fields(documents, "text", partial(_ballots, voters), "ballot int")
     ballots = materialize(voted.select("doc_id", "ballot"))
-    votes, unlabelled, labelled = _count_ballots(ballots, labels, len(voters))
+    known = labels.groupBy("doc_id").agg(F.avg("label").alias("known")).where("known IN (0, 1)")
+    votes, unlabelled, labelled = _count_ballots(lookup(ballots, known, ["doc_id"], "left"), len(voters))
     label_model = fit_label_model(votes, unlabelled, labelled)
 
     def posteriors(texts: pa.Array) -> dict[str, np.ndarray]:
         return {"toxic": label_model.posterior(cast_votes(voters, Terms(texts)))}
 
     sample = labelled_sample(documents, ballots.selectExpr("doc_id", "int(ballot <> 0) AS label"), texts_per_label)
-    examples = materialize(with_text_fields(sample, "text", posteriors, "toxic double"))
+    judged = with_text_fields(sample.join(known, "doc_id", "left"), "text", posteriors, "toxic double")
+    # Where the class was observed, it is its own posterior.
+    examples = materialize(judged.withColumn("toxic", F.coalesce("known", "toxic")))
     vocabulary = tuple(sorted({*lexicon_terms(voters), *_telling_terms(examples, "toxic", max_terms)}))
     strata = np.bincount(votes.any(axis=1), unlabelled + labelled.sum(axis=0), 2)
     return ToxicityClassifier(vocabulary, *_fit_terms(examples, vocabulary, strata), voters, label_model)
@@ -104,17 +106,19 @@ def _ballots(voters: Sequence[Voter], texts: pa.Array) -> dict[str, np.ndarray]:
     return {"ballot": cast_votes(voters, Terms(texts)) @ (1 << np.arange(len(voters)))}
 
 
-def _count_ballots(ballots: DataFrame, labels: DataFrame, voters: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the arguments of `fit_label_model`. A document with contradicting labels counts as unlabelled."""
-    known = labels.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    counted = lookup(ballots, known, ["doc_id"], "left").groupBy("ballot")
-    rows = counted.agg(F.count("*"), F.expr("count_if(label = 0)"), F.expr("count_if(label = 1)")).toArrow()
+def _count_ballots(ballots: DataFrame, voters: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the arguments of `fit_label_model` from each document's `ballot` and its `known` class or null."""
+    counts = F.count("*"), F.expr("count_if(known = 0)"), F.expr("count_if(known = 1)")
+    rows = ballots.groupBy("ballot").agg(*counts).toArrow()
     patterns, totals, clean, toxic = (column.to_numpy() for column in rows.sort_by("ballot").columns)
     return (patterns[:, None] >> np.arange(voters) & 1).astype(bool), totals - clean - toxic, np.stack([clean, toxic])
 
 
 def _telling_terms(examples: DataFrame, toxic: str, limit: int) -> list[str]:
-    """Return the terms that most surely mark toxic texts, best first. The column `toxic` holds values from 0 to 1."""
+    """Return the terms that most surely mark toxic texts, best first. The column `toxic` holds values from 0 to 1.
+
+    More texts hold more terms that look telling by chance, so the likelihood ratio has to exceed their number.
+    """
     all_texts, all_toxic = examples.agg(F.count("*"), F.sum(toxic)).first()
     if not all_toxic or all_toxic == all_texts:
         return []
@@ -133,8 +137,8 @@ def _telling_terms(examples: DataFrame, toxic: str, limit: int) -> list[str]:
     split = log_likelihood(with_toxic, with_clean) + log_likelihood(all_toxic - with_toxic, all_clean - with_clean)
     ranked = (
         counts.where(with_toxic / all_toxic >= _LEAST_LIFT * with_clean / all_clean)
-        .withColumn("significance", 2 * (split - log_likelihood(F.lit(all_toxic), F.lit(all_clean))))
-        .where(F.col("significance") >= _LEAST_SIGNIFICANCE)
+        .withColumn("significance", split - log_likelihood(F.lit(all_toxic), F.lit(all_clean)))
+        .where(F.col("significance") >= math.log(all_texts))
     )
     return [row.term for row in ranked.orderBy(F.round("significance", 6).desc(), "term").take(limit)]
 
