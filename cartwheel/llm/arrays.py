@@ -49,6 +49,11 @@ def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def lists_by_row(rows: np.ndarray, items: np.ndarray | pa.Array, count: int) -> pa.Array:
+    """Return `count` lists of items, given the row of each item in ascending order."""
+    return pa.ListArray.from_arrays(bounds_of(np.bincount(rows, minlength=count)).astype(np.int32), items)
+
+
 def span_positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Return every position of each span, one span after the other."""
     shifts = np.repeat(starts + lengths - np.cumsum(lengths), lengths)

@@ -110,7 +110,8 @@ def _draw_blocks(sample: DataFrame, per_label: int) -> DataFrame:
     turns = sample.select("text_hash", "label", F.posexplode(shuffled["number"]).alias("turn", "number"))
     chosen = top_per_group(turns, ["label"], ["turn", "text_hash"], per_label)
     block = F.substring(F.col("text").cast("binary"), F.col("number") * _BLOCK_BYTES + 1, _BLOCK_BYTES)
-    return sample.join(F.broadcast(chosen), ["text_hash", "label"]).select("label", "place", "fold", block.alias("block"))
+    drawn = sample.join(F.broadcast(chosen), ["text_hash", "label"])
+    return drawn.select("label", "place", "fold", block.alias("block"))
 
 
 def _train_pair(good: list[bytes], bad: list[bytes]) -> DictionaryPair:

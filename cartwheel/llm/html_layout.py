@@ -121,7 +121,8 @@ class _Renderer:
         if tag == "table":
             self._table(element, flow, context)
         elif breaks and tag == "li":
-            flow.add_verbatim(_hanging((outer.numbering or _Numbering()).marker(element), self._lines(element, context)))
+            marker = (outer.numbering or _Numbering()).marker(element)
+            flow.add_verbatim(_hanging(marker, self._lines(element, context)))
         elif breaks and tag in _INDENTED:
             flow.add_verbatim(_hanging("  ", self._lines(element, context)))
         else:

@@ -1,7 +1,7 @@
 """The style of each element, as far as it decides whether its text is seen and where lines break.
 
-Browser defaults give way to the page's own rules with a simple selector (`tag`, `.class`, `#id`, `tag.class`), and those
-to the `style` attribute. Other selectors, conditional rules and external sheets are not applied.
+Browser defaults give way to the page's own rules with a simple selector (`tag`, `.class`, `#id`, `tag.class`), and
+those to the `style` attribute. Other selectors, conditional rules and external sheets are not applied.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from cartwheel.llm.html_tree import BLOCKS, CELLS, ROW_GROUPS, Element, tags
 
 # Default styles of the HTML standard, in a browser that runs scripts and plays media.
 _UNSEEN = tags(
-    "annotation audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title "
-    "video"
+    "annotation audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template "
+    "title video"
 )
 _DEFAULTS = {
     **dict.fromkeys(BLOCKS | CELLS | ROW_GROUPS | tags("caption legend optgroup option tr"), {"display": "block"}),

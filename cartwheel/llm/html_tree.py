@@ -81,7 +81,7 @@ class Tree:
         self.style_sheets: list[str] = []
         self._open = [self.root]
 
-        html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+        html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
         position = 0
         while markup := _MARKUP.search(html, position):
             self._add_text(html[position : markup.start()])
@@ -126,7 +126,7 @@ class Tree:
             self._end("table")
 
     def _start_table_part(self, element: Element) -> None:
-        """Close what the part cannot lie in, and open the row and row group that it needs. Outside tables it is void."""
+        """Close what the part cannot lie in, and open the row and row group that it needs, if a table is open."""
         depth = self._find({"table"}, _TABLE_SCOPE)
         if not depth:
             return

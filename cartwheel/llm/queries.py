@@ -100,7 +100,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> CompressionClassifier:
     """Train the quality classifier on the folder's documents and labels."""
-    return train_compression_classifier(read(spark, data_dir, "documents"), _training_labels(spark, data_dir, "quality"))
+    labels = _training_labels(spark, data_dir, "quality")
+    return train_compression_classifier(read(spark, data_dir, "documents"), labels)
 
 
 def training_pieces(documents: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,22 +22,27 @@ from cartwheel.sources.scratch import application_folder
 _SLICE_BYTES = 2**20
 
 _supplied_applications: set[str] = set()
+_supplying = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send the library to the executors, present and future, so that it need not be installed there."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
-    # A package that is not a folder came in an archive through `--py-files`, which Spark has sent already.
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
+    with _supplying:
+        # A package that is not a folder came in an archive through `--py-files`, which Spark has sent already.
+        if context.applicationId not in _supplied_applications and package.is_dir():
+            files, path = Files(spark), f"{application_folder(spark)}/{package.name}-code.zip"
+            files.publish(path, _zipped(package))
+            context.addPyFile(files.uri(path))
+            _supplied_applications.add(context.applicationId)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    files, path = Files(spark), f"{application_folder(spark)}/{package.name}-code.zip"
-    files.publish(path, content.getvalue())
-    context.addPyFile(files.uri(path))
-    _supplied_applications.add(context.applicationId)
+    return content.getvalue()
 
 
 def text_of(column: str) -> Column:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartwheel.llm.arrays import bounds_of, byte_layout, coded_items, texts_between
+from cartwheel.llm.arrays import byte_layout, coded_items, lists_by_row, texts_between
 
 STEM_MARK = "*"
 # A stem is the start of a longer word. Two lengths serve languages with short and with long words.
@@ -46,5 +46,4 @@ class Terms:
         """Return the list of each text's distinct terms."""
         vocabulary = pa.concat_arrays(self._forms).drop_null().unique()
         rows, places, _ = self.counts(vocabulary)
-        offsets = bounds_of(np.bincount(rows, minlength=len(self.n_words))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, vocabulary.take(places))
+        return lists_by_row(rows, vocabulary.take(places), len(self.n_words))

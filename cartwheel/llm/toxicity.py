@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.arrays import bounds_of
+from cartwheel.llm.arrays import lists_by_row
 from cartwheel.llm.label_model import LabelModel, fit_label_model
 from cartwheel.llm.learning import fit_logistic, labelled_sample, probability
 from cartwheel.llm.tasks import with_text_fields
@@ -155,8 +155,7 @@ def _fit_terms(examples: DataFrame, vocabulary: Sequence[str], strata: np.ndarra
 
     def sparse_rows(texts: pa.Array) -> dict[str, pa.Array]:
         rows, places, values = _features(vocabulary, texts)
-        offsets = bounds_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
-        return {"places": pa.ListArray.from_arrays(offsets, places), "values": pa.ListArray.from_arrays(offsets, values)}
+        return {"places": lists_by_row(rows, places, len(texts)), "values": lists_by_row(rows, values, len(texts))}
 
     featured = with_text_fields(examples, "text", sparse_rows, "places array<int>, values array<float>")
     table = featured.drop("text").toArrow().sort_by("text_hash")

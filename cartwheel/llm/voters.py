@@ -52,7 +52,7 @@ _MINED_PARTS = 3
 
 
 def lexicons_of(terms: Sequence[str]) -> list[Lexicon]:
-    """Turn ranked terms into voters: words and stems are each dealt into parts, and each also vote as a strict whole."""
+    """Turn ranked terms into voters: words and stems are each dealt into parts, and also vote as a strict whole."""
     lexicons = []
     for kind, is_stem in (("words", False), ("stems", True)):
         own = [term for term in terms if term.endswith(STEM_MARK) == is_stem]

@@ -77,7 +77,7 @@ def write_archive(
         .drop("copies")
     )
     original = F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original"))
-    records = lookup(rows, originals, ["content"], "left").select("page_id", "url", "payload", original.alias("original"))
+    records = lookup(rows, originals, ["content"], "left").withColumn("original", original).drop("content")
 
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_bundles, Files(pages.sparkSession).uri(folder), date, layout or BundleLayout())

@@ -28,7 +28,8 @@ CLASHING = (
 
 AWKWARD_TEXTS = st.lists(
     st.sampled_from(
-        [" ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", " ", "　", "\0", "́", "̸"]
+        [" ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0"]
+        + [" ", "\u3000", "\0", "\u0301", "\u0338"]
         + ["a", "The", "the", "ing", "é", "ß", "İ", "ΟΔΟΣ", "Жук", "漢字", "🌿", "12", "'s", "'", ".", ",", "=", "!!", "▁"]
         + ["<|endoftext|>", "<s>", "extraordinarilylongwordthatgoeson"]
     )
@@ -90,4 +91,5 @@ def library_ids(name: str, rows: list[tuple], end_id: int) -> list[tuple[int | N
 def held_out_outcomes(scores: DataFrame, column: str, size: str) -> Counter:
     """Count the held-out documents by (label, prediction)."""
     labels = {row["doc_id"]: row[column] for row in sample("labels", size).to_pylist()}
-    return Counter((labels[row.doc_id], row.predicted) for row in scores.collect() if row.held_out and row.doc_id in labels)
+    held_out = scores.where("held_out").collect()
+    return Counter((labels[row.doc_id], row.predicted) for row in held_out if row.doc_id in labels)

@@ -40,12 +40,18 @@ RENDERINGS = {
     "numbers": ("<ol start=9><li>a<li>b<ol type=a><li>c</ol><li value=20>d</ol>", "9. a\n10. b\n    a. c\n20. d"),
     "falling numbers": ("<ol reversed><li>a<li>b</ol>", "2. a\n1. b"),
     "indents": ("<dl><dt>a<dd>b<dt>c</dl><blockquote><p>d<p>e</blockquote>", "a\n  b\nc\n\n  d\n\n  e"),
-    "cells align": ("<table><caption>c<th>name<th>n<tr><td>漢<td>100<tr><td><td>7</table>", "c\nname  n\n漢    100\n      7"),
+    "cells align": (
+        "<table><caption>c<th>name<th>n<tr><td>漢<td>100<tr><td><td>7</table>",
+        "c\nname  n\n漢    100\n      7",
+    ),
     "cells span": (
         "<table><tr><td rowspan=2>a<td colspan=2>wide cell<td>z<tr><td>b<td>c<td>d</table>",
         "a  wide cell  z\n   b  c       d",
     ),
-    "cells of several lines": ("<table><td>a<br>bbb<td><table><td>c<td>d<tr><td>ee<td>f</table></table>", "a    c   d\nbbb  ee  f"),
+    "cells of several lines": (
+        "<table><td>a<br>bbb<td><table><td>c<td>d<tr><td>ee<td>f</table></table>",
+        "a    c   d\nbbb  ee  f",
+    ),
     "row groups": ("<table><tfoot><td>3<tbody><td>2<tr hidden><td>x<thead><td>1</table>", "1\n2\n3"),
     "strays go before their table": ("<table>a<tr><td>b</td><i>c</i></table><td>d", "ac\n\nb\n\nd"),
 }
@@ -56,11 +62,12 @@ def test_rendering(html, text):
     assert render(Tree(html)) == text
 
 
-SHOWING_TAGS = "a b blockquote br caption dd div dl h1 h2 li ol option p pre select span table tbody td th tr ul".split()
+SHOWING = "a b blockquote br caption dd div dl h1 h2 li ol option p pre select span table tbody td th tr ul".split()
+TAGS = st.tuples(st.sampled_from(["", "", "/"]), st.sampled_from(SHOWING))
 
 
 @many_examples
-@given(tags=st.lists(st.tuples(st.sampled_from(["", "", "/"]), st.sampled_from(SHOWING_TAGS)), min_size=20, max_size=60))
+@given(tags=st.lists(TAGS, min_size=20, max_size=60))
 def test_no_word_is_lost_or_doubled_in_any_soup_of_tags(tags):
     text = render(Tree("".join(f"<{slash}{tag}> w{number} " for number, (slash, tag) in enumerate(tags * 12))))
     assert sorted(int(word[1:]) for word in text.split() if word[0] == "w") == list(range(12 * len(tags)))

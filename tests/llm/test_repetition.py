@@ -24,7 +24,7 @@ def plain_measures(text, sizes=SIZES):
     def covered(size, with_first):
         grams = [tuple(words[start : start + size]) for start in range(len(words) - size + 1)]
         counts, firsts = Counter(grams), {gram: start for start, gram in reversed(list(enumerate(grams)))}
-        starts = [start for start, gram in enumerate(grams) if counts[gram] > 1 and (with_first or firsts[gram] < start)]
+        starts = [at for at, gram in enumerate(grams) if counts[gram] > 1 and (with_first or firsts[gram] < at)]
         return {start + step for start in starts for step in range(size)}
 
     return {

@@ -91,5 +91,5 @@ def test_no_rows_give_no_rows(spark, tmp_path):
 def test_the_whole_table_has_the_checksums_of_the_library(spark):
     encoded = library_ids(VOCABULARY, sorted(sample_rows()), 2)
     starts = accumulate((len(ids) // 4 for _, ids in encoded), initial=0)
-    expected = [(key, start, len(ids) // 4, zlib.crc32(ids)) for (key, ids), start in zip(encoded, starts, strict=False)]
+    expected = [(key, at, len(ids) // 4, zlib.crc32(ids)) for (key, ids), at in zip(encoded, starts, strict=False)]
     assert bag(queries.stored_token_ids(spark, sample_dir("sf0.01"))) == Counter(expected)
