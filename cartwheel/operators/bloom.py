@@ -1,7 +1,7 @@
 """A Bloom filter kept as a table of 64-bit words, so that it is built by an aggregation and tested by a join.
 
 All bits of a key lie in one word (Putze, Sanders and Singler, 2007), and word numbers are spread evenly. A key may hold
-nulls; equal keys always give the same word and bits.
+nulls; equal keys of one type always give the same word and bits.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The shape of a filter over the columns `key`. Its table has at most `words` rows, however many keys there are."""
+    """The shape of a filter over `key`, a list of SQL expressions. Its table has at most `words` rows."""
 
     key: Sequence[str]
     words: int
@@ -31,11 +31,11 @@ class BloomFilter:
         return probes.select(*rows.columns, F.expr("(bits & wanted) <=> wanted").alias(name))
 
     def _word(self) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.words))
+        return F.pmod(F.xxhash64(*map(F.expr, self.key)), F.lit(self.words))
 
     def _bits(self) -> Column:
         """Return a word with the key's bits set. Each takes its position from six bits of a second hash."""
-        positions = F.xxhash64(F.lit("bits"), *self.key)
+        positions = F.xxhash64(F.lit("bits"), *map(F.expr, self.key))
         word = F.lit(0).cast("bigint")
         for bit in range(self.bits_per_key):
             position = F.shiftrightunsigned(positions, 6 * bit).bitwiseAND(63).cast("int")

@@ -18,7 +18,7 @@ from pyspark.sql.types import TimestampNTZType
 from cartwheel.functions.times import month_start, span_literal
 from cartwheel.operators.bloom import BloomFilter
 from cartwheel.operators.sizing import estimated_bytes, is_broadcast, is_small, shuffle_partitions
-from cartwheel.operators.skew import join_on, lookup
+from cartwheel.operators.skew import comparable, join_on, lookup
 
 # The broadcast filter of a source's keys has at most this many rows of two longs. It lets 3 percent of the other keys
 # through when it holds 30 million, and a quarter when it holds 90 million.
@@ -30,7 +30,7 @@ _STRETCH_BITS = 30
 _MOST_RANGES = 32
 
 # `monotonically_increasing_id` counts the rows of a task in its lowest 33 bits.
-_ROW_IN_TASK_MASK = 2**33 - 1
+ROW_IN_TASK_MASK = 2**33 - 1
 
 
 def not_matched(source: DataFrame, target: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
@@ -93,7 +93,7 @@ def possible_matches(target: DataFrame, source: DataFrame, keys: Sequence[str])
     stored_keys = target.select(*keys)
     if is_small(stored_keys) or estimated_bytes(stored_keys) <= estimated_bytes(source.select(*keys)):
         return target
-    shape = BloomFilter(keys, _FILTER_WORDS, _FILTER_BITS_PER_KEY)
+    shape = BloomFilter(comparable(keys, target, source), _FILTER_WORDS, _FILTER_BITS_PER_KEY)
     return shape.test(target, F.broadcast(shape.build(source)), "may_match").where("may_match").drop("may_match")
 
 
@@ -105,7 +105,7 @@ def fill_ids(rows: DataFrame, column: str, above: int) -> DataFrame:
     the one write of this result.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) * tasks + F.spark_partition_id() + 1
+    position = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK_MASK) * tasks + F.spark_partition_id() + 1
     exhausted = F.raise_error(F.lit(f"no 64-bit ids are left above {above}"))
     fresh = F.try_add(position, F.lit(above).cast("bigint"))
     return rows.coalesce(tasks).withColumn(column, F.coalesce(column, fresh, exhausted))

@@ -22,7 +22,7 @@ _MERGE_TASKS = 512
 _LANE_FRACTION = 0.25
 
 
-def heavy_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
+def heavy_values(rows: DataFrame, value: Column, share: float, capacity: int = _SKETCH_CAPACITY) -> DataFrame:
     """Return the non-null values that about `share` of all rows or more hold: value, estimated_rows and total_rows.
 
     It takes one pass and bounded memory. The sketches of the tasks are merged in two levels, so that no single task
@@ -31,9 +31,9 @@ def heavy_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     partial = (
         rows.select(value.alias("value"), F.pmod(F.spark_partition_id(), F.lit(_MERGE_TASKS)).alias("merge_task"))
         .groupBy("merge_task")
-        .agg(F.expr(f"approx_top_k_accumulate(value, {_SKETCH_CAPACITY}) AS sketch"), F.count("*").alias("rows"))
+        .agg(F.expr(f"approx_top_k_accumulate(value, {capacity}) AS sketch"), F.count("*").alias("rows"))
     )
-    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_SKETCH_CAPACITY}), {_SKETCH_CAPACITY})"
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), {capacity})"
     return (
         partial.groupBy(F.lit(True))
         .agg(F.expr(top).alias("top"), F.sum("rows").alias("total_rows"))
@@ -42,23 +42,37 @@ def heavy_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     )
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each key that would overload a task to the lanes it needs. There are at most about 1,000."""
+def comparable(keys: Sequence[str], left: DataFrame, right: DataFrame) -> list[str]:
+    """Return SQL for each key in the type in which a join compares it. Equal values of two types hash differently."""
+    widened = left.select(*keys).union(right.select(*keys)).dtypes
+    return [f"CAST(`{key}` AS {kind})" for key, kind in widened]
+
+
+def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> dict[int, int]:
+    """Map the hash of each key that would overload a task to the lanes it needs. There are at most about 1,000 a key.
+
+    Each of `keys` is a list of SQL expressions, and one pass measures them all.
+    """
     if is_small(rows):
         return {}
-    lane_share = _LANE_FRACTION / shuffle_partitions(rows.sparkSession)
-    found = heavy_values(rows, F.xxhash64(*keys), max(lane_share, _SMALLEST_SHARE)).collect()
+    lane_share = _LANE_FRACTION / shuffle_partitions(rows.sparkSession) / len(keys)
+    hashes = rows.select(F.explode(F.array(*(F.expr(_hash(key)) for key in keys))).alias("hash"))
+    share, capacity = max(lane_share, _SMALLEST_SHARE / len(keys)), _SKETCH_CAPACITY * len(keys)
+    found = heavy_values(hashes, F.col("hash"), share, capacity).collect()
     return {row.value: math.ceil(row.estimated_rows / row.total_rows / lane_share) for row in found}
 
 
-def lane_count(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
-    """Return the number of lanes for a row's key: 1 unless the key is hot."""
+def lane_count(key: Sequence[str], hot: Mapping[int, int]) -> Column:
+    """Return the number of lanes for a row's key, given as to `hot_keys`: 1 unless the key is hot."""
     if not hot:
         return F.lit(1)
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     hashes = ", ".join(f"{value}L" for value in hot)
     lanes = ", ".join(f"{value}L, {count}" for value, count in hot.items())
-    return F.expr(f"IF({key_hash} IN ({hashes}), map({lanes})[{key_hash}], 1)")
+    return F.expr(f"IF({_hash(key)} IN ({hashes}), map({lanes})[{_hash(key)}], 1)")
+
+
+def _hash(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
 
 
 def in_every_lane(table: DataFrame, lanes: Column) -> DataFrame:
@@ -82,6 +96,7 @@ def lookup(
     *,
     null_safe: bool = False,
     skew_of: DataFrame | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join many `rows` to a `table` with few rows per key; `how` is inner, left, left_semi or left_anti.
 
@@ -89,12 +104,14 @@ def lookup(
     by the partition they come from, and the table's rows for that key are repeated in every lane. That spreads even
     identical rows, and a task that is run again deals them the same way.
 
-    Hot keys are looked for in `skew_of`, if given: an earlier, cheaper stage of the rows that has the same keys.
+    Hot keys are looked for in `skew_of`, if given: an earlier, cheaper stage of the rows that has the same keys. They
+    are not looked for at all if `hot` holds a result of `hot_keys`.
     """
-    measured = rows if skew_of is None else skew_of
-    hot = {} if is_small(measured) or is_broadcast(table) else hot_keys(measured, keys)
-    if not hot:
+    if hot is None:
+        measured = rows if skew_of is None else skew_of
+        hot = {} if is_small(measured) or is_broadcast(table) else hot_keys(measured, comparable(keys, rows, table))
+    if not hot or is_broadcast(table):
         return join_on(rows, table, keys, how, null_safe)
-    lanes = lane_count(keys, hot)
+    lanes = lane_count(comparable(keys, rows, table), hot)
     dealt = rows.withColumn("lane", F.pmod(F.spark_partition_id(), lanes))
     return join_on(dealt, in_every_lane(table, lanes), [*keys, "lane"], how, null_safe).drop("lane")
