@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.behaviour.sessions import session_steps
@@ -10,7 +10,7 @@ from cartwheel.functions.events import is_type, present
 from cartwheel.functions.times import date_of
 from cartwheel.models.learning import cutoff_date
 from cartwheel.operators.combine import union_all
-from cartwheel.operators.ordered import count_out, running_by_value, top_per_group
+from cartwheel.operators.ordered import running_by_value, top_per_group
 from cartwheel.operators.sizing import shuffle_partitions
 from cartwheel.operators.skew import lookup
 from cartwheel.schemas import CART, PURCHASE, VIEW
@@ -24,6 +24,8 @@ _SHRINKAGE = 10
 _HALF_TRUSTED = 0.01
 # Popularity counts as much as this many seen products.
 _POPULARITY_WEIGHT = 1.0
+# Lists are read this much deeper for the users whom a reading leaves undecided.
+_DEEPENING = 10
 
 
 def product_moves(events: DataFrame) -> DataFrame:
@@ -39,37 +41,86 @@ def product_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def recommend(events: DataFrame, places: int = 10, min_closeness: float = 0.01, held_out_days: int = 14) -> DataFrame:
+def recommend(events: DataFrame, places: int = 10, held_out_days: int = 14, first_depth: int = 64) -> DataFrame:
     """Recommend to each user products that they have not met, learning from all but the last `held_out_days`.
 
-    Every product that a user has seen votes for all its close neighbours: those that draw at least `min_closeness` of
-    its moves. Users are never scored against the whole assortment. Each also gets as many of the most popular products
-    as they have seen, plus `places`, which always leaves enough new ones if there are any.
+    Every product that a user has seen votes for all its neighbours, by the share of its moves that each draws, and
+    popularity votes for every product. The result is the exact top of these sums, but users are not scored against the
+    whole assortment: each list of neighbours is read from its top, only as deep as can matter (Fagin, Lotem and Naor,
+    2001). `first_depth` changes how the work is done, never the result.
     """
     events = events.where(is_type(*_INTEREST) & present("user_id", "product_id", "event_time"))
     training = events.where(date_of("event_time") <= F.lit(cutoff_date(events, "event_time", held_out_days)))
     interest = F.coalesce(*(F.when(is_type(kind), weight) for kind, weight in _INTEREST.items()))
     seen = materialize(training.groupBy("user_id", "product_id").agg(F.max(interest).alias("interest")))
 
+    # Popularity is one more list, which has no product and in which every user has an interest.
+    entries = union_all([_neighbours(training), _popularity(seen)]).select(_list_of_product(), "neighbour", "closeness")
+    closest_first = [F.desc("closeness"), "neighbour"]
+    lists = materialize(running_by_value(entries, ["list"], closest_first, sums={"depth": F.lit(1)}))
+    in_popular = seen.select("user_id", F.lit(_POPULARITY_WEIGHT).alias("interest")).distinct()
+    interests = materialize(union_all([seen, in_popular]).select("user_id", _list_of_product(), "interest"))
+
+    votes, depth = [], first_depth
+    while not votes or not interests.isEmpty():
+        deciding_votes, interests = _read_lists(interests, lists, depth, places)
+        votes.append(deciding_votes)
+        depth *= _DEEPENING
+    # Sums differ in their last digits from run to run, which must not reorder equal scores.
+    score = F.sum("score").cast("float").cast("double").alias("score")
+    scored = union_all(votes).groupBy("user_id", "product_id").agg(score)
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], places)
+    return best.select("user_id", "place", "product_id", "score")
+
+
+def _list_of_product() -> Column:
+    """A struct joins like any other value even if it holds null."""
+    return F.struct("product_id").alias("list")
+
+
+def _read_lists(interests: DataFrame, lists: DataFrame, depth: int, places: int) -> tuple[DataFrame, DataFrame]:
+    """Return all votes for the possible winners of the users whom `depth` decides, and the interests of the others.
+
+    A user's `slack` is the most that the unread rests of their lists can add to a product, and their `bar` is the score
+    that `places` products have reached already. Where the slack is at most half the bar, only products with the other
+    half can win. They are few, and their missing votes are looked up.
+    """
+    tallies = materialize(_tally(interests, lists, depth))
+    scores = tallies.where(present("product_id"))
+    bars = top_per_group(scores, ["user_id"], [F.desc("score")], places).where(F.col("place") == places)
+    slacks = tallies.where("product_id IS NULL").selectExpr("user_id", "score AS slack")
+    limits = materialize(slacks.join(bars.selectExpr("user_id", "score AS bar"), "user_id", "left").fillna({"bar": 0}))
+
+    # The margin keeps products that tie with the bar after rounding.
+    may_win = "slack IS NULL OR 2 * slack <= bar AND score + slack >= bar * (1 - 1e-6)"
+    contenders = materialize(lookup(scores, limits, ["user_id"], "left").where(may_win))
+    cut = lookup(interests, lists.where(F.col("depth") == depth + 1).select("list"), ["list"], "left_semi")
+    unsure = contenders.where(present("slack")).selectExpr("user_id", "product_id AS neighbour")
+    missing = lookup(lookup(cut, unsure, ["user_id"]), lists.where(F.col("depth") > depth), ["list", "neighbour"])
+    votes = [contenders, missing.selectExpr("user_id", "neighbour AS product_id", "interest * closeness AS score")]
+    undecided = lookup(interests, limits.where("2 * slack > bar"), ["user_id"], "left_semi")
+    return union_all(votes), materialize(undecided)
+
+
+def _tally(interests: DataFrame, lists: DataFrame, depth: int) -> DataFrame:
+    """Sum each user's votes for unseen products down to `depth`, and under a null product those just below it."""
     # Voting multiplies rows, so it gets all shuffle partitions however small its input is.
-    spread = seen.repartition(shuffle_partitions(events.sparkSession), "user_id", "product_id")
-    votes = lookup(spread, _close_neighbours(training, min_closeness), ["product_id"], skew_of=seen).selectExpr(
-        "user_id", "neighbour AS product_id", "interest * closeness AS score"
+    spread = interests.repartition(shuffle_partitions(interests.sparkSession), "user_id", "list")
+    votes = lookup(spread, lists.where(F.col("depth") <= depth + 1), ["list"], skew_of=interests).selectExpr(
+        "user_id", f"IF(depth <= {depth}, neighbour, NULL) AS product_id", "interest * closeness AS score"
     )
-    scored = (
-        union_all([votes, _popular_for(seen, places), seen])
+    seen = interests.select("user_id", "list.product_id", "interest").where(present("product_id"))
+    return (
+        union_all([votes, seen])
         .groupBy("user_id", "product_id")
         .agg(F.sum("score").alias("score"), F.count("interest").alias("times_seen"))
         .where("times_seen = 0")
-        # Sums differ in their last digits from run to run, which must not reorder equal scores.
-        .withColumn("score", F.col("score").cast("float").cast("double"))
+        .drop("times_seen")
     )
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], places)
-    return best.select("user_id", "place", "product_id", "score")
 
 
-def _close_neighbours(training: DataFrame, min_closeness: float) -> DataFrame:
-    """Return each product's neighbours with the share of its moves that they draw.
+def _neighbours(training: DataFrame) -> DataFrame:
+    """Return each product's neighbours with their `closeness`, the share of its moves that they draw.
 
     There are so many rare products that a single move to one of them says little. A pair's first move therefore counts
     the less, the fewer moves its two products would share by popularity alone.
@@ -82,18 +133,9 @@ def _close_neighbours(training: DataFrame, min_closeness: float) -> DataFrame:
 
     discount = _HALF_TRUSTED / (F.col("all_moves") * F.col("popularity") + _HALF_TRUSTED)
     closeness = (F.col("users") - discount) / (F.col("all_moves") + _SHRINKAGE)
-    close = pairs.where(closeness >= min_closeness)
-    return materialize(close.select("product_id", "neighbour", closeness.alias("closeness")))
-
-
-def _popular_for(seen: DataFrame, places: int) -> DataFrame:
-    users = F.col("count")
-    chart = running_by_value(
-        seen.groupBy("product_id").count(),
-        keys=[],
-        order=[users.desc(), "product_id"],
-        sums={"position": F.lit(1)},
-        totals={"all_seen": users},
-    ).select("position", "product_id", (_POPULARITY_WEIGHT * users / F.col("all_seen")).alias("score"))
-    positions = count_out(seen.groupBy("user_id").agg((F.count("*") + places).alias("depth")), "depth", "position")
-    return lookup(positions, materialize(chart), ["position"]).drop("position")
+    return materialize(pairs.select("product_id", "neighbour", closeness.alias("closeness")))
+
+
+def _popularity(seen: DataFrame) -> DataFrame:
+    share = F.count("*") * (_POPULARITY_WEIGHT / max(seen.count(), 1))
+    return seen.groupBy(F.col("product_id").alias("neighbour")).agg(share.alias("closeness"))
