@@ -1,11 +1,15 @@
 """Communities of products that are bought together.
 
 Two products are joined with a weight of one for each order that holds both. Communities grow by the local moves of
-the Louvain method (Blondel et al., 2008): a product goes to the neighbouring community that raises modularity most.
+the Louvain method (Blondel et al., 2008), with drawn candidates (Traag, 2015): in each step every order proposes its
+biggest community and a random one to its products, and a product goes to the proposal that raises modularity most.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,21 +22,22 @@ from cartwheel.sources.scratch import materialize
 _MOVING_SHARE = 0.7
 
 
-def find_communities(lines: DataFrame, levels: int = 2, steps: int = 5, small_order: int = SMALL_GROUP) -> DataFrame:
+def find_communities(lines: DataFrame, min_gain: float = 0.004, small_order: int = SMALL_GROUP) -> DataFrame:
     """Return each product that shares an order, its strength, and the smallest product of its community.
 
     `lines` are orders (`group`) and their distinct products (`item`). Every further level treats the communities
-    found so far as the items, and so joins them into larger ones.
+    found so far as the items, and so joins them into larger ones. Steps and levels go on while they raise modularity
+    by `min_gain`. `small_order` changes how the work is done, never the result.
     """
     lines = materialize(with_group_size(lines).where("group_size > 1"))
-    products = _settle(lines.withColumn("weight", F.lit(1)), steps, small_order)
-    for _ in range(1, levels):
+    products, gain = _settle(lines.withColumn("weight", F.lit(1)), min_gain, small_order)
+    while gain >= min_gain:
         coarse_lines = (
             lookup(lines, products, ["item"])
             .groupBy("group", "group_size", F.col("community").alias("item"))
             .agg(F.count("*").alias("weight"))
         )
-        settled = _settle(materialize(coarse_lines), steps, small_order)
+        settled, gain = _settle(materialize(coarse_lines), min_gain, small_order)
         joined = lookup(products, settled.selectExpr("item AS community", "community AS larger"), ["community"])
         products = materialize(joined.selectExpr("item", "strength", "larger AS community"))
 
@@ -40,15 +45,14 @@ def find_communities(lines: DataFrame, levels: int = 2, steps: int = 5, small_or
     return lookup(products, names, ["community"]).selectExpr("item AS product_id", "strength", "community_id")
 
 
-def _settle(lines: DataFrame, steps: int, small_order: int) -> DataFrame:
-    """Let items move for some steps and return each with its strength and community.
+def _settle(lines: DataFrame, min_gain: float, small_order: int) -> tuple[DataFrame, Fraction]:
+    """Let items move until that stops paying. Returns each with its strength and community, and the modularity gained.
 
-    An item stands for `weight` products of an order. Only small orders become edges. The exact pull of a large order
-    comes from counting its products per community, so it costs no more than its size.
+    An item stands for `weight` products of an order.
     """
     is_large = F.col("group_size") > small_order
-    small, large = (lines.where(size).select("group", "item", "weight") for size in (~is_large, is_large))
-    has_large = not large.isEmpty()
+    small = lines.where(~is_large).select("group", "item", "weight")
+    has_large = not lines.where(is_large).isEmpty()
     edges = materialize(
         small.join(small.toDF("group", "neighbour", "neighbour_weight"), "group")
         .where("item <> neighbour")
@@ -56,40 +60,57 @@ def _settle(lines: DataFrame, steps: int, small_order: int) -> DataFrame:
         .agg(F.expr("sum(weight * neighbour_weight) AS pull"))
     )
     strength = F.expr("sum(weight * (group_size - 1)) AS strength")
-    items = lines.groupBy("item").agg(strength, F.col("item").alias("community"))
-    all_strength = items.agg(F.sum("strength")).first()[0] or 1
-
-    for step in range(steps):
+    best = items = materialize(lines.groupBy("item").agg(strength, F.col("item").alias("community")))
+    all_strength, reached = items.agg(F.sum("strength")).first()[0] or 1, []
+
+    for step in count():
+        seated = lookup(lines, items.drop("strength"), ["item"])
+        tally = seated.groupBy("group", "group_size", F.col("community").alias("candidate"))
+        tally = materialize(tally.agg(F.sum("weight").alias("seats")))
+        reached.append(_modularity(tally, all_strength))
+        if reached[-1] == max(reached):
+            best = items
+        # One step may draw badly, so it takes two in a row to stop.
+        if step >= 2 and max(reached) - max(reached[:-2]) < min_gain:
+            break
+        candidates = _proposals(lines, tally, items, step)
         homes = items.selectExpr("item AS neighbour", "community AS candidate")
-        staying = items.selectExpr("item", "community AS candidate", "0L AS pull")
-        pulls = _summed([lookup(edges, homes, ["neighbour"]), staying])
+        pulls = [lookup(edges, homes, ["neighbour"]), candidates.withColumn("is_proposed", F.lit(True))]
         if has_large:
-            pulls = _with_large_orders(pulls, large, items)
-        items = materialize(_move(items, pulls, edges, all_strength, step))
-    return items
+            pulls.append(_pull_of_orders(seated.where(is_large), tally.where(is_large), candidates.distinct()))
+        items = materialize(_move(items, union_all(pulls), lines, all_strength, step))
+    return best, max(reached) - reached[0]
+
+
+def _modularity(tally: DataFrame, all_strength: int) -> Fraction:
+    """Work in whole numbers, so that the decision to stop does not depend on the order of a sum."""
+    measures = (F.expr("sum(seats * (seats - 1)) AS inside"), F.expr("sum(seats * (group_size - 1)) AS volume"))
+    totals = ("sum(inside)", "sum(cast(volume AS decimal(18, 0)) * volume)")
+    inside, squares = tally.groupBy("candidate").agg(*measures).selectExpr(*totals).first()
+    return Fraction(inside or 0, all_strength) - Fraction(int(squares or 0), all_strength**2)
 
 
-def _summed(pulls: list[DataFrame]) -> DataFrame:
-    return union_all(pulls).groupBy("item", "candidate").agg(F.sum("pull").alias("pull"))
+def _proposals(lines: DataFrame, tally: DataFrame, items: DataFrame, step: int) -> DataFrame:
+    """Return the communities that each item may choose from, its own among them."""
+    draw = F.xxhash64(F.lit(step), "group", "candidate")
+    biggest, drawn = F.max_by("candidate", F.struct("seats", draw)), F.min_by("candidate", draw)
+    offers = tally.groupBy("group").agg(F.array(biggest, drawn).alias("offers"))
+    offered = lookup(lines, offers, ["group"]).select("item", F.explode("offers").alias("candidate"))
+    return offered.union(items.select("item", "community"))
 
 
-def _with_large_orders(pulls: DataFrame, large: DataFrame, items: DataFrame) -> DataFrame:
-    """Let each large order propose its biggest community, and add the orders' pull to every candidate."""
-    seated = materialize(lookup(large, items.drop("strength"), ["item"]))
-    tally = seated.groupBy("group", F.col("community").alias("candidate")).agg(F.sum("weight").alias("seats"))
-    biggest = tally.groupBy("group").agg(F.max_by("candidate", F.struct("seats", "candidate")).alias("candidate"))
-    proposed = lookup(seated, biggest, ["group"]).selectExpr("item", "candidate", "0L AS pull")
-    pulls = materialize(_summed([pulls, proposed]))
-    asked = lookup(seated, pulls.drop("pull"), ["item"])
-    others = lookup(asked, tally, ["group", "candidate"])
-    pull = "weight * (seats - IF(candidate = community, weight, 0)) AS pull"
-    return _summed([pulls, others.selectExpr("item", "candidate", pull)])
+def _pull_of_orders(seated: DataFrame, tally: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Return what the edges of some orders would add to each candidate's pull, without listing those edges."""
+    others = lookup(lookup(seated, candidates, ["item"]), tally.drop("group_size"), ["group", "candidate"])
+    return others.selectExpr("item", "candidate", "weight * (seats - IF(candidate = community, weight, 0)) AS pull")
 
 
-def _move(items: DataFrame, pulls: DataFrame, edges: DataFrame, all_strength: int, step: int) -> DataFrame:
+def _move(items: DataFrame, pulls: DataFrame, lines: DataFrame, all_strength: int, step: int) -> DataFrame:
+    summed = F.expr("coalesce(sum(pull), 0) AS pull"), F.bool_or("is_proposed").alias("is_proposed")
+    proposed = pulls.groupBy("item", "candidate").agg(*summed).where("is_proposed")
     members = items.withColumnRenamed("community", "candidate")
     volumes = members.groupBy("candidate").agg(F.sum("strength").alias("volume"))
-    options = lookup(lookup(pulls, volumes, ["candidate"], skew_of=members), items, ["item"], skew_of=edges)
+    options = lookup(lookup(proposed, volumes, ["candidate"], skew_of=members), items, ["item"], skew_of=lines)
 
     stays = F.col("candidate") == F.col("community")
     others_volume = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)

@@ -148,6 +148,11 @@ def test_recommendations_hit_more_users_than_popularity(spark, large_dir):
     assert value(connection, hits.format("result")) > 1.3 * value(connection, hits.format(popular))
 
 
+def test_recommendations_are_those_of_reading_every_list_to_its_end(spark):
+    events = landed_events(spark, sample_dir("sf0.01"))
+    assert_same_frames(*(recommendations.recommend(events, first_depth=depth) for depth in (12, 10**6)))
+
+
 def test_recommendations_ignore_the_held_out_days(spark):
     events = landed_events(spark, sample_dir("sf0.001"))
     thinned = events.where("event_time NOT BETWEEN '2024-03-26' AND '2024-04-05'")
@@ -364,7 +369,8 @@ def test_communities_have_high_modularity(spark, large_dir):
     assert modularity(run(spark, large_dir, product_communities)) >= 0.38
 
 
-def test_communities_form_when_most_orders_count_as_large(spark):
+def test_communities_are_the_same_when_most_orders_count_as_large(spark):
     tables = sample_dir("sf0.01")
     found = find_communities(order_lines(landed_events(spark, tables)), small_order=2)
     assert modularity(connect(tables, result=found.toArrow())) >= 0.38
+    assert_same_frames(found, product_communities(spark, tables))
