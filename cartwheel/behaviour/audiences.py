@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.events import present
@@ -17,12 +17,14 @@ def similar_products(events: DataFrame, min_percent: int = 50, min_audience: int
     sends most small products to the same bucket.
     """
     seen = events.where(present("user_id", "product_id")).selectExpr("user_id AS group", "product_id AS item")
-    # A similar pair shares at least that percentage of each of its two audiences.
-    pairs = overlapping_pairs(
-        materialize(seen.distinct()), need=lambda users: F.ceil(users * min_percent / 100), min_groups=min_audience
-    )
+
+    def need(users_a: Column, users_b: Column) -> Column:
+        """Shared users are a share t of the users in either exactly if they are t / (1 + t) of both counts together."""
+        return F.ceil((users_a + users_b) * min_percent / (100 + min_percent))
+
+    pairs = overlapping_pairs(materialize(seen.distinct()), need, min_groups=min_audience)
     either = F.col("groups_a") + F.col("groups_b") - F.col("shared")
-    return pairs.where(F.col("shared") * 100 >= either * min_percent).select(
+    return pairs.select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         F.col("shared").alias("shared_users"),

@@ -34,7 +34,7 @@ def stored_order_lines(star: Star) -> DataFrame:
 
 
 def _pairs_in(lines: DataFrame, min_orders: int) -> DataFrame:
-    return overlapping_pairs(lines, need=lambda _: F.lit(min_orders), min_groups=min_orders)
+    return overlapping_pairs(lines, need=lambda *_: F.lit(min_orders), min_groups=min_orders)
 
 
 def pair_rules(lines: DataFrame, min_orders: int = 2) -> DataFrame:

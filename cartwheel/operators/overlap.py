@@ -1,8 +1,8 @@
 """Find pairs of items that share many groups: products in the same orders, or with the same users.
 
 Listing the pairs of every group would take quadratic time in the largest one, such as a guest account that has seen
-the whole assortment. Only small groups are paired up directly. Large ones are handled exactly by prefix filtering
-(Chaudhuri, Ganti and Kaushik, 2006) and by looking up candidates in them.
+the whole assortment. Only small groups are paired up directly. Large ones are handled exactly by prefix and size
+filtering (Chaudhuri, Ganti and Kaushik, 2006; Xiao and others, 2008) and by looking up candidates in them.
 """
 
 from __future__ import annotations
@@ -23,7 +23,12 @@ SMALL_GROUP = 64
 # Skipping fewer of an item's large groups only adds candidates, and a fixed number can be found before the shuffle.
 _MOST_SKIPPED = 32
 
-_ITEM_COLUMNS = ("item", "groups", "need", "large_groups")
+# Items whose numbers of groups lie within this factor of each other may share a band.
+_BAND_FACTOR = 1.1
+
+Need = Callable[[Column, Column], Column]
+
+_ITEM_COLUMNS = ("item", "groups", "large_groups")
 _PAIR_COLUMNS = tuple(f"{column}_{side}" for side in "ab" for column in _ITEM_COLUMNS)
 
 
@@ -32,14 +37,13 @@ def with_group_size(members: DataFrame) -> DataFrame:
     return lookup(members, members.groupBy("group").agg(F.count("*").alias("group_size")), ["group"])
 
 
-def overlapping_pairs(
-    members: DataFrame, need: Callable[[Column], Column], min_groups: int, small_group: int = SMALL_GROUP
-) -> DataFrame:
-    """Return every pair of items that share at least as many groups as each of them needs.
+def overlapping_pairs(members: DataFrame, need: Need, min_groups: int, small_group: int = SMALL_GROUP) -> DataFrame:
+    """Return every pair of items that share at least as many groups as the pair needs.
 
-    `members` is a table of distinct `group` and `item`; it is read several times. `need` turns an item's number of
-    groups into the overlap that it needs, and items in fewer than `min_groups` take no part. The result has item_a
-    below item_b, their numbers of groups in groups_a and groups_b, and the exact overlap in `shared`.
+    `members` is a table of distinct `group` and `item`; it is read several times. `need` turns the two items' numbers
+    of groups, in either order, into the overlap that they need, and must not fall as one of them grows. Items in fewer
+    than `min_groups` take no part. The result has item_a below item_b, their numbers of groups in groups_a and
+    groups_b, and the exact overlap in `shared`.
     """
     sized = materialize(with_group_size(members))
     is_large = F.col("group_size") > small_group
@@ -47,45 +51,61 @@ def overlapping_pairs(
         sized.groupBy("item")
         .agg(F.count("*").alias("groups"), F.count_if(is_large).alias("large_groups"))
         .where(F.col("groups") >= min_groups)
-        .withColumn("need", need(F.col("groups")))
     )
     small, large = (lookup(sized.where(size), items, ["item"]) for size in (~is_large, is_large))
+    needed = need(F.col("groups_a"), F.col("groups_b"))
 
     # Pairing multiplies rows, so it gets all shuffle partitions however small its input is.
     small = small.repartition(shuffle_partitions(members.sparkSession), "group")
-    pairs = _pair_up(small, small, ["group"]).withColumn("shared", F.lit(1))
+    pairs = _side(small, "a", "group").join(_side(small, "b", "group"), "group").where("item_a < item_b")
+    pairs = pairs.where(F.least("groups_a", "groups_b") >= needed).select(*_PAIR_COLUMNS, F.lit(1).alias("shared"))
     has_large = not sized.where(is_large).isEmpty()
     if has_large:
-        pairs = pairs.unionByName(_large_group_candidates(large, small_group).withColumn("shared", F.lit(0)))
+        candidates = _large_group_candidates(large, need, min_groups, small_group)
+        pairs = pairs.unionByName(candidates.withColumn("shared", F.lit(0)))
     pairs = pairs.groupBy(*_PAIR_COLUMNS).agg(F.sum("shared").alias("shared"))
 
-    needed = F.greatest("need_a", "need_b")
     if has_large:
         hopeful = pairs.where(F.col("shared") + F.least("large_groups_a", "large_groups_b") >= needed)
         pairs = _add_large_overlap(materialize(hopeful), sized.where(is_large).select("group", "item"))
     return pairs.where(F.col("shared") >= needed).select("item_a", "item_b", "groups_a", "groups_b", "shared")
 
 
-def _pair_up(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    a, b = (
-        rows.selectExpr(*(f"`{key}`" for key in on), *(f"{column} AS {column}_{side}" for column in _ITEM_COLUMNS))
-        for rows, side in ((left, "a"), (right, "b"))
-    )
-    return a.join(b, on).where("item_a < item_b AND groups_a >= need_b AND groups_b >= need_a").select(*_PAIR_COLUMNS)
+def _side(rows: DataFrame, side: str, *keys: str) -> DataFrame:
+    return rows.select(*keys, *(F.col(column).alias(f"{column}_{side}") for column in _ITEM_COLUMNS))
 
 
-def _large_group_candidates(large: DataFrame, small_group: int) -> DataFrame:
+def _large_group_candidates(large: DataFrame, need: Need, min_groups: int, small_group: int) -> DataFrame:
     """Return pairs that might reach their overlap through large groups alone.
 
-    Such a pair still shares a group after each item skips its `need - 1` largest. That empties the very largest
-    groups, and what remains of the others is paired up in lanes across tasks.
+    Such a pair still shares a group after each item skips one fewer of its largest groups than it needs. The item in
+    fewer groups needs at least as much as with its equal, so it skips more. That empties the very largest groups. In
+    the others, an item meets only the bands of sizes with which its large groups would suffice, in lanes across tasks.
     """
-    able = large.where("large_groups >= need")
+    groups = F.col("groups")
+    with_any, with_larger = need(F.lit(min_groups), groups), need(groups, groups)
+    able = large.where(F.col("large_groups") >= with_any)
     largest = top_per_group(able, ["item"], [F.desc("group_size"), "group"], _MOST_SKIPPED)
-    prefix = able.join(largest.where("place < need").select("item", "group"), ["item", "group"], "left_anti")
+    able = materialize(able.join(largest.select("item", "group", "place"), ["item", "group"], "left"))
+
+    def prefix(needed: Column) -> DataFrame:
+        return able.where(F.coalesce("place", "large_groups") >= needed)
+
+    lesser = prefix(with_larger).withColumn("band", F.floor(F.log(_BAND_FACTOR, groups)))
+    bands = lesser.groupBy("group", "band").agg(F.min("groups").alias("least"), F.max("large_groups").alias("most"))
+    greater = lookup(prefix(with_any), bands, ["group"]).where(
+        (F.col("least") <= groups) & (F.least("large_groups", "most") >= need(F.col("least"), groups))
+    )
     lanes = F.least(F.ceil(F.col("group_size") / small_group), F.lit(shuffle_partitions(large.sparkSession)))
-    dealt = prefix.withColumn("lane", F.pmod(F.xxhash64("item"), lanes))
-    return _pair_up(dealt, in_every_lane(prefix, lanes), ["group", "lane"])
+    keys = ["group", "band", "lane"]
+    dealt = lesser.withColumn("lane", F.pmod(F.xxhash64("item"), lanes))
+    met = _side(dealt, "a", *keys).join(_side(in_every_lane(greater, lanes), "b", *keys), keys)
+    by_item = (
+        f"IF(item_a < item_b, {column}_{side}, {column}_{other}) AS {column}_{side}"
+        for side, other in ("ab", "ba")
+        for column in _ITEM_COLUMNS
+    )
+    return met.where("groups_a < groups_b OR groups_a = groups_b AND item_a < item_b").selectExpr(*by_item)
 
 
 def _add_large_overlap(pairs: DataFrame, large_members: DataFrame) -> DataFrame:

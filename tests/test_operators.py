@@ -10,8 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cartwheel.behaviour.audiences import similar_products
+from cartwheel.operators import overlap
 from cartwheel.operators.graph import connected_components
-from cartwheel.operators.merge import fill_ids, not_matched, within_range_of
+from cartwheel.operators.merge import fill_ids, not_matched, possible_matches, within_range_of
 from cartwheel.operators.ordered import count_out, running, running_by_value, with_next, with_previous
 from cartwheel.operators.overlap import overlapping_pairs
 from cartwheel.operators.skew import join_on, lookup
@@ -46,6 +48,15 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, skewed, how, null
     assert bag(lookup(skewed, table, ["key"], how, null_safe=null_safe)) == bag(plain)
 
 
+@pytest.mark.parametrize(("many", "few"), [("int", "long"), ("long", "int"), ("long", "double"), ("string", "long")])
+def test_keys_of_different_types_match_as_in_a_plain_join(spark, as_if_large, skewed, many, few):
+    rows = materialize(skewed.withColumn("key", F.col("key").cast(many)))
+    table = materialize(spark.range(0, 9, 1, 1).select(F.col("id").cast(few).alias("key")))
+    plain = bag(join_on(rows, table, ["key"], "inner"))
+    assert bag(lookup(rows, table, ["key"])) == plain
+    assert plain <= bag(possible_matches(rows, table, ["key"])) < bag(rows)
+
+
 def test_lookup_spreads_even_identical_rows(spark, as_if_large, skewed):
     copies, table = skewed.select("key"), spark.range(500).selectExpr("id AS key", "id AS label")
     with settings(spark, WIDE):
@@ -132,15 +143,30 @@ def test_overlapping_pairs_are_exact_wherever_large_groups_begin(spark, small_gr
     groups = [sorted(chance.sample(range(60), size)) for size in (60, 40, 25, 25, 12, 7, *[2, 3, 6] * 15, 1)]
     counts = Counter(item for group in groups for item in group)
     shared = Counter(pair for group in groups for pair in combinations(group, 2))
-    expected = {(*pair, n) for pair, n in shared.items() if all(n >= max(2, counts[item] * fraction) for item in pair)}
+    expected = {(*pair, n) for pair, n in shared.items() if n >= max(2, sum(map(counts.get, pair)) * fraction / 2)}
 
     rows = [(number, item) for number, group in enumerate(groups) for item in group]
     members = materialize(spark.createDataFrame(rows, "group int, item int"))
-    found = overlapping_pairs(members, lambda n: F.greatest(F.lit(2), F.ceil(n * fraction)), 2, small_group)
+    found = overlapping_pairs(
+        members, lambda a, b: F.greatest(F.lit(2), F.ceil((a + b) * fraction / 2)), 2, small_group
+    )
     assert expected
     assert sorted(map(tuple, found.select("item_a", "item_b", "shared").collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize(("crawlers", "own_users"), [(3, [2]), (3, [2, 3, 4]), (6, [4, 5, 9])])
+def test_crawlers_that_saw_everything_make_no_candidates(spark, monkeypatch, crawlers, own_users):
+    rows = [
+        (user, product)
+        for product in range(300)
+        for user in (*range(-crawlers, 0), *range(10 * product, 10 * product + own_users[product % len(own_users)]))
+    ]
+    find, candidates = overlap._large_group_candidates, []
+    monkeypatch.setattr(overlap, find.__name__, lambda *given: candidates.append(find(*given)) or candidates[0])
+    assert similar_products(spark.createDataFrame(rows, "user_id bigint, product_id bigint")).isEmpty()
+    assert candidates[0].isEmpty()
+
+
 def test_components_span_long_chains_and_hubs(spark):
     chain = spark.range(400).selectExpr("id AS a", "id + 1 AS b")
     hub = spark.range(1000, 1300).selectExpr("id AS a", "1300L AS b")
