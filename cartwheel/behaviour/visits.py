@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.events import is_type, present
 from cartwheel.functions.times import MICROSECOND, epoch_micros, slot_number, span_literal
+from cartwheel.operators.combine import union_all
 from cartwheel.operators.skew import lookup
 from cartwheel.schemas import EVENT_COLUMNS, PURCHASE
 
@@ -62,6 +63,13 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def touched_spans(visits: DataFrame, spans: DataFrame) -> DataFrame:
+    """Return new `spans`, marked by `is_new`, together with those stored `visits` that one of them extends or joins."""
+    numbered = _with_visit_no(union_all([visits, spans.withColumn("is_new", F.lit(True))]))
+    is_touched = F.bool_or("is_new").over(Window.partitionBy("user_id", "visit_no"))
+    return numbered.withColumn("is_touched", is_touched).where("is_touched").select(*visits.columns, "is_new")
+
+
 def number_visits(events: DataFrame) -> DataFrame:
     """Add to every row the number and the start of its user's visit; null without a user or a time."""
     so_far = Window.partitionBy("user_id").orderBy("visit_start")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartwheel.behaviour.visits import LONGEST_PAUSE, activity_spans, merge_spans
+from cartwheel.behaviour.visits import LONGEST_PAUSE, activity_spans, merge_spans, touched_spans
 from cartwheel.functions.events import is_type, present
 from cartwheel.functions.times import slot_number, span_literal, week_start, whole_seconds
 from cartwheel.operators.combine import union_all
@@ -37,17 +37,24 @@ _USER_PRODUCT = ["user_id", "product_id"]
 def user_visits(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep every user's visits. A late event extends an earlier visit or joins two into one.
 
-    Visits are stored by the week in which they end. Weeks that end before a batch begins are not read or rewritten.
+    Visits are stored by the week in which they end. A batch merges only its own users' visits, and rewrites only the
+    weeks that lose or gain one.
     """
 
     def merge(change: Change, batch: DataFrame) -> None:
         spans = change.stage(activity_spans(batch).drop("slot"))
         reach = spans.agg((F.min("visit_start") - span_literal(LONGEST_PAUSE)).alias("earliest"))
         first_week = reach.select(week_start("earliest").cast("string")).first()[0]
-        if first_week:
-            weeks = [week for week in change.parts(VISITS) if week >= first_week]
-            visits = merge_spans(change.table(VISITS, weeks).unionByName(spans))
-            change.replace_parts(VISITS, weeks, visits, by=week_start("visit_end"))
+        if not first_week:
+            return
+        within_reach = change.table(VISITS, [week for week in change.parts(VISITS) if week >= first_week])
+        users = spans.select("user_id").distinct()
+        own = possible_matches(within_reach, spans, ["user_id"]).join(users, "user_id", "left_semi")
+        touched, week = change.stage(touched_spans(own, spans)), week_start("visit_end")
+        weeks = [row[0] for row in touched.select(week.cast("string")).distinct().collect()]
+        outdated = touched.where("is_new IS NULL")
+        kept = change.table(VISITS, weeks).join(outdated, ["user_id", "visit_start"], "left_anti")
+        change.replace_parts(VISITS, weeks, kept.unionByName(merge_spans(touched)), by=week)
 
     events = landed.select("user_id", "event_time", "event_type")
     return apply_batches(events, warehouse, VISITS, _VISIT_SCHEMA, merge)

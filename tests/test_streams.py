@@ -1,11 +1,13 @@
 """Streams end with the same tables when drops come in reverse and Spark runs batches again after a stop."""
 
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.plans.load_report import inserted_facts_by_drop
+from cartwheel.schemas import LANDED_SCHEMA
 from cartwheel.sources.tables import landed_events, stored_star, working_copy
 from cartwheel.statements import statement
 from cartwheel.streaming import activity, loading, queries, shoppers
@@ -51,3 +53,15 @@ def test_a_repeated_batch_refreshes_the_star_only_once(spark, odd_dir, tmp_path)
     generated = ["event_id", "brand_id", "user_sk"]
     expected = connect(odd_dir).sql(statement(queries.stream_refresh_star)).to_arrow_table().drop_columns(generated)
     assert_same_rows(inserted_facts_by_drop(warehouse).drop(*generated).toArrow().to_pylist(), expected.to_pylist())
+
+
+def test_one_late_event_rewrites_only_the_week_of_its_visit(spark, warehouse, tmp_path):
+    def deliver(name, days):
+        views = [(datetime(2024, 1, 3) + timedelta(days=day), "view", 1, 1, "acme", 1.0, 7, "s", 1) for day in days]
+        spark.createDataFrame(views, LANDED_SCHEMA).write.parquet(f"{tmp_path}/inbox/{name}")
+        run_available(shoppers.user_visits(watch_drops(spark, f"{tmp_path}/inbox"), warehouse))
+        return set(warehouse.latest().folders_of(shoppers.VISITS))
+
+    before, after = deliver("weekly", range(0, 84, 7)), deliver("late", [7.01])
+    assert (len(before), len(after), len(after - before)) == (12, 12, 1)
+    assert ids(warehouse.table(shoppers.VISITS), "events") == [1] * 11 + [2]
