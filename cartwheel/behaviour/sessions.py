@@ -22,6 +22,9 @@ from cartwheel.sources.scratch import materialize
 _JOURNEY = (*SESSION_KEY, "product_id")
 _USER_PRODUCT = ("user_id", "product_id")
 
+# One task orders this many minutes of a session, so the guest session is spread over 288 tasks a day.
+_STEP_BLOCK_MINUTES = 5
+
 # The marks on an attribution time line. At equal times a look-back opens before a view counts, and closes after.
 _OPENING, _VIEWING, _CLOSING = range(3)
 
@@ -37,8 +40,8 @@ def session_steps(events: DataFrame, column: str, *carried: str) -> DataFrame:
     Equal times go by the smaller value. `carried` names further columns that are constant within a session.
     """
     steps = session_events(events).where(present(column)).select(*SESSION_KEY, "event_time", column, *carried)
-    hour = slot_number("event_time")
-    return with_next(steps.distinct(), SESSION_KEY, ["event_time", column], hour, column, "following")
+    block = slot_number("event_time", _STEP_BLOCK_MINUTES)
+    return with_next(steps.distinct(), SESSION_KEY, ["event_time", column], block, column, "following")
 
 
 def _time_of(event_type: str) -> Column:

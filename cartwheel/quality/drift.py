@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.events import is_type, present
+from cartwheel.functions.events import present
 from cartwheel.functions.times import slot_number, whole_seconds
 from cartwheel.operators.combine import union_all
 from cartwheel.operators.ordered import top_per_group, with_next
 from cartwheel.operators.skew import lookup
-from cartwheel.schemas import CART, PURCHASE, REMOVAL, VIEW
 from cartwheel.sources.scratch import materialize
 
 # Prices are compared in bands with these upper ends.
@@ -70,9 +69,9 @@ def _price_band() -> Column:
 
 
 def longest_silences(landed: DataFrame, places: int = 10) -> DataFrame:
-    """Find the longest stretches without any event of each known type. They point to outages and missing files."""
+    """Find the longest stretches without any event of each type. They point to outages and missing files."""
     instants = (
-        landed.where(is_type(VIEW, CART, REMOVAL, PURCHASE) & present("event_time"))
+        landed.where(present("event_type", "event_time"))
         .select("event_type", F.col("event_time").alias("silent_from"))
         .distinct()
     )

@@ -1,9 +1,9 @@
--- The ten longest stretches without an event, for each known event type.
+-- The ten longest stretches without an event, for each event type.
 WITH gaps AS (
     SELECT event_type, event_time AS silent_from,
         lead(event_time) OVER (PARTITION BY event_type ORDER BY event_time) AS silent_until
     FROM (SELECT DISTINCT event_type, event_time FROM landed_events)
-    WHERE event_type IN ('view', 'cart', 'remove_from_cart', 'purchase') AND event_time IS NOT NULL
+    WHERE event_type IS NOT NULL AND event_time IS NOT NULL
 ), lengths AS (
     SELECT *, epoch_us(silent_until) - epoch_us(silent_from) AS micros FROM gaps WHERE silent_until IS NOT NULL
 )

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.events import present
-from cartwheel.functions.times import date_of, week_start
+from cartwheel.functions.times import date_of, month_start, week_start
 from cartwheel.operators.combine import union_all
 from cartwheel.operators.skew import heavy_values
+from cartwheel.plans.summaries import upsert
 from cartwheel.sources.warehouse import Warehouse
 
 REACH_SKETCHES = "brand_reach_sketches"
@@ -24,7 +25,14 @@ _KEY_COLUMNS = ("user_id", "user_session", "product_id", "category_id", "brand")
 
 
 def sketch_reach(warehouse: Warehouse, events: DataFrame) -> None:
-    """Merge the users of events into one HyperLogLog sketch per brand and day. Repeating events changes nothing."""
+    """Merge the users of events into one HyperLogLog sketch per brand and day. Repeating events changes nothing.
+
+    Sketches are stored by month, and only the months of these events are rewritten.
+    """
+
+    def merged(stored: DataFrame, added: DataFrame) -> DataFrame:
+        return stored.unionByName(added).groupBy("brand", "day").agg(F.hll_union_agg("sketch").alias("sketch"))
+
     daily = (
         events.where(present("brand", "user_id", "event_time"))
         .groupBy("brand", date_of("event_time").alias("day"))
@@ -32,8 +40,7 @@ def sketch_reach(warehouse: Warehouse, events: DataFrame) -> None:
     )
     with warehouse.change("sketch reach") as change:
         change.create(REACH_SKETCHES, "brand string, day date, sketch binary")
-        together = daily.unionByName(change.table(REACH_SKETCHES))
-        change.replace(REACH_SKETCHES, together.groupBy("brand", "day").agg(F.hll_union_agg("sketch").alias("sketch")))
+        upsert(change, REACH_SKETCHES, daily, month_start("day"), merged)
 
 
 def reach(sketches: DataFrame) -> DataFrame:
