@@ -4,13 +4,17 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from cartwheel.behaviour import sessions
+from cartwheel.graphs import paths
 from cartwheel.quality import drift
-from cartwheel.reports import lifecycle, pricing
+from cartwheel.reports import customers, lifecycle, pricing, sales
+from cartwheel.schemas import EVENT_SCHEMA
 from cartwheel.sources.tables import stored_star
 from tests.support.fixtures import bag
-from tests.support.odd_tables import write_tables
+from tests.support.odd_tables import TICK, write_tables
 
 MONDAY = datetime(2024, 1, 1)
+DAY = timedelta(days=1)
 
 
 @pytest.fixture
@@ -77,3 +81,75 @@ def test_spellings_fold_by_case_blanks_and_unicode_form_but_not_by_accent(spark)
         (decomposed, 1, composed, 2),
         ("b", 1, "B", 1),
     }
+
+
+def events_of(spark, *events):
+    """Build events from (time, type, user, session, product, price)."""
+    rows = [(time, kind, product, 1, "acme", price, user, token) for time, kind, user, token, product, price in events]
+    return spark.createDataFrame(rows, EVENT_SCHEMA)
+
+
+def test_funnel_steps_at_one_instant_are_in_order_and_earlier_ones_are_not(spark):
+    ticks_by_user = {1: (0, 0, 0), 2: (1, 0, 2), 3: (0, 2, 1), 4: (-1, 0, 10**12)}
+    steps = [
+        (MONDAY + ticks * TICK, kind, user, "s", 1, 1.0)
+        for user, times in ticks_by_user.items()
+        for ticks, kind in zip(times, ("view", "cart", "purchase"), strict=True)
+    ]
+    days = sessions.funnel(events_of(spark, *steps))
+    assert set(bag(days)) == {(date(2023, 12, 31), 1, 1, 1), (MONDAY.date(), 3, 2, 1)}
+
+
+def test_a_cart_is_abandoned_unless_removed_in_its_session_or_bought_within_exactly_a_day(spark):
+    carts = [(MONDAY, "cart", 1, "s", product, 2.0**product) for product in range(6)]
+    later = [
+        (MONDAY + DAY, "purchase", 1, None, 0, 1.0),
+        (MONDAY + DAY + TICK, "purchase", 1, "s", 1, 1.0),
+        (MONDAY - TICK, "purchase", 1, "s", 2, 1.0),
+        (MONDAY, "remove_from_cart", 1, "s", 3, 1.0),
+        (MONDAY, "remove_from_cart", 1, "other", 4, 1.0),
+        (MONDAY + TICK, "cart", 1, "s", 5, None),
+    ]
+    assert sessions.abandoned(events_of(spark, *carts, *later)).collect() == [(1, "s", 4, 2 + 4 + 16, MONDAY + TICK)]
+
+
+def test_views_count_for_a_purchase_from_exactly_a_week_before_up_to_its_instant(spark):
+    week_ago = MONDAY - 7 * DAY
+    views = {
+        1: [(week_ago, "a"), (MONDAY, "c"), (MONDAY, "b"), (MONDAY, None)],
+        2: [(week_ago - TICK, "a"), (MONDAY + TICK, "a")],
+    }
+    viewed = [(time, "view", 1, token, product, 1.0) for product in views for time, token in views[product]]
+    bought = [(MONDAY, "purchase", 1, "s", product, 1.0) for product in (1, 1, 2)]
+    attributed = sessions.attribute_purchases(events_of(spark, *viewed, *bought))
+    assert bag(attributed) == {(1, 1, MONDAY, MONDAY, "b", 2): 1, (1, 2, MONDAY, None, None, 0): 1}
+
+
+def test_equal_buyers_get_equal_scores_by_how_many_are_strictly_worse(star_of):
+    purchases = [(0, 1, -5.0), (4, 2, 1.0), (4, 3, 0.5), (4, 3, 0.5), (8, 4, 0.125), (9, 4, 1.0), (9, 5, 9.0)]
+    scores = customers.rfm_scores(star_of(*((day, "purchase", user, 1, price) for day, user, price in purchases)))
+    assert sorted(scores.collect()) == [
+        (1, 9, 1, 0, 1, 1, 1),
+        (2, 5, 1, 100, 2, 1, 2),
+        (3, 5, 1, 100, 2, 1, 2),
+        (4, 0, 2, 113, 4, 5, 4),
+        (5, 0, 1, 900, 4, 1, 5),
+    ]
+
+
+def test_a_class_ends_with_the_product_that_reaches_its_share_exactly(star_of):
+    revenue = {9: 40.0, 3: 40.0, 5: 15.0, 1: 5.0, 7: 0.004}
+    classes = sales.abc_classes(star_of(*((0, "purchase", 1, product, price) for product, price in revenue.items())))
+    assert set(bag(classes)) == {
+        (3, 4000, 1, 0.4, "A"),
+        (9, 4000, 2, 0.8, "A"),
+        (5, 1500, 3, 0.95, "B"),
+        (1, 500, 4, 1, "C"),
+    }
+
+
+def test_a_product_without_a_way_out_shares_its_rank_with_all(spark):
+    views = [(MONDAY, "view", 1, "s", 2, 1.0), (MONDAY, "view", 1, "s", 1, 1.0), (MONDAY, "view", 2, "s", 3, 1.0)]
+    # Only 1 leads to 2. All three get the same base, and 2 gets 0.85 of the score of 1 as well.
+    base = 1 / 3.85
+    assert dict(paths.pagerank(events_of(spark, *views)).collect()) == pytest.approx({1: base, 2: 1.85 * base, 3: base})
