@@ -15,18 +15,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartwheel.catalog import REPORTS, STREAM_JOBS, all_queries
 from cartwheel.functions.times import utc_now
-from cartwheel.plans import delivery, landing, maintenance, repairs, star_load
-from cartwheel.plans.cleaning import Folders, clean_delivery
+from cartwheel.operators.combine import no_rows
+from cartwheel.plans import delivery, landing, maintenance, repairs, retention, star_load
+from cartwheel.plans.cleaning import Folders, clean_delivery, is_hidden, whole_runs
 from cartwheel.quality import file_checks, landing_checks, star_checks
 from cartwheel.schemas import STAR_TABLES
 from cartwheel.session import build_session, local_session
 from cartwheel.sketches.estimates import heavy_keys
-from cartwheel.sources.csv_files import numbered_lines, scan_csv_files
+from cartwheel.sources.csv_files import CsvFiles
 from cartwheel.sources.scratch import materialize
-from cartwheel.sources.warehouse import ConcurrentChange, NoSuchTable, Warehouse
+from cartwheel.sources.warehouse import NoSuchTable, Warehouse
 from cartwheel.star import LOOK_BACK, Star
 from cartwheel.streaming.batches import run_available, watch_drops
-from cartwheel.streaming.loading import auto_ingest, load_raw_files
+from cartwheel.streaming.loading import auto_ingest, clean_raw_files, load_raw_files
 
 Options = argparse.Namespace
 
@@ -49,24 +50,33 @@ class FaultyStar(RuntimeError):
     """A strict audit found faults."""
 
 
+class NoSuchRun(LookupError):
+    """A run folder that was named does not exist or is not whole yet."""
+
+
 # These end a command with one line and status 1 instead of a traceback.
 _EXPECTED_ERRORS = (
-    ConcurrentChange,
     FaultyStar,
+    NoSuchRun,
     NoSuchTable,
     delivery.AlreadySetUp,
     delivery.NoDelivery,
     maintenance.HistoryFolded,
+    maintenance.NothingToUndo,
+    maintenance.WouldEmpty,
 )
 
 
 def intake(options: Options) -> None:
     """Check the waiting raw files for drifted headers, second uploads and unreadable values. Changes nothing."""
-    text = scan_csv_files(_session(), Folders.below(options.files).raw)
-    with numbered_lines(text, options.files) as lines:
-        files = file_checks.intake_report(lines.withColumn("drop_no", F.lit(1)))
-        _show("Drifted or repeated files", files.where("header_status <> 'ok' OR copy_of IS NOT NULL"))
-        _show("Unreadable values", file_checks.lost_values(lines).orderBy("lost_values", ascending=False))
+    uploads = CsvFiles.below(_session(), options.files, ["raw_data"])
+    if hidden := set(filter(is_hidden, uploads.paths)):
+        print("Will be cleaned, but cannot be checked under these names:", *sorted(hidden))
+    uploads = uploads.only(set(uploads.paths) - hidden)
+    lines = uploads.renumber(uploads.lines())
+    files = file_checks.intake_report(lines.withColumn("drop_no", F.lit(1)))
+    _show("Drifted or repeated files", files.where("header_status <> 'ok' OR copy_of IS NOT NULL"))
+    _show("Unreadable values", file_checks.lost_values(lines).orderBy("lost_values", ascending=False))
 
 
 def clean(options: Options) -> None:
@@ -75,8 +85,25 @@ def clean(options: Options) -> None:
 
 
 def load(options: Options) -> None:
-    """Load every new run folder into the landing table."""
-    landing.bulk_load(_warehouse(options), Folders.below(options.files).cleaned)
+    """Load every new run folder into the landing table, or only the named ones."""
+    warehouse, cleaned = _warehouse(options), Folders.below(options.files).cleaned
+    if not options.runs:
+        landing.bulk_load(warehouse, cleaned)
+    elif unknown := set(options.runs).difference(whole_runs(warehouse.files, cleaned)):
+        raise NoSuchRun(f"{cleaned} has no whole run {min(unknown)}")
+    else:
+        landing.load_runs(warehouse, cleaned, options.runs)
+    _show("Latest files", landing.file_history(warehouse).orderBy(F.desc("load_no"), "file_path"))
+
+
+def catchup(options: Options) -> None:
+    """Work off a backlog of run folders, landing the next while the star is refreshed from the last."""
+    delivery.catch_up(_warehouse(options), Folders.below(options.files).cleaned, options.null_safe)
+
+
+def watch(options: Options) -> None:
+    """Clean raw files as they arrive, also under names that were used before."""
+    _run_stream(clean_raw_files(_session(), Folders.below(options.files)), options)
 
 
 def setup(options: Options) -> None:
@@ -137,13 +164,32 @@ def audit(options: Options) -> None:
 
 
 def history(options: Options) -> None:
-    """Show the latest commits and the job behind each, to choose an instant to restore."""
-    _show("Commits", _warehouse(options).history().orderBy("version", ascending=False))
+    """Show when the latest batches finished and the job behind each, to choose an instant to restore."""
+    _show("Batches", _warehouse(options).history().orderBy("committed_at", ascending=False))
 
 
 def restore(options: Options) -> None:
-    """Take star tables back to an earlier instant."""
-    maintenance.restore(_warehouse(options), options.to or utc_now() - LOOK_BACK, options.only)
+    """Take star tables back to an earlier instant, keeping a backup of each."""
+    maintenance.restore(_warehouse(options), options.to or utc_now() - LOOK_BACK, options.only, options.allow_empty)
+
+
+def undo(options: Options) -> None:
+    """Undo the last restore from its backups."""
+    maintenance.undo_restore(_warehouse(options))
+
+
+def archive(options: Options) -> None:
+    """Move old facts, and the event and user rows that only they use, to archive tables."""
+    retention.archive_facts(_warehouse(options), utc_now() - timedelta(days=options.keep_days))
+
+
+def erase(options: Options) -> None:
+    """Erase the ids and tokens of inactive users, and list the outdated folders that still hold them."""
+    warehouse = _warehouse(options)
+    has_landed = warehouse.latest().parts_of(landing.LANDING)
+    waiting = warehouse.table(landing.LANDING) if has_landed else no_rows(_session(), landing.LANDING_SCHEMA)
+    for folder in retention.erase_inactive(warehouse, waiting, timedelta(days=options.idle_days)):
+        print(folder)
 
 
 def repair(options: Options) -> None:
@@ -165,7 +211,7 @@ def export(options: Options) -> None:
 
 def unused(options: Options) -> None:
     """List the data folders that no table uses any more. Nothing is deleted."""
-    for folder in _warehouse(options).unused_folders():
+    for folder in maintenance.unused_folders(_warehouse(options)):
         print(folder)
 
 
@@ -239,16 +285,17 @@ def _parser() -> argparse.ArgumentParser:
 
     add(intake, "--files")
     add(clean, "--files")
-    add(load, "--files", "--warehouse")
+    loading = add(load, "--files", "--warehouse")
+    loading.add_argument("--run", action="append", dest="runs", metavar="NAME", help="default: every new run folder")
     add(setup, "--files", "--warehouse")
     delivering = add(deliver, "--files", "--warehouse")
     delivering.add_argument("--poll-seconds", type=float, default=delivery.Patience.poll_seconds)
     delivering.add_argument("--timeout-seconds", type=float, default=delivery.Patience.timeout_seconds)
     following, streaming = add(follow, "--files", "--warehouse"), add(stream, "--inbox", "--warehouse")
     streaming.add_argument("name", choices=STREAM_JOBS)
-    for watching in (following, streaming, add(ingest, "--files", "--warehouse")):
+    for watching in (following, streaming, add(ingest, "--files", "--warehouse"), add(watch, "--files")):
         watching.add_argument("--every-seconds", type=int, help="keep running; default: stop when done")
-    for merging in (delivering, following, add(refresh, "--warehouse")):
+    for merging in (delivering, following, add(refresh, "--warehouse"), add(catchup, "--files", "--warehouse")):
         merging.add_argument("--null-safe", action="store_true", help="keep rows with missing keys")
 
     add(profile, "--warehouse")
@@ -257,6 +304,10 @@ def _parser() -> argparse.ArgumentParser:
     add(history, "--warehouse")
     restoring = add(restore, "--warehouse")
     restoring.add_argument("--to", type=_utc_time, help="ISO time, UTC unless it has an offset; default: two hours ago")
+    restoring.add_argument("--allow-empty", action="store_true", help="go on even if a table would lose all its rows")
+    add(undo, "--warehouse")
+    add(archive, "--warehouse").add_argument("--keep-days", type=int, default=retention.KEPT_FACTS.days)
+    add(erase, "--warehouse").add_argument("--idle-days", type=int, default=retention.KEPT_IDENTITIES.days)
     compacting = add(compact, "--warehouse")
     compacting.add_argument("--keep-days", type=int, default=maintenance.KEPT_HISTORY.days)
     for rewriting in (restoring, compacting):

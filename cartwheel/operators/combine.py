@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import reduce
@@ -21,6 +22,12 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 
+def few_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
+    """Return a short list as a table whose size Spark knows. Unlike `createDataFrame`, it needs no Python workers."""
+    parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>")
+    return spark.range(len(rows), numPartitions=1).select(parsed[F.col("id")].alias("row")).select("row.*")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)

@@ -1,13 +1,18 @@
-"""Clean raw deliveries: type the columns, drop the category code, fill missing brands and write cleaned CSV."""
+"""Clean raw deliveries: type the columns, drop the category code, fill missing brands and write cleaned CSV.
+
+A run is written straight into its folder, because object storage cannot rename one at once. Two small files beside the
+folder tell how far it is: `<run>.started` names its raw files until they are archived, and `<run>.done` says that it is
+whole.
+"""
 
 from __future__ import annotations
 
 import json
 import logging
-from concurrent.futures import ThreadPoolExecutor
+import posixpath
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import datetime
-from functools import partial
+from datetime import datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +20,21 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.csv_fields import field_position, read_value, split_fields
 from cartwheel.functions.events import filled_brand
+from cartwheel.functions.times import utc_now
 from cartwheel.operators.skew import lookup
 from cartwheel.schemas import EVENT_COLUMNS, EVENT_FIELDS
-from cartwheel.sources.csv_files import (
-    data_lines,
-    header_lines,
-    numbered_lines,
-    read_events,
-    scan_csv_files,
-    write_events,
-)
-from cartwheel.sources.files import Files, OwnFolder
-from cartwheel.sources.scratch import materialize
+from cartwheel.sources.csv_files import CsvFiles, data_lines, read_events, write_events
+from cartwheel.sources.files import Files, FileVersion, in_parallel
 
 log = logging.getLogger(__name__)
 
 RUN_NAME = "run_%Y-%m-%d_%H-%M-%S"
 PREVIEW_ROWS = 10
+STARTED, DONE = ".started", ".done"
+
 
-# Lies in a run folder for as long as raw files that went into the run are still in the raw folder, and names them.
-_SOURCES_FILE = "_sources.json"
-_PARALLEL_MOVES = 16
+class UploadChanged(OSError):
+    """A raw file was replaced while it was read. Nothing was taken; run the job again."""
 
 
 @dataclass(frozen=True)
@@ -52,72 +51,107 @@ class Folders:
         return cls(f"{root}/raw_data", f"{root}/cleaned", f"{root}/archive")
 
 
-def bind_by_header(lines: DataFrame) -> DataFrame:
+def bind_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Return each data line's file_path and line_no with the text of every event column.
 
     Columns bind by the names in each file's own header. A column that the header or a short line lacks is null.
     """
     positions = {f"{name}_at": field_position("header", name) for name in EVENT_COLUMNS}
-    layouts = header_lines(lines).select("file_path", split_fields("line").alias("header")).withColumns(positions)
-    records = lookup(data_lines(lines), materialize(layouts.drop("header")), ["file_path"], "left")
+    layouts = headers.select("file_path", split_fields("line").alias("header")).withColumns(positions)
+    records = lookup(data_lines(lines), layouts.drop("header"), ["file_path"], "left")
     texts = (F.get("fields", F.col(f"{name}_at")).alias(name) for name in EVENT_COLUMNS)
     return records.withColumn("fields", split_fields("line")).select("file_path", "line_no", *texts)
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Turn the numbered lines of raw files into events of the declared types, one per data line.
+def clean_uploads(uploads: CsvFiles) -> DataFrame:
+    """Turn raw files into events of the declared types with their file_path, one per data line, in one pass.
 
     A field that is missing, empty or unreadable is null, and a null brand becomes 'other'. The category code and any
     unknown columns are dropped. No line is rejected here.
     """
     values = (read_value(F.col(name), kind).alias(name) for name, kind in EVENT_FIELDS.items())
-    return bind_by_header(lines).select(*values).withColumn("brand", filled_brand())
+    bound = bind_by_header(uploads.lines(), uploads.headers())
+    return bound.select("file_path", *values).withColumn("brand", filled_brand())
+
+
+def is_hidden(path: str) -> bool:
+    """Tell whether Spark refuses to read a file because of its name."""
+    return posixpath.basename(path).startswith(("_", "."))
+
+
+def waiting_uploads(spark: SparkSession, folders: Folders) -> CsvFiles:
+    """Return all CSV files in the raw folder. Those whose names hide them from Spark get a prefix first."""
+    uploads, files = CsvFiles.below(spark, folders.raw), Files(spark)
+    while hidden := list(filter(is_hidden, uploads.paths)):
+        for folder, name in (posixpath.split(f"{folders.raw}/{path}") for path in hidden):
+            files.move(f"{folder}/{name}", f"{folder}/{uuid4().hex[:8]}{name}")
+        uploads = CsvFiles.below(spark, folders.raw)
+    return uploads
+
+
+def confirm_unchanged(uploads: CsvFiles) -> None:
+    """Raise UploadChanged unless every file is still the one that was listed."""
+    if changed := set(uploads.versions).difference(Files(uploads.spark).find(uploads.root)):
+        raise UploadChanged(f"{min(changed).path} changed while it was read")
+
+
+def archive_uploads(files: Files, folders: Folders, name: str, versions: Sequence[Sequence]) -> None:
+    """Move raw files that were read to the archive folder `name`. A later upload under one of their names stays."""
 
+    def archive(version: FileVersion) -> None:
+        target = f"{folders.archive}/{name}/{version.path}"
+        if not files.exists(target) and files.find(folders.raw, version.path) == [version]:
+            files.move(f"{folders.raw}/{version.path}", target)
 
-def write_run(text: DataFrame, folders: Folders, run_at: datetime) -> str:
-    """Clean scanned raw text into the run folder for `run_at`, show a preview and return the run's name.
+    in_parallel(archive, [FileVersion(*version) for version in versions])
 
-    The run is written under a hidden name and then renamed, so no loader ever sees a part of it. It takes the place of
-    an earlier run of that name, which is set aside in the archive.
+
+def whole_runs(files: Files, cleaned: str) -> list[str]:
+    """Return the names of the run folders, oldest first, without those that were started and are not done."""
+    names = set(files.names(f"{cleaned}/[!_.]*"))
+    runs = (name for name in sorted(names) if not name.endswith((STARTED, DONE)))
+    return [run for run in runs if run + DONE in names or run + STARTED not in names]
+
+
+def unused_run_time(files: Files, cleaned: str, taken: Collection[str] = ()) -> datetime:
+    """Return the current time, or the next second after it that no run is named for."""
+    run_at = utc_now()
+    while (run := run_at.strftime(RUN_NAME)) in taken or files.exists(f"{cleaned}/{run}"):
+        run_at += timedelta(seconds=1)
+    return run_at
+
+
+def write_run(uploads: CsvFiles, folders: Folders, run_at: datetime, by: Sequence[str] = ()) -> str:
+    """Clean raw files into the run folder for `run_at`, show a preview and return the run's name.
+
+    The run takes the place of an earlier one of that name, which is set aside in the archive. With `by` as
+    ["file_path"], the rows of each raw file lie in a sub-folder of their own.
     """
-    spark = text.sparkSession
-    files = Files(spark)
-    run = run_at.strftime(RUN_NAME)
-    attempt = f"{run}-{uuid4().hex[:8]}"
-    sources = sorted(files.relative(text.inputFiles(), folders.raw))
-
-    hidden = OwnFolder(files, folders.cleaned, "_writing")
-    draft, folder = f"{hidden.path}/{run}", f"{folders.cleaned}/{run}"
-    try:
-        with numbered_lines(text, folders.raw) as lines:
-            write_events(clean_lines(lines), draft)
-        cleaned = read_events(spark, draft)
-        cleaned.printSchema()
-        cleaned.show(PREVIEW_ROWS)
-
-        files.publish_text(f"{draft}/{_SOURCES_FILE}", json.dumps({"attempt": attempt, "files": sources}))
-        if files.exists(folder):
-            files.move(folder, f"{folders.archive}/replaced/{attempt}")
-        files.move(draft, folder)
-    finally:
-        hidden.remove()
-    log.info("cleaned %d raw files into %s", len(sources), folder)
+    files, run = Files(uploads.spark), run_at.strftime(RUN_NAME)
+    folder, attempt = f"{folders.cleaned}/{run}", f"{run}-{uuid4().hex[:8]}"
+    for suffix in (DONE, "", STARTED):
+        if files.exists(folder + suffix):
+            files.move(folder + suffix, f"{folders.archive}/replaced/{attempt}{suffix}")
+
+    files.publish_text(folder + STARTED, json.dumps({"attempt": attempt, "files": uploads.versions}))
+    write_events(clean_uploads(uploads), folder, by)
+    cleaned = read_events(uploads.spark, folder, by)
+    cleaned.printSchema()
+    cleaned.show(PREVIEW_ROWS)
+    confirm_unchanged(uploads)
+    files.publish_text(folder + DONE, attempt)
+    log.info("cleaned %d raw files into %s", len(uploads.paths), folder)
     return run
 
 
 def archive_sources(files: Files, folders: Folders) -> None:
-    """Move the raw files that written runs have read, and no others, to the archive. Safe to repeat."""
-
-    def archive(target: str, path: str) -> None:
-        if files.exists(f"{folders.raw}/{path}") and not files.exists(f"{target}/{path}"):
-            files.move(f"{folders.raw}/{path}", f"{target}/{path}")
-
-    for listing in files.paths(f"{folders.cleaned}/*/{_SOURCES_FILE}"):
-        sources = json.loads(files.read_text(listing))
-        folder = f"{folders.archive}/{sources['attempt']}"
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(partial(archive, folder), sources["files"]))
-        files.move(listing, f"{folder}/{_SOURCES_FILE}")
+    """Move the raw files that whole runs have read, and no others, to the archive. Safe to repeat."""
+    for name in files.names(f"{folders.cleaned}/*{STARTED}"):
+        listing = f"{folders.cleaned}/{name}"
+        if files.exists(listing.removesuffix(STARTED) + DONE):
+            sources = json.loads(files.read_text(listing))
+            archive_uploads(files, folders, sources["attempt"], sources["files"])
+            files.move(listing, f"{folders.archive}/{sources['attempt']}/_sources.json")
 
 
 def clean_delivery(spark: SparkSession, folders: Folders, run_at: datetime) -> str:
@@ -127,6 +161,6 @@ def clean_delivery(spark: SparkSession, folders: Folders, run_at: datetime) -> s
     """
     files = Files(spark)
     archive_sources(files, folders)
-    run = write_run(scan_csv_files(spark, folders.raw), folders, run_at)
+    run = write_run(waiting_uploads(spark, folders), folders, run_at)
     archive_sources(files, folders)
     return run

@@ -1,21 +1,20 @@
-"""The two end-to-end jobs: first-time setup, and the scheduled run from raw files to a refreshed star."""
+"""The end-to-end jobs: first-time setup, the scheduled run from raw files to the star, and working off a backlog."""
 
 from __future__ import annotations
 
 import logging
+import operator
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from queue import SimpleQueue
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
-
-from cartwheel.functions.times import utc_now
+from cartwheel.operators.combine import side_by_side
 from cartwheel.plans import cleaning, landing, star_load
-from cartwheel.plans.cleaning import RUN_NAME, Folders
+from cartwheel.plans.cleaning import Folders
 from cartwheel.schemas import FACT_TABLE
-from cartwheel.sources.csv_files import scan_csv_files
+from cartwheel.sources.csv_files import CsvFiles
 from cartwheel.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -86,32 +85,47 @@ def run_delivery(
     patience.attempt(star_load.refresh_from_landing, warehouse, null_safe)
     load_cleaned_runs(label=None)
 
-    text = _await_files(warehouse, folders.raw, patience)
-    run = patience.attempt(cleaning.write_run, text, folders, _unused_run_time(warehouse))
+    _await_files(warehouse, folders.raw, patience)
+    run_at = cleaning.unused_run_time(warehouse.files, folders.cleaned, landing.loaded_runs(warehouse))
+
+    def clean() -> str:
+        return cleaning.write_run(cleaning.waiting_uploads(warehouse.spark, folders), folders, run_at)
+
+    run = patience.attempt(clean)
     load_cleaned_runs(label=drop_no)
     return run
 
 
-def _await_files(warehouse: Warehouse, raw: str, patience: Patience) -> DataFrame:
-    def look_for_files() -> DataFrame | None:
-        if not warehouse.files.exists(raw):
-            return None
-        text = scan_csv_files(warehouse.spark, raw)
-        return text if text.inputFiles() else None
-
+def _await_files(warehouse: Warehouse, raw: str, patience: Patience) -> None:
     waited = 0.0
-    while (text := patience.attempt(look_for_files)) is None:
+    while not patience.attempt(CsvFiles.below, warehouse.spark, raw).paths:
         if waited >= patience.timeout_seconds:
             raise NoDelivery(f"no CSV file arrived in {raw} within {patience.timeout_seconds:g} seconds")
         patience.sleep(patience.poll_seconds)
         waited += patience.poll_seconds
-    return text
 
 
-def _unused_run_time(warehouse: Warehouse) -> datetime:
-    """Return the current time, or the next second after it that no loaded run is named for."""
-    taken = set(landing.loaded_runs(warehouse))
-    run_at = utc_now()
-    while run_at.strftime(RUN_NAME) in taken:
-        run_at += timedelta(seconds=1)
-    return run_at
+def catch_up(warehouse: Warehouse, cleaned: str, null_safe: bool = False) -> None:
+    """Land each waiting run folder and refresh the star once for each, landing the next while a refresh is under way.
+
+    Ingest and refresh are two jobs side by side, and could as well be two applications. One writes only the landing
+    tables. The other writes only the star, sees a run only once it has landed whole, and marks only that run as taken.
+    """
+    more_may_land: SimpleQueue[bool] = SimpleQueue()
+
+    def ingest() -> None:
+        try:
+            for run in landing.unloaded_runs(warehouse, cleaned):
+                landing.load_runs(warehouse, cleaned, [run])
+                more_may_land.put(True)
+        finally:
+            more_may_land.put(False)
+
+    def refresh() -> None:
+        with warehouse.change("create star") as change:
+            star_load.create_star(change)
+        while more_may_land.get():
+            star_load.refresh_load_by_load(warehouse, null_safe)
+        star_load.refresh_load_by_load(warehouse, null_safe)
+
+    side_by_side(warehouse.spark, operator.call, [ingest, refresh])

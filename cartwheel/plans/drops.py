@@ -20,34 +20,34 @@ def split_drops(landed: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         yield drop_no, landed.where(F.col("drop_no") == drop_no)
 
 
-def _finished_note(job: str) -> str:
-    return f"drops finished by {job}"
+def _finished_note(job: str, drop_no: int | str = "") -> str:
+    return f"{job} finished drop {drop_no}"
 
 
 def finished_drops(change: Change, job: str) -> dict[str, str]:
-    """Map each drop that `job` has finished to the time of its load."""
-    return change.notes.get(_finished_note(job), {})
+    """Return the notes that mark drops as finished by `job`. Each holds the time of its drop's load."""
+    return {note: at for note, at in change.notes.items() if at and note.startswith(_finished_note(job))}
 
 
 def apply_drops(warehouse: Warehouse, landed: DataFrame, job: str, step: Step) -> None:
-    """Run `step` on each drop that `job` has not finished. A drop's writes and its mark are published together."""
+    """Run `step` on each drop that `job` has not finished. A drop's writes and its mark are recorded together."""
     for drop_no, events in split_drops(landed):
         with warehouse.change(job, drop_no) as change:
-            finished = finished_drops(change, job)
-            if str(drop_no) not in finished:
+            if not change.notes.get(_finished_note(job, drop_no)):
                 step(change, events)
-                change.notes[_finished_note(job)] = finished | {str(drop_no): change.loaded_at.isoformat()}
+                change.notes[_finished_note(job, drop_no)] = change.loaded_at.isoformat()
 
 
-def forget_drops(change: Change, job: str, after: datetime) -> None:
-    """Mark the drops that `job` loaded after an instant as unfinished, so that they can be applied again."""
-    finished = finished_drops(change, job).items()
-    change.notes[_finished_note(job)] = {drop: at for drop, at in finished if datetime.fromisoformat(at) <= after}
+def forget_drops(change: Change, job: str, after: datetime) -> dict[str, str]:
+    """Mark the drops that `job` loaded after an instant as unfinished, and return the marks that they had."""
+    later = {note: at for note, at in finished_drops(change, job).items() if datetime.fromisoformat(at) > after}
+    change.notes.update(dict.fromkeys(later))
+    return later
 
 
 def loaded_drops(warehouse: Warehouse, name: str = "drop_no") -> DataFrame:
     """Return the load time and the number of every drop that was applied."""
-    return warehouse.history().where(F.isnotnull("batch")).select("loaded_at", F.col("batch").cast("int").alias(name))
+    return warehouse.history().where(F.isnotnull("drop_no")).select("loaded_at", F.col("drop_no").alias(name))
 
 
 def with_drop_no(rows: DataFrame, warehouse: Warehouse, name: str = "drop_no") -> DataFrame:

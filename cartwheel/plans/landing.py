@@ -9,17 +9,19 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.csv_fields import field_position, read_value, split_fields, without_null_texts
 from cartwheel.functions.events import filled_brand
 from cartwheel.functions.times import time_literal
+from cartwheel.operators.combine import few_rows, union_all
 from cartwheel.operators.skew import lookup
-from cartwheel.plans.cleaning import PREVIEW_ROWS
+from cartwheel.plans.cleaning import PREVIEW_ROWS, whole_runs
 from cartwheel.schemas import EVENT_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA, TEXT_WIDTHS
-from cartwheel.sources.csv_files import IS_DATA, IS_HEADER, data_lines, numbered_lines, scan_csv_files
-from cartwheel.sources.warehouse import STAGING, Change, Warehouse
+from cartwheel.sources.csv_files import IS_DATA, IS_HEADER, CsvFiles, data_lines
+from cartwheel.sources.scratch import scratch_scope
+from cartwheel.sources.warehouse import STAGING, Change, Warehouse, load_part
 
 LANDING = "landing"
 LANDING_SCHEMA = f"file_path string, {EVENT_SCHEMA}"
@@ -31,7 +33,8 @@ REJECTED_EVENTS = "rejected_events"
 LOADED_FILES = "loaded_files"
 _LOADED_SCHEMA = "file_path string, header string, loaded_at timestamp_ntz"
 
-_LOADED_RUNS = "loaded runs"
+# The note under this prefix and the name of a run holds the part of the landing table that the run went into.
+_LOADED_RUN = "loaded run "
 _LANDING_ORDER = range(len(EVENT_COLUMNS))
 
 
@@ -54,7 +57,8 @@ def check_lines(lines: DataFrame, positions: Sequence[Column | int] = _LANDING_O
         .when(F.isnotnull("bad_column"), "unreadable")
     )
     judged = fields.withColumns(texts).withColumns(values).withColumn("bad_column", bad_column)
-    return judged.select("file_path", "line_no", reason.alias("reason"), "bad_column", "line", *EVENT_COLUMNS)
+    place = [name for name in ("file_path", "split_start", "line_no") if name in lines.columns]
+    return judged.select(*place, reason.alias("reason"), "bad_column", "line", *EVENT_COLUMNS)
 
 
 def _fails(name: str) -> Column:
@@ -76,15 +80,25 @@ def create_landing(change: Change) -> None:
     change.create(LOADED_FILES, _LOADED_SCHEMA)
 
 
-def land_text(change: Change, text: DataFrame, root: str) -> None:
-    """Land those of the scanned files below `root` that were not loaded before."""
+def land_files(change: Change, files: CsvFiles) -> None:
+    """Land those of some cleaned files that were not loaded before, in one pass.
+
+    Only a file with a bad line beyond its first split is read again, to tell the number of that line.
+    """
     create_landing(change)
-    with numbered_lines(text, root, skipped_files=change.table(LOADED_FILES)) as lines:
-        land_lines(change, lines)
+    if files.paths and change.parts(LOADED_FILES):
+        offered = few_rows(change.spark, [{"file_path": path} for path in files.paths], "file_path string")
+        recorded = change.table(LOADED_FILES).where(F.col("file_path").between(min(files.paths), max(files.paths)))
+        files = files.only({row.file_path for row in offered.join(recorded, "file_path", "left_anti").collect()})
+    if files.paths:
+        unnumbered = land_lines(change, files.lines(), is_numbered=F.col("split_start") == 0)
+        if unnumbered.inputFiles():
+            with scratch_scope(change.spark):
+                change.append(REJECTED_LINES, files.renumber(unnumbered))
 
 
-def land_lines(change: Change, lines: DataFrame) -> None:
-    """Land the numbered lines of cleaned files.
+def land_lines(change: Change, lines: DataFrame, is_numbered: Column | bool = True) -> DataFrame:
+    """Land the lines of cleaned files, and return as staging data the bad ones that do not have their numbers yet.
 
     Each line is parsed once. One write sends good lines to the landing table, bad ones to quarantine, and each file's
     header to the record of loaded files.
@@ -97,7 +111,8 @@ def land_lines(change: Change, lines: DataFrame) -> None:
         "loaded_at": time_literal(change.loaded_at),
     }
     judged = check_lines(lines.where(is_header | F.expr(IS_DATA))).withColumns(kept)
-    change.route(judged, {LANDING: ~is_header & ~is_rejected, LOADED_FILES: is_header}, otherwise=REJECTED_LINES)
+    into = {LANDING: ~is_header & ~is_rejected, LOADED_FILES: is_header, REJECTED_LINES: F.lit(is_numbered)}
+    return change.route(judged, into)[STAGING]
 
 
 def admit_events(change: Change, events: DataFrame) -> DataFrame:
@@ -130,24 +145,43 @@ def recover_lines(warehouse: Warehouse) -> DataFrame:
     return written[LANDING].select("file_path", "line_no", *EVENT_COLUMNS)
 
 
-def loaded_runs(warehouse: Warehouse) -> list[str]:
-    """Return the names of the run folders that bulk loads have finished."""
-    return warehouse.latest().notes.get(_LOADED_RUNS, [])
+def loaded_runs(warehouse: Warehouse) -> dict[str, str]:
+    """Map the name of each run folder that a bulk load has finished to its part of the landing table."""
+    notes = warehouse.latest().notes.items()
+    return {note.removeprefix(_LOADED_RUN): part for note, part in notes if note.startswith(_LOADED_RUN)}
 
 
 def unloaded_runs(warehouse: Warehouse, cleaned: str) -> list[str]:
-    """Return the names of the other run folders below `cleaned`, oldest first."""
-    loaded = set(loaded_runs(warehouse))
-    return [run for run in warehouse.files.names(f"{cleaned}/[!_.]*") if run not in loaded]
+    """Return the names of the other whole run folders below `cleaned`, oldest first."""
+    loaded = loaded_runs(warehouse)
+    return [run for run in whole_runs(warehouse.files, cleaned) if run not in loaded]
 
 
 def load_runs(warehouse: Warehouse, cleaned: str, runs: Sequence[str]) -> None:
     """Create the landing table if need be and load the named run folders below `cleaned` as one load."""
     with warehouse.change("land") as change:
-        create_landing(change)
-        if runs:
-            land_text(change, scan_csv_files(warehouse.spark, *(f"{cleaned}/{run}" for run in runs)), cleaned)
-            change.notes[_LOADED_RUNS] = sorted({*change.notes.get(_LOADED_RUNS, []), *runs})
+        land_files(change, CsvFiles.below(warehouse.spark, cleaned, runs))
+        for run in runs:
+            change.notes.setdefault(_LOADED_RUN + run, load_part(change.loaded_at))
+
+
+def file_history(warehouse: Warehouse) -> DataFrame:
+    """Return each loaded file with the number of its load, its rows in landing and in quarantine, and their times."""
+    files = warehouse.table(LOADED_FILES)
+    # There is one row per load here.
+    loads = files.select("loaded_at").distinct().withColumn("load_no", F.row_number().over(Window.orderBy("loaded_at")))
+    landed = warehouse.table(LANDING).select("file_path", "event_time", F.lit(True).alias("is_landed"))
+    return (
+        union_all([lookup(files, loads, ["loaded_at"]), landed, warehouse.table(REJECTED_LINES)])
+        .groupBy("file_path")
+        .agg(
+            F.min("load_no").alias("load_no"),
+            F.count("is_landed").alias("rows_loaded"),
+            F.count("reason").alias("rows_rejected"),
+            F.min("event_time").alias("first_event_time"),
+            F.max("event_time").alias("last_event_time"),
+        )
+    )
 
 
 def bulk_load(warehouse: Warehouse, cleaned: str) -> None:

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.combine import union_all
+from cartwheel.operators.combine import few_rows, union_all
 from cartwheel.operators.merge import possible_matches
+from cartwheel.operators.skew import lookup
 from cartwheel.plans.drops import loaded_drops, with_drop_no
+from cartwheel.plans.landing import loaded_runs
+from cartwheel.plans.star_load import REFRESHED_PART
 from cartwheel.schemas import EVENT_COLUMNS, FACT_TABLE, GENERATED_DIMENSIONS, STAR_TABLES
 from cartwheel.sources.warehouse import MIXED, Warehouse
 from cartwheel.star import Star
@@ -17,10 +20,10 @@ _COLUMNS = (*(dimension.id_column for dimension in GENERATED_DIMENSIONS), *EVENT
 
 def _loaded_facts(warehouse: Warehouse) -> DataFrame:
     """Join the loaded facts to their dimension rows. A few loads use few of those, so the others are not shuffled."""
-    commit = warehouse.latest()
-    facts = warehouse.table_at(commit, FACT_TABLE, [part for part in commit.parts_of(FACT_TABLE) if part != MIXED])
+    contents = warehouse.latest()
+    facts = warehouse.table_at(contents, FACT_TABLE, set(contents.parts_of(FACT_TABLE)) - {MIXED})
     used = {
-        dimension.table: possible_matches(warehouse.table_at(commit, dimension.table), facts, [dimension.id_column])
+        dimension.table: possible_matches(warehouse.table_at(contents, dimension.table), facts, [dimension.id_column])
         for dimension in GENERATED_DIMENSIONS
     }
     return Star(used.get).flatten(facts)
@@ -36,6 +39,15 @@ def inserted_facts_by_drop(warehouse: Warehouse) -> DataFrame:
     return with_drop_no(_loaded_facts(warehouse), warehouse).select("drop_no", *_COLUMNS)
 
 
+def inserted_facts_by_run(warehouse: Warehouse) -> DataFrame:
+    """Return `inserted_facts` with the `run_folder` behind each, where runs were landed and refreshed one by one."""
+    notes = warehouse.latest().notes
+    runs = [{"run_folder": run, "at": notes.get(REFRESHED_PART + part)} for run, part in loaded_runs(warehouse).items()]
+    loads = few_rows(warehouse.spark, runs, "run_folder string, at string")
+    loads = loads.selectExpr("run_folder", "cast(at AS timestamp_ntz) AS loaded_at")
+    return lookup(_loaded_facts(warehouse), loads, ["loaded_at"], "left").select("run_folder", *_COLUMNS)
+
+
 def growth_by_drop(warehouse: Warehouse) -> DataFrame:
     """Return, per applied drop and star table, the rows that the drop added and the table's size after it."""
     loads = union_all(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.times import epoch_micros, time_literal
 from cartwheel.operators.combine import side_by_side
+from cartwheel.plans import layout
 from cartwheel.plans.drops import forget_drops
 from cartwheel.plans.star_load import REFRESH
 from cartwheel.schemas import CALENDAR_COLUMNS, EVENT_COLUMNS, FACT_TABLE, STAR_TABLES
@@ -22,11 +23,22 @@ FLAT_STAR = "flat_star"
 # Loads within this span of the latest one keep their own load time when a table is compacted.
 KEPT_HISTORY = timedelta(days=28)
 
+_RESTORE = "restore"
+_FORGOTTEN_DROPS = "drops that the last restore undid"
+
 
 class HistoryFolded(ValueError):
     """A table was asked for as of an instant that lies among the loads which compaction has folded into one."""
 
 
+class WouldEmpty(ValueError):
+    """A restore would leave no row in a table that has some."""
+
+
+class NothingToUndo(RuntimeError):
+    """The last change to the star was not a restore."""
+
+
 def _folded_note(table: str) -> str:
     return f"{table} folded up to"
 
@@ -36,53 +48,91 @@ def clone_name(table: str) -> str:
     return f"{table}_clone"
 
 
-def clone_as_of(warehouse: Warehouse, instant: datetime, tables: Sequence[str] = STAR_TABLES) -> None:
-    """Write a clone of each table as it was at `instant`. The live tables stay as they are.
+def _backup_name(table: str, made_at: datetime) -> str:
+    return f"{table}_backup_{made_at:%Y%m%d_%H%M%S_%f}"
+
+
+def backups_of(change: Change, table: str) -> list[str]:
+    """Return the names of the tables that hold what restores have replaced of a table."""
+    return [name for name in change.contents.schemas if name.startswith(f"{table}_backup_")]
+
+
+def clone_as_of(
+    warehouse: Warehouse, instant: datetime, tables: Sequence[str] = STAR_TABLES, allow_empty: bool = True
+) -> None:
+    """Write a clone of each table as it was at `instant`: with the loads that had finished by then.
 
     A clone shares the folders of whole earlier loads, so undoing a load copies nothing. Only data in which several
-    loads are mixed, such as an attached table, is filtered and written again.
+    loads are mixed, such as an attached table, is filtered and written again. The live tables stay as they are.
     """
     with warehouse.change("clone") as change:
+        through = change.contents.loaded_through(STAR_TABLES, instant)
 
         def clone(table: str) -> None:
             folded = change.notes.get(_folded_note(table))
-            if folded and instant < datetime.fromisoformat(folded):
+            if folded and through < datetime.fromisoformat(folded):
                 raise HistoryFolded(f"{table} is compacted and cannot be taken back to before {folded}")
-            parts = change.parts(table)
-            change.point_to(clone_name(table), table, loads_up_to(parts, instant))
+            name, parts, mixed = clone_name(table), change.parts(table), change.table(table, [MIXED])
+            change.copy(table, name)
+            change.clear(name, set(parts).difference(loads_up_to(parts, through)))
             if MIXED in parts:
-                change.append(clone_name(table), change.table(table, [MIXED]).where(loaded_by(instant)), MIXED)
+                change.append(name, layout.arrange(change, table, mixed.where(loaded_by(through)), mixed), MIXED)
+            if not allow_empty and change.table(name).isEmpty() and not change.table(table).isEmpty():
+                raise WouldEmpty(f"{table} had no rows yet at {instant}")
 
         side_by_side(warehouse.spark, clone, tables)
 
 
-def restore(warehouse: Warehouse, instant: datetime, tables: Sequence[str] = STAR_TABLES) -> None:
-    """Take tables back to `instant`: clone them, then swap all clones in and drop them in one commit.
+def restore(
+    warehouse: Warehouse, instant: datetime, tables: Sequence[str] = STAR_TABLES, allow_empty: bool = True
+) -> None:
+    """Take tables back to `instant`: clone them, then swap all clones in and drop them in one batch.
 
-    Once the facts are restored, the drops that were undone can be loaded again. Their ids are not used again.
+    Each replaced table stays as `<table>_backup_<time>`. Once the facts are restored, the drops that were undone can be
+    loaded again. Their ids are not used again.
     """
-    clone_as_of(warehouse, instant, tables)
-    with warehouse.change("restore") as change:
+    clone_as_of(warehouse, instant, tables, allow_empty)
+    with warehouse.change(_RESTORE) as change:
+        through = change.contents.loaded_through(STAR_TABLES, instant)
         for table in tables:
-            change.point_to(table, clone_name(table))
+            change.copy(table, _backup_name(table, change.loaded_at))
+            change.copy(clone_name(table), table)
             change.drop(clone_name(table))
-        if FACT_TABLE in tables:
-            forget_drops(change, REFRESH, after=instant)
+        change.notes[_FORGOTTEN_DROPS] = forget_drops(change, REFRESH, after=through) if FACT_TABLE in tables else {}
+
+
+def undo_restore(warehouse: Warehouse) -> None:
+    """Put the backups of the last restore back. That would lose any load since, so it is refused after one."""
+    with warehouse.change("undo restore") as change:
+        changes = [batch for batch in change.contents.batches.values() if not batch.tables.isdisjoint(STAR_TABLES)]
+        last = changes[-1] if changes and changes[-1].job == _RESTORE else None
+        backups = {table: _backup_name(table, last.loaded_at) for table in STAR_TABLES if last and table in last.tables}
+        if not backups or not change.contents.schemas.keys() >= set(backups.values()):
+            raise NothingToUndo("the last change to the star was not a restore whose backups are still there")
+        for table, backup in backups.items():
+            change.copy(backup, table)
+            change.drop(backup)
+        change.notes.update(change.notes[_FORGOTTEN_DROPS])
 
 
 def store_by_load(change: Change, table: str, rows: DataFrame, replacing: Sequence[str] = ()) -> None:
     """Write rows of a star table as one part per load, the layout that refreshes leave."""
-    change.replace_parts(table, replacing, rows, by=epoch_micros("loaded_at"))
+    change.replace_parts(table, replacing, layout.arrange(change, table, rows, rows), by=epoch_micros("loaded_at"))
 
 
 def compact(warehouse: Warehouse, tables: Sequence[str] = (FACT_TABLE,), keep: timedelta = KEPT_HISTORY) -> None:
     """Fold the loads that lie `keep` or more before the latest one into a single load per table.
 
-    Reading a table as of any later instant gives the same rows as before, and later loads are not rewritten.
+    Reading a table as of any later instant gives the same rows as before, and later loads are not rewritten. Backups
+    that are older than `keep` are dropped.
     """
     with warehouse.change("compact") as change:
         horizon = Star(change.table).last_loaded_at(tables) - keep
         side_by_side(warehouse.spark, partial(_fold_loads, change, horizon), tables)
+        for table in tables:
+            for backup in backups_of(change, table):
+                if backup < _backup_name(table, change.loaded_at - keep):
+                    change.drop(backup)
 
 
 def _fold_loads(change: Change, horizon: datetime, table: str) -> None:
@@ -98,6 +148,13 @@ def _fold_loads(change: Change, horizon: datetime, table: str) -> None:
         store_by_load(change, table, folded, replacing=parts)
 
 
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """Return the data folders that no table uses now. They may be deleted while no job or reader is running."""
+    data, tables = f"{warehouse.root}/data/", warehouse.latest().folders.values()
+    used = {folder.removeprefix(data).split("/")[0] for folders in tables for folder in folders}
+    return [f"{data}{name}" for name in warehouse.files.names(f"{data}*") if name not in used]
+
+
 def export_flat(warehouse: Warehouse, star: Star) -> DataFrame:
     """Publish the star as one wide table in folders by year and month, replacing the last export, and return it."""
     columns = (*EVENT_COLUMNS, *CALENDAR_COLUMNS, "loaded_at")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.times import time_literal
 from cartwheel.operators.combine import side_by_side, union_all
-from cartwheel.plans import landing, maintenance, repairs, star_load, summaries
+from cartwheel.plans import landing, maintenance, repairs, retention, star_load, summaries
 from cartwheel.plans.drops import apply_drops, with_drop_no
 from cartwheel.plans.landing import LANDING
 from cartwheel.plans.load_report import growth_by_drop, inserted_facts, inserted_facts_by_drop
@@ -196,7 +196,7 @@ def refresh_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def refresh_until_stopped(change: Change, events: DataFrame) -> None:
         members = star_load.merge_dimensions(change, events)
-        if change.batch == last_drop:
+        if change.drop_no == last_drop:
             raise _DrillStop
         star_load.merge_facts(change, events, members)
 
@@ -258,6 +258,21 @@ def compact_fact_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.table(FACT_TABLE)
 
 
+def archive_old_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Live and archived rows per table and load, after facts from over 90 days before the last load were archived."""
+    warehouse, before = working_copy(spark, sf_dir, retention.ARCHIVED_TABLES), stored_star(spark, sf_dir)
+    retention.archive_facts(warehouse, before.last_loaded_at([FACT_TABLE]) - retention.KEPT_FACTS)
+    report = retention.archive_report(before, warehouse)
+    return report.replace({table: stored_name(table) for table in retention.ARCHIVED_TABLES}, subset=["table_name"])
+
+
+def erase_inactive_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The user dimension after the ids and tokens of users without an event in the last 90 days were erased."""
+    warehouse = working_copy(spark, sf_dir, [FACT_TABLE, EVENT.table, USER.table])
+    retention.erase_inactive(warehouse, landed_events(spark, sf_dir))
+    return retention.users_with_erasure(warehouse)
+
+
 def export_flat_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The star as one wide table, read back from its folders by year and month."""
     return maintenance.export_flat(Warehouse.scratch(spark), stored_star(spark, sf_dir))

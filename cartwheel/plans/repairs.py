@@ -1,6 +1,6 @@
 """Mend what the star's checks find: keys stored twice, ids that a dimension lost, and facts that were loaded again.
 
-Each repair is one commit, and running it a second time changes nothing.
+Each repair is one batch, running it a second time changes nothing, and they may run in any order.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from cartwheel.functions.times import time_literal
 from cartwheel.operators.combine import side_by_side, union_all
 from cartwheel.operators.merge import new_keys
 from cartwheel.operators.skew import lookup
+from cartwheel.plans import layout
+from cartwheel.plans.keyless import mark_keyless, without_keyless
 from cartwheel.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, GENERATED_DIMENSIONS, NATURAL_DIMENSIONS, Dimension
 from cartwheel.sources.warehouse import Change, Warehouse
 
@@ -35,20 +37,23 @@ def repair_keys(warehouse: Warehouse) -> DataFrame:
                 "repointed": F.col("repointed") | F.isnotnull("survivor"),
             }
             facts = lookup(facts, redirect, [id_column], "left", skew_of=stored).withColumns(moved).drop("survivor")
-        return change.replace(FACT_TABLE, facts.select(*FACT_COLUMNS, "loaded_at", "repointed"))
+        facts = facts.select(*FACT_COLUMNS, "loaded_at", "repointed")
+        return change.replace(FACT_TABLE, layout.arrange(change, FACT_TABLE, facts, stored))
 
 
 def _collapse(change: Change, dimension: Dimension) -> DataFrame:
     """Rewrite a dimension with one row per natural key; return each removed id with its survivor."""
-    members, id_column = change.table(dimension.table), dimension.id_column
+    stored, id_column = change.table(dimension.table), dimension.id_column
+    members = without_keyless(change, dimension, stored)
     repeated = change.stage(
         members.groupBy(*dimension.key)
         .agg(F.min(id_column).alias("survivor"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    copies = lookup(members, repeated, dimension.key, null_safe=True)
+    copies = lookup(members, repeated, dimension.key, null_safe=True, skew_of=stored)
     redirect = change.stage(copies.where(F.col(id_column) != F.col("survivor")).select(id_column, "survivor"))
-    change.replace(dimension.table, members.join(redirect, id_column, "left_anti"))
+    survivors = stored.join(redirect, id_column, "left_anti")
+    change.replace(dimension.table, layout.arrange(change, dimension.table, survivors, stored))
     return redirect
 
 
@@ -66,15 +71,18 @@ def collapse_ids(warehouse: Warehouse) -> None:
 def adopt_orphans(warehouse: Warehouse) -> DataFrame:
     """Give each id that facts use but its dimension lacks a placeholder row, so that inner joins lose no fact.
 
-    A placeholder has its id and otherwise nulls. Returns the `dimension` and `member_id` of each one that was added.
+    A placeholder has its id and otherwise nulls, and is listed as keyless. Returns the `dimension` and `member_id` of
+    each one that was added.
     """
     with warehouse.change("adopt orphans") as change:
         facts = change.table(FACT_TABLE)
 
         def adopt(dimension: Dimension) -> DataFrame:
-            id_column = dimension.id_column
-            missing = new_keys(facts.where(present(id_column)), change.table(dimension.table), [id_column])
+            id_column, stored = dimension.id_column, change.table(dimension.table)
+            missing = union_all([stored.limit(0), new_keys(facts.where(present(id_column)), stored, [id_column])])
             added = change.append(dimension.table, missing.withColumn("loaded_at", time_literal(change.loaded_at)))
+            if dimension.has_generated_id:
+                mark_keyless(change, dimension, added, "placeholder")
             return added.select(F.lit(dimension.name).alias("dimension"), F.col(id_column).alias("member_id"))
 
         return union_all(side_by_side(warehouse.spark, adopt, DIMENSIONS))
@@ -95,4 +103,4 @@ def remove_reinserted(warehouse: Warehouse) -> None:
         if not reinserted.isEmpty():
             marked = lookup(facts, reinserted, FACT_COLUMNS, "left", null_safe=True)
             kept = marked.where("first_loaded_at IS NULL OR loaded_at = first_loaded_at")
-            change.replace(FACT_TABLE, kept.select(*facts.columns))
+            change.replace(FACT_TABLE, layout.arrange(change, FACT_TABLE, kept.select(*facts.columns), facts))

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from cartwheel.functions.events import filled_brand, present
 from cartwheel.functions.times import calendar_fields, time_literal
 from cartwheel.operators.combine import side_by_side, union_all
-from cartwheel.operators.merge import fill_ids, highest_id, new_keys, not_matched, possible_matches, within_range_of
-from cartwheel.operators.skew import join_on, lookup
+from cartwheel.operators.merge import fill_ids, highest_id, new_keys, not_matched, within_range_of
+from cartwheel.operators.sizing import is_small
+from cartwheel.operators.skew import comparable, hot_keys, lookup
+from cartwheel.plans import layout
 from cartwheel.plans.drops import apply_drops, finished_drops
+from cartwheel.plans.keyless import without_keyless
 from cartwheel.plans.landing import LANDING
 from cartwheel.schemas import (
     BRAND,
@@ -32,11 +35,14 @@ from cartwheel.schemas import (
     USER,
     Dimension,
 )
-from cartwheel.sources.warehouse import STAGING, Change, Warehouse
+from cartwheel.sources.warehouse import SECTION, STAGING, Change, Warehouse
 
 # The job under which the warehouse records loads into the star.
 REFRESH = "refresh"
 
+# The note under this prefix and a part of the landing table holds the time of the load that took this part alone.
+REFRESHED_PART = "refreshed from "
+
 # Texts are swapped for their ids first, so that each shuffle moves narrower rows than the one before.
 _LOOKUP_ORDER = (BRAND, USER, EVENT)
 
@@ -50,63 +56,60 @@ def create_star(change: Change, tables: Sequence[str] = STAR_TABLES) -> None:
 def merge_dimension(change: Change, dimension: Dimension, events: DataFrame, null_safe: bool = False) -> None:
     """Insert each distinct natural key of `events` that the dimension lacks."""
     create_star(change, [dimension.table])
-    added = new_keys(events, _stored_near(change, dimension, events, null_safe), dimension.key, null_safe)
-    if dimension.has_generated_id:
-        without_ids = added.withColumn(dimension.id_column, F.lit(None).cast("bigint"))
-        numbered = _with_ids(change, dimension, without_ids)
-        _note_ids(change, dimension, change.append(dimension.table, _completed(change, dimension, numbered)))
-    else:
-        change.append(dimension.table, _completed(change, dimension, added))
+    stored = layout.stored_near(change, dimension, events, null_safe)
+    _insert(change, dimension, new_keys(events, stored, dimension.key, null_safe), events)
 
 
 def merge_and_resolve(change: Change, dimension: Dimension, events: DataFrame, null_safe: bool = False) -> DataFrame:
     """Like `merge_dimension`, for a dimension with generated ids; also return the members that these events use.
 
     The members, stored or new, have their id, their key and `is_new`. Facts are resolved against them, so a load reads
-    the whole dimension only once. A key stored twice gives both ids, or with `null_safe` the smaller.
+    the stored dimension only once. A key stored twice gives both ids, or with `null_safe` the smaller.
     """
-    table, key, id_column = dimension.table, dimension.key, dimension.id_column
-    create_star(change, [table])
-    stored = possible_matches(_stored_near(change, dimension, events, null_safe).select(*key, id_column), events, key)
-    if null_safe:
-        stored = stored.groupBy(*key).agg(F.min(id_column).alias(id_column))
-
-    members = join_on(events.select(*key).distinct(), stored, key, "left", null_safe)
-    numbered = _with_ids(change, dimension, members.withColumn("is_new", F.isnull(id_column)))
-    written = change.route(_completed(change, dimension, numbered), {table: F.col("is_new")})
-    _note_ids(change, dimension, written[table])
-    return union_all(written.values()).select(id_column, *key, "is_new")
-
-
-def _stored_near(change: Change, dimension: Dimension, events: DataFrame, null_safe: bool) -> DataFrame:
-    """Return the stored dimension; of the event dimension only the stretch of time in which `events` can match."""
-    stored = change.table(dimension.table)
-    if dimension is not EVENT:
-        return stored
-    return within_range_of(stored, events if null_safe else events.where(present(*EVENT.key)), "event_time")
-
-
-def _completed(change: Change, dimension: Dimension, members: DataFrame) -> DataFrame:
+    key, id_column = dimension.key, dimension.id_column
+    create_star(change, [dimension.table])
+    keys, members = events.select(*key).distinct(), []
+    if change.parts(dimension.table):
+        keys = keys if is_small(events) else change.stage(keys)
+        with layout.stored_matches(change, dimension, keys, null_safe) as stored:
+            if null_safe:
+                stored = without_keyless(change, dimension, stored).groupBy(*key).agg(F.min(id_column).alias(id_column))
+            known = change.stage(stored.select(id_column, *key))
+        members.append(known.withColumn("is_new", F.lit(False)))
+        keys = new_keys(keys, known, key, null_safe)
+    members.append(_insert(change, dimension, keys, events).select(id_column, *key, F.lit(True).alias("is_new")))
+    return union_all(members)
+
+
+def _insert(change: Change, dimension: Dimension, keys: DataFrame, events: DataFrame) -> DataFrame:
+    """Append new natural keys from `events` to a dimension, and return its new rows as written."""
+    table, id_column = dimension.table, dimension.id_column
     calendar = calendar_fields("event_time") if dimension is EVENT else {}
-    return members.withColumns({**calendar, "loaded_at": time_literal(change.loaded_at)})
+    rows = keys.withColumns({**calendar, "loaded_at": time_literal(change.loaded_at)})
+    if not dimension.has_generated_id:
+        return change.append(table, rows)
+
+    highest = highest_in_use(change, dimension)
+    rows = fill_ids(rows.withColumn(id_column, F.lit(None).cast("bigint")), id_column, above=highest)
+    if change.bucketing(table) or not is_small(events):
+        # Laying the rows out shuffles them, and a task that runs again would hand out its ids differently.
+        rows = change.stage(rows)
+    inserted = change.append(table, layout.arrange(change, table, rows, events))
+    change.notes[_highest_note(dimension)] = highest_id(inserted, id_column, at_least=highest)
+    return inserted
 
 
-def _with_ids(change: Change, dimension: Dimension, members: DataFrame) -> DataFrame:
-    """Give the members without an id one above all in use.
+def highest_in_use(change: Change, dimension: Dimension) -> int:
+    """Return the highest id of a dimension that was ever in use.
 
-    Facts count too, since they may point to rows that the dimension lost. Only the first load scans for the highest
-    id; later ones find it in the warehouse's notes.
+    Facts count too, since they may point to rows that the dimension lost. Only the first call scans for it; later
+    ones find it in the warehouse's notes.
     """
     id_column, note = dimension.id_column, _highest_note(dimension)
     if note not in change.notes:
         used = [change.table(table).select(id_column) for table in (dimension.table, FACT_TABLE) if change.parts(table)]
         change.notes[note] = highest_id(union_all(used), id_column) if used else 0
-    return fill_ids(members, id_column, above=change.notes[note])
-
-
-def _note_ids(change: Change, dimension: Dimension, inserted: DataFrame) -> None:
-    note = _highest_note(dimension)
-    change.notes[note] = highest_id(inserted, dimension.id_column, at_least=change.notes[note])
+    return change.notes[note]
 
 
 def _highest_note(dimension: Dimension) -> str:
@@ -133,24 +136,27 @@ def merge_facts(
     """Resolve events to ids and insert each result, repeats included, that no stored fact equals.
 
     A fact with a new id cannot be stored yet. That is most of a load, and it goes straight into the table. Only the
-    rest is compared, and only with the stored facts in its range of event ids.
+    rest is compared, and only with the stored facts of its dates and its range of event ids.
     """
     create_star(change, [FACT_TABLE])
-    stored = change.table(FACT_TABLE)
+    stored = layout.on_dates_of(change, FACT_TABLE, members[EVENT].where("NOT is_new"))
     if not null_safe:
         events = events.where(present(*(column for dimension in _LOOKUP_ORDER for column in dimension.key)))
 
-    facts = events
+    facts, hot, columns = events, {}, [*FACT_COLUMNS, time_literal(change.loaded_at).alias("loaded_at")]
+    if not is_small(events):
+        hot = hot_keys(events, *(comparable(dimension.key, events, members[dimension]) for dimension in _LOOKUP_ORDER))
+        columns += [layout.event_date(), layout.event_date().alias("event_date")]
     for dimension in _LOOKUP_ORDER:
         named = members[dimension].withColumnRenamed("is_new", f"new_{dimension.name}")
-        facts = lookup(facts, named, dimension.key, null_safe=null_safe, skew_of=events)
+        facts = lookup(facts, named, dimension.key, null_safe=null_safe, hot=hot)
     has_new_id = reduce(operator.or_, (F.col(f"new_{dimension.name}") for dimension in _LOOKUP_ORDER))
-    facts = facts.select(*FACT_COLUMNS, time_literal(change.loaded_at).alias("loaded_at"), has_new_id.alias("is_new"))
 
-    doubtful = change.route(facts, {FACT_TABLE: F.col("is_new")})[STAGING]
+    doubtful = change.route(facts.select(*columns, has_new_id.alias("is_new")), {FACT_TABLE: F.col("is_new")})[STAGING]
     if doubtful.inputFiles():
         nearby = within_range_of(stored, doubtful, EVENT.id_column)
-        change.append(FACT_TABLE, not_matched(doubtful, nearby, FACT_COLUMNS, null_safe).drop("is_new"))
+        unmatched = not_matched(doubtful, nearby, FACT_COLUMNS, null_safe).drop("is_new")
+        change.append(FACT_TABLE, unmatched.withColumnRenamed("event_date", SECTION))
 
 
 def refresh(change: Change, events: DataFrame, null_safe: bool = False) -> None:
@@ -187,6 +193,14 @@ def refresh_from_landing(warehouse: Warehouse, null_safe: bool = False, drop_no:
             refresh(change, change.consume(LANDING), null_safe)
 
 
+def refresh_load_by_load(warehouse: Warehouse, null_safe: bool = False) -> None:
+    """Refresh once for each load into the landing table, oldest first, until none is left."""
+    while waiting := warehouse.latest().parts_of(LANDING):
+        with warehouse.change(REFRESH) as change:
+            refresh(change, change.consume(LANDING, waiting[:1]), null_safe)
+            change.notes[REFRESHED_PART + waiting[0]] = change.loaded_at.isoformat()
+
+
 def refresh_drop_by_drop(warehouse: Warehouse) -> None:
     """Refresh once for each unfinished drop of a landing table that has `drop_no`, then clear those rows."""
     with warehouse.change("clear landing") as clearing:

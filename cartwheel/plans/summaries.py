@@ -87,7 +87,7 @@ def update_brand_totals(warehouse: Warehouse, star: Star, through: datetime) ->
         change.create(BRAND_TOTALS, _TOTALS_SCHEMA)
         applied = _applied_through(change.notes)
         if through > applied:
-            facts = star.as_of(through).facts.where(~loaded_by(applied))
+            facts = star.facts.where(loaded_by(through) & ~loaded_by(applied))
             upsert(change, BRAND_TOTALS, _daily_totals(star, facts), month_start("event_date"), _add_totals)
             change.notes[_TOTALS_THROUGH] = through.isoformat()
 

@@ -125,7 +125,7 @@ def lost_values(lines: DataFrame) -> DataFrame:
 
     losses = F.array(*(loss(name, kind) for name, kind in EVENT_FIELDS.items() if kind != "string"))
     return (
-        bind_by_header(lines.where(_IS_PICKED))
+        bind_by_header(lines.where(_IS_PICKED), materialize(header_lines(lines)))
         .select("file_path", "line_no", F.inline(losses))
         .where(F.isnotnull("text"))
         .groupBy("file_path", "column_name")

@@ -28,10 +28,10 @@ def write_filter(warehouse: Warehouse, name: str, members: DataFrame, key: Seque
 
 def screen(warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Return each distinct complete key of `rows` with `maybe_stored`. Where it is false, the key is surely new."""
-    commit = warehouse.latest()
-    shape = BloomFilter(key, commit.notes[_size_note(name)], _BITS_PER_KEY)
+    contents = warehouse.latest()
+    shape = BloomFilter(key, contents.notes[_size_note(name)], _BITS_PER_KEY)
     keys = rows.where(present(*key)).select(*key).distinct()
-    return shape.test(keys, warehouse.table_at(commit, name), "maybe_stored")
+    return shape.test(keys, warehouse.table_at(contents, name), "maybe_stored")
 
 
 def _size_note(name: str) -> str:

@@ -6,23 +6,26 @@ place. Spark's CSV reader binds all files to one column order and silently skips
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import re
+from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwheel.operators.combine import few_rows, no_rows
+from cartwheel.operators.merge import ROW_IN_TASK_MASK
 from cartwheel.operators.skew import lookup
 from cartwheel.schemas import EVENT_COLUMNS, EVENT_FIELDS
-from cartwheel.sources.files import Files
-from cartwheel.sources.scratch import materialize, scratch_scope
+from cartwheel.sources.files import Files, FileVersion, in_parallel
+from cartwheel.sources.scratch import materialize
 
 # Line 1 is a file's header, whatever it says. The later lines hold records, unless they are empty.
 IS_HEADER = "line_no = 1"
 IS_DATA = "line_no > 1 AND line <> ''"
 
-_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
-_SPLIT = ("uri", "split_start")
+_SPLIT = ("file_path", "split_start")
+_PATTERN_MARKS = re.compile(r"[\\*?\[\]{}]")
 
 # Inner quotes are doubled; backslashes, NUL and outer blanks are ordinary text.
 _DIALECT = {
@@ -36,20 +39,81 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def scan_csv_files(spark: SparkSession, *folders: str) -> DataFrame:
-    """Return the text of the CSV files that are below the folders now; later arrivals are not part of it."""
-    return _with_origin(spark.read.options(**_CSV_FILES).text(list(folders)))
+class CsvFiles:
+    """A fixed list of CSV files below a root folder. Files that arrive later are not part of it."""
+
+    def __init__(self, spark: SparkSession, root: str, versions: Sequence[FileVersion]) -> None:
+        self.spark, self.root, self.versions = spark, root, versions
+        self.paths = [version.path for version in versions]
+        self._split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+    @classmethod
+    def below(cls, spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> CsvFiles:
+        """Return the files whose names end in `.csv`, in and under the root or only the named folders of it."""
+        files = Files(spark)
+        found = (version for folder in folders for version in files.find(root, folder))
+        return cls(spark, root, [version for version in found if version.path.endswith(".csv")])
+
+    def only(self, paths: set[str]) -> CsvFiles:
+        """Return those of the files that have one of the paths."""
+        return CsvFiles(self.spark, self.root, [version for version in self.versions if version.path in paths])
+
+    def headers(self) -> DataFrame:
+        """Return each file's file_path and its first `line`, reading nothing else."""
+        lines = in_parallel(Files(self.spark).first_line, [f"{self.root}/{path}" for path in self.paths])
+        rows = [{"file_path": path, "line": line} for path, line in zip(self.paths, lines, strict=True)]
+        return few_rows(self.spark, rows, "file_path string, line string")
+
+    def lines(self) -> DataFrame:
+        """Return file_path, split_start, line_no and line, in one pass without a shuffle or a cache.
+
+        A large file is split over tasks. Lines are numbered within their split: truly in the first, and from 2 in the
+        others, so line 1 is always the header. `renumber` makes the other numbers true as well.
+        """
+        size = sum(version.size for version in self.versions)
+        return self._scan(self.paths).coalesce(self.spark.sparkContext.defaultParallelism + size // self._split_bytes)
+
+    def renumber(self, lines: DataFrame) -> DataFrame:
+        """Give some of `lines` the numbers that they have in their files. Only those files are read again."""
+        paths = [row.file_path for row in lines.where("split_start > 0").select("file_path").distinct().collect()]
+        lines_before = F.sum("count").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("count")
+        splits = self._scan(paths).groupBy(*_SPLIT).count().select(*_SPLIT, (lines_before - 1).alias("shift"))
+        shifted = lookup(lines, materialize(splits.where("split_start > 0")), _SPLIT, "left")
+        return shifted.withColumn("line_no", F.expr("line_no + coalesce(shift, 0)")).drop("shift", "split_start")
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        none = no_rows(self.spark, "file_path string, split_start bigint, line_no bigint, line string")
+        if not paths:
+            return none
+        literal = [_PATTERN_MARKS.sub(r"\\\g<0>", f"{self.root}/{path}") for path in paths]
+        place = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK_MASK)
+        lines = (
+            _one_split_per_task(self.spark, self._split_bytes)
+            .read.text(literal)
+            .select(
+                self._path_below_root().alias("file_path"),
+                F.col("_metadata.file_block_start").alias("split_start"),
+                (place + F.expr("IF(_metadata.file_block_start = 0, 1, 2)")).alias("line_no"),
+                F.col("value").alias("line"),
+            )
+        )
+        # The union hands the scan to the caller's session, whose settings govern everything else.
+        return none.union(lines)
 
+    def _path_below_root(self) -> Column:
+        depth = Files(self.spark).absolute(self.root).rstrip("/").count("/")
+        encoded = F.regexp_replace("_metadata.file_path", f"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/", "")
+        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
-def watch_csv_files(spark: SparkSession, folder: str, bytes_per_batch: int, archive: str | None = None) -> DataFrame:
-    """Return the text of the CSV files that arrive below `folder` as a stream.
 
-    With `archive`, Spark moves the files of a finished batch there when the next batch starts.
-    """
-    reader = spark.readStream.options(**_CSV_FILES, **arrival_options(bytes_per_batch))
-    if archive:
-        reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
-    return _with_origin(reader.text(folder))
+@cache
+def _one_split_per_task(spark: SparkSession, split_bytes: int) -> SparkSession:
+    """Return a session that cuts files alike on any cluster, so that a row's place in its task is that in its split."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
 
 
 def arrival_options(bytes_per_batch: int | None) -> dict[str, str]:
@@ -58,46 +122,6 @@ def arrival_options(bytes_per_batch: int | None) -> dict[str, str]:
     return {"maxFileAge": "36500d", **limit}
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path AS uri", "_metadata.file_block_start AS split_start", "value AS line")
-
-
-@contextmanager
-def numbered_lines(text: DataFrame, root: str, skipped_files: DataFrame | None = None) -> Iterator[DataFrame]:
-    """Give scanned text the columns file_path (below `root`), line_no and line for the length of a block.
-
-    Files stay split over tasks. A first pass counts the lines of each split, and those counts are joined back as
-    offsets. Both passes have to see the same splits, which persisting the scan guarantees; what a lost executor held
-    is read again from the same split. Files whose file_path is in `skipped_files` are left out.
-    """
-    scanned = text.withColumn("position", F.monotonically_increasing_id()).persist()
-    try:
-        splits = _split_offsets(scanned, root)
-        if skipped_files is not None:
-            splits = splits.join(skipped_files, "file_path", "left_anti")
-        with scratch_scope(text.sparkSession):
-            offsets = materialize(splits)
-            yield lookup(scanned, offsets, _SPLIT).selectExpr("file_path", "position + offset AS line_no", "line")
-    finally:
-        scanned.unpersist()
-
-
-def _split_offsets(scanned: DataFrame, root: str) -> DataFrame:
-    """Return each split's file_path and the `offset` that turns the positions of its lines into line numbers."""
-    lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start")) - F.col("lines")
-    path = F.url_decode(F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    root_length = len(Files(scanned.sparkSession).absolute(root).rstrip("/"))
-    return (
-        scanned.groupBy(*_SPLIT)
-        .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
-        .select(
-            *_SPLIT,
-            F.substr(path, F.lit(root_length + 2)).alias("file_path"),
-            (lines_before - F.col("first_position") + 1).alias("offset"),
-        )
-    )
-
-
 def header_lines(lines: DataFrame) -> DataFrame:
     """Return the first line of each file."""
     return lines.where(IS_HEADER)
@@ -108,14 +132,18 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(IS_DATA)
 
 
-def write_events(events: DataFrame, folder: str) -> None:
-    """Write events to a new folder as CSV files with a header and the columns in landing order."""
-    writer = events.select(*EVENT_COLUMNS).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)
+def write_events(events: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
+    """Write events to a new folder as CSV files with a header and the columns in landing order.
+
+    `by` names further text columns, each value of which gets a sub-folder.
+    """
+    writer = events.select(*EVENT_COLUMNS, *by).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.partitionBy(*by).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)
 
 
-def read_events(spark: SparkSession, folder: str) -> DataFrame:
+def read_events(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
     """Read back what `write_events` wrote. Empty text comes back as null and every other value as it was."""
-    texts = ", ".join(f"{name} string" for name in EVENT_COLUMNS)
+    texts = ", ".join(f"{name} string" for name in (*EVENT_COLUMNS, *by))
     rows = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").schema(texts).csv(folder)
-    return rows.select(*(F.nullif(name, F.lit("")).cast(kind).alias(name) for name, kind in EVENT_FIELDS.items()))
+    typed = (F.nullif(name, F.lit("")).cast(kind).alias(name) for name, kind in EVENT_FIELDS.items())
+    return rows.select(*by, *typed)

@@ -3,17 +3,42 @@
 from __future__ import annotations
 
 import posixpath
-from urllib.parse import unquote, urlsplit
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_PARALLEL_CALLS = 16
+_CALLS_PER_THREAD = 8
+
+
+def in_parallel(operation: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Apply a file operation to each item. Many are done at once, because on a remote store each mostly waits."""
+    if len(items) <= _CALLS_PER_THREAD:
+        return list(map(operation, items))
+    with ThreadPoolExecutor(min(_PARALLEL_CALLS, 1 + len(items) // _CALLS_PER_THREAD)) as pool:
+        return list(pool.map(operation, items))
+
+
+class FileVersion(NamedTuple):
+    """A file as it was found. Size and modification time tell it from a later upload under the same name."""
+
+    path: str
+    size: int
+    modified: int
+
 
 class Files:
     """The file systems that a session can reach. Paths are plain text, not URL-encoded."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str):
@@ -28,18 +53,24 @@ class Files:
     def names(self, pattern: str) -> list[str]:
         """Return the sorted names of the files and folders that match a glob pattern."""
         system, location = self._locate(pattern)
-        return [status.getPath().getName() for status in system.globStatus(location) or ()]
-
-    def paths(self, pattern: str) -> list[str]:
-        """Return the sorted paths that match a glob pattern."""
-        system, location = self._locate(pattern)
-        return [status.getPath().toString() for status in system.globStatus(location) or ()]
-
-    def last_name(self, pattern: str) -> str | None:
-        """Return the greatest name that matches a glob pattern, without fetching the others."""
-        system, location = self._locate(pattern)
-        matches = system.globStatus(location)
-        return matches[-1].getPath().getName() if matches else None
+        found = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+        # One call fetches all paths, however many there are.
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(found).mkString("\0") if found else ""
+        return [posixpath.basename(path) for path in joined.split("\0") if path]
+
+    def find(self, root: str, below: str = "") -> list[FileVersion]:
+        """Return the file `below` a root folder, or all files under the folder there, with paths from the root."""
+        system, location = self._locate(posixpath.join(root, below))
+        top, found = len(self.absolute(root).rstrip("/")) + 1, []
+        waiting = list(system.listStatus(location)) if system.exists(location) else []
+        while waiting:
+            status = waiting.pop()
+            if status.isDirectory():
+                waiting += system.listStatus(status.getPath())
+            else:
+                path = status.getPath().toUri().getPath()[top:]
+                found.append(FileVersion(path, status.getLen(), status.getModificationTime()))
+        return sorted(found)
 
     def absolute(self, path: str) -> str:
         """Return the path from the top of its file system, without scheme or host."""
@@ -51,11 +82,6 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toUri().toASCIIString()
 
-    def relative(self, uris: list[str], folder: str) -> list[str]:
-        """Turn URL-encoded file addresses, as Spark reports them, into paths below `folder`."""
-        top = self.absolute(folder)
-        return [posixpath.relpath(unquote(urlsplit(uri).path), top) for uri in uris]
-
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         system, location = self._locate(path)
@@ -79,6 +105,15 @@ class Files:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> str:
+        """Return line 1 of a text file as Spark reads it, without reading on."""
+        system, location = self._locate(path)
+        stream = getattr(self._jvm, "java.io.InputStreamReader")(system.open(location), "UTF-8")
+        try:
+            return (getattr(self._jvm, "java.io.BufferedReader")(stream).readLine() or "").removeprefix("\ufeff")
+        finally:
+            stream.close()
+
     def publish_text(self, path: str, text: str) -> None:
         """Create a UTF-8 file like `publish`."""
         self.publish(path, text.encode())

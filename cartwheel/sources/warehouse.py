@@ -1,28 +1,33 @@
-"""Named Parquet tables whose changes become visible together or not at all.
+"""Named Parquet tables that are written batch by batch, and the record of which batches have finished.
 
-A refresh writes six tables and clears a seventh, and plain Parquet has no transaction to hold that together. So Spark
-writes each batch of rows to a new folder, and the job then publishes one small JSON file that lists the folders of
-every table. A job that stops before that has changed nothing, which is what makes every load safe to run again.
-Published data is never changed or deleted, so a reader keeps a consistent view for as long as it runs.
+Spark writes the rows of each batch to new folders. When all are written, the job leaves one small record of what this
+batch did, and readers see only batches that have one. A job that stops earlier has changed nothing and can be run
+again. No folder is renamed and nothing is locked, so this also works on object storage.
+
+Each table has one writer at a time. Jobs that write different tables may run side by side.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import datetime
-from typing import Any
+from typing import Any, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.events import present
 from cartwheel.functions.times import EPOCH, MICROSECOND, utc_now
 from cartwheel.operators.combine import no_rows
-from cartwheel.sources.files import Files, OwnFolder
+from cartwheel.sources.buckets import Bucketing
+from cartwheel.sources.files import Files, OwnFolder, in_parallel
 from cartwheel.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -33,171 +38,181 @@ MIXED = ""
 # Where rows go that belong to no table. They can be read until the change that wrote them ends.
 STAGING = "staging"
 
-
-class ConcurrentChange(RuntimeError):
-    """Another job changed what this one relied on. Nothing was published; run the job again."""
+# Rows that have this column are written to one folder per value of it, so that readers can pick folders.
+SECTION = "section"
 
 
 class NoSuchTable(LookupError):
     """A job asked for a table that no earlier job has created."""
 
 
+class Batch(NamedTuple):
+    """A finished batch. Its rows carry `loaded_at`, the time at which it began, and count from `committed_at` on."""
+
+    job: str
+    loaded_at: datetime
+    committed_at: datetime
+    tables: frozenset[str]
+
+
 @dataclass
-class Commit:
-    """One published state of the warehouse.
+class Contents:
+    """What the finished batches add up to.
 
     `folders` maps each table to its folders and each folder to the label of the part that it belongs to: the load
     that appended it, or a value such as a week. `notes` holds what jobs remember together with the data.
     """
 
-    version: int = 0
-    loaded_at: str = EPOCH.isoformat()
-    job: str = ""
-    batch: int | None = None
     schemas: dict[str, str] = field(default_factory=dict)
     folders: dict[str, dict[str, str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    batches: dict[str, Batch] = field(default_factory=dict)
+
+    @property
+    def committed_at(self) -> datetime:
+        """When the last batch finished."""
+        return max((batch.committed_at for batch in self.batches.values()), default=EPOCH)
 
     def folders_of(self, table: str, parts: Collection[str] | None = None) -> list[str]:
         """Return the folders of a table, or of the named parts of it."""
         return [folder for folder, part in self.folders.get(table, {}).items() if parts is None or part in parts]
 
     def parts_of(self, table: str) -> list[str]:
-        """Return the labels of a table's parts; none for a table that is new or was cleared."""
+        """Return the labels of a table's parts, oldest first; none for a table that is new or was cleared."""
         return list(dict.fromkeys(self.folders.get(table, {}).values()))
 
+    def loaded_through(self, tables: Collection[str], instant: datetime) -> datetime:
+        """Return the latest `loaded_at` that the tables showed at `instant`. A batch under way then does not count."""
+        under_way = (
+            batch.loaded_at - MICROSECOND
+            for batch in self.batches.values()
+            if instant < batch.committed_at and not batch.tables.isdisjoint(tables)
+        )
+        return min([instant, *under_way])
+
+    def copy(self) -> Contents:
+        """Return contents that can be changed on their own."""
+        return Contents(dict(self.schemas), deepcopy(self.folders), dict(self.notes), dict(self.batches))
+
+    def apply(self, step: str, table: str, detail: Any) -> None:
+        """Take account of one step of a batch."""
+        if step == "create":
+            self.schemas.setdefault(table, detail)
+            self.folders.setdefault(table, {})
+        elif step == "add":
+            self.folders[table].update(detail)
+        elif step == "clear":
+            for folder in self.folders_of(table, detail):
+                del self.folders[table][folder]
+        elif step == "copy":
+            self.schemas[table], self.folders[table] = self.schemas[detail], dict(self.folders[detail])
+        else:
+            del self.schemas[table], self.folders[table]
+
 
 class Warehouse:
-    """The tables under one root folder, on a file system that renames atomically."""
+    """The tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.files = Files(spark)
         self.root = (root if ":" in root else self.files.absolute(root)).rstrip("/")
-        self._version_seen = 0
+        self._contents = Contents()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """Return an empty warehouse that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def commit(self, version: int) -> Commit:
-        """Return a published state. Version 0 is the empty warehouse."""
-        return Commit(**json.loads(self.files.read_text(self._commit_path(version)))) if version else Commit()
-
-    def latest(self) -> Commit:
-        """Return the state that was published last. Only the first call lists the history; later ones look ahead."""
-        version = self._version_seen
-        if not version and (name := self.files.last_name(f"{self.root}/commits/[0-9]*.json")):
-            version = int(name.removesuffix(".json"))
-        while self.files.exists(self._commit_path(version + 1)):
-            version += 1
-        self._version_seen = version
-        return self.commit(version)
+    def latest(self) -> Contents:
+        """Return the contents after all batches that have finished by now. Each record is read only once."""
+        contents = self._contents
+        if names := [name for name in self.files.names(f"{self.root}/batches/*.json") if name not in contents.batches]:
+            contents = contents.copy()
+            texts = in_parallel(self.files.read_text, [f"{self.root}/batches/{name}" for name in names])
+            for name, record in zip(names, map(json.loads, texts), strict=True):
+                for step in record["steps"]:
+                    contents.apply(*step)
+                contents.notes.update(record["notes"])
+                times = map(datetime.fromisoformat, (record["loaded_at"], record["committed_at"]))
+                contents.batches[name] = Batch(record["job"], *times, frozenset(step[1] for step in record["steps"]))
+            self._contents = contents
+        return contents
 
     def table(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
-        """Return a table, or the named parts of it, as last published."""
+        """Return a table, or the named parts of it, as it is now."""
         return self.table_at(self.latest(), name, parts)
 
-    def table_at(self, commit: Commit, name: str, parts: Collection[str] | None = None) -> DataFrame:
-        """Return a table as of one commit. Tables that are read from the same commit fit together."""
-        if name not in commit.schemas:
+    def table_at(self, contents: Contents, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """Return a table of given contents. Tables that are read from the same contents fit together."""
+        if name not in contents.schemas:
             raise NoSuchTable(f"no table {name} in {self.root}")
-        return _read(self.spark, commit.schemas[name], commit.folders_of(name, parts))
+        return read_folders(self.spark, contents.schemas[name], contents.folders_of(name, parts))
 
     def create_views(self) -> None:
-        """Offer every table, as last published, to `spark.sql` as a temporary view of the same name."""
-        commit = self.latest()
-        for name in commit.schemas:
-            self.table_at(commit, name).createOrReplaceTempView(name)
+        """Offer every table, as it is now, to `spark.sql` as a temporary view of the same name."""
+        contents = self.latest()
+        for name in contents.schemas:
+            self.table_at(contents, name).createOrReplaceTempView(name)
 
     def history(self) -> DataFrame:
-        """Return one row per commit: version, loaded_at, job and the batch that the job applied."""
-        self.files.make_folder(f"{self.root}/commits")
-        reader = self.spark.read.schema("version bigint, loaded_at string, job string, batch bigint")
-        return reader.json(f"{self.root}/commits").withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
-
-    def unused_folders(self) -> list[str]:
-        """Return the data folders that no table uses now. They may be deleted while no job or reader is running."""
-        data = f"{self.root}/data/"
-        used = {folder.removeprefix(data).split("/")[0] for table in self.latest().folders.values() for folder in table}
-        return [f"{data}{name}" for name in self.files.names(f"{data}*") if name not in used]
+        """Return one row per finished batch: job, the drop that it applied, loaded_at and committed_at."""
+        self.files.make_folder(f"{self.root}/batches")
+        reader = self.spark.read.schema("job string, drop_no int, loaded_at string, committed_at string")
+        times = {name: F.col(name).cast("timestamp_ntz") for name in ("loaded_at", "committed_at")}
+        return reader.json(f"{self.root}/batches").withColumns(times)
 
     @contextmanager
-    def change(self, job: str, batch: int | None = None) -> Iterator[Change]:
-        """Collect writes and publish them when the block ends without an error. No writes, no commit."""
-        change = Change(self, job, batch)
+    def change(self, job: str, drop_no: int | None = None) -> Iterator[Change]:
+        """Write one batch, which is recorded when the block ends without an error, unless it did nothing."""
+        change = Change(self, job, drop_no)
         try:
             yield change
         except BaseException:
             change.discard()
             raise
-        change.remove_staging()
-        if not change.is_empty:
-            self._publish(change)
-
-    def _publish(self, change: Change) -> None:
-        """Publish a change as the next version. If another job takes that version first, build on that one."""
-        while True:
-            try:
-                commit = change.applied_to(self.latest())
-            except ConcurrentChange:
-                change.discard()
-                raise
-            with suppress(FileExistsError):
-                self.files.publish_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
-                log.info("%s: published version %d (%s)", self.root, commit.version, commit.job)
-                return
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.root}/commits/{version:012d}.json"
+        change.finish()
 
 
 class Change:
-    """The unpublished writes of one job. Threads may share it as long as each works on its own tables."""
+    """A batch that is being written. Threads may share it as long as each works on its own tables."""
 
-    def __init__(self, warehouse: Warehouse, job: str, batch: int | None) -> None:
+    def __init__(self, warehouse: Warehouse, job: str, drop_no: int | None) -> None:
         self.spark = warehouse.spark
         self._warehouse = warehouse
-        self.job, self.batch = job, batch
-        self._base = warehouse.latest()
-        self._state = deepcopy(self._base)
-        self._relied_on: set[str] = set()
+        self.job, self.drop_no = job, drop_no
+        self._before = warehouse.latest()
+        self.contents = self._before.copy()
+        self.notes = self.contents.notes
+        self.loaded_at = max(utc_now(), self._before.committed_at + MICROSECOND)
+        self._steps: list[tuple[str, str, Any]] = []
         self._written: list[OwnFolder] = []
         self._staging: list[tuple[OwnFolder, str]] = []
-        self.loaded_at = max(utc_now(), datetime.fromisoformat(self._base.loaded_at) + MICROSECOND)
-        self.notes = self._state.notes
-
-    @property
-    def is_empty(self) -> bool:
-        """Whether there is nothing to publish."""
-        return self._state == self._base
 
     def table(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
-        """Return a table with this change's writes. The change fails if another job alters the table meanwhile."""
-        self._relied_on.add(name)
-        return self._warehouse.table_at(self._state, name, parts)
+        """Return a table, or the named parts of it, with this batch's writes."""
+        return self._warehouse.table_at(self.contents, name, parts)
 
     def parts(self, name: str) -> list[str]:
-        """Return the labels of a table's parts, with this change's writes."""
-        return self._state.parts_of(name)
+        """Return the labels of a table's parts, with this batch's writes."""
+        return self.contents.parts_of(name)
 
     def create(self, name: str, schema: str) -> None:
         """Create an empty table unless it exists."""
-        self._state.schemas.setdefault(name, schema)
-        self._state.folders.setdefault(name, {})
+        if name not in self.contents.schemas:
+            self._do("create", name, schema)
 
     def attach(self, name: str, folder: str, schema: str) -> None:
         """Add existing Parquet data to a table where it lies. It is only ever read."""
         self.create(name, schema)
-        self._state.folders[name][folder] = MIXED
+        self._do("add", name, {folder: MIXED})
 
     def append(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Append rows, by default as the part of this load, and return them as written."""
         self.create(name, _schema_of(rows))
-        folder = self._write(name, rows)
-        self._state.folders[name][folder.path] = load_part(self.loaded_at) if part is None else part
-        return _read(self.spark, self._state.schemas[name], [folder.path])
+        folders = self._store(name, rows)[MIXED]
+        self._do("add", name, dict.fromkeys(folders, load_part(self.loaded_at) if part is None else part))
+        return read_folders(self.spark, self.contents.schemas[name], folders)
 
     def route(self, rows: DataFrame, into: Mapping[str, Column], otherwise: str = STAGING) -> dict[str, DataFrame]:
         """Compute rows once and append each to the first existing table in `into` whose condition it meets.
@@ -206,28 +221,28 @@ class Change:
         """
         destination = F.coalesce(*(F.when(condition, table) for table, condition in into.items()), F.lit(otherwise))
         folder = self._write(next(iter(into)), rows.withColumn("part", destination), ["part"])
-        filled = self._parts_in(folder)
-        received = {table: [filled[table]] if table in filled else [] for table in (*into, otherwise)}
+        received = dict.fromkeys((*into, otherwise), ()) | self._parts_in(folder, rows)
         for table, paths in received.items():
             if table == STAGING:
-                self._staging.append((folder, f"part={STAGING}" if filled.keys() - {STAGING} else ""))
-            else:
-                self._state.folders[table].update(dict.fromkeys(paths, load_part(self.loaded_at)))
-        return {table: _read(self.spark, _schema_of(rows), paths) for table, paths in received.items()}
+                is_shared = any(others for name, others in received.items() if name != STAGING)
+                self._staging.append((folder, f"part={STAGING}" if is_shared else ""))
+            elif paths:
+                self._do("add", table, dict.fromkeys(paths, load_part(self.loaded_at)))
+        return {table: read_folders(self.spark, _schema_of(rows), paths) for table, paths in received.items()}
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows once into staging data, which is readable until the change ends."""
         folder = self._write(STAGING, rows)
         self._staging.append((folder, ""))
-        return _read(self.spark, _schema_of(rows), [folder.path])
+        return read_folders(self.spark, _schema_of(rows), [folder.path])
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the content of a table, creating it if need be, and return the rows as written."""
         self.create(name, _schema_of(rows))
-        self._relied_on.add(name)
-        folder = self._write(name, rows, partition_by)
-        self._state.folders[name] = {folder.path: MIXED}
-        return _read(self.spark, _schema_of(rows), [folder.path])
+        folders = [self._write(name, rows, partition_by).path] if partition_by else self._store(name, rows)[MIXED]
+        self.clear(name)
+        self._do("add", name, dict.fromkeys(folders, MIXED))
+        return read_folders(self.spark, _schema_of(rows), folders)
 
     def replace_parts(self, name: str, parts: Collection[str], rows: DataFrame, by: Column) -> None:
         """Replace the named parts by `rows`, sorted into parts by a non-null date or number. Others stay untouched.
@@ -235,78 +250,98 @@ class Change:
         Rebalancing gives a small part one file and splits a large one over as many tasks as it needs.
         """
         self.create(name, _schema_of(rows))
-        folder = self._write(name, rows.withColumn("part", by).hint("rebalance", "part"), ["part"])
-        for replaced in self._state.folders_of(name, parts):
-            del self._state.folders[name][replaced]
-        for part, path in self._parts_in(folder).items():
-            self._state.folders[name][path] = part
-
-    def consume(self, name: str) -> DataFrame:
-        """Return a table's rows and take them out of it. Rows that other jobs append meanwhile stay."""
-        rows = self._warehouse.table_at(self._state, name)
-        self._state.folders[name] = {}
+        written = self._store(name, rows.withColumn("part", by).hint("rebalance", "part"), ["part"])
+        self.clear(name, parts)
+        self._do("add", name, {path: part for part, paths in written.items() for path in paths})
+
+    def consume(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """Return a table's rows, or the named parts, and mark them as taken. Rows appended meanwhile stay."""
+        rows = self.table(name, parts)
+        self.clear(name, self.parts(name) if parts is None else parts)
         return rows
 
-    def point_to(self, name: str, other: str, parts: Collection[str] | None = None) -> None:
-        """Give a table the content of another one, or of the named parts of it, without copying rows."""
-        self._relied_on.update((name, other))
-        state = self._state
-        state.schemas[name] = state.schemas[other]
-        state.folders[name] = {folder: state.folders[other][folder] for folder in state.folders_of(other, parts)}
+    def clear(self, name: str, parts: Collection[str] | None = None) -> None:
+        """Take all rows, or the named parts, out of a table. Their files stay, so readers are not disturbed."""
+        if self.contents.folders_of(name, parts):
+            self._do("clear", name, None if parts is None else list(parts))
+
+    def copy(self, source: str, name: str) -> None:
+        """Give a table the content of another one. They share the files."""
+        self._do("copy", name, source)
 
     def drop(self, name: str) -> None:
         """Take a table out of the warehouse, if it is there."""
-        self._relied_on.add(name)
-        self._state.schemas.pop(name, None)
-        self._state.folders.pop(name, None)
+        if name in self.contents.schemas:
+            self._do("drop", name)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> OwnFolder:
-        folder = OwnFolder(self._warehouse.files, f"{self._warehouse.root}/data", name)
-        self._written.append(folder)
-        rows.write.partitionBy(*partition_by).parquet(folder.path)
-        return folder
+    def bucketing(self, name: str) -> Bucketing | None:
+        """Return how a table's new files are bucketed, if they are."""
+        noted = self.notes.get(f"buckets of {name}")
+        return Bucketing(*noted) if noted else None
 
-    def _parts_in(self, folder: OwnFolder) -> dict[str, str]:
-        children = self._warehouse.files.names(f"{folder.path}/part=*")
-        return {child.removeprefix("part="): f"{folder.path}/{child}" for child in children}
-
-    def applied_to(self, latest: Commit) -> Commit:
-        """Return the commit that follows `latest` and keeps what other jobs published since this one began."""
-        base, mine = self._base, self._state
-        noted = {key: value for key, value in mine.notes.items() if value != base.notes.get(key)}
-        clashes = self._clashing_tables(latest) | {key for key in noted if latest.notes.get(key) != base.notes.get(key)}
-        if clashes:
-            raise ConcurrentChange(f"another job changed {', '.join(sorted(clashes))}")
-
-        schemas = _with_both_edits(base.schemas, mine.schemas, latest.schemas)
-        folders = {
-            name: _with_both_edits(*(commit.folders.get(name, {}) for commit in (base, mine, latest)))
-            for name in schemas
-        }
-        stamp = self.loaded_at.isoformat()
-        return Commit(latest.version + 1, stamp, self.job, self.batch, schemas, folders, latest.notes | noted)
-
-    def _clashing_tables(self, latest: Commit) -> set[str]:
-        """Return the tables that changed after this job read them, or from which both jobs took the same rows."""
-        base = self._base
-        changed = {name for name in self._relied_on if latest.folders_of(name) != base.folders_of(name)}
-        taken_twice = {
-            name
-            for name in base.folders
-            if set(base.folders_of(name)).difference(self._state.folders_of(name), latest.folders_of(name))
-        }
-        return changed | taken_twice
-
-    def remove_staging(self) -> None:
-        """Remove the staging data that this change wrote."""
+    def bucket_from_now_on(self, name: str, bucketing: Bucketing) -> None:
+        """Have all later writes to a table bucketed, unless they are already."""
+        self.notes.setdefault(f"buckets of {name}", bucketing)
+
+    def finish(self) -> None:
+        """Remove the staging data and record the batch. Records sort after all those that their job has seen."""
         for folder, child in self._staging:
             folder.remove(child)
+        notes = {key: value for key, value in self.notes.items() if value != self._before.notes.get(key)}
+        if self._steps or notes:
+            committed_at = max(utc_now(), self.loaded_at)
+            times = {"loaded_at": self.loaded_at.isoformat(), "committed_at": committed_at.isoformat()}
+            record = {"job": self.job, "drop_no": self.drop_no, **times, "steps": self._steps, "notes": notes}
+            path = f"{self._warehouse.root}/batches/{committed_at:%Y%m%d-%H%M%S-%f}-{uuid4().hex[:8]}.json"
+            self._warehouse.files.publish_text(path, json.dumps(record))
+            log.info("%s: finished %s", self._warehouse.root, self.job)
 
     def discard(self) -> None:
-        """Remove everything that this change wrote."""
+        """Remove everything that this batch wrote."""
         for folder in self._written:
             folder.remove()
 
+    def _do(self, step: str, table: str, detail: Any = None) -> None:
+        self._steps.append((step, table, detail))
+        self.contents.apply(step, table, detail)
+
+    def _store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict[str, list[str]]:
+        """Write rows of a table and return the new folders by part. Keys with a null may abound and get no bucket."""
+        if bucketing := self.bucketing(name):
+            has_key = present(*bucketing.key)
+            folders = [self._new_folder(bucketing.mark(name)), self._write(name, rows.where(~has_key), partition_by)]
+            bucketing.write(rows.where(has_key), folders[0].path, partition_by)
+        else:
+            folders = [self._write(name, rows, partition_by)]
+        written = defaultdict(list)
+        for folder in folders:
+            parts = self._parts_in(folder, rows) if partition_by else {MIXED: self._sections(folder.path, rows)}
+            for part, paths in parts.items():
+                written[part] += paths
+        return written
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> OwnFolder:
+        folder = self._new_folder(name)
+        if SECTION in rows.columns:
+            partition_by = [*partition_by, SECTION]
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.partitionBy(*partition_by).parquet(folder.path)
+        return folder
+
+    def _new_folder(self, name: str) -> OwnFolder:
+        folder = OwnFolder(self._warehouse.files, f"{self._warehouse.root}/data", name)
+        self._written.append(folder)
+        return folder
+
+    def _parts_in(self, folder: OwnFolder, rows: DataFrame) -> dict[str, list[str]]:
+        children = self._warehouse.files.names(f"{folder.path}/part=*")
+        return {child.removeprefix("part="): self._sections(f"{folder.path}/{child}", rows) for child in children}
+
+    def _sections(self, path: str, rows: DataFrame) -> list[str]:
+        if SECTION not in rows.columns:
+            return [path]
+        return [f"{path}/{child}" for child in self._warehouse.files.names(f"{path}/{SECTION}=*")]
+
 
 def load_part(loaded_at: datetime) -> str:
     """Return the label of the part that a load appends: its time in microseconds since the epoch."""
@@ -318,15 +353,16 @@ def loads_up_to(parts: Collection[str], instant: datetime) -> list[str]:
     return [part for part in parts if part != MIXED and int(part) <= int(load_part(instant))]
 
 
-def _read(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+def section_of(folder: str) -> str | None:
+    """Return the value of `SECTION` that all rows in a folder had, if they had one."""
+    name = folder.rpartition("/")[2]
+    return name.removeprefix(f"{SECTION}=") if name.startswith(f"{SECTION}=") else None
 
 
-def _schema_of(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+def read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+    """Return the rows in some folders of Parquet files."""
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
 
 
-def _with_both_edits(before: dict[str, str], ours: dict[str, str], theirs: dict[str, str]) -> dict[str, str]:
-    """Return the entries that either side added, and those from `before` that neither removed."""
-    removed = before.keys() - (ours.keys() & theirs.keys())
-    return {key: value for key, value in (theirs | ours).items() if key not in removed}
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes if name != SECTION)

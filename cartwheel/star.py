@@ -24,7 +24,7 @@ from cartwheel.schemas import (
     USER,
     Dimension,
 )
-from cartwheel.sources.warehouse import Warehouse
+from cartwheel.sources.warehouse import Contents, Warehouse
 
 # How far a restore or a comparison looks back unless told otherwise.
 LOOK_BACK = timedelta(minutes=120)
@@ -36,15 +36,17 @@ def loaded_by(instant: datetime) -> Column:
 
 
 class Star:
-    """The star, wherever it is stored. `read` returns one of its tables by name."""
+    """The star, wherever it is stored. `read` returns one of its tables by name, and `contents` knows its loads."""
 
-    def __init__(self, read: Callable[[str], DataFrame]) -> None:
+    def __init__(self, read: Callable[[str], DataFrame], contents: Contents | None = None) -> None:
         self.table = cache(read)
+        self._contents = contents or Contents()
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> Star:
-        """Return a warehouse's star as last published. Loads that end while it is read do not show."""
-        return cls(partial(warehouse.table_at, warehouse.latest()))
+        """Return a warehouse's star as it is now. Loads that end while it is read do not show."""
+        contents = warehouse.latest()
+        return cls(partial(warehouse.table_at, contents), contents)
 
     @property
     def facts(self) -> DataFrame:
@@ -56,8 +58,9 @@ class Star:
         return self.table(dimension.table).drop("loaded_at")
 
     def as_of(self, instant: datetime) -> Star:
-        """Return the star with only the rows that were loaded at or before `instant`."""
-        return Star(lambda name: self.table(name).where(loaded_by(instant)))
+        """Return the star with only the rows whose load had finished at `instant`."""
+        is_shown = loaded_by(self._contents.loaded_through(STAR_TABLES, instant))
+        return Star(lambda name: self.table(name).where(is_shown), self._contents)
 
     def last_loaded_at(self, tables: Iterable[str] = STAR_TABLES) -> datetime:
         """Return the time of the latest load into any of the tables, or the epoch if all are empty."""

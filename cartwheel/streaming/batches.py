@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartwheel.plans.drops import Step
 from cartwheel.schemas import LANDED_SCHEMA
 from cartwheel.sources.csv_files import arrival_options
+from cartwheel.sources.scratch import scratch_folder
 from cartwheel.sources.warehouse import Warehouse
 
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
@@ -34,7 +35,7 @@ def named_writer(stream: DataFrame, warehouse: Warehouse, job: str) -> DataStrea
 def apply_batches(stream: DataFrame, warehouse: Warehouse, table: str, schema: str, step: Step) -> DataStreamWriter:
     """Create `table` and return a writer that keeps it current by running `step` on each micro-batch.
 
-    The batch's number is published together with its writes. A batch that Spark runs again after a stop is skipped.
+    The batch's number is recorded together with its writes. A batch that Spark runs again after a stop is skipped.
     """
     note = f"last batch into {table}"
 
@@ -52,6 +53,16 @@ def apply_batches(stream: DataFrame, warehouse: Warehouse, table: str, schema: s
     return named_writer(stream, warehouse, table).outputMode("update").foreachBatch(apply)
 
 
+def on_every_trigger(spark: SparkSession, step: Callable[[], None]) -> DataStreamWriter:
+    """Return a writer that runs `step` once per trigger, for jobs that find their input and keep their own progress.
+
+    Spark's file source cannot serve a folder in which names are used again, because it takes each name only once.
+    """
+    beats = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    writer = beats.writeStream.option("checkpointLocation", scratch_folder(spark, "beats"))
+    return writer.foreachBatch(lambda *_: step())
+
+
 def run_available(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

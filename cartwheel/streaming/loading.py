@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,15 +13,16 @@ from cartwheel.functions.events import is_type
 from cartwheel.operators.combine import side_by_side, union_all
 from cartwheel.operators.merge import possible_matches, within_range_of
 from cartwheel.operators.skew import lookup
-from cartwheel.plans import landing, star_load
-from cartwheel.plans.cleaning import Folders, clean_lines
+from cartwheel.plans import cleaning, landing, star_load
+from cartwheel.plans.cleaning import DONE, Folders
 from cartwheel.plans.drops import split_drops
-from cartwheel.schemas import EVENT_COLUMNS, EVENT_SCHEMA, FACT_TABLE, PRODUCT, PURCHASE, STAR_SCHEMAS
-from cartwheel.sources.csv_files import numbered_lines, watch_csv_files
+from cartwheel.schemas import EVENT_COLUMNS, EVENT_SCHEMA, PRODUCT, PURCHASE
+from cartwheel.sources.csv_files import CsvFiles, arrival_options
+from cartwheel.sources.files import Files
 from cartwheel.sources.scratch import materialize, scratch_scope
 from cartwheel.sources.warehouse import Change, Warehouse
 from cartwheel.star import Star
-from cartwheel.streaming.batches import apply_batches, named_writer
+from cartwheel.streaming.batches import apply_batches, named_writer, on_every_trigger
 
 UNIQUE_EVENTS = "unique_events"
 
@@ -28,38 +32,80 @@ _ENRICHED_SCHEMA = (
     "brand_id bigint, known_user boolean, known_product boolean"
 )
 
-# A backlog of files is worked off in batches of at most this size.
+# A backlog of cleaned files lands in batches of at most this size. Landing gives the same rows for any size.
 _BYTES_PER_BATCH = 2**40
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+# The sub-folders of a run that `clean_raw_files` writes.
+BY_UPLOAD = ("file_path",)
+_LAST_UPLOADS = "raw files of the last load"
 
 
 def auto_ingest(cleaned: str, warehouse: Warehouse, bytes_per_batch: int = _BYTES_PER_BATCH) -> DataStreamWriter:
-    """Land each CSV file that arrives in a run folder below `cleaned` exactly once, and quarantine its bad lines."""
+    """Land each CSV file that arrives in a run folder below `cleaned` exactly once, and quarantine its bad lines.
+
+    The stream carries only names. The files of a run that is still being written wait for its `.done` file.
+    """
+    spark = warehouse.spark
+    root = re.compile(f"^[^/]*(//[^/]*)?{re.escape(warehouse.files.absolute(cleaned).rstrip('/'))}/")
+
+    def land(change: Change, arrivals: DataFrame) -> None:
+        paths = {root.sub("", row.path) for row in arrivals.collect()}
+        runs = {path.split("/")[0].removesuffix(DONE) for path in paths}
+        files = CsvFiles.below(spark, cleaned, sorted(runs.intersection(cleaning.whole_runs(warehouse.files, cleaned))))
+        due = {path for path in files.paths if path in paths or path.split("/")[0] + DONE in paths}
+        landing.land_files(change, files.only(due))
+
+    options = {"pathGlobFilter": f"*{{.csv,{DONE}}}", "recursiveFileLookup": True, "ignoreMissingFiles": True}
+    arrivals = spark.readStream.load(cleaned, "binaryFile", _FILE_SCHEMA, **options, **arrival_options(bytes_per_batch))
+    return apply_batches(arrivals.select("path"), warehouse, landing.LANDING, landing.LANDING_SCHEMA, land)
+
+
+def clean_raw_files(spark: SparkSession, folders: Folders) -> DataStreamWriter:
+    """Clean whatever waits in the raw folder at each trigger into a run of its own, with a sub-folder per upload.
+
+    Senders may use the same names again and again. An upload leaves the raw folder only when its run is whole, and a
+    restart first finishes that, so every upload is cleaned exactly once.
+    """
+    files = Files(spark)
 
-    def land(change: Change, text: DataFrame) -> None:
-        landing.land_text(change, text, cleaned)
+    def clean() -> None:
+        cleaning.archive_sources(files, folders)
+        uploads = cleaning.waiting_uploads(spark, folders)
+        if uploads.paths:
+            cleaning.write_run(uploads, folders, cleaning.unused_run_time(files, folders.cleaned), BY_UPLOAD)
+            cleaning.archive_sources(files, folders)
 
-    text = watch_csv_files(warehouse.spark, cleaned, bytes_per_batch)
-    return apply_batches(text, warehouse, landing.LANDING, landing.LANDING_SCHEMA, land)
+    return on_every_trigger(spark, clean)
 
 
-def load_raw_files(
-    folders: Folders, warehouse: Warehouse, null_safe: bool = False, bytes_per_batch: int = _BYTES_PER_BATCH
-) -> DataStreamWriter:
-    """Take raw CSV files straight into the star as they arrive. Each micro-batch is one load and one commit.
+def load_raw_files(folders: Folders, warehouse: Warehouse, null_safe: bool = False) -> DataStreamWriter:
+    """Take whatever waits in the raw folder at each trigger straight into the star, as one load of any size.
 
     The star gains the same rows as from `run_delivery`, but sooner, because no cleaned CSV is written and parsed
-    again on the way. Use one of the two on a raw folder, not both.
+    again on the way. A load records which uploads it read, and only those are archived, so names may be used again.
+    Use one of the two jobs on a raw folder, not both.
     """
 
-    def load(change: Change, text: DataFrame) -> None:
-        with numbered_lines(text, folders.raw) as lines:
-            events = landing.admit_events(change, clean_lines(lines))
-        star_load.refresh(change, events, null_safe)
+    def archive_loaded() -> None:
+        if loaded := warehouse.latest().notes.get(_LAST_UPLOADS):
+            cleaning.archive_uploads(warehouse.files, folders, *loaded)
+
+    def load() -> None:
+        archive_loaded()
+        uploads = cleaning.waiting_uploads(warehouse.spark, folders)
+        if uploads.paths:
+            with warehouse.change(star_load.REFRESH) as change:
+                events = landing.admit_events(change, cleaning.clean_uploads(uploads).drop("file_path"))
+                cleaning.confirm_unchanged(uploads)
+                star_load.refresh(change, events, null_safe)
+                name = f"{change.loaded_at.strftime(cleaning.RUN_NAME)}-{uuid4().hex[:8]}"
+                change.notes[_LAST_UPLOADS] = [name, uploads.versions]
+            archive_loaded()
 
     with warehouse.change("create star") as change:
         star_load.create_star(change)
-    text = watch_csv_files(warehouse.spark, folders.raw, bytes_per_batch, folders.archive)
-    return apply_batches(text, warehouse, FACT_TABLE, STAR_SCHEMAS[FACT_TABLE], load)
+    return on_every_trigger(warehouse.spark, load)
 
 
 def refresh_star(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

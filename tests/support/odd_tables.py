@@ -180,13 +180,15 @@ def _raw_lines(chance: random.Random, events: list[tuple]) -> list[tuple]:
         ("raw_data/a (copy) [1]+50%.csv", 2): [usual[0], "", *usual[1:]],
         ("raw_data/reversed.csv", 2): [usual[0], *usual[:0:-1]],
         ("raw_data/shop/nested.csv", 2): _file((*RAW_COLUMNS, "channel"), some()),
+        ("raw_data/_b.csv", 2): usual[:3],
+        ("raw_data/_shop/.{c}*.csv", 2): usual[:4],
         ("raw_data/upper.CSV", 3): _file(RAW_COLUMNS, some()),
         ("raw_data_old/c.csv", 3): _file(RAW_COLUMNS, some()),
         ("raw_data/no brand.csv", 4): _file(tuple(name for name in RAW_COLUMNS if name != "brand"), some()),
         ("raw_data/blank first.csv", 4): ["", *usual[:4]],
     }
     rows = [(path, number, line, drop) for (path, drop), lines in files.items() for number, line in enumerate(lines, 1)]
-    return [*rows, ("raw_data/headless.csv", 5, usual[1], 4), ("raw_data/no brand.csv", 2_500_000, usual[2], 4)]
+    return [*rows, ("raw_data/headless.csv", 5, usual[1], 4), ("raw_data/no brand.csv", 25_000_000, usual[2], 4)]
 
 
 def _staged_lines(chance: random.Random, events: list[tuple]) -> list[tuple]:

@@ -31,24 +31,44 @@ def test_the_commands_set_up_load_and_undo(warehouse, folders, files, capsys):
     put_raw(folders, "a.csv", 1)
     assert main(["clean", *files]) == main(["setup", *files, *at(warehouse)]) == 0
     assert main(["setup", *files, *at(warehouse)]) == 1
-    before_delivery = warehouse.latest().loaded_at
+    before_delivery = warehouse.latest().committed_at.isoformat()
 
     put_raw(folders, "b.csv", 2)
     assert main(["deliver", *files, *at(warehouse)]) == 0
     assert main(["deliver", *files, *at(warehouse), "--timeout-seconds", "0"]) == 1
     assert ids(warehouse.table(FACT_TABLE), "product_id") == [1, 2]
 
+    assert main(["restore", *at(warehouse)]) == 1
+    assert main(["restore", *at(warehouse), "--allow-empty"]) == main(["undo", *at(warehouse)]) == 0
     assert main(["restore", *at(warehouse), "--to", before_delivery]) == 0
     assert main(["audit", *at(warehouse), "--strict"]) == 0
     assert ids(warehouse.table(FACT_TABLE), "product_id") == ids(warehouse.table("dim_product"), "product_id") == [1]
     assert "Duplicate keys" in capsys.readouterr().out
 
+    assert main(["compact", *at(warehouse), "--keep-days", "0"]) == 0
     assert main(["history", *at(warehouse)]) == main(["unused", *at(warehouse)]) == 0
     shown = capsys.readouterr().out
     assert "restore" in shown
     assert f"{warehouse.root}/data/{FACT_TABLE}-" in shown
 
 
+def test_a_named_run_is_loaded_ahead_of_the_others_and_only_once(warehouse, folders, files):
+    for number in (1, 2):
+        put_cleaned(folders, f"run_{number}/a.csv", number)
+    assert main(["load", *files, *at(warehouse), "--run", "run_3"]) == 1
+    assert main(["load", *files, *at(warehouse), "--run", "run_2"]) == 0
+    assert ids(warehouse.table("landing"), "product_id") == [2]
+    assert main(["catchup", *files, *at(warehouse), "--null-safe"]) == 0
+    assert ids(warehouse.table(FACT_TABLE), "product_id") == [1, 2]
+
+
+def test_old_facts_are_archived_and_idle_users_erased(stored, capsys):
+    facts = stored.table(FACT_TABLE).count()
+    assert main(["erase", *at(stored), "--idle-days", "30"]) == main(["archive", *at(stored)]) == 0
+    assert "stored_dim_user" in capsys.readouterr().out
+    assert stored.table(f"{FACT_TABLE}_archive").count() == facts - stored.table(FACT_TABLE).count() > 0
+
+
 def test_intake_shows_second_uploads_and_unreadable_values(spark, folders, files, capsys):
     for name in ("a.csv", "again.csv"):
         put_raw(folders, name, 1, "oops")

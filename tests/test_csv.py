@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.csv_fields import read_value, split_fields
 from cartwheel.schemas import EVENT_SCHEMA
-from cartwheel.sources.csv_files import numbered_lines, read_events, scan_csv_files, write_events
+from cartwheel.sources.csv_files import CsvFiles, read_events, write_events
 from cartwheel.sources.scratch import scratch_folder
 from tests.support.fixtures import settings
 
@@ -71,15 +71,15 @@ def test_only_the_documented_forms_are_readable(spark, kind, readings):
 
 def test_lines_keep_their_numbers_when_files_are_split_over_tasks(spark, tmp_path):
     many_lines = ["" if number % 7 == 0 else f"row {number}" for number in range(3000)]
-    files = {"big one+1%.csv": many_lines, "ü/b.csv": ["", " "]}
+    files = {"big one+1%.csv": many_lines, "ü/b.csv": ["é", " "], "ü/[a]{b,c}*?\\.csv": ["x"]}
     root = tmp_path / "in box"
     (root / "ü").mkdir(parents=True)
     for name, lines in files.items():
         (root / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode("utf-8-sig"))
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        text = scan_csv_files(spark, str(root))
-        assert text.select("split_start").distinct().count() > 10
-        with numbered_lines(text, str(root)) as numbered:
-            found = sorted(map(tuple, numbered.collect()))
+        listed = CsvFiles.below(spark, str(root))
+    assert listed.lines().select("split_start").distinct().count() > 10
+    assert dict(listed.headers().collect()) == {name: lines[0] for name, lines in files.items()}
+    found = sorted(map(tuple, listed.renumber(listed.lines()).collect()))
     assert found == sorted((name, *numbered) for name, lines in files.items() for numbered in enumerate(lines, 1))

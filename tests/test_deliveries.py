@@ -2,16 +2,20 @@
 
 from datetime import datetime
 from pathlib import Path
+from threading import Event
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cartwheel.plans import cleaning, delivery, landing, star_load
+from cartwheel.plans.load_report import inserted_facts_by_run
 from cartwheel.schemas import EVENT_COLUMNS, FACT_TABLE
-from cartwheel.sources.csv_files import read_events, scan_csv_files
+from cartwheel.sources.csv_files import read_events
+from cartwheel.sources.warehouse import Warehouse
 from cartwheel.streaming.batches import run_available
-from cartwheel.streaming.loading import auto_ingest, load_raw_files
+from cartwheel.streaming.loading import BY_UPLOAD, auto_ingest, clean_raw_files, load_raw_files
 from tests.support.files import put, put_cleaned, put_raw
-from tests.support.fixtures import bag, forget_last_batch, ids
+from tests.support.fixtures import bag, forget_last_batch, ids, settings
 
 NOON = datetime(2024, 5, 1, 12)
 IMPATIENT = delivery.Patience(timeout_seconds=0)
@@ -37,9 +41,9 @@ def fail_at_first(monkeypatch, module, name, times):
 def test_cleaning_writes_a_stamped_run_and_takes_only_the_files_it_read(spark, warehouse, folders, capsys):
     put_raw(folders, "a.csv", 1)
     put_raw(folders, "b.csv.tmp", 2)
-    text = scan_csv_files(spark, folders.raw)
+    uploads = cleaning.waiting_uploads(spark, folders)
     put_raw(folders, "late.csv", 3)
-    run = cleaning.write_run(text, folders, NOON)
+    run = cleaning.write_run(uploads, folders, NOON)
     cleaning.archive_sources(warehouse.files, folders)
 
     assert run == "run_2024-05-01_12-00-00"
@@ -93,7 +97,7 @@ def test_the_run_polls_every_minute_and_gives_up_after_six(warehouse, folders):
     with pytest.raises(delivery.NoDelivery):
         delivery.run_delivery(warehouse, folders, patience=delivery.Patience(sleep=naps.append))
     assert naps == [60] * 6
-    assert (warehouse.latest().version, listing(folders.raw), listing(folders.cleaned)) == (0, ["a.csv.tmp"], [])
+    assert (warehouse.latest().batches, listing(folders.raw), listing(folders.cleaned)) == ({}, ["a.csv.tmp"], [])
 
 
 def test_a_file_that_arrives_during_the_wait_is_loaded(warehouse, folders):
@@ -102,7 +106,7 @@ def test_a_file_that_arrives_during_the_wait_is_loaded(warehouse, folders):
     assert warehouse.table(landing.LANDING).isEmpty()
 
 
-STEPS = [(cleaning, "write_events"), (cleaning, "archive_sources"), (landing, "land_text"), (star_load, "merge_facts")]
+STEPS = [(cleaning, "write_events"), (cleaning, "archive_sources"), (landing, "land_files"), (star_load, "merge_facts")]
 
 
 def test_each_step_is_retried_once(warehouse, folders, monkeypatch):
@@ -134,15 +138,97 @@ def test_a_file_that_both_a_bulk_load_and_the_stream_see_lands_once(warehouse, f
     assert ids(warehouse.table(landing.LANDING), "product_id") == [1, 2]
 
 
-def test_the_raw_file_stream_loads_each_file_once_even_if_spark_repeats_a_batch(warehouse, folders):
-    put_raw(folders, "a.csv", 1)
+def test_the_raw_file_stream_loads_each_upload_once_whatever_its_name(warehouse, folders):
+    put_raw(folders, "e.csv", 1)
     put(folders.raw, "long brand.csv", "product_id,brand", f"9,{'x' * 21}")
     run_available(load_raw_files(folders, warehouse))
-    forget_last_batch(warehouse, FACT_TABLE)
+    for name, product in {"e.csv": 2, "_x.csv": 3, ".y.csv": 4, "z.csv.tmp": 5}.items():
+        put_raw(folders, name, product)
+    for _ in range(2):
+        run_available(load_raw_files(folders, warehouse))
+    assert ids(warehouse.table(FACT_TABLE), "product_id") == [1, 2, 3, 4]
+    assert ids(warehouse.table(landing.REJECTED_EVENTS), "product_id") == [9]
+    assert listing(folders.raw) == ["z.csv.tmp"]
+
+
+def test_a_stop_before_archiving_neither_repeats_an_upload_nor_takes_its_successor(warehouse, folders, monkeypatch):
+    put_raw(folders, "a.csv", 1)
     put_raw(folders, "b.csv", 2)
+    fail_at_first(monkeypatch, cleaning, "archive_uploads", times=1)
+    with pytest.raises(StreamingQueryException, match="outage"):
+        run_available(load_raw_files(folders, warehouse))
+    put_raw(folders, "b.csv", 3)
     run_available(load_raw_files(folders, warehouse))
-    assert ids(warehouse.table(FACT_TABLE), "product_id") == [1, 2]
-    assert ids(warehouse.table(landing.REJECTED_EVENTS), "product_id") == [9]
+    assert ids(warehouse.table(FACT_TABLE), "product_id") == [1, 2, 3]
+
+
+def test_an_upload_that_is_replaced_while_it_is_read_is_not_taken(spark, warehouse, folders):
+    put_raw(folders, "a.csv", 1)
+    uploads = cleaning.waiting_uploads(spark, folders)
+    put_raw(folders, "a.csv", 2, 3)
+    with pytest.raises(cleaning.UploadChanged):
+        cleaning.write_run(uploads, folders, NOON)
+    cleaning.archive_sources(warehouse.files, folders)
+    assert (listing(folders.raw), landing.unloaded_runs(warehouse, folders.cleaned)) == (["a.csv"], [])
+
+
+def test_a_running_watch_cleans_every_upload_of_one_name(spark, warehouse, folders):
+    watch = clean_raw_files(spark, folders).trigger(processingTime="1 second").start()
+    try:
+        for _ in range(2):
+            put_raw(folders, "events.tmp", 1)
+            upload = Path(folders.raw, "events.tmp").rename(Path(folders.raw, "events.csv"))
+            for _ in range(600):
+                if not upload.exists() or watch.awaitTermination(0.1):
+                    break
+    finally:
+        watch.stop()
+    runs = cleaning.whole_runs(warehouse.files, folders.cleaned)
+    cleaned = [read_events(spark, f"{folders.cleaned}/{run}", BY_UPLOAD) for run in runs]
+    assert [bag(run.select("file_path", "product_id")) for run in cleaned] == [{("events.csv", 1): 1}] * 2
+
+
+def test_no_loader_takes_a_run_before_it_is_whole(warehouse, folders):
+    put(folders.cleaned, f"run_1{cleaning.STARTED}", "{}")
+    put_cleaned(folders, "run_1/a.csv", 1)
+    landing.bulk_load(warehouse, folders.cleaned)
+    run_available(auto_ingest(folders.cleaned, warehouse))
+    assert warehouse.table(landing.LANDING).isEmpty()
+    put(folders.cleaned, f"run_1{cleaning.DONE}", "done")
+    run_available(auto_ingest(folders.cleaned, warehouse))
+    assert ids(warehouse.table(landing.LANDING), "product_id") == [1]
+
+
+def test_a_run_that_lands_during_a_refresh_gets_the_next_one(warehouse, folders, monkeypatch):
+    for number in (1, 2):
+        put_cleaned(folders, f"run_{number}/a.csv", number, 9)
+    refreshing, landed, load_runs, merge_facts = Event(), Event(), landing.load_runs, star_load.merge_facts
+
+    def land_second_run_late(own, cleaned, runs):
+        assert runs == ["run_1"] or refreshing.wait(120)
+        load_runs(Warehouse(own.spark, own.root), cleaned, runs)
+        if runs == ["run_2"]:
+            landed.set()
+
+    def merge_after_landing(*arguments):
+        refreshing.set()
+        assert landed.wait(120)
+        merge_facts(*arguments)
+
+    monkeypatch.setattr(landing, "load_runs", land_second_run_late)
+    monkeypatch.setattr(star_load, "merge_facts", merge_after_landing)
+    delivery.catch_up(warehouse, folders.cleaned, null_safe=True)
+    facts = inserted_facts_by_run(Warehouse(warehouse.spark, warehouse.root)).select("run_folder", "product_id")
+    assert sorted(facts.collect()) == [("run_1", 1), ("run_1", 9), ("run_2", 2)]
+    assert warehouse.table(landing.LANDING).isEmpty()
+
+
+def test_bad_lines_of_a_file_that_is_split_over_tasks_get_their_true_numbers(spark, warehouse, folders):
+    put_cleaned(folders, "run_1/a.csv", *(f"line {number}" if number % 97 == 2 else number for number in range(2, 300)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        landing.bulk_load(warehouse, folders.cleaned)
+    assert ids(warehouse.table(landing.REJECTED_LINES), "line_no") == [2, 99, 196, 293]
+    assert warehouse.table(landing.LANDING).count() == 294
 
 
 def test_recovery_lands_swapped_lines_once_and_keeps_the_broken_ones(warehouse, folders):

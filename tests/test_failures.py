@@ -1,4 +1,4 @@
-"""Loads give the same result when tasks fail, cached blocks are lost, or the whole application is killed."""
+"""Loads give the same result when tasks fail, the cluster changes, or the whole application is killed."""
 
 from pathlib import Path
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartwheel.plans import queries, star_load
 from cartwheel.plans.load_report import inserted_facts
 from cartwheel.schemas import EVENT_COLUMNS, GENERATED_DIMENSIONS
-from cartwheel.sources.csv_files import numbered_lines, scan_csv_files
+from cartwheel.sources.csv_files import CsvFiles
 from cartwheel.sources.scratch import materialize
 from cartwheel.sources.tables import landed_events, working_copy
 from cartwheel.sources.warehouse import Change
@@ -41,17 +41,16 @@ def test_a_refresh_survives_the_failure_of_every_task_that_reads_events(spark, o
         assert set(bag(warehouse.table(dimension.table).select(dimension.id_column)).values()) == {1}
 
 
-def test_line_numbers_survive_the_loss_of_cached_blocks(spark, tmp_path):
+def test_line_numbers_need_no_cache_and_survive_a_change_of_the_cluster(spark, tmp_path):
     put(str(tmp_path), "a.csv", *map(str, range(1, 2001)))
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        with numbered_lines(scan_csv_files(spark, str(tmp_path)), str(tmp_path)) as lines:
-            cached = list(spark.sparkContext._jsc.getPersistentRDDs().values())
-            assert cached
-            for blocks in cached:
-                blocks.unpersist(True)
-            # A cluster that has shrunk would cut the files differently.
-            spark.conf.set("spark.sql.files.maxPartitionBytes", "1300")
-            assert bag(lines.select(F.col("line").cast("bigint") == F.col("line_no"))) == {(True,): 2000}
+        files = CsvFiles.below(spark, str(tmp_path))
+        lines = files.renumber(files.lines())
+        # A cluster that has shrunk would cut the files differently.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1300")
+        assert bag(lines.select(F.col("line").cast("bigint") == F.col("line_no"))) == {(True,): 2000}
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
 
 
 def test_a_restart_ignores_the_files_of_a_job_that_was_killed_before_it_could_tidy_up(spark, odd_dir, monkeypatch):

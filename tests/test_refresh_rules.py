@@ -39,7 +39,7 @@ def expected_star(loads, null_safe):
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
-@settings(max_examples=3, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+@settings(max_examples=6, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(loads=LOADS)
 def test_refreshes_follow_the_merge_rules(spark, null_safe, loads):
     warehouse = Warehouse.scratch(spark)

@@ -1,14 +1,17 @@
 """What the jobs that write the star promise beyond their result: safe repeats, safe stops and untouched history."""
 
 from datetime import datetime, timedelta
+from functools import partial
+from itertools import permutations
 from pathlib import Path
 
 import pytest
 
-from cartwheel.plans import landing, maintenance, repairs, star_load, summaries
+from cartwheel.functions.times import utc_now
+from cartwheel.plans import landing, maintenance, repairs, retention, star_load, summaries
 from cartwheel.plans.drops import apply_drops
 from cartwheel.quality import star_checks
-from cartwheel.schemas import EVENT_SCHEMA, FACT_TABLE, LANDED_SCHEMA, STAR_TABLES
+from cartwheel.schemas import EVENT, EVENT_SCHEMA, FACT_TABLE, LANDED_SCHEMA, STAR_TABLES, USER
 from cartwheel.sources.files import Files
 from cartwheel.sources.tables import landed_events, stored_star, working_copy
 from cartwheel.star import LOOK_BACK, Star
@@ -56,12 +59,12 @@ def test_a_null_safe_refresh_can_be_repeated_and_leaves_no_staging(spark, odd_di
 
 def test_restore_drops_its_clones_and_never_reuses_an_id(warehouse):
     load(warehouse, star_load.refresh, VIEWED)
-    instant = datetime.fromisoformat(warehouse.latest().loaded_at)
+    instant = warehouse.latest().committed_at
     load(warehouse, star_load.refresh, (*VIEWED[:7], "undone"))
     kept, undone = ids(warehouse.table("dim_user"), "user_sk")
 
     maintenance.restore(warehouse, instant)
-    assert set(warehouse.latest().schemas) == set(STAR_TABLES)
+    assert sorted(name.partition("_backup_")[0] for name in warehouse.latest().schemas) == sorted(STAR_TABLES * 2)
     assert sizes(warehouse) == [1] * 6
     load(warehouse, star_load.refresh, (*VIEWED[:7], "later"))
     first, second = ids(warehouse.table("dim_user"), "user_sk")
@@ -69,13 +72,41 @@ def test_restore_drops_its_clones_and_never_reuses_an_id(warehouse):
     assert second > undone
 
 
+def test_a_load_counts_from_its_end_and_not_from_its_start(warehouse):
+    load(warehouse, star_load.refresh, VIEWED)
+    with warehouse.change("slow load") as change:
+        star_load.refresh(change, warehouse.spark.createDataFrame([(*VIEWED[:7], "slow")], EVENT_SCHEMA))
+        meanwhile = utc_now()
+    star = Star.of(warehouse)
+    assert [star.as_of(instant).facts.count() for instant in (meanwhile, utc_now())] == [1, 2]
+    maintenance.restore(warehouse, meanwhile)
+    assert sizes(warehouse) == [1] * 6
+
+
+def test_a_restore_can_be_undone_until_the_next_load(spark, warehouse):
+    landed = spark.createDataFrame([(*VIEWED[:5], None, *VIEWED[6:], 1)], LANDED_SCHEMA)
+    apply_drops(warehouse, landed, "refresh", star_load.refresh)
+    with pytest.raises(maintenance.WouldEmpty):
+        maintenance.restore(warehouse, SUNDAY, allow_empty=False)
+    maintenance.restore(warehouse, SUNDAY)
+    assert sizes(warehouse) == [0] * 6
+    maintenance.undo_restore(warehouse)
+    apply_drops(warehouse, landed, "refresh", star_load.refresh)
+    assert sizes(warehouse) == [1] * 6
+
+    maintenance.restore(warehouse, SUNDAY)
+    load(warehouse, star_load.refresh, VIEWED)
+    with pytest.raises(maintenance.NothingToUndo):
+        maintenance.undo_restore(warehouse)
+
+
 def test_drops_that_a_rollback_undid_can_be_loaded_again(spark, warehouse):
     landed = spark.createDataFrame([(*VIEWED[:7], f"token {drop}", drop) for drop in (1, 2)], LANDED_SCHEMA)
     apply_drops(warehouse, landed, "refresh", star_load.refresh)
-    maintenance.restore(warehouse, datetime.fromisoformat(warehouse.commit(1).loaded_at))
+    maintenance.restore(warehouse, ids(warehouse.history(), "committed_at")[0])
     apply_drops(warehouse, landed, "refresh", star_load.refresh)
     assert warehouse.table(FACT_TABLE).count() == 2
-    assert ids(warehouse.history().where("job = 'refresh'"), "batch") == [1, 2, 2]
+    assert ids(warehouse.history().where("job = 'refresh'"), "drop_no") == [1, 2, 2]
 
 
 def test_repair_leaves_one_row_per_key_and_a_second_one_changes_nothing(spark, odd_dir):
@@ -95,6 +126,68 @@ def test_after_adopting_orphans_every_fact_finds_its_dimension_rows(spark, odd_d
     assert repairs.adopt_orphans(warehouse).isEmpty()
 
 
+REPAIRS = [repairs.adopt_orphans, repairs.repair_keys, repairs.remove_reinserted]
+
+
+@pytest.mark.parametrize("order", list(permutations(REPAIRS)))
+def test_orphaned_ids_stay_distinct_through_repairs_in_any_order(spark, odd_dir, order):
+    warehouse = working_copy(spark, odd_dir)
+    orphans = star_checks.orphan_keys(Star.of(warehouse)).collect()
+    for repair in order:
+        repair(warehouse)
+    for dimension in (EVENT, USER):
+        lost = {row.missing_id for row in orphans if row.column_name == dimension.id_column}
+        assert lost
+        for table in (FACT_TABLE, dimension.table):
+            assert lost <= set(ids(warehouse.table(table), dimension.id_column))
+
+
+def test_a_null_safe_refresh_does_not_match_a_placeholder(spark, warehouse):
+    load(warehouse, star_load.refresh, VIEWED)
+    with warehouse.change("lose the user") as change:
+        change.clear(USER.table)
+    repairs.adopt_orphans(warehouse)
+    load(warehouse, partial(star_load.refresh, null_safe=True), (*VIEWED[:6], None, None))
+    assert len(set(ids(warehouse.table(FACT_TABLE), "user_sk"))) == 2
+
+
+def test_archived_facts_find_their_rows_and_no_id_is_used_again(spark, odd_dir):
+    warehouse, stored, horizon = working_copy(spark, odd_dir), stored_star(spark, odd_dir), datetime(2024, 3, 10)
+    for earlier in (timedelta(days=60), timedelta(0)):
+        retention.archive_facts(warehouse, horizon - earlier)
+    archived = warehouse.latest()
+    retention.archive_facts(warehouse, horizon)
+    assert warehouse.latest() == archived
+
+    archive = Star(lambda name: warehouse.table(name if name == "dim_brand" else retention.archive_name(name)))
+    assert bag(archive.events()) + bag(Star.of(warehouse).events()) == bag(stored.events())
+    assert max(ids(archive.events(), "event_time")) < horizon
+    load(warehouse, star_load.refresh, VIEWED)
+    assert max(ids(warehouse.table(EVENT.table), "event_id")) > max(ids(stored.facts, "event_id"))
+
+
+def test_erased_users_are_gone_from_every_table_and_instant_but_keep_their_facts(spark, warehouse):
+    def visit(user, days_ago):
+        return (SUNDAY - timedelta(days=days_ago), *VIEWED[1:6], user, f"token {user} {days_ago}")
+
+    visits = [visit(1, 0), visit(1, 300), visit(2, 90), visit(3, 91), visit(4, 95), visit(5, 300)]
+    load(warehouse, star_load.refresh, *visits)
+    before = warehouse.latest().committed_at
+    maintenance.restore(warehouse, before)
+    retention.archive_facts(warehouse, SUNDAY - timedelta(days=200))
+    facts = bag(warehouse.table(FACT_TABLE))
+
+    outdated = retention.erase_inactive(warehouse, spark.createDataFrame([], EVENT_SCHEMA))
+    repairs.repair_keys(warehouse)
+    contents = warehouse.latest()
+    copies = [warehouse.table(name) for name in contents.schemas if name.startswith(USER.table)]
+    earlier = Star.of(warehouse).as_of(before).members(USER)
+    shown = {row.user_id for users in (*copies, earlier) for row in users.collect()}
+    assert (len(copies), shown) == (3, {1, 2, None})
+    assert bag(warehouse.table(FACT_TABLE)) == facts
+    assert set() < set(outdated) <= set(maintenance.unused_folders(warehouse))
+
+
 def test_after_removing_reinserted_facts_only_repeats_within_a_load_are_left(spark, odd_dir):
     warehouse = working_copy(spark, odd_dir)
     repairs.remove_reinserted(warehouse)
@@ -180,5 +273,5 @@ def test_brand_totals_apply_no_load_twice(spark, warehouse, odd_dir):
     for _ in range(2):
         summaries.update_brand_totals(warehouse, star, star.last_loaded_at() - LOOK_BACK)
         summaries.catch_up_brand_totals(warehouse, star)
-        versions.append(warehouse.latest().version)
+        versions.append(len(warehouse.latest().batches))
     assert versions == [3, 3]

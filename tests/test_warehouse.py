@@ -1,4 +1,4 @@
-"""Changes to a warehouse are all or nothing, and concurrent jobs neither lose nor overwrite each other's work."""
+"""Changes to a warehouse are all or nothing, and jobs on different tables do not disturb each other."""
 
 from pathlib import Path
 
@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators.combine import side_by_side
+from cartwheel.plans.drops import apply_drops
 from cartwheel.sources.scratch import checkpoint_root, materialize, scratch_scope
-from cartwheel.sources.warehouse import ConcurrentChange, Warehouse
+from cartwheel.sources.warehouse import Warehouse
 from tests.support.fixtures import ids
 
 
@@ -83,43 +84,20 @@ def test_a_slow_append_does_not_bring_consumed_rows_back(spark, warehouse):
     assert ids(warehouse.table("queue")) == [2]
 
 
-@pytest.mark.parametrize(
-    "work",
-    [
-        lambda change: change.consume("numbers"),
-        lambda change: change.append("numbers", change.table("numbers")),
-        lambda change: change.notes.update(mark=change.job),
-    ],
-    ids=["consume", "read and append", "note"],
-)
-def test_the_second_of_two_clashing_jobs_fails(warehouse, work):
-    append(warehouse, "numbers", 0, 2)
-    with pytest.raises(ConcurrentChange), warehouse.change("slow") as slow:
-        work(slow)
-        with warehouse.change("quick") as quick:
-            work(quick)
-    assert warehouse.latest().job == "quick"
-
-
-def test_a_job_that_loses_the_race_for_a_version_takes_the_next(spark, warehouse, monkeypatch):
-    publish = warehouse.files.publish_text
-
-    def overtaken(path, text):
-        monkeypatch.undo()
-        append(Warehouse(spark, warehouse.root), "numbers", 0, 1)
-        publish(path, text)
-
-    monkeypatch.setattr(warehouse.files, "publish_text", overtaken)
-    append(warehouse, "numbers", 1, 2)
-    assert (warehouse.latest().version, ids(warehouse.table("numbers"))) == (2, [0, 1])
+def test_the_record_of_a_batch_does_not_grow_with_history(spark, warehouse):
+    landed = spark.range(10, 22, numPartitions=1).selectExpr("int(id) AS drop_no")
+    apply_drops(warehouse, landed, "append", lambda change, rows: change.append("numbers", rows))
+    sizes = [path.stat().st_size for path in sorted(Path(warehouse.root, "batches").glob("*.json"))]
+    assert len(sizes) == 12
+    assert max(sizes[1:]) < sizes[0]
 
 
 def test_history_lists_only_changes_that_did_something(spark, warehouse):
-    with warehouse.change("load", batch=4) as change:
+    with warehouse.change("load", drop_no=4) as change:
         change.append("numbers", spark.range(1))
     with warehouse.change("idle"):
         pass
-    assert [tuple(row) for row in warehouse.history().collect()] == [(1, change.loaded_at, "load", 4)]
+    assert warehouse.history().collect() == [("load", 4, change.loaded_at, warehouse.latest().committed_at)]
 
 
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
