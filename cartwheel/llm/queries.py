@@ -9,7 +9,7 @@ from cartwheel.llm import packing, search, token_shards, warc
 from cartwheel.llm.compression_quality import CompressionClassifier, train_compression_classifier
 from cartwheel.llm.html_text import extract_text
 from cartwheel.llm.repetition import apply_quality_rules
-from cartwheel.llm.sentence_pieces import decode_pieces, encode_pieces
+from cartwheel.llm.sentence_pieces import encode_pieces
 from cartwheel.llm.simhash import near_duplicate_groups
 from cartwheel.llm.tasks import text_of
 from cartwheel.llm.tokenizing import tokenizer_file
@@ -26,8 +26,7 @@ MAX_BIT_DISTANCE = 2
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document into SentencePiece ids, decode them again, and tell whether the text came back."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_pieces(read(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return decode_pieces(encoded, model, text="decoded").select(
+    return encode_pieces(read(spark, data_dir, "documents"), model, decoded="decoded").select(
         "doc_id",
         "ids",
         F.size("ids").cast("bigint").alias("n_pieces"),

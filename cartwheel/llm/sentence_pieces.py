@@ -16,28 +16,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cartwheel.llm.arrays import as_list, bounds_of, slices
+from cartwheel.llm.arrays import as_list, bounds_of
 from cartwheel.llm.fragments import FragmentEncoder
 from cartwheel.llm.piece_model import SPACE, Kind, PieceModel
-from cartwheel.llm.tasks import ship_package, text_of
+from cartwheel.llm.tasks import ship_package, with_text_fields
 from cartwheel.llm.viterbi import MergeViterbi, UnigramViterbi
 
-_ENCODE_BYTES = 2**22
 
-
-def encode_pieces(rows: DataFrame, model_file: str | Path, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_pieces(
+    rows: DataFrame, model_file: str | Path, text: str = "text", ids: str = "ids", decoded: str | None = None
+) -> DataFrame:
     """Add the column `ids`, or replace it: the piece ids of each whole text, without begin and end marks.
 
     A null or empty text has no ids. A character outside the vocabulary becomes its byte pieces, or the unknown id once
     per run if the model has none. Rows are encoded on their own, so repeated rows stay and no rows give no rows.
+
+    `decoded` names a further column for what `decode_pieces` would make of the ids. Getting it in the same pass spares
+    each task a second Python worker.
     """
     model = _read_model(rows, model_file)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([load_codec(model).encode(part) for part in slices(texts, _ENCODE_BYTES)])
+    def encode(texts: pa.Array) -> dict[str, pa.Array]:
+        codec = load_codec(model)
+        encoded = codec.encode(texts)
+        return {ids: encoded, decoded: codec.decode(encoded)} if decoded else {ids: encoded}
 
-    # Marked so that Catalyst never encodes a text again for another use of its ids.
-    return rows.withColumn(ids, F.arrow_udf(encode, "array<int>").asNondeterministic()(text_of(text)))
+    return with_text_fields(rows, text, encode, f"`{ids}` array<int>" + (f", `{decoded}` string" if decoded else ""))
 
 
 def decode_pieces(rows: DataFrame, model_file: str | Path, ids: str = "ids", text: str = "text") -> DataFrame:

@@ -61,15 +61,14 @@ def with_text_fields(
     schema = StructType.fromDDL(fields)
     kinds = list(to_arrow_type(schema))
 
-    def compute_slice(texts: pa.Array) -> pa.Array:
-        values = compute(texts)
-        return pa.StructArray.from_arrays([pa.array(values[kind.name], kind.type) for kind in kinds], fields=kinds)
-
-    def compute_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute_slice(part) for part in slices(texts, _SLICE_BYTES)])
+    def compute_in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for values in map(compute, slices(texts, _SLICE_BYTES)):
+                columns = [pa.array(values[kind.name], kind.type) for kind in kinds]
+                yield pa.StructArray.from_arrays(columns, fields=kinds)
 
     # The function is deterministic. Saying otherwise keeps Catalyst from running it again for a filter on its result.
-    function = F.arrow_udf(compute_batch, schema).asNondeterministic()
+    function = F.arrow_udf(compute_in_slices, schema).asNondeterministic()
     holder = schema.names[0]
     computed = rows.withColumn(holder, function(text_of(column)))
     return computed.withColumns({name: F.col(holder)[name] for name in schema.names})
