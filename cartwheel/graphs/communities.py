@@ -22,7 +22,7 @@ from cartwheel.sources.scratch import materialize
 _MOVING_SHARE = 0.7
 
 
-def find_communities(lines: DataFrame, min_gain: float = 0.004, small_order: int = SMALL_GROUP) -> DataFrame:
+def find_communities(lines: DataFrame, min_gain: float = 0.01, small_order: int = SMALL_GROUP) -> DataFrame:
     """Return each product that shares an order, its strength, and the smallest product of its community.
 
     `lines` are orders (`group`) and their distinct products (`item`). Every further level treats the communities

@@ -12,7 +12,7 @@ from cartwheel.graphs.communities import find_communities
 from cartwheel.graphs.queries import product_communities
 from cartwheel.models import anomalies, brands, demand, propensity, queries, recommendations, vectors
 from cartwheel.schemas import FACT_TABLE, LANDED_SCHEMA
-from cartwheel.sources.tables import landed_events, stored_star
+from cartwheel.sources.tables import landed_events, stored_star, table_path
 from cartwheel.star import Star
 from tests.support.comparing import assert_same_rows, connect
 from tests.support.fixtures import sample_dir
@@ -344,6 +344,19 @@ def test_planted_misuse_stands_out_from_ordinary_sessions(spark):
     assert sessions.is_anomaly.mean() < 0.05
 
 
+def test_sessions_that_reviewers_found_misused_score_above_ordinary_ones(spark, large_dir):
+    audited = spark.read.parquet(table_path(large_dir, "audited_events"))
+    sql = f"""SELECT score, arg_max(verdict, review_id) AS last_verdict
+        FROM result JOIN '{table_path(large_dir, "session_reviews")}' USING (user_id, user_session)
+        GROUP BY user_id, user_session, score"""
+    sessions = connect(large_dir, result=anomalies.score_anomalies(audited).toArrow()).execute(sql).df()
+    areas = {}
+    for misuse in ("scraping", "fraud", "tracking_fault"):
+        compared = sessions[sessions.last_verdict.isin([misuse, "ordinary"])]
+        areas[misuse] = area_under_curve(compared.score, compared.last_verdict == misuse)
+    assert min(areas.values()) > 0.7, areas
+
+
 def test_communities_cover_the_graph_and_stay_within_its_components(spark, data_dir):
     connection = run(spark, data_dir, product_communities)
     assert_fixed_columns(connection, f"{CO_PURCHASES} SELECT product_id, count(*) AS strength FROM edges GROUP BY 1")
