@@ -205,6 +205,5 @@ def quarantine_bad_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def backfill_brands(warehouse: Warehouse) -> None:
     """Give every landed row without a brand the brand 'other'. The old rows stay live until the new ones are whole."""
     with warehouse.change("backfill brands") as change:
-        landing = change.table(LANDING)
-        if not landing.where(F.isnull("brand")).isEmpty():
-            change.replace(LANDING, landing.withColumn("brand", filled_brand()))
+        if not change.table(LANDING).where(F.isnull("brand")).isEmpty():
+            change.append(LANDING, change.consume(LANDING).withColumn("brand", filled_brand()))

@@ -354,7 +354,7 @@ def test_sessions_that_reviewers_found_misused_score_above_ordinary_ones(spark,
     for misuse in ("scraping", "fraud", "tracking_fault"):
         compared = sessions[sessions.last_verdict.isin([misuse, "ordinary"])]
         areas[misuse] = area_under_curve(compared.score, compared.last_verdict == misuse)
-    assert min(areas.values()) > 0.7, areas
+    assert min(areas.values()) > 0.9, areas
 
 
 def test_communities_cover_the_graph_and_stay_within_its_components(spark, data_dir):
