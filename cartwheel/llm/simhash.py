@@ -53,9 +53,11 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     Null ids come last. Among rows with the same id a hash of the text decides, and then any one of the copies stays.
     """
     rows = materialize(with_fingerprints(documents, shingle_words).select(_row_key().alias("key"), "fingerprint"))
-    keepers = _with_group_least(rows, "key", max_distance).where("key = least").select("key").distinct()
-    keyed = documents.select(_row_key().alias("key"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")
+    keepers = _with_group_least(rows, "key", max_distance).where("key = least")
+    # Spark casts a struct to join it with a stored one, and would then shuffle the texts a second time.
+    kept_keys = keepers.select(F.col("key").cast("string")).distinct()
+    keyed = documents.select(_row_key().cast("string").alias("key"), F.struct("*").alias("row"))
+    return keyed.dropDuplicates(["key"]).join(kept_keys, "key", "left_semi").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
