@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.arrays import as_list
-from cartwheel.llm.learning import fit_logistic, labelled_sample, probability
+from cartwheel.llm.learning import first_per_label, fit_logistic, labelled_sample, probability
 from cartwheel.llm.tasks import with_text_fields
-from cartwheel.operators.ordered import top_per_group
 
 # A long text would soon serve as its own dictionary, so all of it is compressed in blocks of at most this size.
 _BLOCK_BYTES = 1024
@@ -108,10 +107,10 @@ def _draw_blocks(sample: DataFrame, per_label: int) -> DataFrame:
     numbers = F.sequence(F.lit(0), ((F.octet_length("text") - 1) / _BLOCK_BYTES).cast("int"))
     shuffled = F.array_sort(F.transform(numbers, lambda n: F.struct(F.xxhash64("text_hash", n), n.alias("number"))))
     turns = sample.select("text_hash", "label", F.posexplode(shuffled["number"]).alias("turn", "number"))
-    chosen = top_per_group(turns, ["label"], ["turn", "text_hash"], per_label)
+    chosen = first_per_label(turns, ["turn", "text_hash"], per_label)
     block = F.substring(F.col("text").cast("binary"), F.col("number") * _BLOCK_BYTES + 1, _BLOCK_BYTES)
     drawn = sample.join(F.broadcast(chosen), ["text_hash", "label"])
-    return drawn.select("label", "place", "fold", block.alias("block"))
+    return drawn.select("label", "turn", "text_hash", "fold", block.alias("block"))
 
 
 def _train_pair(good: list[bytes], bad: list[bytes]) -> DictionaryPair:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tasks import text_of
-from cartwheel.operators.ordered import top_per_group
+from cartwheel.operators.combine import union_all
 from cartwheel.sources.scratch import materialize
 
 _DRAWS = 2**53
@@ -29,7 +31,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS
     undisputed = known.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
     drawn = undisputed.withColumn("label", F.col("label").cast("int")).where(draw < rates[F.col("label")])
-    chosen = top_per_group(drawn, ["label"], [draw, "doc_id"], per_label).drop("place")
+    chosen = first_per_label(drawn, [draw, "doc_id"], per_label)
 
     texts = documents.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     one_per_id = texts.where("text <> ''").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
@@ -37,6 +39,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
     return materialize(one_per_family.select("one.*", "label", F.xxhash64("one.text").alias("text_hash")))
 
 
+def first_per_label(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """Keep the first rows of each label. Unlike with a long window, every task passes on only its own first ones."""
+    return union_all(rows.where(F.col("label") == label).orderBy(*order).limit(count) for label in (0, 1))
+
+
 def _least_shingle_hash() -> Column:
     """Two texts agree in this as often as they share runs of five words."""
     words = F.split("text", " ")
