@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tasks import map_batches, text_of
-from cartwheel.llm.tokenizing import load_encoder
+from cartwheel.llm.tokenizing import new_encoder
 
 _SEQUENCE_FIELDS = (
     "n_tokens bigint, ids binary, "
@@ -142,7 +142,8 @@ class SumOfSquaresPacker:
 def _pack_partition(
     tokenizer: bytes, end_id: int, capacity: int, pad_id: int, padding: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
-    encoder, end = load_encoder(tokenizer), np.array([end_id], "<u4")
+    # Packing shares its workers with the stages before it, so it keeps no cache beyond the task.
+    encoder, end = new_encoder(tokenizer), np.array([end_id], "<u4")
     documents = (
         Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
         for batch in batches

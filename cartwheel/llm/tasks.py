@@ -66,6 +66,7 @@ def with_text_fields(
             for values in map(compute, slices(texts, _SLICE_BYTES)):
                 columns = [pa.array(values[kind.name], kind.type) for kind in kinds]
                 yield pa.StructArray.from_arrays(columns, fields=kinds)
+        pa.default_memory_pool().release_unused()
 
     # The function is deterministic. Saying otherwise keeps Catalyst from running it again for a filter on its result.
     function = F.arrow_udf(compute_in_slices, schema).asNondeterministic()
@@ -85,5 +86,6 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in transform(batches):
             yield pa.RecordBatch.from_pydict(columns, kinds)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)

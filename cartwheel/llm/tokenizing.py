@@ -61,7 +61,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 @lru_cache(maxsize=1)
 def load_encoder(definition: bytes) -> FragmentEncoder:
-    """Return this process's encoder for the content of a tokenizer file.
+    """Return this process's `new_encoder`, whose cache outlasts the task."""
+    return new_encoder(definition)
+
+
+def new_encoder(definition: bytes) -> FragmentEncoder:
+    """Return an encoder for the content of a tokenizer file.
 
     Any tokenizer works. One that prepares text in an unknown way gets whole texts, which is slower.
     """
