@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
-from cartwheel.llm.html_styles import Styles
+from cartwheel.llm.html_selectors import Rules
+from cartwheel.llm.html_styles import is_legible, page_rules, style_of
 from cartwheel.llm.html_tree import CELLS, HEADINGS, ROW_GROUPS, Element, Tree, tags
 
 _LISTS = tags("dir menu ol ul")
@@ -18,6 +19,7 @@ _LISTS = tags("dir menu ol ul")
 _SPACED = HEADINGS | _LISTS | tags("blockquote dl figure hr listing p plaintext pre table xmp")
 _INDENTED = tags("blockquote dd")
 _BLOCK_DISPLAYS = tags("block flex flow-root grid list-item table table-cell table-row")
+_INHERITED = frozenset({"font-size", "visibility", "white-space"})
 _LINE_BREAK, _EMPTY_LINE = 1, 2
 _WHITE_SPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _INTEGER = re.compile(r"\s*+(-?[0-9]{1,9})")
@@ -32,7 +34,7 @@ _MOST_SPANNED_COLUMNS = 100
 def render(tree: Tree) -> str:
     """Return all visible text of a page."""
     flow = _Flow()
-    _Renderer(Styles(tree.style_sheets)).element(tree.root, flow, _Context())
+    _element(tree.root, flow, _Context(page_rules(tree.style_sheets)))
     return "\n".join(flow.finish())
 
 
@@ -89,7 +91,9 @@ class _Numbering:
 class _Context(NamedTuple):
     """What an element inherits."""
 
+    rules: Rules
     visible: bool = True
+    legible: bool = True
     white_space: str = "normal"
     numbering: _Numbering | None = None
 
@@ -100,88 +104,93 @@ class _Cell(NamedTuple):
     lines: list[str]
 
 
-class _Renderer:
-    def __init__(self, styles: Styles) -> None:
-        self._styles = styles
-
-    def element(self, element: Element, flow: _Flow, outer: _Context) -> None:
-        tag, style = element.tag, self._styles.of(element)
-        display, context = style.get("display"), _inherit(outer, style)
-        if display == "none":
-            return
-        if tag == "br":
-            flow.break_line()
-            return
-        is_spaced = tag in _SPACED and not (tag in _LISTS and outer.numbering)
-        breaks = 0 if display not in _BLOCK_DISPLAYS else _EMPTY_LINE if is_spaced else _LINE_BREAK
-        if tag in _LISTS:
-            context = context._replace(numbering=_numbering(element))
-
-        flow.separate(breaks)
-        if tag == "table":
-            self._table(element, flow, context)
-        elif breaks and tag == "li":
-            marker = (outer.numbering or _Numbering()).marker(element)
-            flow.add_verbatim(_hanging(marker, self._lines(element, context)))
-        elif breaks and tag in _INDENTED:
-            flow.add_verbatim(_hanging("  ", self._lines(element, context)))
+def _element(element: Element, flow: _Flow, outer: _Context) -> None:
+    tag = element.tag
+    display, context = _enter(element, outer)
+    if display == "none":
+        return
+    if tag == "br":
+        flow.break_line()
+        return
+    is_spaced = tag in _SPACED and not (tag in _LISTS and outer.numbering)
+    breaks = 0 if display not in _BLOCK_DISPLAYS else _EMPTY_LINE if is_spaced else _LINE_BREAK
+    if tag in _LISTS:
+        context = context._replace(numbering=_numbering(element))
+
+    flow.separate(breaks)
+    if tag == "table":
+        _table(element, flow, context)
+    elif breaks and tag == "li":
+        marker = (outer.numbering or _Numbering()).marker(element)
+        flow.add_verbatim(_hanging(marker, _lines(element, context)))
+    elif breaks and tag in _INDENTED:
+        flow.add_verbatim(_hanging("  ", _lines(element, context)))
+    else:
+        _content(element, flow, context)
+    flow.separate(breaks)
+
+
+def _content(element: Element, flow: _Flow, context: _Context) -> None:
+    children = element.children
+    if element.tag == "details" and "open" not in element.attributes:
+        children = _with_tag(children, {"summary"})[:1]
+    elif element.tag in ("listing", "pre", "textarea") and children and isinstance(children[0], str):
+        children = [children[0].removeprefix("\n"), *children[1:]]
+    for child in children:
+        if isinstance(child, Element):
+            _element(child, flow, context)
         else:
-            self._content(element, flow, context)
-        flow.separate(breaks)
-
-    def _content(self, element: Element, flow: _Flow, context: _Context) -> None:
-        children = element.children
-        if element.tag == "details" and "open" not in element.attributes:
-            children = _with_tag(children, {"summary"})[:1]
-        elif element.tag in ("listing", "pre", "textarea") and children and isinstance(children[0], str):
-            children = [children[0].removeprefix("\n"), *children[1:]]
-        for child in children:
-            if isinstance(child, Element):
-                self.element(child, flow, context)
-            else:
-                _add_text(child, flow, context)
-
-    def _lines(self, element: Element, context: _Context) -> list[str]:
-        flow = _Flow()
-        self._content(element, flow, context)
-        return flow.finish()
-
-    def _shown(self, elements: Iterable[Element], outer: _Context) -> Iterator[tuple[Element, _Context]]:
-        for element in elements:
-            if (style := self._styles.of(element)).get("display") != "none":
-                yield element, _inherit(outer, style)
-
-    def _table(self, table: Element, flow: _Flow, context: _Context) -> None:
-        for caption in _with_tag(table.children, {"caption"}):
-            self.element(caption, flow, context)
-        rows = []
-        groups = sorted(_with_tag(table.children, ROW_GROUPS), key=lambda g: (g.tag != "thead", g.tag == "tfoot"))
-        for group, in_group in self._shown(groups, context):
-            # Per column, the first row that no cell from above reaches into.
-            free_from: dict[int, int] = {}
-            for number, (row, in_row) in enumerate(self._shown(_with_tag(group.children, {"tr"}), in_group)):
-                cells, column = [], 0
-                for cell, in_cell in self._shown(_with_tag(row.children, CELLS), in_row):
-                    while free_from.get(column, 0) > number:
-                        column += 1
-                    span = min(max(_integer(cell, "colspan", 1), 1), _MOST_SPANNED_COLUMNS)
-                    below = number + (_integer(cell, "rowspan", 1) or len(group.children))
-                    free_from |= dict.fromkeys(range(column, min(column + span, _MOST_SPANNED_COLUMNS)), below)
-                    cells.append(_Cell(column, span, self._lines(cell, in_cell._replace(numbering=None))))
-                    column += span
-                rows.append([cell for cell in cells if cell.lines])
-        flow.add_verbatim("\n".join(_aligned(rows)))
-
-
-def _inherit(outer: _Context, style: dict[str, str]) -> _Context:
-    if "visibility" not in style and "white-space" not in style:
-        return outer
+            _add_text(child, flow, context)
+
+
+def _lines(element: Element, context: _Context) -> list[str]:
+    flow = _Flow()
+    _content(element, flow, context)
+    return flow.finish()
+
+
+def _shown(elements: Iterable[Element], outer: _Context) -> Iterator[tuple[Element, _Context]]:
+    for element in elements:
+        display, context = _enter(element, outer)
+        if display != "none":
+            yield element, context
+
+
+def _table(table: Element, flow: _Flow, context: _Context) -> None:
+    for caption in _with_tag(table.children, {"caption"}):
+        _element(caption, flow, context)
+    rows = []
+    groups = sorted(_with_tag(table.children, ROW_GROUPS), key=lambda g: (g.tag != "thead", g.tag == "tfoot"))
+    for group, in_group in _shown(groups, context):
+        # Per column, the first row that no cell from above reaches into.
+        free_from: dict[int, int] = {}
+        for number, (row, in_row) in enumerate(_shown(_with_tag(group.children, {"tr"}), in_group)):
+            cells, column = [], 0
+            for cell, in_cell in _shown(_with_tag(row.children, CELLS), in_row):
+                while free_from.get(column, 0) > number:
+                    column += 1
+                span = min(max(_integer(cell, "colspan", 1), 1), _MOST_SPANNED_COLUMNS)
+                below = number + (_integer(cell, "rowspan", 1) or len(group.children))
+                free_from |= dict.fromkeys(range(column, min(column + span, _MOST_SPANNED_COLUMNS)), below)
+                cells.append(_Cell(column, span, _lines(cell, in_cell._replace(numbering=None))))
+                column += span
+            rows.append([cell for cell in cells if cell.lines])
+    flow.add_verbatim("\n".join(_aligned(rows)))
+
+
+def _enter(element: Element, outer: _Context) -> tuple[str | None, _Context]:
+    """Return how an element is displayed, and what its content inherits."""
+    style, rules = style_of(element, outer.rules)
+    if rules is outer.rules and _INHERITED.isdisjoint(style):
+        return style.get("display"), outer
     visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), outer.visible)
-    return _Context(visible, style.get("white-space", outer.white_space), outer.numbering)
+    legible = is_legible(style.get("font-size", "inherit"), outer.legible)
+    white_space = style.get("white-space", outer.white_space)
+    return style.get("display"), _Context(rules, visible, legible, white_space, outer.numbering)
 
 
 def _add_text(text: str, flow: _Flow, context: _Context) -> None:
-    if not context.visible:
+    if not (context.visible and context.legible):
         flow.add_words(" ")
     elif context.white_space in ("pre", "pre-wrap", "pre-line", "break-spaces"):
         add = flow.add_words if context.white_space == "pre-line" else flow.add_verbatim

@@ -1,15 +1,16 @@
 """The style of each element, as far as it decides whether its text is seen and where lines break.
 
-Browser defaults give way to the page's own rules with a simple selector (`tag`, `.class`, `#id`, `tag.class`), and
-those to the `style` attribute. Other selectors, conditional rules and external sheets are not applied.
+Browser defaults give way to the page's own rules, and those to the `style` attribute; `!important` beats both.
+`html_selectors` says which selectors apply. External sheets and rules that depend on the device are left out.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+from cartwheel.llm.html_selectors import Rules, Setting, split_selectors
 from cartwheel.llm.html_tree import BLOCKS, CELLS, ROW_GROUPS, Element, tags
 
 # Default styles of the HTML standard, in a browser that runs scripts and plays media.
@@ -22,54 +23,77 @@ _DEFAULTS = {
     **dict.fromkeys(tags("listing plaintext pre textarea xmp"), {"display": "block", "white-space": "pre"}),
     **dict.fromkeys(_UNSEEN, {"display": "none"}),
 }
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|opacity|visibility|white-space)\s*+:\s*+([\w.%-]+)")
-_TRANSPARENT = re.compile(r"(?:0++\.?|\.0)0*+%?")
+_DECLARATION = re.compile(
+    r"(?:^|;)\s*+(display|font-size|height|left|max-height|opacity|overflow|padding(?:-bottom|-top)?|position|top"
+    r"|visibility|white-space)\s*+:\s*+([\w.%-]++)[^;!]*+(!\s*+important)?"
+)
+_ZERO = re.compile(r"(?:0++\.?|\.0)0*+(?:%|[a-z]*+)")
+_RELATIVE_SIZE = re.compile(r"[\d.]++(?:%|ch|em|ex)|inherit|larger|smaller|unset")
+_OFF_SCREEN = re.compile(r"-(?:[1-9]\d{3,}px|[1-9]\d{2,}r?em)")
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _BRACE = re.compile("([{}])")
+_ON_EVERY_SCREEN = re.compile(r"@media\s++(?:[^,]*+,\s*+)*?(?:only\s++)?(?:all|screen)\s*+(?:,|\Z)", re.IGNORECASE)
 
 
-class Styles:
-    """The rules of one page."""
-
-    def __init__(self, sheets: Iterable[str]) -> None:
-        # Per selector and property, the place of the last rule that sets it, and the value.
-        self._rules: dict[str, dict[str, tuple[int, str]]] = defaultdict(dict)
-        rules = (rule for sheet in sheets for rule in _top_level_rules(_COMMENT.sub("", sheet)))
-        for place, (selectors, body) in enumerate(rules):
-            for name, value in _declarations(body).items():
-                for selector in selectors.split(","):
-                    self._rules[selector.strip()][name] = (place, value)
-
-    def of(self, element: Element) -> dict[str, str]:
-        """Return the properties set on the element itself. `display` is `none` if nothing in it can be seen."""
-        tag, attributes = element.tag, element.attributes
-        style = dict(_DEFAULTS.get(tag, ()))
-        if tag in _UNSEEN:
-            return style
-        if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
-            style["display"] = "none"
-        if self._rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            own_id = f"#{attributes.get('id', '')}"
-            for equally_specific in ([tag], classes, [tag + name for name in classes], [own_id], [tag + own_id]):
-                found = [item for selector in equally_specific for item in self._rules.get(selector, {}).items()]
-                style |= {name: value for name, (_, value) in sorted(found, key=lambda item: item[1])}
-        if "style" in attributes:
-            style |= _declarations(attributes["style"])
-        if "opacity" in style and _TRANSPARENT.fullmatch(style["opacity"]):
+def page_rules(sheets: Iterable[str]) -> Rules:
+    """Return the rules of a page's style sheets, as they stand at its root."""
+    rules = (rule for sheet in sheets for rule in _screen_rules(_COMMENT.sub("", sheet)))
+    settings = ((selectors, _settings(body, place)) for place, (selectors, body) in enumerate(rules))
+    return Rules.of([(selector, own) for selectors, own in settings if own for selector in split_selectors(selectors)])
+
+
+def style_of(element: Element, rules: Rules) -> tuple[dict[str, str], Rules]:
+    """Return the element's own properties and the rules inside it. `display` is `none` if nothing in it can be seen."""
+    tag, attributes = element.tag, element.attributes
+    style = dict(_DEFAULTS.get(tag, ()))
+    if tag in _UNSEEN:
+        return style, rules
+    if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+        style["display"] = "none"
+    settings, inside = rules.enter(element)
+    if "style" in attributes:
+        settings += _settings(attributes["style"], 0).items()
+    if settings:
+        style |= {name: setting.value for name, setting in sorted(settings)}
+        if _is_out_of_sight(style):
             style["display"] = "none"
-        return style
+    return style, inside
+
+
+def is_legible(font_size: str, outer_is_legible: bool) -> bool:
+    """Tell whether a font size is above zero. A multiple of zero is not, but an absolute size inside it is."""
+    return not _ZERO.fullmatch(font_size) and (outer_is_legible or not _RELATIVE_SIZE.fullmatch(font_size))
+
+
+def _is_out_of_sight(style: dict[str, str]) -> bool:
+    """Tell whether a box is transparent, clipped to no height, or moved far off the screen."""
+
+    def has(pattern: re.Pattern, *names: str) -> bool:
+        return any(name in style and pattern.fullmatch(style[name]) for name in names)
+
+    is_flat = has(_ZERO, "height", "max-height") and not any(name.startswith("padding") for name in style)
+    return (
+        has(_ZERO, "opacity")
+        or (is_flat and style.get("overflow") in ("clip", "hidden"))
+        or (has(_OFF_SCREEN, "left", "top") and style.get("position") in ("absolute", "fixed", "relative"))
+    )
 
 
-def _declarations(text: str) -> dict[str, str]:
-    return dict(_DECLARATION.findall(text.lower()))
+def _settings(declarations: str, place: int) -> dict[str, Setting]:
+    """Read declarations as those of a `style` attribute, which are more specific than any selector."""
+    found = sorted(_DECLARATION.findall(declarations.lower()), key=lambda declaration: bool(declaration[2]))
+    return {name: Setting(bool(important), (math.inf,), place, value) for name, value, important in found}
 
 
-def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:
-    """Yield the selectors and body of each rule that lies in no other, such as `@media`."""
-    depth, selectors, parts = 0, "", _BRACE.split(sheet)
+def _screen_rules(sheet: str) -> Iterator[tuple[str, str]]:
+    """Yield the selectors and body of each rule that lies in no other, except in `@media` that holds on any screen."""
+    # Per open brace, whether the rules inside it apply.
+    applies, selectors, parts = [True], "", _BRACE.split(sheet)
     for text, brace in zip(parts[::2], parts[1::2], strict=False):
-        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-        if brace == "}" and depth == 0 and selectors:
-            yield selectors, text
-        selectors = text.rpartition(";")[2] if brace == "{" and depth == 1 else ""
+        if brace == "{":
+            selectors = text.rpartition(";")[2].strip() if applies[-1] else ""
+            applies.append(bool(_ON_EVERY_SCREEN.match(selectors)))
+        elif len(applies) > 1:
+            if not applies.pop() and selectors:
+                yield selectors, text
+            selectors = ""

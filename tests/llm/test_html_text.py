@@ -33,6 +33,38 @@ RENDERINGS = {
         "<b class='x a'>1</b><b class=b>2</b><b id=c>3</b><i class=a>4</i><b class=a style=display:inline>5</b>",
         "2\n4\n5",
     ),
+    "descendants and children": (
+        "<style>.m i, DIV.n > b {display:none}</style>"
+        "<div class='m n'><u><i>1</i><b>2</b></u><b>3</b></div><i>4</i><p class=n><b>5</b>",
+        "2\n4\n\n5",
+    ),
+    "attributes and negations": (
+        "<style>.t:not(.on), [data-Shut], i[lang='a b'], .x.y {display:none}</style>"
+        "<b class=t>1</b><b class='t on'>2</b><b data-shut>3</b><i lang='a b'>4</i><i lang=a class=x>5</i>",
+        "25",
+    ),
+    "specificity and importance": (
+        "<style>#a b{display:none} .c.c{display:inline} .d{display:none!important} .d{display:inline}</style>"
+        "<u id=a><b class=c>1</b></u><b class=d style=display:inline>2</b>"
+        "<b class=d style='display:inline !important; display:none'>3</b>",
+        "3",
+    ),
+    "implied tags match": ("<style>tbody>tr>.a, table>tr{display:none}</style><table><td class=a>1<td>2", "2"),
+    "other selectors hide nothing": (
+        "<style>b:hover, b::after, i+b, >b, [x^=y], :not(i, b, u){display:none}</style><b x=y>1</b>",
+        "1",
+    ),
+    "media": (
+        "<style>@media print, screen{.a{display:none}} @media screen and (max-width:9px){.b{display:none}}"
+        ".c{display:none}</style><b class=a>1</b><b class=b>2</b><b class=c>3</b>",
+        "2",
+    ),
+    "text without size": ("<p style=font-size:0>a<b style=font-size:2em>b</b><b style=font-size:.9rem>c</b>", "c"),
+    "boxes out of sight": (
+        "<p style='position:absolute;left:-9999px'>a<p style=left:-9999px>b<p style='position:fixed;top:-5px'>c"
+        "<p style='height:0;overflow:hidden'>d<p style=height:0>e<p style='height:0;overflow:hidden;padding:0 0 50%'>f",
+        "b\n\nc\n\ne\n\nf",
+    ),
     "closed boxes": ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
     "drawings": ("<svg><title/><desc>a</desc><text>b</text></svg><svg hidden/>c", "bc"),
     "misnested formatting": ("<b>a<p>b</b>c</p>d", "a\n\nbc\n\nd"),
@@ -94,6 +126,13 @@ def test_hostile_pages_take_bounded_time_and_room(unit):
     assert time.process_time() - started < 10
 
 
+def test_many_long_selectors_on_a_deep_page_take_bounded_time():
+    sheet = "".join(f".c{number} div, {'div ' * (number % 30)}> .c{number} {{display:none}}" for number in range(3000))
+    started = time.process_time()
+    assert render(Tree(f"<style>{sheet}</style>" + "<div>w" * 3000)).count("w") == 3000
+    assert time.process_time() - started < 10
+
+
 def test_one_long_cell_does_not_pad_all_rows():
     text = render(Tree(f"<table><td>{'x' * 50_000}<td>y" + "<tr><td>a<td>b" * 100))
     assert 50_000 < len(text) < 70_000
