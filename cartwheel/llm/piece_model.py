@@ -32,6 +32,10 @@ class Kind(IntEnum):
     BYTE = 6
 
 
+# The kinds of pieces that stand for their own text. User-defined ones are symbols such as `<mask>` or runs of spaces.
+SPELLED = (Kind.NORMAL, Kind.USER_DEFINED)
+
+
 @dataclass(frozen=True)
 class Piece:
     """One entry of the vocabulary."""
@@ -48,7 +52,7 @@ class Piece:
 
 
 class PieceModel:
-    """A unigram or BPE model. Others, and those with user-defined or unused pieces, raise ValueError."""
+    """A unigram or BPE model. Others, and those with unused pieces, raise ValueError."""
 
     def __init__(self, content: bytes) -> None:
         self.pieces: list[Piece] = []
@@ -64,8 +68,8 @@ class PieceModel:
 
         trainer, normalizer = settings[_TRAINER], settings[_NORMALIZER]
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
-        if model_type not in (_UNIGRAM, _BPE) or self.of_kind(Kind.USER_DEFINED) or self.of_kind(Kind.UNUSED):
-            raise ValueError("only unigram and BPE models without user-defined or unused pieces are supported")
+        if model_type not in (_UNIGRAM, _BPE) or self.of_kind(Kind.UNUSED):
+            raise ValueError("only unigram and BPE models without unused pieces are supported")
         self.is_bpe = model_type == _BPE
         self.unknown_id = self.of_kind(Kind.UNKNOWN)[0].id
         self.unknown_surface: bytes = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
@@ -77,7 +81,7 @@ class PieceModel:
 
     def surface(self, piece: Piece) -> bytes:
         """Return what a piece adds to a decoded text."""
-        if piece.kind == Kind.NORMAL:
+        if piece.kind in SPELLED:
             return piece.text.replace(SPACE, " ").encode()
         if piece.kind == Kind.BYTE:
             return bytes([piece.byte])

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from cartwheel.llm.arrays import as_list, bounds_of
 from cartwheel.llm.fragments import FragmentEncoder
-from cartwheel.llm.piece_model import SPACE, Kind, PieceModel
+from cartwheel.llm.piece_model import SPACE, SPELLED, Kind, PieceModel
 from cartwheel.llm.tasks import ship_package, with_text_fields
 from cartwheel.llm.viterbi import MergeViterbi, UnigramViterbi
 
@@ -73,16 +73,17 @@ class PieceCodec:
     def __init__(self, content: bytes) -> None:
         self._model = model = PieceModel(content)
         self._normalize = SentencePieceProcessor(model_proto=content).normalize
-        self._ids = {piece.text: piece.id for piece in model.of_kind(Kind.NORMAL)}
+        self._ids = {piece.text: piece.id for piece in model.pieces if piece.kind in SPELLED}
         self._byte_ids = {piece.byte: piece.id for piece in model.of_kind(Kind.BYTE)}
         self._surfaces = pa.array(map(model.surface, model.pieces), pa.binary())
 
         scores = {piece.text: piece.score for piece in model.of_kind(Kind.NORMAL)}
-        self._viterbi = MergeViterbi(scores) if model.is_bpe else UnigramViterbi(scores)
+        symbols = [piece.text for piece in model.of_kind(Kind.USER_DEFINED)]
+        self._viterbi = MergeViterbi(scores, symbols) if model.is_bpe else UnigramViterbi(scores, symbols)
         # All paths meet between two characters that no piece joins, so the text between such places is a fragment.
         apart = np.ones((256, 256), bool)
         apart[:, 0x80:0xC0] = False
-        for spelling in map(str.encode, scores):
+        for spelling in map(str.encode, self._ids):
             apart[list(spelling[:-1]), list(spelling[1:])] = False
         self._fragments = FragmentEncoder(lambda data: apart[data[:-1], data[1:]], self._encode_fragment)
 

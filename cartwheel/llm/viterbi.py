@@ -7,13 +7,16 @@ through one of these boundaries, so once all their paths meet, everything before
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from functools import lru_cache
-from itertools import pairwise
+from itertools import groupby, islice, pairwise
 
 # A character outside the vocabulary scores this much less than the least likely piece, as in SentencePiece.
 _UNKNOWN_PENALTY = 10.0
+# A user-defined symbol scores this much for each byte after its first, also as in SentencePiece.
+_SYMBOL_BONUS = 0.1
 _REMEMBERED_STEPS = 2**16
 _REMEMBERED_PAIRS = 2**18
 
@@ -57,10 +60,13 @@ class StreamingViterbi(ABC):
 
 
 class UnigramViterbi(StreamingViterbi):
-    """A path scores the sum of its pieces' log probabilities. Ties go to the longer last piece."""
+    """A path scores the sum of its pieces' log probabilities. Ties go to the longer last piece.
 
-    def __init__(self, scores: Mapping[str, float]) -> None:
-        super().__init__(scores)
+    `symbols` are further pieces, which score above all others.
+    """
+
+    def __init__(self, scores: Mapping[str, float], symbols: Collection[str] = ()) -> None:
+        super().__init__({**scores, **{symbol: _SYMBOL_BONUS * (len(symbol.encode()) - 1) for symbol in symbols}})
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
 
     def _best_ending(self, endings: tuple[str, ...], pieces: list[str], totals: list[float]) -> tuple[str, float]:
@@ -74,11 +80,32 @@ class MergeViterbi(StreamingViterbi):
 
     A sequence of pieces is the result of merging exactly if each two neighbours, merged on their own, come out as
     themselves. Transitions are thus either free or impossible, and one path reaches each boundary.
+
+    `symbols` are further pieces, which are taken wherever they occur, the longest first, and merge with nothing.
     """
 
-    def __init__(self, scores: Mapping[str, float]) -> None:
+    def __init__(self, scores: Mapping[str, float], symbols: Collection[str] = ()) -> None:
         super().__init__(scores)
         self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._symbols = frozenset(symbols)
+        self._lookahead = max(map(len, symbols), default=0)
+        self._unit = re.compile("|".join([*map(re.escape, sorted(symbols, key=len, reverse=True)), "."]), re.DOTALL)
+
+    def segment(self, characters: Iterable[str]) -> Iterator[str]:
+        """Yield the symbols as they are, and the merged pieces between them."""
+        return self._segment_around_symbols(iter(characters)) if self._symbols else super().segment(characters)
+
+    def _segment_around_symbols(self, characters: Iterator[str]) -> Iterator[str]:
+        for are_symbols, units in groupby(self._units(characters), self._symbols.__contains__):
+            yield from units if are_symbols else super().segment(units)
+
+    def _units(self, characters: Iterator[str]) -> Iterator[str]:
+        """Yield symbols and single characters, reading no further ahead than the longest symbol."""
+        ahead = ""
+        while ahead := ahead + "".join(islice(characters, self._lookahead - len(ahead))):
+            unit = self._unit.match(ahead)[0]
+            yield unit
+            ahead = ahead[len(unit) :]
 
     def _best_ending(self, endings: tuple[str, ...], pieces: list[str], totals: list[float]) -> tuple[str, float]:
         for piece in endings[:-1]:

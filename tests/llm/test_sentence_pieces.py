@@ -21,6 +21,8 @@ from tests.llm.corpus import AWKWARD_TEXTS, ODD_ROWS, frame, many_examples, samp
 from tests.support.fixtures import sample_dir
 
 MODEL = tokenizer_file("piece_bpe_32k.model")
+# Made-up user-defined pieces, some of which overlap each other or ordinary pieces.
+SYMBOLS = ["<mask>", "<mask>>", "sk><", "\n\n", "b▁ba▁a", "é漢"]
 
 
 def message(number, content):
@@ -41,7 +43,9 @@ def unigram_model():
 
 @cache
 def codec_and_library(kind):
-    content = MODEL.read_bytes() if kind == "bpe" else unigram_model()
+    content = MODEL.read_bytes() if kind.startswith("bpe") else unigram_model()
+    if kind.endswith("with symbols"):
+        content += b"".join(piece(symbol, kind=Kind.USER_DEFINED) for symbol in SYMBOLS)
     return PieceCodec(content), SentencePieceProcessor(model_proto=content)
 
 
@@ -64,6 +68,13 @@ def test_unigram_pieces_equal_those_of_the_library(texts):
     assert_agrees_with_library("unigram", texts)
 
 
+@pytest.mark.parametrize("kind", ["bpe with symbols", "unigram with symbols"])
+@many_examples
+@given(parts=st.lists(st.lists(st.sampled_from([*SYMBOLS, *"ab \n><é", "<ma", "b ba a"]), max_size=20), min_size=1))
+def test_user_defined_pieces_are_found_as_by_the_library(kind, parts):
+    assert_agrees_with_library(kind, ["".join(text) for text in parts])
+
+
 @pytest.mark.parametrize("decoder", [UnigramViterbi, MergeViterbi])
 def test_pieces_are_committed_while_an_endless_text_is_read(decoder):
     read = []
@@ -96,9 +107,9 @@ def test_no_rows_give_no_rows(spark):
     assert decode_pieces(encode_pieces(frame(spark, []), MODEL), MODEL).collect() == []
 
 
-def test_a_model_with_user_defined_pieces_is_refused():
-    with pytest.raises(ValueError, match="user-defined"):
-        PieceModel(unigram_model() + piece("<mask>", kind=Kind.USER_DEFINED))
+def test_a_model_with_unused_pieces_is_refused():
+    with pytest.raises(ValueError, match="unused"):
+        PieceModel(unigram_model() + piece("<mask>", kind=Kind.UNUSED))
 
 
 def test_the_whole_table_gets_the_ids_of_the_library(spark):
