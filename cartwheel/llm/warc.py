@@ -21,6 +21,7 @@ from cartwheel.llm import storage
 from cartwheel.llm.seekable import SeekableReader, SeekableWriter
 from cartwheel.llm.tasks import map_batches, text_of
 from cartwheel.llm.warc_records import RECORD_FIELDS, Page, Record, format_record, parse_records
+from cartwheel.operators.combine import union_all
 from cartwheel.operators.skew import lookup
 from cartwheel.sources.files import Files
 from cartwheel.sources.scratch import materialize
@@ -103,6 +104,20 @@ def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
     return map_batches(by_frame, partial(_fetch, Files(spark).uri(folder)), RECORD_FIELDS)
 
 
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Return `page_id`, `url` and `html` for every record. A revisit gets the payload of its response.
+
+    Only the payloads that are revisited are fetched and shuffled, each once, and a frequent one is dealt over many
+    tasks. Pages come back as `write_archive` stored them, so null html is empty and repeated rows stay.
+    """
+    records = read_archive(spark, folder)
+    revisits = records.where("record_type = 'revisit'").selectExpr("page_id", "url", "refers_to_record AS record_id")
+    revisits = materialize(revisits)
+    payloads = materialize(fetch_records(revisits, folder).select("record_id", "payload").dropDuplicates(["record_id"]))
+    parts = (records.where("record_type = 'response'"), lookup(revisits, payloads, ["record_id"]))
+    return union_all(part.selectExpr("page_id", "url", "string(payload) AS html") for part in parts)
+
+
 def _write_bundles(folder: str, date: str, layout: BundleLayout, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     rows = _rows(batches)
     for first in rows:

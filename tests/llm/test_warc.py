@@ -45,6 +45,13 @@ def test_odd_pages_come_back_through_their_responses(spark, tmp_path):
     assert {"about:blank", "http://example.com/a%20b%0D%0AWARC-Type:%20x"} < {record.url for record in records}
 
 
+@pytest.mark.parametrize("rows", [ODD_PAGES, []], ids=["odd", "empty"])
+def test_an_archive_is_read_back_as_its_pages(spark, as_if_large, tmp_path, rows):
+    warc.write_archive(frame(spark, rows, PAGES), str(tmp_path), layout=SMALL_FRAMES)
+    pages = warc.read_pages(spark, str(tmp_path))
+    assert bag(pages.select("page_id", "html")) == Counter((key, html or "") for key, _, html in rows)
+
+
 def test_payloads_below_the_minimum_are_always_stored(spark, tmp_path):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "aé"), (4, "u", "aé")]
     kinds = archive(spark, rows, tmp_path, min_revisit_bytes=3).orderBy("page_id").select("record_type").collect()
