@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tasks import map_batches, text_of
-from cartwheel.llm.tokenizing import new_encoder
+from cartwheel.llm.tokenizing import encoded_documents, new_encoder
 
 _SEQUENCE_FIELDS = (
     "n_tokens bigint, ids binary, "
@@ -143,12 +143,8 @@ def _pack_partition(
     tokenizer: bytes, end_id: int, capacity: int, pad_id: int, padding: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
     # Packing shares its workers with the stages before it, so it keeps no cache beyond the task.
-    encoder, end = new_encoder(tokenizer), np.array([end_id], "<u4")
-    documents = (
-        Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
-        for batch in batches
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True)
-    )
+    encoded = encoded_documents(new_encoder(tokenizer), end_id, batches)
+    documents = (Piece(doc_id, len(ids), 0, ids) for doc_id, ids in encoded)
     windows = SumOfSquaresPacker(capacity, int(capacity * padding)).pack(documents)
     sequences = (_sequence(window, capacity, pad_id) for window in windows)
     while rows := list(islice(sequences, max(1, _TOKENS_PER_BATCH // capacity))):

@@ -2,8 +2,8 @@
 
 The ids of all documents form one stream in ascending order of `doc_id`. A folder holds
 
-- `tokens/*.rpt`, one file per task: shards of equally many ids, each compressed on its own by `re_pair`, then the byte
-  bounds of the shards, the token bounds and ids of the documents, and a trailer with the sizes of these lists;
+- `tokens/*.rpt`, files of whole documents: shards of equally many ids, each compressed on its own by `re_pair`, then
+  the byte bounds of the shards, the token bounds and ids of the documents, and a trailer with the sizes of these lists;
 - `manifest`, a Parquet table that lists the files with their place in the stream and their range of document ids.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm import re_pair, storage
 from cartwheel.llm.arrays import bounds_of
 from cartwheel.llm.tasks import map_batches, text_of
-from cartwheel.llm.tokenizing import load_encoder
+from cartwheel.llm.tokenizing import encoded_documents, load_encoder
 from cartwheel.sources.files import Files
 from cartwheel.sources.scratch import materialize
 
@@ -33,16 +33,28 @@ _MAGIC = b"RPT1"
 _TRAILER = struct.Struct("<3Q4s")
 _FILE_FIELDS = "file string, n_documents bigint, n_tokens bigint, first_id bigint, last_id bigint"
 _TOKENS_PER_BATCH = 2**18
+# Writer and reader hold the list of a file's documents in memory.
+_DOCUMENTS_PER_FILE = 2**19
+
+_Document = tuple[int | None, np.ndarray]
 
 
 def write_token_shards(
-    documents: DataFrame, folder: str, tokenizer: str | Path, end_id: int, shard_tokens: int = 2**20
+    documents: DataFrame,
+    folder: str,
+    tokenizer: str | Path,
+    end_id: int,
+    shard_tokens: int = 2**20,
+    file_tokens: int = 2**28,
 ) -> None:
     """Encode each `text` with a `tokenizers` file, append `end_id`, and write all ids to a new folder.
 
     A null or empty text is the end id alone, and a long one runs over as many shards as it needs. Every row is written:
     null ids come first, and rows with equal ids follow each other in an order that their texts fix. Other columns are
-    ignored. No rows give an empty manifest. The text is shuffled once, and a task holds one shard at a time.
+    ignored. No rows give an empty manifest.
+
+    The text is shuffled once, and a task holds one shard at a time. A file ends with the document that takes it to
+    `file_tokens`, so neither files nor memory grow with the size of a partition.
     """
     rows = documents.select(F.col("doc_id").cast("bigint"), text_of("text").alias("text"))
     # The source partition lets ranges divide a row that is repeated very often.
@@ -54,9 +66,9 @@ def write_token_shards(
         .select("doc_id", "text")
     )
     uri = Files(documents.sparkSession).uri(folder)
-    write = partial(_write_file, uri, Path(tokenizer).read_bytes(), end_id, shard_tokens)
+    write = partial(_write_files, uri, Path(tokenizer).read_bytes(), end_id, shard_tokens, file_tokens)
     files = materialize(map_batches(ordered, write, _FILE_FIELDS))
-    # There is one row per task here.
+    # There is one short row per file here.
     so_far = Window.orderBy("file")
     files.withColumn("start", F.sum("n_tokens").over(so_far) - F.col("n_tokens")).write.parquet(f"{folder}/manifest")
 
@@ -111,33 +123,37 @@ class TokenFile:
         return self._last_shard[shard]
 
 
-def _write_file(
-    folder: str, tokenizer: bytes, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
+def _write_files(
+    folder: str, tokenizer: bytes, end_id: int, shard_tokens: int, file_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
-    first_batch = next(batches, None)
-    if first_batch is None:
-        return
-    id_batches, lengths, end = [], [], np.array([end_id], "<u4")
+    documents, attempt = encoded_documents(load_encoder(tokenizer), end_id, batches), storage.new_file_name("")
+    for number, first in enumerate(documents):
+        name = f"tokens/{attempt}-{number:06d}.rpt"
+        with storage.create(f"{folder}/{name}") as sink:
+            summary = _fill_file(sink, chain([first], documents), shard_tokens, file_tokens)
+        yield {"file": [name], **summary}
+
+
+def _fill_file(sink: pa.NativeFile, documents: Iterator[_Document], shard_tokens: int, file_tokens: int) -> dict:
+    """Take documents until the file is full, and return what the manifest says about it."""
+    taken, doc_bounds = [], [0]
 
     def stream() -> Iterator[np.ndarray]:
-        for batch in chain([first_batch], batches):
-            # The column shares its memory with the batch's texts, so it is copied.
-            id_batches.append(pa.concat_arrays([batch["doc_id"]]))
-            for ids in load_encoder(tokenizer).encode(batch["text"]):
-                lengths.append(len(ids) + 1)
-                yield from (ids, end)
-
-    name = f"tokens/{storage.new_file_name('.rpt')}"
-    with storage.create(f"{folder}/{name}") as sink:
-        sizes = [sink.write(re_pair.compress(shard)) for shard in _regroup(stream(), shard_tokens)]
-        doc_ids = pa.concat_arrays(id_batches)
-        numbers = np.concatenate([bounds_of(sizes), bounds_of(lengths), doc_ids.fill_null(0).to_numpy()])
-        sink.write(numbers.astype("<i8").tobytes() + np.asarray(doc_ids.is_null()).tobytes())
-        sink.write(_TRAILER.pack(shard_tokens, len(sizes), len(lengths), _MAGIC))
-    yield {
-        "file": [name],
-        "n_documents": [len(lengths)],
-        "n_tokens": [sum(lengths)],
+        for doc_id, ids in documents:
+            taken.append(doc_id)
+            doc_bounds.append(doc_bounds[-1] + len(ids))
+            yield ids
+            if doc_bounds[-1] >= file_tokens or len(taken) == _DOCUMENTS_PER_FILE:
+                return
+
+    sizes = [sink.write(re_pair.compress(shard)) for shard in _regroup(stream(), shard_tokens)]
+    doc_ids = pa.array(taken, pa.int64())
+    numbers = np.concatenate([bounds_of(sizes), doc_bounds, doc_ids.fill_null(0).to_numpy()])
+    sink.write(numbers.astype("<i8").tobytes() + np.asarray(doc_ids.is_null()).tobytes())
+    sink.write(_TRAILER.pack(shard_tokens, len(sizes), len(taken), _MAGIC))
+    return {
+        "n_documents": [len(taken)],
+        "n_tokens": [doc_bounds[-1]],
         "first_id": [pc.min(doc_ids).as_py()],
         "last_id": [pc.max(doc_ids).as_py()],
     }

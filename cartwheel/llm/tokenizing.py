@@ -10,11 +10,12 @@ import json
 import os
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from cartwheel.llm.fragments import FragmentEncoder
@@ -92,6 +93,16 @@ def new_encoder(definition: bytes) -> FragmentEncoder:
     return FragmentEncoder(_word_ends, encode_fragment)
 
 
+def encoded_documents(
+    encoder: FragmentEncoder, end_id: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[int | None, np.ndarray]]:
+    """Yield each row's `doc_id` and the ids of its non-null `text`, followed by `end_id`."""
+    end = np.array([end_id], "<u4")
+    for batch in batches:
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
+            yield doc_id, np.concatenate([ids, end])
+
+
 def _word_preparation(settings: dict) -> Callable[[str], str] | None:
     """Return what the tokenizer does to a plain word before merging its bytes, if that is known."""
     if not all(token["special"] for token in settings["added_tokens"]):

@@ -77,6 +77,19 @@ def test_chosen_documents_and_positions_are_read_on_their_own(spark, tmp_path):
         assert TokenFile(source).read(650, 1450).tobytes() == stream[4 * 650 : 4 * 1450]
 
 
+def test_one_large_partition_is_written_as_many_files_in_order(spark, tmp_path):
+    rows = [(key, prose(key % 40, key)) for key in range(120)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}):
+        write(spark, rows, tmp_path, shard_tokens=300, file_tokens=500)
+    encoded = library_ids(VOCABULARY, rows, 2)
+    sizes = [row.n_tokens for row in spark.read.parquet(str(tmp_path / "manifest")).collect()]
+    assert len(sizes) > 10
+    assert max(sizes) < 500 + max(len(ids) // 4 for _, ids in encoded)
+    starts = accumulate((len(ids) // 4 for _, ids in encoded), initial=0)
+    expected = [(key, start, ids) for (key, ids), start in zip(encoded, starts, strict=False)]
+    assert bag(read_token_shards(spark, str(tmp_path))) == Counter(expected)
+
+
 def test_a_much_repeated_row_is_divided_between_files(spark, tmp_path):
     write(spark, [(1, "again")] * 900, tmp_path)
     sizes = [row.n_documents for row in spark.read.parquet(str(tmp_path / "manifest")).collect()]
