@@ -5,6 +5,10 @@ to 31 bits by XOR, which never makes a distance larger, and its home is the one
 two values differ in at most d bits, each lies within 1 + d bits of the other's home. So every value is sent to the
 anchors within that reach, and each anchor compares its visitors with the values that are at home there.
 
+The anchors are a fixed number, so they fill up as the corpus grows. An anchor therefore compares by a hash join. A
+visitor has spent most of its d bits on the way there, so it agrees with any partner in a whole band of the positions
+that it did not flip, and it meets only the residents that share those bits.
+
 Everything here is a Spark expression or join.
 """
 
@@ -24,35 +28,48 @@ from cartwheel.operators.skew import lookup
 _CODE_BITS = 31
 _CHECK_BITS = 5
 _COVERING_RADIUS = 1
-# At this distance the broadcast table of bit flips has 206,368 rows.
+# At this distance the broadcast table of bit flips has 211,392 rows.
 MAX_DISTANCE = 4
 
 
 def close_pairs(values: DataFrame, column: str, max_distance: int) -> DataFrame:
-    """Return each pair (a, b) of values that differ in 1 to `max_distance` bits once. The values must be distinct.
+    """Return each pair a < b of values that differ in at most `max_distance` bits once. The values must be distinct.
 
     At distance 2 a value has 156 anchors in reach and at most 2,080 partners, however crowded its neighbourhood is.
     The visitors of a crowded anchor are dealt over several tasks.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
-    spark = values.sparkSession
+    spark, reach = values.sparkSession, _COVERING_RADIUS + max_distance
     placed = (
         values.select(F.col(column).alias("value"), _folded(F.col(column)).alias("word"))
         .withColumn("syndrome", _syndrome(F.col("word")))
         .withColumn("home", F.expr("IF(syndrome = 0, word, word ^ shiftleft(1, syndrome - 1))"))
     )
-    residents = placed.selectExpr("home AS anchor", "value AS b")
+    home_cells = F.array(*(_cell(F.col("home"), F.lit(band)) for band in _bands(reach)))
+    residents = placed.select(F.explode(F.array_distinct(home_cells)).alias("cell"), F.col("value").alias("b"))
     # A pair meets at the homes of both its values, and the greater of the two is enough.
     visitors = (
         placed.repartition(shuffle_partitions(spark), "value")
-        .join(F.broadcast(_flips(spark, _COVERING_RADIUS + max_distance)), "syndrome")
-        .selectExpr("word ^ flip AS anchor", "home", "value AS a")
+        .join(F.broadcast(_routes(spark, reach)), "syndrome")
+        .withColumn("anchor", F.expr("word ^ flip"))
         .where("anchor >= home")
-        .selectExpr("anchor", "anchor = home AS at_home", "a")
+        .select(_cell(F.col("anchor"), F.col("band")).alias("cell"), F.col("value").alias("a"))
     )
-    met = lookup(visitors, residents.hint("shuffle_hash"), ["anchor"], skew_of=residents)
-    return met.where(f"bit_count(a ^ b) <= {max_distance} AND (a < b OR NOT at_home)").select("a", "b")
+    met = lookup(visitors, residents.hint("shuffle_hash"), ["cell"], skew_of=residents)
+    close = met.where(f"bit_count(a ^ b) BETWEEN 1 AND {max_distance}")
+    return close.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _bands(reach: int) -> list[int]:
+    """Deal the positions of a word into masks, one more than the flips within reach can touch."""
+    return [sum(1 << bit for bit in range(first, _CODE_BITS, reach + 1)) for first in range(reach + 1)]
+
+
+def _cell(anchor: Column, band: Column) -> Column:
+    """Put an anchor and what `value` has in a band into one key. The anchor implies the band's lower bits already."""
+    upper_bits = F.shiftrightunsigned("value", _CODE_BITS).bitwiseAND(band)
+    return F.shiftleft(anchor.cast("bigint"), 32).bitwiseOR(upper_bits)
 
 
 def _folded(value: Column) -> Column:
@@ -67,11 +84,17 @@ def _syndrome(word: Column) -> Column:
     return sum(F.shiftleft(F.bit_count(word.bitwiseAND(mask)) % 2, check) for check, mask in enumerate(masks))
 
 
-def _flips(spark: SparkSession, reach: int) -> DataFrame:
-    """Return every way to flip up to `reach` bits, with the syndrome of the words that it turns into anchors."""
-    choices = [chosen for size in range(reach + 1) for chosen in combinations(range(1, _CODE_BITS + 1), size)]
-    columns = {
-        "syndrome": pa.array([reduce(operator.xor, chosen, 0) for chosen in choices], pa.int32()),
-        "flip": pa.array([sum(1 << position - 1 for position in chosen) for chosen in choices], pa.int32()),
-    }
-    return spark.createDataFrame(pa.table(columns))
+def _routes(spark: SparkSession, reach: int) -> DataFrame:
+    """Return every way to flip up to `reach` bits, the syndrome of the words that it makes anchors, and its bands.
+
+    After n flips, a value differs from a partner at that anchor in at most (reach - n) / 2 other positions. Of one more
+    untouched band than that, they must share one.
+    """
+    routes, bands = [], _bands(reach)
+    for size in range(reach + 1):
+        for chosen in combinations(range(1, _CODE_BITS + 1), size):
+            syndrome, flip = reduce(operator.xor, chosen, 0), sum(1 << position - 1 for position in chosen)
+            untouched = [band for band in bands if not band & flip]
+            routes += [(syndrome, flip, band) for band in untouched[: (reach - size) // 2 + 1]]
+    columns = [pa.array(column, pa.int32()) for column in zip(*routes, strict=True)]
+    return spark.createDataFrame(pa.table(columns, ["syndrome", "flip", "band"]))

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -53,6 +54,19 @@ def test_anchors_find_exactly_the_close_pairs(spark, as_if_large, distance):
     assert sorted(tuple(sorted(pair)) for pair in found.collect()) == expected
 
 
+@pytest.mark.parametrize("distance", [2, 3, 4])
+def test_bands_lose_no_pair_wherever_its_bits_differ(spark, distance):
+    # Bits that lie 31 apart fold onto each other, and can hide a difference from the anchors.
+    folding_together = [bit for bit in range(64) if bit % 31 < 6]
+    differences = [*combinations(range(64), 1), *combinations(range(64), 2), *combinations(folding_together, distance)]
+    chance, expected = random.Random(distance), []
+    for bits in differences * 12:
+        value = chance.getrandbits(64)
+        expected.append(tuple(sorted([value - 2**63, (value ^ sum(1 << bit for bit in bits)) - 2**63])))
+    values = spark.createDataFrame(pa.table({"print": [value for pair in expected for value in pair]}))
+    assert bag(close_pairs(values, "print", distance)) == Counter(expected)
+
+
 def test_odd_rows_get_the_groups_of_brute_force(spark):
     assert unsigned(near_duplicate_groups(frame(spark, ODD_ROWS))) == plain_groups(ODD_ROWS)
 
