@@ -16,15 +16,20 @@ _DENSE_SHARE = 0.25
 _SCORE_LIMIT = 2**62
 
 
+def _type_for(span: int) -> type:
+    """Return the type for numbers within `span` of zero. Postings are traversed several times faster in 32 bits."""
+    return np.int32 if span < 2**31 else np.int64
+
+
 class Postings:
     """The weights of one term, by document number. Documents without the term weigh 0."""
 
     def __init__(self, documents: np.ndarray, weights: np.ndarray, shard_size: int) -> None:
         self.least, self.greatest = min(int(weights.min()), 0), max(int(weights.max()), 0)
         self._documents: np.ndarray | slice = documents
-        self._weights = weights
+        self._weights = weights.astype(_type_for(self.greatest - self.least))
         if len(documents) >= _DENSE_SHARE * shard_size:
-            self._documents, self._weights = slice(None), np.zeros(shard_size, np.int64)
+            self._documents, self._weights = slice(None), np.zeros(shard_size, self._weights.dtype)
             self._weights[documents] = weights
 
     def bound(self, factor: int) -> int:
@@ -33,7 +38,7 @@ class Postings:
 
     def traverse(self, scores: np.ndarray, factor: int) -> None:
         """Add the term's share to the score of every document that has it."""
-        scores[self._documents] += factor * self._weights
+        scores[self._documents] += scores.dtype.type(factor) * self._weights
 
     def probe(self, documents: np.ndarray) -> np.ndarray:
         """Return the weights of the given documents only."""
@@ -49,6 +54,7 @@ class ShardIndex:
     def __init__(self, ids: np.ndarray, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
         self._ids = ids
         order = np.argsort(terms, kind="stable")
+        order = order[weights[order] != 0]
         distinct, starts = np.unique(terms[order], return_index=True)
         self._postings = {
             term: Postings(owners[order[start:stop]], weights[order[start:stop]], len(ids))
@@ -58,14 +64,15 @@ class ShardIndex:
     def search(self, query: dict[int, int], k: int, skipped_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids and scores of the k best documents, best first. Ties go to the smaller id."""
         terms = [(self._postings[term], factor) for term, factor in query.items() if factor and term in self._postings]
-        if sum(abs(factor) * (postings.greatest - postings.least) for postings, factor in terms) >= _SCORE_LIMIT:
+        span = sum(abs(factor) * (postings.greatest - postings.least) for postings, factor in terms)
+        if span >= _SCORE_LIMIT:
             raise OverflowError("these weights give scores beyond 64 bits")
         terms.sort(key=lambda term: term[0].bound(term[1]), reverse=True)
         # What the terms from each place on can add at most.
         rest = list(accumulate((postings.bound(factor) for postings, factor in reversed(terms)), initial=0))[::-1]
         allowed = np.arange(len(self._ids)) if skipped_id is None else np.flatnonzero(self._ids != skipped_id)
 
-        scores, threshold, place = np.zeros(len(self._ids), np.int64), -_SCORE_LIMIT, 0
+        scores, threshold, place = np.zeros(len(self._ids), _type_for(span)), -span, 0
         while place < len(terms) and rest[place] >= threshold:
             postings, factor = terms[place]
             postings.traverse(scores, factor)
@@ -73,14 +80,14 @@ class ShardIndex:
             # With half of the bound traversed, the leaders are likely winners. Their whole scores set the threshold.
             if 2 * rest[place] <= rest[0] < 2 * rest[place - 1] and len(allowed) > k:
                 leaders = allowed[np.argpartition(scores[allowed], -k)[-k:]]
-                later = sum(factor * postings.probe(leaders) for postings, factor in terms[place:])
+                later = sum(np.int64(factor) * postings.probe(leaders) for postings, factor in terms[place:])
                 threshold = int((scores[leaders] + later).min())
 
         candidates, scores = allowed, scores[allowed]
         for (postings, factor), possible in zip(terms[place:], rest[place:], strict=False):
             competitive = np.flatnonzero(scores >= threshold - possible)
             candidates = candidates.take(competitive)
-            scores = scores.take(competitive) + factor * postings.probe(candidates)
+            scores = scores.take(competitive) + np.int64(factor) * postings.probe(candidates)
         finalists = np.flatnonzero(scores >= threshold)
         best = finalists[np.argsort(-scores[finalists], kind="stable")[:k]]
         return self._ids[candidates[best]], scores[best]

@@ -50,6 +50,16 @@ def test_a_common_weak_term_is_only_probed_and_only_for_a_few_documents(monkeypa
     assert (len(traversed), len(set(probed))) == (1, 3)
 
 
+@pytest.mark.parametrize(("weight", "factor"), [(2**13, 2**11), (2**14, 2**15), (2**29, 1), (2**40, 2), (1, 2**40)])
+def test_scores_around_and_beyond_32_bits_are_exact(weight, factor):
+    chance = random.Random(3)
+    documents = [{term: weight * chance.randint(-4, 4) for term in chance.sample(range(9), 2)} for _ in range(200)]
+    documents.append({9: 0})
+    query = {term: factor * chance.randint(-4, 4) for term in range(9)} | {9: 2**62}
+    found = zip(*index_of(documents).search(query, 7), strict=True)
+    assert list(found) == plain_best(query, enumerate(documents), 7)
+
+
 def test_scores_beyond_64_bits_are_refused():
     with pytest.raises(OverflowError):
         index_of([{0: 2**40}]).search({0: 2**40}, 1)
