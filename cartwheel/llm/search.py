@@ -21,6 +21,8 @@ from cartwheel.operators.sizing import shuffle_partitions
 from cartwheel.sources.scratch import materialize
 
 _CELL = ("shard", "block")
+# Fewer weights than this are not divided just to keep cores busy.
+_WORTH_A_TASK = 2**16
 
 
 def quantize(rows: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
@@ -40,7 +42,7 @@ def top_k(
     k: int,
     skip_own_id: bool = False,
     shard_entries: int = 2**20,
-    block_entries: int = 2**16,
+    block_entries: int = 2**20,
 ) -> DataFrame:
     """Return each query's k highest scores, or all if there are fewer: query_id, rank from 1, doc_id and score.
 
@@ -50,12 +52,14 @@ def top_k(
     `skip_own_id`, no document with the query's id is returned. Other columns are ignored, an empty table gives no rows,
     and weights whose scores would not fit 64 bits raise an error.
 
-    A task holds about `shard_entries` weights of documents and `block_entries` of queries.
+    A task holds about `shard_entries` weights of documents and at most about `block_entries` of queries. Each side is
+    shuffled once per part of the other, which costs least if both are equal. Blocks are smaller only where cores would
+    otherwise stand idle.
     """
     spark = documents.sparkSession
     ship_package(spark)
     documents, shards = _dealt(documents, "shard", shard_entries)
-    queries, blocks = _dealt(queries, "block", block_entries)
+    queries, blocks = _dealt(queries, "block", block_entries, 2 * spark.sparkContext.defaultParallelism // shards)
 
     def in_every(rows: DataFrame, part: str, count: int):
         copies = rows.withColumn(part, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1))))
@@ -68,7 +72,7 @@ def top_k(
     return best.select("query_id", F.col("place").alias("rank"), "doc_id", "score")
 
 
-def _dealt(vectors: DataFrame, part: str, entries_per_part: int) -> tuple[DataFrame, int]:
+def _dealt(vectors: DataFrame, part: str, entries_per_part: int, wanted_parts: int = 1) -> tuple[DataFrame, int]:
     """Number the rows and deal them evenly into parts. The numbers are written, so a retry sees the same ones."""
     rows = materialize(
         vectors.where("id IS NOT NULL AND weights IS NOT NULL").select(
@@ -79,7 +83,7 @@ def _dealt(vectors: DataFrame, part: str, entries_per_part: int) -> tuple[DataFr
         )
     )
     entries = rows.select(F.sum(F.size("terms") + 1)).first()[0] or 0
-    parts = entries // entries_per_part + 1
+    parts = max(entries // entries_per_part + 1, min(wanted_parts, entries // _WORTH_A_TASK + 1))
     return rows.withColumn(part, F.pmod(F.xxhash64("row"), F.lit(parts))), parts
 
 
