@@ -32,10 +32,11 @@ _MOST_SPANNED_COLUMNS = 100
 
 
 def render(tree: Tree) -> str:
-    """Return all visible text of a page."""
-    flow = _Flow()
-    _element(tree.root, flow, _Context(page_rules(tree.style_sheets)))
-    return "\n".join(flow.finish())
+    """Return all visible text of a page. One that hides itself as a whole only waits for a script, and is shown."""
+    context = _Context(page_rules(tree.style_sheets))
+    for element in (tree.html, tree.body):
+        _, context = _enter(element, context)
+    return "\n".join(_lines(tree.body, context._replace(visible=True)))
 
 
 class _Flow:

@@ -73,13 +73,13 @@ class Element:
 
 
 class Tree:
-    """The parsed form of one page: its `root` element, its `title`, and the text of its `style_sheets`."""
+    """The parsed form of one page: its elements `html` and `body`, its `title`, and its `style_sheets`."""
 
     def __init__(self, html: str) -> None:
-        self.root = Element("body")
+        self.html, self.body = Element("html"), Element("body")
         self.title: str | None = None
         self.style_sheets: list[str] = []
-        self._open = [self.root]
+        self._open = [self.body]
 
         html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
         position = 0
@@ -100,7 +100,8 @@ class Tree:
     def _start(self, element: Element, closes_itself: bool = False) -> None:
         tag = element.tag
         if tag in ("html", "body"):
-            self.root.attributes = element.attributes | self.root.attributes
+            outer = self.html if tag == "html" else self.body
+            outer.attributes = element.attributes | outer.attributes
         elif tag in _TABLE_PARTS:
             self._start_table_part(element)
         # All that belongs in the head is invisible by itself, and anything else there starts the body.

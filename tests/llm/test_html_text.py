@@ -54,6 +54,12 @@ RENDERINGS = {
         "<style>b:hover, b::after, i+b, >b, [x^=y], :not(i, b, u){display:none}</style><b x=y>1</b>",
         "1",
     ),
+    "html and body are two elements": (
+        "<html class=js><style>.m, html>body>i{display:none} .js .open .m{display:block}</style>"
+        "<body class=open><i>1</i><p class=m>2",
+        "2",
+    ),
+    "a page that waits for a script": ("<style>html{visibility:hidden} body{display:none!important}</style>a", "a"),
     "media": (
         "<style>@media print, screen{.a{display:none}} @media screen and (max-width:9px){.b{display:none}}"
         ".c{display:none}</style><b class=a>1</b><b class=b>2</b><b class=c>3</b>",
