@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cartwheel.behaviour.sessions import session_steps
 from cartwheel.functions.events import is_type, present
 from cartwheel.functions.times import date_of
+from cartwheel.models.contenders import find_contenders
 from cartwheel.models.learning import cutoff_date
 from cartwheel.operators.combine import union_all
 from cartwheel.operators.ordered import running_by_value, top_per_group
-from cartwheel.operators.sizing import shuffle_partitions
 from cartwheel.operators.skew import lookup
 from cartwheel.schemas import CART, PURCHASE, VIEW
 from cartwheel.sources.scratch import materialize
@@ -26,6 +26,8 @@ _HALF_TRUSTED = 0.01
 _POPULARITY_WEIGHT = 1.0
 # Lists are read this much deeper for the users whom a reading leaves undecided.
 _DEEPENING = 10
+# One task sums at most this many votes for one user.
+_VOTES_PER_USER = 2**22
 
 
 def product_moves(events: DataFrame) -> DataFrame:
@@ -81,33 +83,30 @@ def _list_of_product() -> Column:
 def _read_lists(interests: DataFrame, lists: DataFrame, depth: int, places: int) -> tuple[DataFrame, DataFrame]:
     """Return all votes for the possible winners of the users whom `depth` decides, and the interests of the others.
 
-    A user's `slack` is the most that the unread rests of their lists can add to a product, and their `bar` is the score
-    that `places` products have reached already. Where the slack is at most half the bar, only products with the other
-    half can win. They are few, and their missing votes are looked up.
+    Possible winners are few, and their missing votes are looked up. An account with too many votes for one task, such
+    as one that all guests share, is tallied across tasks instead.
     """
-    tallies = materialize(_tally(interests, lists, depth))
-    scores = tallies.where(present("product_id"))
-    bars = top_per_group(scores, ["user_id"], [F.desc("score")], places).where(F.col("place") == places)
-    slacks = tallies.where("product_id IS NULL").selectExpr("user_id", "score AS slack")
-    limits = materialize(slacks.join(bars.selectExpr("user_id", "score AS bar"), "user_id", "left").fillna({"bar": 0}))
-
-    # The margin keeps products that tie with the bar after rounding.
-    may_win = "slack IS NULL OR 2 * slack <= bar AND score + slack >= bar * (1 - 1e-6)"
-    contenders = materialize(lookup(scores, limits, ["user_id"], "left").where(may_win))
-    cut = lookup(interests, lists.where(F.col("depth") == depth + 1).select("list"), ["list"], "left_semi")
-    unsure = contenders.where(present("slack")).selectExpr("user_id", "product_id AS neighbour")
-    missing = lookup(lookup(cut, unsure, ["user_id"]), lists.where(F.col("depth") > depth), ["list", "neighbour"])
-    votes = [contenders, missing.selectExpr("user_id", "neighbour AS product_id", "interest * closeness AS score")]
-    undecided = lookup(interests, limits.where("2 * slack > bar"), ["user_id"], "left_semi")
-    return union_all(votes), materialize(undecided)
-
-
-def _tally(interests: DataFrame, lists: DataFrame, depth: int) -> DataFrame:
-    """Sum each user's votes for unseen products down to `depth`, and under a null product those just below it."""
-    # Voting multiplies rows, so it gets all shuffle partitions however small its input is.
-    spread = interests.repartition(shuffle_partitions(interests.sparkSession), "user_id", "list")
-    votes = lookup(spread, lists.where(F.col("depth") <= depth + 1), ["list"], skew_of=interests).selectExpr(
-        "user_id", f"IF(depth <= {depth}, neighbour, NULL) AS product_id", "interest * closeness AS score"
+    votes, sizes = [], interests.groupBy("user_id").count()
+    crowded = materialize(sizes.where(F.col("count") > _VOTES_PER_USER // depth).select("user_id"))
+    if not crowded.isEmpty():
+        votes.append(_tally(materialize(lookup(interests, crowded, ["user_id"], "left_semi")), lists))
+        interests = materialize(lookup(interests, crowded, ["user_id"], "left_anti"))
+        if interests.isEmpty():
+            return union_all(votes), interests
+
+    contenders = materialize(find_contenders(interests, lists, depth, places))
+    unread = contenders.selectExpr("user_id", "product_id AS neighbour", "inline(unread)")
+    missing = lookup(unread, lists.where(F.col("depth") > depth), ["list", "neighbour"])
+    votes.append(contenders.where(present("product_id")).drop("unread"))
+    votes.append(missing.selectExpr("user_id", "neighbour AS product_id", "interest * closeness AS score"))
+    undecided = materialize(contenders.where("product_id IS NULL").select("user_id"))
+    return union_all(votes), materialize(lookup(interests, undecided, ["user_id"], "left_semi"))
+
+
+def _tally(interests: DataFrame, lists: DataFrame) -> DataFrame:
+    """Sum the votes of a few users for unseen products, reading their lists to the end."""
+    votes = lookup(lists, interests, ["list"]).selectExpr(
+        "user_id", "neighbour AS product_id", "interest * closeness AS score"
     )
     seen = interests.select("user_id", "list.product_id", "interest").where(present("product_id"))
     return (
