@@ -82,7 +82,9 @@ def in_every_lane(table: DataFrame, lanes: Column) -> DataFrame:
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
     """Join on equally named columns and keep the left ones. With `null_safe`, null matches null."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    # A sort is fast only while its first key tells rows apart, which a text such as the event type seldom does.
+    texts = {name for name, kind in right.dtypes if kind == "string"} if len(keys) > 1 else set()
+    renamed = {key: f"_right_{key}" for key in sorted(keys, key=lambda key: key in texts)}
     equals = "<=>" if null_safe else "="
     condition = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -18,7 +18,7 @@ from cartwheel.functions.events import filled_brand, present
 from cartwheel.functions.times import calendar_fields, time_literal
 from cartwheel.operators.combine import side_by_side, union_all
 from cartwheel.operators.merge import fill_ids, highest_id, new_keys, not_matched, within_range_of
-from cartwheel.operators.sizing import is_small
+from cartwheel.operators.sizing import is_broadcast, is_small
 from cartwheel.operators.skew import comparable, hot_keys, lookup
 from cartwheel.plans import layout
 from cartwheel.plans.drops import apply_drops, finished_drops
@@ -145,7 +145,8 @@ def merge_facts(
 
     facts, hot, columns = events, {}, [*FACT_COLUMNS, time_literal(change.loaded_at).alias("loaded_at")]
     if not is_small(events):
-        hot = hot_keys(events, *(comparable(dimension.key, events, members[dimension]) for dimension in _LOOKUP_ORDER))
+        if shuffled := [dimension for dimension in _LOOKUP_ORDER if not is_broadcast(members[dimension])]:
+            hot = hot_keys(events, *(comparable(dimension.key, events, members[dimension]) for dimension in shuffled))
         columns += [layout.event_date(), layout.event_date().alias("event_date")]
     for dimension in _LOOKUP_ORDER:
         named = members[dimension].withColumnRenamed("is_new", f"new_{dimension.name}")

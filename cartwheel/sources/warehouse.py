@@ -13,10 +13,11 @@ import json
 import logging
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from copy import deepcopy
 from dataclasses import dataclass, field
 from datetime import datetime
+from threading import Lock
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -41,6 +42,11 @@ STAGING = "staging"
 # Rows that have this column are written to one folder per value of it, so that readers can pick folders.
 SECTION = "section"
 
+# Spark lists more folders than this in a job of their own.
+_FOLDERS_LISTED_IN_PLACE = 32
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = Lock()
+
 
 class NoSuchTable(LookupError):
     """A job asked for a table that no earlier job has created."""
@@ -361,7 +367,20 @@ def section_of(folder: str) -> str | None:
 
 def read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
     """Return the rows in some folders of Parquet files."""
-    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+    if not folders:
+        return no_rows(spark, schema)
+    with _one_listing_task_per_core(spark) if len(folders) > _FOLDERS_LISTED_IN_PLACE else nullcontext():
+        return spark.read.schema(schema).parquet(*folders)
+
+
+@contextmanager
+def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Unless told otherwise Spark starts a task per folder, which takes far longer than listing the folder does."""
+    with _listing_lock, ExitStack() as undo:
+        if spark.conf.get(_LISTING_TASKS, None) is None:
+            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+            undo.callback(spark.conf.unset, _LISTING_TASKS)
+        yield
 
 
 def _schema_of(rows: DataFrame) -> str:

@@ -20,6 +20,14 @@ from cartwheel.sources.warehouse import Warehouse
 
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
+# A row group is read by one task, so small ones let all cores share a single drop.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
+
+def write_by_drop(landed: DataFrame, folder: str, column: str = "drop_no") -> None:
+    """Write landed rows to a new folder, with a sub-folder for each drop number in `column`."""
+    landed.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(column).parquet(folder)
+
 
 def watch_drops(spark: SparkSession, inbox: str) -> DataFrame:
     """Return the landed rows that arrive below `inbox` as Parquet. Publish a drop by moving its whole folder there."""

@@ -19,10 +19,10 @@ from cartwheel.plans.drops import split_drops
 from cartwheel.schemas import EVENT_COLUMNS, EVENT_SCHEMA, PRODUCT, PURCHASE
 from cartwheel.sources.csv_files import CsvFiles, arrival_options
 from cartwheel.sources.files import Files
-from cartwheel.sources.scratch import materialize, scratch_scope
+from cartwheel.sources.scratch import materialize, scratch_folder, scratch_scope
 from cartwheel.sources.warehouse import Change, Warehouse
 from cartwheel.star import Star
-from cartwheel.streaming.batches import apply_batches, named_writer, on_every_trigger
+from cartwheel.streaming.batches import apply_batches, named_writer, on_every_trigger, write_by_drop
 
 UNIQUE_EVENTS = "unique_events"
 
@@ -115,7 +115,10 @@ def refresh_star(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def apply(batch: DataFrame, number: int) -> None:
         # Spark cannot prune the columns or rows of a micro-batch, and a refresh reads its events several times.
         with scratch_scope(warehouse.spark):
-            for drop_no, events in split_drops(materialize(batch)):
+            folder = scratch_folder(warehouse.spark, "drops")
+            write_by_drop(batch, folder)
+            # Each start of a stream has a session of its own, in which all generated code would be compiled again.
+            for drop_no, events in split_drops(warehouse.spark.read.schema(batch.schema).parquet(folder)):
                 with warehouse.change(star_load.REFRESH, drop_no) as change:
                     if [number, drop_no] > change.notes.get(note, []):
                         star_load.refresh(change, events)

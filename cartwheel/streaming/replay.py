@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.sources.warehouse import Warehouse
-from cartwheel.streaming.batches import StreamJob, run_available, watch_drops
+from cartwheel.streaming.batches import StreamJob, run_available, watch_drops, write_by_drop
 
 
 def replay(landed: DataFrame, job: StreamJob, warehouse: Warehouse, inbox: str, starts: int = 2) -> None:
     """Publish the drops to `inbox` in order, spread over `starts` runs of the job, which stops after each run."""
     waiting = f"{inbox}/_waiting"
-    landed.withColumn("drop", F.col("drop_no")).write.partitionBy("drop").parquet(waiting)
+    write_by_drop(landed.withColumn("drop", F.col("drop_no")), waiting, "drop")
     drops = sorted(int(name.removeprefix("drop=")) for name in warehouse.files.names(f"{waiting}/drop=*"))
 
     per_start = math.ceil(len(drops) / starts)
