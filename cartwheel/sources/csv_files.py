@@ -25,6 +25,7 @@ IS_HEADER = "line_no = 1"
 IS_DATA = "line_no > 1 AND line <> ''"
 
 _SPLIT = ("file_path", "split_start")
+_SMALLEST_SPLIT_BYTES = 2 * 1024 * 1024
 _PATTERN_MARKS = re.compile(r"[\\*?\[\]{}]")
 
 # Inner quotes are doubled; backslashes, NUL and outer blanks are ordinary text.
@@ -45,7 +46,7 @@ class CsvFiles:
     def __init__(self, spark: SparkSession, root: str, versions: Sequence[FileVersion]) -> None:
         self.spark, self.root, self.versions = spark, root, versions
         self.paths = [version.path for version in versions]
-        self._split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        self._split_bytes = _split_bytes(spark, sum(version.size for version in versions))
 
     @classmethod
     def below(cls, spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> CsvFiles:
@@ -102,13 +103,24 @@ class CsvFiles:
 
     def _path_below_root(self) -> Column:
         depth = Files(self.spark).absolute(self.root).rstrip("/").count("/")
-        encoded = F.regexp_replace("_metadata.file_path", f"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/", "")
-        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        # This runs for every line, so it uses no regular expression and decodes only paths that need it.
+        path = F.col("_metadata.file_path")
+        has_host = F.substring_index(path, "/", 2).endswith("/")
+        root = F.when(has_host, F.substring_index(path, "/", depth + 3))
+        encoded = F.substr(path, F.length(root.otherwise(F.substring_index(path, "/", depth + 1))) + 2)
+        return F.when(path.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
+
+
+def _split_bytes(spark: SparkSession, size: int) -> int:
+    """Return a split size that gives every core a share of `size` bytes, within Spark's own limit for a split."""
+    share = max(size // spark.sparkContext.defaultParallelism, _SMALLEST_SPLIT_BYTES)
+    # Each size needs a session, so only powers of two are used.
+    return min(2 ** (share.bit_length() - 1), spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
 
 
 @cache
 def _one_split_per_task(spark: SparkSession, split_bytes: int) -> SparkSession:
-    """Return a session that cuts files alike on any cluster, so that a row's place in its task is that in its split."""
+    """Return a session that cuts files alike in every scan, so that a row's place in its task is that in its split."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     session.conf.set("spark.sql.files.openCostInBytes", split_bytes)

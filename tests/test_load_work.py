@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from cartwheel.operators.skew import join_on
 from cartwheel.plans import star_load
 from cartwheel.schemas import EVENT
+from cartwheel.sources.csv_files import CsvFiles
 from cartwheel.sources.warehouse import read_folders
 from cartwheel.streaming import loading
 from cartwheel.streaming.batches import run_available, watch_drops
-from tests.support.fixtures import ids
+from tests.support.fixtures import bag, ids
 from tests.support.work import measured
 
 
@@ -55,3 +56,12 @@ def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
 def test_events_are_sorted_for_a_join_by_their_time_first(spark, as_if_large, capsys):
     join_on(views(spark, 0, 9), views(spark, 5, 20).select(*EVENT.key), EVENT.key, "inner").explain()
     assert re.findall(r"Sort \[(\w+)#", capsys.readouterr().out) == ["event_time", "_right_event_time"]
+
+
+def test_a_delivery_of_one_file_is_shared_among_cores_and_keeps_its_line_numbers(spark, tmp_path):
+    (tmp_path / "a b+c.csv").write_text("".join(f"{number:099}\n" for number in range(1, 80_001)))
+    files = CsvFiles.below(spark, str(tmp_path))
+    shares = bag(files.lines().select(F.spark_partition_id()))
+    assert max(shares.values()) < 1.1 * 80_000 / min(spark.sparkContext.defaultParallelism, 4)
+    numbered = files.renumber(files.lines()).selectExpr("file_path", "line_no = bigint(line)")
+    assert bag(numbered) == {("a b+c.csv", True): 80_000}
