@@ -41,9 +41,21 @@ def not_matched(source: DataFrame, target: DataFrame, keys: Sequence[str], null_
     return lookup(source, _stored_keys(target, source, keys), keys, "left_anti", null_safe=null_safe)
 
 
-def new_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
-    """Return each distinct key of the source that matches no target row. Both sides combine before the shuffle."""
-    return join_on(source.select(*keys).distinct(), _stored_keys(target, source, keys), keys, "left_anti", null_safe)
+def new_keys(
+    source: DataFrame, target: DataFrame, keys: Sequence[str], null_safe: bool = False, *, is_distinct: bool = False
+) -> DataFrame:
+    """Return each distinct key of the source that matches no target row. Both sides combine before the shuffle.
+
+    Of a source that `is_distinct` already and is much larger than the target, only keys that may match are shuffled.
+    """
+    offered, stored = source.select(*keys), _stored_keys(target, source, keys)
+    if not is_distinct:
+        return join_on(offered.distinct(), stored, keys, "left_anti", null_safe)
+    if is_small(offered) or is_broadcast(stored) or 2 * estimated_bytes(stored) > estimated_bytes(offered):
+        return join_on(offered, stored, keys, "left_anti", null_safe)
+    screened = _screened(offered, target, keys)
+    unmatched = join_on(screened.where("may_match"), stored, keys, "left_anti", null_safe)
+    return screened.where("NOT may_match").union(unmatched).drop("may_match")
 
 
 def _stored_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,8 +105,13 @@ def possible_matches(target: DataFrame, source: DataFrame, keys: Sequence[str])
     stored_keys = target.select(*keys)
     if is_small(stored_keys) or estimated_bytes(stored_keys) <= estimated_bytes(source.select(*keys)):
         return target
-    shape = BloomFilter(comparable(keys, target, source), _FILTER_WORDS, _FILTER_BITS_PER_KEY)
-    return shape.test(target, F.broadcast(shape.build(source)), "may_match").where("may_match").drop("may_match")
+    return _screened(target, source, keys).where("may_match").drop("may_match")
+
+
+def _screened(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `may_match`, which is false only for rows whose `keys` no member has."""
+    shape = BloomFilter(comparable(keys, rows, members), _FILTER_WORDS, _FILTER_BITS_PER_KEY)
+    return shape.test(rows, F.broadcast(shape.build(members)), "may_match")
 
 
 def fill_ids(rows: DataFrame, column: str, above: int) -> DataFrame:

@@ -75,7 +75,9 @@ def stored_matches(change: Change, dimension: Dimension, keys: DataFrame, null_s
     table, key, bucketing = dimension.table, dimension.key, change.bucketing(dimension.table)
 
     def matching(stored: DataFrame) -> DataFrame:
-        return lookup(possible_matches(stored, keys, key), keys, key, "left_semi", null_safe=null_safe, skew_of=stored)
+        # Most events of a load are later than all stored ones, and need not be shuffled to find that out.
+        near = within_range_of(keys, stored, "event_time") if dimension is EVENT else keys
+        return lookup(possible_matches(stored, near, key), near, key, "left_semi", null_safe=null_safe, skew_of=stored)
 
     folders = change.contents.folders_of(table)
     bucketed = [folder for folder in folders if bucketing and bucketing.mark(table) in folder]

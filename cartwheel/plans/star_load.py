@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.events import filled_brand, present
-from cartwheel.functions.times import calendar_fields, time_literal
+from cartwheel.functions.times import calendar_fields, date_of, time_literal
 from cartwheel.operators.combine import side_by_side, union_all
 from cartwheel.operators.merge import fill_ids, highest_id, new_keys, not_matched, within_range_of
 from cartwheel.operators.sizing import is_broadcast, is_small
@@ -76,7 +76,7 @@ def merge_and_resolve(change: Change, dimension: Dimension, events: DataFrame, n
                 stored = without_keyless(change, dimension, stored).groupBy(*key).agg(F.min(id_column).alias(id_column))
             known = change.stage(stored.select(id_column, *key))
         members.append(known.withColumn("is_new", F.lit(False)))
-        keys = new_keys(keys, known, key, null_safe)
+        keys = new_keys(keys, known, key, null_safe, is_distinct=True)
     members.append(_insert(change, dimension, keys, events).select(id_column, *key, F.lit(True).alias("is_new")))
     return union_all(members)
 
@@ -85,16 +85,20 @@ def _insert(change: Change, dimension: Dimension, keys: DataFrame, events: DataF
     """Append new natural keys from `events` to a dimension, and return its new rows as written."""
     table, id_column = dimension.table, dimension.id_column
     calendar = calendar_fields("event_time") if dimension is EVENT else {}
+    # Events are shuffled into their dates as bare keys. They get their ids after that and are written only once.
+    is_balanced = dimension is EVENT and not is_small(events)
+    if is_balanced:
+        keys = keys.withColumn("date", date_of("event_time")).hint("rebalance", "date").drop("date")
     rows = keys.withColumns({**calendar, "loaded_at": time_literal(change.loaded_at)})
     if not dimension.has_generated_id:
         return change.append(table, rows)
 
     highest = highest_in_use(change, dimension)
     rows = fill_ids(rows.withColumn(id_column, F.lit(None).cast("bigint")), id_column, above=highest)
-    if change.bucketing(table) or not is_small(events):
+    if change.bucketing(table) or not (is_balanced or is_small(events)):
         # Laying the rows out shuffles them, and a task that runs again would hand out its ids differently.
         rows = change.stage(rows)
-    inserted = change.append(table, layout.arrange(change, table, rows, events))
+    inserted = change.append(table, layout.arrange(change, table, rows, events), is_balanced=is_balanced)
     change.notes[_highest_note(dimension)] = highest_id(inserted, id_column, at_least=highest)
     return inserted
 

@@ -213,10 +213,13 @@ class Change:
         self.create(name, schema)
         self._do("add", name, {folder: MIXED})
 
-    def append(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
-        """Append rows, by default as the part of this load, and return them as written."""
+    def append(self, name: str, rows: DataFrame, part: str | None = None, *, is_balanced: bool = False) -> DataFrame:
+        """Append rows, by default as the part of this load, and return them as written.
+
+        With `is_balanced`, the rows of each section lie in few tasks already and are not shuffled for the write.
+        """
         self.create(name, _schema_of(rows))
-        folders = self._store(name, rows)[MIXED]
+        folders = self._store(name, rows, is_balanced=is_balanced)[MIXED]
         self._do("add", name, dict.fromkeys(folders, load_part(self.loaded_at) if part is None else part))
         return read_folders(self.spark, self.contents.schemas[name], folders)
 
@@ -311,14 +314,16 @@ class Change:
         self._steps.append((step, table, detail))
         self.contents.apply(step, table, detail)
 
-    def _store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict[str, list[str]]:
+    def _store(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), is_balanced: bool = False
+    ) -> dict[str, list[str]]:
         """Write rows of a table and return the new folders by part. Keys with a null may abound and get no bucket."""
         if bucketing := self.bucketing(name):
             has_key = present(*bucketing.key)
             folders = [self._new_folder(bucketing.mark(name)), self._write(name, rows.where(~has_key), partition_by)]
             bucketing.write(rows.where(has_key), folders[0].path, partition_by)
         else:
-            folders = [self._write(name, rows, partition_by)]
+            folders = [self._write(name, rows, partition_by, is_balanced)]
         written = defaultdict(list)
         for folder in folders:
             parts = self._parts_in(folder, rows) if partition_by else {MIXED: self._sections(folder.path, rows)}
@@ -326,11 +331,13 @@ class Change:
                 written[part] += paths
         return written
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> OwnFolder:
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), is_balanced: bool = False
+    ) -> OwnFolder:
         folder = self._new_folder(name)
         if SECTION in rows.columns:
             partition_by = [*partition_by, SECTION]
-            rows = rows.hint("rebalance", *partition_by)
+            rows = rows if is_balanced else rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(folder.path)
         return folder
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.events import is_type, present
 from cartwheel.functions.times import EPOCH, time_literal
 from cartwheel.operators.combine import union_all
+from cartwheel.operators.sizing import is_broadcast
 from cartwheel.operators.skew import lookup
 from cartwheel.schemas import (
     BRAND,
@@ -90,10 +91,12 @@ class Star:
 
     def flatten(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Add to facts the event, brand and user columns behind their ids."""
-        rows = facts
-        for dimension in GENERATED_DIMENSIONS:
-            rows = lookup(rows, self.members(dimension), [dimension.id_column], how, skew_of=facts)
-        return rows
+        rows, tables = facts, {dimension.id_column: self.members(dimension) for dimension in GENERATED_DIMENSIONS}
+        # Joins that need no shuffle come last, so that their texts are not carried through the others.
+        for id_column in sorted(tables, key=lambda name: is_broadcast(tables[name])):
+            rows = lookup(rows, tables[id_column], [id_column], how, skew_of=facts)
+        added = (name for id_column, table in tables.items() for name in table.columns if name != id_column)
+        return rows.select(*facts.columns, *added)
 
     def events(self) -> DataFrame:
         """Return the facts as events again, for the analyses that take those. Orphaned facts are left out."""

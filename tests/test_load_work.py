@@ -2,12 +2,15 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.operators.merge import new_keys
 from cartwheel.operators.skew import join_on
 from cartwheel.plans import star_load
 from cartwheel.schemas import EVENT
 from cartwheel.sources.csv_files import CsvFiles
+from cartwheel.sources.scratch import materialize
 from cartwheel.sources.warehouse import read_folders
 from cartwheel.streaming import loading
 from cartwheel.streaming.batches import run_available, watch_drops
@@ -65,3 +68,22 @@ def test_a_delivery_of_one_file_is_shared_among_cores_and_keeps_its_line_numbers
     assert max(shares.values()) < 1.1 * 80_000 / min(spark.sparkContext.defaultParallelism, 4)
     numbered = files.renumber(files.lines()).selectExpr("file_path", "line_no = bigint(line)")
     assert bag(numbered) == {("a b+c.csv", True): 80_000}
+
+
+def test_new_event_keys_are_shuffled_and_written_only_twice(spark, as_if_large, warehouse):
+    star_load.build_dimension(warehouse, EVENT, views(spark, 0, 1000))
+    with measured(spark) as work, warehouse.change("load") as change:
+        star_load.merge_and_resolve(change, EVENT, views(spark, 900, 21_000))
+    assert 20_000 < work["shuffled_rows"] < 2.1 * 20_000 > work["written_rows"]
+    stored = warehouse.table(EVENT.table)
+    assert bag(stored.select(*EVENT.key)) == bag(views(spark, 0, 21_000).select(*EVENT.key))
+    assert len(set(ids(stored, EVENT.id_column))) == 21_000
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_distinct_keys_that_cannot_match_are_new_without_a_shuffle(spark, as_if_large, null_safe):
+    source, target = (materialize(spark.range(0, size, 1, 1).selectExpr("nullif(id, 0) AS id")) for size in (9000, 50))
+    with measured(spark) as work:
+        found = bag(new_keys(source, target, ["id"], null_safe, is_distinct=True))
+    assert found == bag(new_keys(source, target, ["id"], null_safe))
+    assert work["shuffled_rows"] < 500
