@@ -24,6 +24,9 @@ from cartwheel.operators.skew import comparable, join_on, lookup
 # through when it holds 30 million, and a quarter when it holds 90 million.
 _FILTER_WORDS = 2**22
 _FILTER_BITS_PER_KEY = 3
+# Fewer keys get a filter that is just as full, since each word that holds any key is a row to collect and broadcast.
+_KEYS_PER_WORD = 7
+_FEWEST_FILTER_WORDS = 2**12
 
 # A stretch of ids spans about a billion. A source with more stretches or months than this gets one range over all.
 _STRETCH_BITS = 30
@@ -99,8 +102,8 @@ def _ranges(source: DataFrame, column: str, stretch: Column) -> list[Row]:
 def possible_matches(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Leave out most target rows whose `keys` no source row has, while they are scanned. Every match stays.
 
-    A Bloom filter of the source's keys is broadcast. Its size has a fixed bound, so a very large source only makes it
-    less selective. It is not built for a target that is no larger than the source.
+    A Bloom filter of the source's keys is broadcast. It grows with them up to a fixed bound, so a very large source
+    only makes it less selective. It is not built for a target that is no larger than the source.
     """
     stored_keys = target.select(*keys)
     if is_small(stored_keys) or estimated_bytes(stored_keys) <= estimated_bytes(source.select(*keys)):
@@ -110,7 +113,9 @@ def possible_matches(target: DataFrame, source: DataFrame, keys: Sequence[str])
 
 def _screened(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `may_match`, which is false only for rows whose `keys` no member has."""
-    shape = BloomFilter(comparable(keys, rows, members), _FILTER_WORDS, _FILTER_BITS_PER_KEY)
+    key = comparable(keys, rows, members)
+    words = members.agg(F.approx_count_distinct(F.xxhash64(*map(F.expr, key)))).first()[0] // _KEYS_PER_WORD
+    shape = BloomFilter(key, min(max(words, _FEWEST_FILTER_WORDS), _FILTER_WORDS), _FILTER_BITS_PER_KEY)
     return shape.test(rows, F.broadcast(shape.build(members)), "may_match")
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators.merge import new_keys
+from cartwheel.operators.merge import new_keys, possible_matches
 from cartwheel.operators.skew import join_on
 from cartwheel.plans import star_load
 from cartwheel.schemas import EVENT
@@ -87,3 +87,13 @@ def test_distinct_keys_that_cannot_match_are_new_without_a_shuffle(spark, as_if_
         found = bag(new_keys(source, target, ["id"], null_safe, is_distinct=True))
     assert found == bag(new_keys(source, target, ["id"], null_safe))
     assert work["shuffled_rows"] < 500
+
+
+def test_the_broadcast_filter_has_far_fewer_rows_than_keys(spark, as_if_large, monkeypatch):
+    target, source = materialize(spark.range(500_000)), materialize(spark.range(0, 500_000, 5))
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+    passed = possible_matches(target, source, ["id"])
+    assert 0 < sum(sent) < 20_000
+    assert passed.where("id % 5 = 0").count() == 100_000
+    assert passed.count() < 120_000
